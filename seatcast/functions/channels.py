@@ -1,13 +1,13 @@
 """Ordered rules that turn tracking tags, recruiters and referrals into a marketing channel."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seatcast.functions.columns import constant, quoted
+
 REFERRAL = "Parent Referral"
 QUICK_APP = "Field Team Quick App"
 FULL_APP = "Field Team Full App"
@@ -64,26 +64,38 @@ TAG_RULES = (
 )
 
 
-def tag_channel(rules: Sequence[TagRule] = TAG_RULES) -> Column:
-    """The channel of a contact's ``utm_source``, ``utm_medium`` and ``utm_campaign``."""
-    source, medium, campaign = F.col("utm_source"), F.col("utm_medium"), F.col("utm_campaign")
-    cases = F
-    for rule in rules:
-        listed = ((source, rule.source), (medium, rule.medium), (campaign, rule.campaign))
-        tests = [tag.isin(*values) for tag, values in listed if values]
-        if rule.campaign_has:
-            tests.append(campaign.contains(rule.campaign_has))
-        cases = cases.when(reduce(operator.and_, tests), rule.channel)
-    return cases.otherwise(UNTRACKED)
+def _condition(rule: TagRule) -> str:
+    listed = {"utm_source": rule.source, "utm_medium": rule.medium, "utm_campaign": rule.campaign}
+    tests = [f"{tag} IN ({', '.join(map(quoted, texts))})" for tag, texts in listed.items() if texts]
+    if rule.campaign_has:
+        tests.append(f"contains(utm_campaign, {quoted(rule.campaign_has)})")
+    return " AND ".join(tests)
+
+
+def matching_rule(rules: Sequence[TagRule] = TAG_RULES) -> Column:
+    """The place of the first rule that a contact's tags match, or null."""
+    cases = (f"WHEN {_condition(rule)} THEN {place}" for place, rule in enumerate(rules))
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def rule_channel(place: Column, rules: Sequence[TagRule] = TAG_RULES) -> Column:
+    """The channel of the rule at ``place``; without a rule, the contact is untracked."""
+    channels = constant([rule.channel for rule in rules], "array<string>")
+    return F.coalesce(F.get(channels, place), F.lit(UNTRACKED))
+
+
+def is_quick_application(referred: Column, first_name: Column) -> Column:
+    """Taken on the street with the short form, and not vouched for by a referral. Never null."""
+    return F.lower(first_name).contains("quick").eqNullSafe(True) & ~referred.eqNullSafe(True)
 
 
 def application_channel(
     referred: Column, first_name: Column, full_name: Column, tagged: Column, roster: Sequence[str]
 ) -> Column:
-    """A verified referral beats the recruiter's name, which beats the parent's tags."""
+    """A verified referral beats the recruiter's name, which beats the ``tagged`` channel."""
     return (
         F.when(referred, REFERRAL)
-        .when(F.lower(first_name).contains("quick"), QUICK_APP)
+        .when(is_quick_application(referred, first_name), QUICK_APP)
         .when(full_name.isin(*roster), FULL_APP)
-        .otherwise(F.coalesce(tagged, F.lit(UNTRACKED)))
+        .otherwise(tagged)
     )

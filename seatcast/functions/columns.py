@@ -1,6 +1,7 @@
 """General-purpose expressions over flags, text, numbers and dates."""
 
 import json
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -16,6 +17,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def quoted(text: str) -> str:
+    """``text`` as a SQL literal. Unusual text is spelled in hex, which no parser setting alters."""
+    return f"'{text}'" if re.fullmatch(r"[\w |-]*", text) else f"string(X'{text.encode().hex()}')"
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, and 0 where it is false or null."""
     return condition.eqNullSafe(True).cast("int")

@@ -145,7 +145,7 @@ def bounded_auc(
     )
     if len(sketches) > _MAX_SKETCHED_GROUPS:
         raise ValueError(f"over {_MAX_SKETCHED_GROUPS} groups: use evaluate() instead")
-    quantiles = np.array([value for row in sketches for value in row[-1]], dtype=float)
+    quantiles = np.array([value for row in sketches for value in row[-1] or ()], dtype=float)
     edges = np.unique([quantiles, np.nextafter(quantiles, -np.inf)])
     totals = (
         with_interval(frame, score, edges, "_bin")

@@ -20,6 +20,8 @@ from seatcast.session import materialize, ship_package
 
 POINTS_PER_SLICE = 50_000
 
+_MAX_CELLS_PER_AXIS = 512
+
 # Stands for the open end of a border cell; products with it stay finite.
 _FAR = 1e150
 
@@ -118,9 +120,9 @@ class NearestPoints:
         points = points.select(F.col(x).alias("_x"), F.col(y).alias("_y"), *keys)
         points = points.where(f"abs(_x) < {_FAR} AND abs(_y) < {_FAR}")
         count, *ranges = points.selectExpr(
-            "count(*)", *(f"percentile_approx({c}, array(0.02, 0.98), 200)" for c in ("_x", "_y"))
+            "count(*)", *(f"percentile_approx({c}, array(0.15, 0.85), 200)" for c in ("_x", "_y"))
         ).first()
-        side = min(2 ** math.ceil(math.log2(math.sqrt(count) + 1)), 512)
+        side = min(2 ** math.ceil(math.log2(2 * math.sqrt(count) + 1)), _MAX_CELLS_PER_AXIS)
         axes = [
             _Axis((low + high) / 2, (high - low) / 2 or 1.0, side)
             for low, high in (bounds or (0.0, 0.0) for bounds in ranges)

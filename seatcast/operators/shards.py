@@ -1,8 +1,10 @@
 """Training rows kept on the executors as NumPy blocks, for fits that pass over them many times."""
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from typing import Any
 
 import numpy as np
@@ -41,6 +43,21 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+@cache
+def _freeze_imports() -> None:
+    """Exempt this worker's imported modules from the garbage collection after every task.
+
+    Walking them takes several times as long as a pass over a small shard.
+    """
+    gc.collect()
+    gc.freeze()
+
+
+def _measure_block(measure: Callable[[Any], Sums], block: Any) -> Sums:
+    _freeze_imports()
+    return measure(block)
+
+
 def _add(left: Sums, right: Sums) -> Sums:
     return [a + b for a, b in zip(left, right)]
 
@@ -79,7 +96,7 @@ class Shards:
     def total(self, measure: Callable[[Any], Sums]) -> Sums:
         """One pass: the arrays that ``measure`` gives for each block, added up over all blocks."""
         depth = math.ceil(math.log(self.count, _REDUCE_FAN_IN))
-        return self._blocks.map(measure).treeReduce(_add, depth)
+        return self._blocks.map(partial(_measure_block, measure)).treeReduce(_add, depth)
 
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block by ``change`` of it."""

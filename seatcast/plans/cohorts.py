@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import Season
-from seatcast.functions.channels import QUICK_APP
+from seatcast.functions.channels import is_quick_application
 from seatcast.functions.columns import (
     days_since,
     fill_missing,
@@ -15,12 +15,8 @@ from seatcast.functions.columns import (
     matches_any,
 )
 from seatcast.operators.joins import lookup_join, repeat_rows
-from seatcast.plans.engagement import (
-    EVENT_FEATURES,
-    application_engagement,
-    with_paper_checkins_applied,
-)
-from seatcast.plans.families import paper_checkins, parent_channels, with_channel, with_referrals
+from seatcast.plans.engagement import EVENT_FEATURES, application_engagement, with_checkin_override
+from seatcast.plans.families import with_channel, with_referrals
 from seatcast.plans.geography import GEOGRAPHY_TABLES, HOME_LATITUDE, HOME_LONGITUDE, Geography
 from seatcast.plans.offers import LABELLED_TABLES, is_first_choice, labelled_offers
 from seatcast.session import concurrently
@@ -59,27 +55,20 @@ def season_history(sources: Sources, season: Season) -> DataFrame:
     Left out are the field team's quick applications, and early offers at schools that opened
     late or are unknown. Events count whenever they took place, even after an as-of date.
     """
-    sheets = sources["staff_sheets"]
-    by_parent = parent_channels(sources["contacts"]).join(
-        paper_checkins(sheets), "parent_id", "left"
-    )
-    by_name = with_referrals(application_engagement(sources, season), sheets)
+    by_name = with_referrals(application_engagement(sources, season), sources["staff_sheets"])
     after_cutoff = F.col("first_offer_date") >= F.lit(season.late_opening_cutoff)
 
     offers = labelled_offers(sources, season).where(after_cutoff | ~F.col("late_opening"))
-    offers = lookup_join(offers, by_parent, ["parent_id"])
     offers = lookup_join(offers, by_name, ["application_name"], "inner")
-    return (
-        with_channel(with_paper_checkins_applied(offers), season)
-        .where(F.col("utm_source_bucketing") != QUICK_APP)
-        .withColumns(
-            {
-                "id": F.col("applicant_id"),
-                HOME_LATITUDE: fill_missing("home_lat", season.default_latitude),
-                HOME_LONGITUDE: fill_missing("home_lon", season.default_longitude),
-                "copies": F.expr("referral_lines * coalesce(checkin_lines, 1)"),
-            }
-        )
+    offers = offers.where(~is_quick_application(F.col("referred"), F.col("recruiter_first")))
+    offers = with_channel(with_checkin_override(offers, sources), sources["contacts"], season)
+    return offers.withColumns(
+        {
+            "id": F.col("applicant_id"),
+            HOME_LATITUDE: fill_missing("home_lat", season.default_latitude),
+            HOME_LONGITUDE: fill_missing("home_lon", season.default_longitude),
+            "copies": F.expr("referral_lines * coalesce(checkin_lines, 1)"),
+        }
     )
 
 

@@ -15,7 +15,7 @@ from seatcast.functions.events import (
 )
 from seatcast.operators.joins import lookup_join, repeat_rows
 from seatcast.operators.metrics import with_overall
-from seatcast.plans.families import paper_checkins
+from seatcast.plans.families import with_paper_checkins
 from seatcast.plans.offers import best_offers, eligible_applications, having_contact
 from seatcast.sources.catalog import Sources
 
@@ -74,16 +74,20 @@ def application_engagement(sources: Sources, season: Season) -> DataFrame:
             F.max(in_person * F.col("attended")).alias("in_person_event_attended"),
         )
     )
-    flags = [name for name, kind in history.dtypes if kind == "int"]
-    by_parent = history.withColumn("parent_id", F.col("event_parent_id"))
+    by_parent = history.selectExpr("*", "event_parent_id AS parent_id")
     eligible = eligible_applications(sources["applications"], season)
+    # Rows of a group are equal. Unlike distinct(), an aggregate lets Spark prune unused signals.
+    signals = (
+        F.expr(f"coalesce(max({name}), {0 if kind == 'int' else 'NULL'}) AS {name}")
+        for name, kind in history.drop("event_parent_id").dtypes
+    )
     matched = lookup_join(eligible, by_parent, ["parent_id"])
-    return matched.select("application_name", *history.columns).distinct().fillna(0, flags)
+    return matched.groupBy("application_name", "event_parent_id").agg(*signals)
 
 
-def with_paper_checkins_applied(frame: DataFrame) -> DataFrame:
-    """Let ``checkin_lines`` set the check-in flag. Bookings go by the event log alone."""
-    return frame.withColumns(
+def with_checkin_override(frame: DataFrame, sources: Sources) -> DataFrame:
+    """Let paper check-ins set the check-in flag. Bookings go by the event log alone."""
+    return with_paper_checkins(frame, sources).withColumns(
         {
             "total_orientation_rsvps": F.greatest("orientation_rsvp", "orientation_checkin"),
             "orientation_checkin": F.expr("if(checkin_lines > 0, 1, orientation_checkin)"),
@@ -93,12 +97,10 @@ def with_paper_checkins_applied(frame: DataFrame) -> DataFrame:
 
 def counted_event_features(sources: Sources, season: Season) -> DataFrame:
     """Eligible applications with their event features and their parent's ``checkin_lines``."""
-    known = sources["contacts"].selectExpr("contact_id AS parent_id").distinct()
-    signed_in = paper_checkins(sources["staff_sheets"]).join(known, "parent_id")
     engaged = eligible_applications(sources["applications"], season).join(
         application_engagement(sources, season), "application_name"
     )
-    return with_paper_checkins_applied(lookup_join(engaged, signed_in, ["parent_id"]))
+    return with_checkin_override(engaged, sources)
 
 
 def application_event_features(sources: Sources, season: Season) -> DataFrame:

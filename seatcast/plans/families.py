@@ -8,27 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import Season
-from seatcast.functions.channels import application_channel, tag_channel
+from seatcast.functions.channels import application_channel, matching_rule, rule_channel
 from seatcast.functions.columns import joined_by_space
-from seatcast.operators.joins import repeat_rows
+from seatcast.operators.joins import lookup_join, repeat_rows
 from seatcast.sources.catalog import Sources
 
 CHANNEL_TABLES = frozenset({"applicants", "contacts", "applications", "staff_sheets"})
 
 
 def contact_channels(contacts: DataFrame) -> DataFrame:
-    """One row per contact. The long tags are reduced to a ``channel`` before the shuffle."""
-    return contacts.select("contact_id", tag_channel().alias("channel")).distinct()
-
-
-def parent_channels(contacts: DataFrame) -> DataFrame:
-    return contact_channels(contacts).withColumnRenamed("contact_id", "parent_id")
-
-
-def paper_checkins(staff_sheets: DataFrame) -> DataFrame:
-    """``checkin_lines`` per parent who was signed in to orientation on paper."""
-    lines = staff_sheets.where("sheet = 'checkin'").selectExpr("record_key AS parent_id")
-    return lines.groupBy("parent_id").agg(F.count("*").alias("checkin_lines"))
+    """One row per contact. The long tags are reduced to a rule's number before the shuffle."""
+    matched = contacts.select("contact_id", matching_rule().alias("tag_rule")).distinct()
+    return matched.select("contact_id", rule_channel(F.col("tag_rule")).alias("channel"))
+
+
+def with_paper_checkins(frame: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``checkin_lines`` where the parent is a known contact and was signed in on paper."""
+    lines = (
+        sources["staff_sheets"]
+        .where("sheet = 'checkin'")
+        .groupBy(F.col("record_key").alias("parent_id"))
+        .agg(F.count("*").alias("checkin_lines"))
+    )
+    contacts = sources["contacts"].selectExpr("contact_id AS parent_id")
+    signed_in = lookup_join(contacts, lines, ["parent_id"], "inner").distinct()
+    return lookup_join(frame, signed_in, ["parent_id"])
 
 
 def with_referrals(frame: DataFrame, staff_sheets: DataFrame) -> DataFrame:
@@ -42,13 +46,23 @@ def with_referrals(frame: DataFrame, staff_sheets: DataFrame) -> DataFrame:
     return frame.join(referrals, "application_name", "left").fillna({"referral_lines": 1})
 
 
-def with_channel(frame: DataFrame, season: Season) -> DataFrame:
-    """Add the recruiter's name and the final channel to rows with a referral and a parent's tags."""
-    full_name = joined_by_space("recruiter_first", "recruiter_last")
-    channel = application_channel(
-        F.col("referred"), F.col("recruiter_first"), full_name, F.col("channel"), season.recruiters
+def with_channel(frame: DataFrame, contacts: DataFrame, season: Season) -> DataFrame:
+    """Add the recruiter's full name and the channel to rows that know their referral.
+
+    The tags come from a lookup with one row per parent, which Spark leaves out of any plan that
+    does not use the channel.
+    """
+    tracked = (
+        contacts.where("coalesce(utm_source, utm_medium, utm_campaign) IS NOT NULL")
+        .groupBy(F.col("contact_id").alias("parent_id"))
+        .agg(F.min(matching_rule()).alias("tag_rule"))
+    )
+    first_name, tagged = F.col("recruiter_first"), rule_channel(F.col("tag_rule"))
+    full_name = joined_by_space(first_name, "recruiter_last")
+    channel = application_channel(F.col("referred"), first_name, full_name, tagged, season.recruiters)
+    return lookup_join(frame, tracked, ["parent_id"]).withColumns(
+        {"recruiter_full_name": full_name, "utm_source_bucketing": channel}
     )
-    return frame.withColumns({"recruiter_full_name": full_name, "utm_source_bucketing": channel})
 
 
 def attributed_applications(sources: Sources, season: Season) -> DataFrame:
@@ -56,8 +70,8 @@ def attributed_applications(sources: Sources, season: Season) -> DataFrame:
     recruiters = sources["applicants"].select("applicant_id", "recruiter_first", "recruiter_last")
     named = recruiters.where("recruiter_first IS NOT NULL")
     applications = sources["applications"].join(named, "applicant_id", "left")
-    tagged = applications.join(parent_channels(sources["contacts"]), "parent_id", "left")
-    return with_channel(with_referrals(tagged, sources["staff_sheets"]), season)
+    referred = with_referrals(applications, sources["staff_sheets"])
+    return with_channel(referred, sources["contacts"], season)
 
 
 def application_channels(sources: Sources, season: Season) -> DataFrame:
