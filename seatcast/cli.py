@@ -87,8 +87,9 @@ class _Run:
 
     def backfill(self) -> None:
         """Publish a forecast for each of several days that does not have one yet."""
-        done = forecast.backfill(self._sources(), self.options.dates, self.options.output, self.season)
-        log.info("%d of %d dates were due", len(done), len(self.options.dates))
+        dates, folder = self.options.dates, self.options.output
+        done = forecast.backfill(self._sources(), dates, folder, self.season)
+        log.info("%d of %d dates were due", len(done), len(dates))
 
     def tune(self) -> None:
         """Run the full staged search for the boosting settings."""

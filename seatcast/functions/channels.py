@@ -66,7 +66,7 @@ TAG_RULES = (
 
 def _condition(rule: TagRule) -> str:
     listed = {"utm_source": rule.source, "utm_medium": rule.medium, "utm_campaign": rule.campaign}
-    tests = [f"{tag} IN ({', '.join(map(quoted, texts))})" for tag, texts in listed.items() if texts]
+    tests = [f"{tag} IN ({', '.join(map(quoted, of))})" for tag, of in listed.items() if of]
     if rule.campaign_has:
         tests.append(f"contains(utm_campaign, {quoted(rule.campaign_has)})")
     return " AND ".join(tests)

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -74,6 +74,16 @@ def replace_outliers(value: Column, limit: float, default: float) -> Column:
     return F.when(value > limit, default).otherwise(value)
 
 
+def step_function(column: str, edges: Sequence[float], values: Sequence[float]) -> Column:
+    """The value for the first of the ascending ``edges`` that the column does not exceed.
+
+    There is one more value than edges; it is for anything above them all, null and NaN.
+    """
+    *within, beyond = (f"double('{value}')" for value in values)
+    steps = [f"WHEN `{column}` <= double('{e}') THEN {value}" for e, value in zip(edges, within)]
+    return F.expr(f"CASE {' '.join(steps)} ELSE {beyond} END" if steps else beyond)
+
+
 def log_powers(column: str, degree: int) -> list[Column]:
     """Powers 1 to ``degree`` of the natural logarithm. Zero gives infinities rather than null."""
     logarithm = F.when(F.col(column) == 0, float("-inf")).otherwise(F.log(column))

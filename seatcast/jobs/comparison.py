@@ -12,7 +12,7 @@ from seatcast.models.linear import Moments, least_squares
 from seatcast.models.logistic import fit_logistic
 from seatcast.models.tree_scoring import margin
 from seatcast.operators import metrics
-from seatcast.operators.joins import lookup_join, with_empty_groups
+from seatcast.operators.joins import listed_values, lookup_join, with_empty_groups
 from seatcast.operators.sampling import TEST, TRAIN, holdout_split, rows_of
 from seatcast.plans.geography import Geography
 from seatcast.plans.numeric import numeric_rows
@@ -39,7 +39,8 @@ def compare_families(
     def boosted() -> Column:
         recipe = recipes.PRODUCTION
         remaining = lookup_join(routed, test.select("id").distinct(), ["id"], "left_anti")
-        rows = materialize(geography.with_tree_inputs(remaining).select(*recipe.predictors, "yield"))
+        enriched = geography.with_tree_inputs(remaining)
+        rows = materialize(enriched.select(*recipe.predictors, "yield"))
         return sigmoid(margin(fit_boosted_trees(rows, recipe.predictors, recipe.settings)))
 
     def logistic() -> Column:
@@ -57,6 +58,7 @@ def compare_families(
     scored = test.withColumns(dict(zip(FAMILIES[1:], by_numbers)))
     scored = geography.with_tree_inputs(scored).withColumn(FAMILIES[0], by_trees)
     scores = scored.unpivot("yield", list(FAMILIES), "family", "score")
-    families = cohort.sparkSession.range(1).select(F.explode(F.lit(list(FAMILIES))).alias("family"))
-    measured = with_empty_groups(metrics.evaluate(scores, "score", ["family"]), families, ["n_rows"])
-    return measured.select("family", "n_rows", "auc", "accuracy", "log_loss")
+    measured = metrics.evaluate(scores, "score", ["family"])
+    families = listed_values(cohort.sparkSession, "family", FAMILIES)
+    complete = with_empty_groups(measured, families, ["n_rows"])
+    return complete.select("family", "n_rows", "auc", "accuracy", "log_loss")

@@ -41,6 +41,24 @@ def fit_wide(rows: DataFrame, settings: NetworkSettings = recipes.WIDE_NETWORK)
     return WideModel(vocabulary, trained)
 
 
+def _split_rows(numeric: DataFrame, holdout: recipes.Holdout) -> DataFrame:
+    rows = materialize(numeric.select("id", "yield", *WIDE_NUMBERS, *WIDE_CATEGORIES))
+    return holdout_split(rows, "id", holdout.fraction, holdout.seed)
+
+
+def wide_history(
+    numeric: DataFrame,
+    settings: NetworkSettings = recipes.WIDE_NETWORK,
+    holdout: recipes.Holdout = recipes.WIDE_HOLDOUT,
+) -> DataFrame:
+    """Loss and accuracy after every epoch, on the training rows and on the held-out rows."""
+    model = fit_wide(_split_rows(numeric, holdout), settings)
+    return numeric.sparkSession.createDataFrame(
+        [asdict(epoch) for epoch in model.trained.history],
+        "epoch int, loss double, accuracy double, held_out_loss double, held_out_accuracy double",
+    )
+
+
 def wide_forecast(
     numeric: DataFrame,
     open_offers: DataFrame,
@@ -48,8 +66,7 @@ def wide_forecast(
     holdout: recipes.Holdout = recipes.WIDE_HOLDOUT,
 ) -> JobResult:
     """Train on last season's numeric table, then score the enriched open offers."""
-    rows = materialize(numeric.select("id", "yield", *WIDE_NUMBERS, *WIDE_CATEGORIES))
-    rows = holdout_split(rows, "id", holdout.fraction, holdout.seed)
+    rows = _split_rows(numeric, holdout)
     model = fit_wide(rows, settings)
 
     probability = model.probability().alias("probability")
@@ -93,8 +110,9 @@ class FoldNetworks:
         sizes = self.rows.groupBy("fold").agg(
             F.count("*").alias("n_rows"), F.sum("yield").alias("n_yields")
         )
+        schema = "fold int, best_epoch int, accuracy double"
         folds = (
-            self.rows.sparkSession.createDataFrame(best, "fold int, best_epoch int, accuracy double")
+            self.rows.sparkSession.createDataFrame(best, schema)
             .join(sizes, "fold", "left")
             .fillna(0, ["n_rows", "n_yields"])
             .select(*sizes.columns, "best_epoch", "accuracy")

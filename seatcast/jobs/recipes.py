@@ -75,4 +75,6 @@ WIDE_CATEGORIES = ("school",)
 WIDE_NETWORK = NetworkSettings((64, 128, 128, 128), epochs=100, batch_size=32, learning_rate=0.001)
 WIDE_HOLDOUT = Holdout(fraction=0.2, seed=42)
 
-NARROW_NETWORK = NetworkSettings((6, 6, 6), epochs=250, batch_size=10, learning_rate=1e-4, adam=True)
+NARROW_NETWORK = NetworkSettings(
+    (6, 6, 6), epochs=250, batch_size=10, learning_rate=0.0001, adam=True
+)

@@ -1,25 +1,27 @@
 """CSV snapshots of the training cohort, for work away from the source tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seatcast.config import Season
 from seatcast.jobs.reporting import log
+from seatcast.plans.cohorts import TRAINING_SCHEMA
 from seatcast.plans.geography import Geography
 from seatcast.plans.numeric import numeric_model_table, unreadable_grades
 from seatcast.sources.csv_files import dated_path, read_csv, write_csv
 
 
-def export_snapshot(cohort: DataFrame, output_dir: str, name: str, season: Season) -> DataFrame:
-    """Write a cohort under its as-of date, in place of an earlier snapshot, and read it back."""
+def export_snapshot(rows: DataFrame, output_dir: str, name: str, season: Season) -> str:
+    """Write ``rows`` under the as-of date, in place of an earlier snapshot; gives the path."""
     path = dated_path(output_dir, name, season.as_of)
-    write_csv(cohort, path)
+    write_csv(rows, path)
     log.info("exported %s", path)
-    return read_csv(cohort.sparkSession, path, cohort.schema)
+    return path
 
 
 def prepare_numeric_table(
-    exported: DataFrame, geography: Geography, output_dir: str, season: Season
+    spark: SparkSession, cohort_csv: str, geography: Geography, output_dir: str, season: Season
 ) -> DataFrame:
-    """The numeric table of an exported cohort. Grades it cannot read are listed beside the export."""
-    export_snapshot(unreadable_grades(exported), output_dir, "unreadable_grades", season)
-    return numeric_model_table(exported, geography, season)
+    """The numeric table of an exported training cohort. Mistyped grades are exported as a list."""
+    cohort = read_csv(spark, cohort_csv, TRAINING_SCHEMA)
+    export_snapshot(unreadable_grades(cohort), output_dir, "unreadable_grades", season)
+    return numeric_model_table(cohort, geography, season)

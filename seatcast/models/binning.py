@@ -46,7 +46,10 @@ def _numeric_edges(
 
 @dataclass(frozen=True)
 class Binning:
-    """Text predictors get bin 0 for null and a bin per level; others get ascending intervals."""
+    """Numbers get ascending intervals; texts get bin 0 for null and then a bin per level.
+
+    Every predictor has one last bin for all other values, which no split sends left.
+    """
 
     predictors: tuple[str, ...]
     vocabulary: Vocabulary
@@ -60,13 +63,13 @@ class Binning:
         max_bins: int | None,
         max_exact_values: int = MAX_EXACT_VALUES,
     ) -> "Binning":
-        """Without ``max_bins``, every observed value ends a bin of its own."""
+        """Without ``max_bins``, every observed value has a bin of its own."""
         types = dict(frame.dtypes)
         texts = [name for name in predictors if types[name] == "string"]
         numbers = [name for name in predictors if name not in texts]
         vocabulary, edges = concurrently(
             frame.sparkSession,
-            lambda: Vocabulary.learn(frame, texts),
+            lambda: Vocabulary.learn(frame, texts, commonest=max_bins),
             lambda: _numeric_edges(frame, numbers, max_bins, max_exact_values),
         )
         return cls(tuple(predictors), vocabulary, edges)
@@ -77,19 +80,25 @@ class Binning:
 
     @cached_property
     def sizes(self) -> list[int]:
-        known = {**self.edges, **self.vocabulary.levels}
-        return [len(known[name]) + 1 for name in self.predictors]
+        return [
+            len(self.edges[name]) + 1 if name in self.edges else len(self._levels(name)) + 1
+            for name in self.predictors
+        ]
+
+    def _levels(self, name: str) -> tuple[str | None, ...]:
+        return (None, *self.vocabulary.levels[name])
 
     def is_category(self, feature: int) -> bool:
         return self.predictors[feature] not in self.edges
 
     def with_bins(self, frame: DataFrame) -> DataFrame:
         """Add one column of bin numbers per predictor."""
-        for name, column, size in zip(self.predictors, self.columns, self.sizes):
+        for name, column in zip(self.predictors, self.columns):
             if name in self.edges:
                 frame = with_interval(frame, name, self.edges[name], column)
             else:
-                frame = frame.withColumn(column, (self.vocabulary.code(name) + 1) % size)
+                level = F.when(F.isnull(name), 0).otherwise(self.vocabulary.code(name) + 1)
+                frame = frame.withColumn(column, level)
         return frame
 
     def describe(self, feature: int, left_bins: np.ndarray) -> dict:
@@ -97,5 +106,5 @@ class Binning:
         name = self.predictors[feature]
         if name in self.edges:
             return {"predictor": name, "threshold": float(self.edges[name][left_bins.max()])}
-        levels = (None, *self.vocabulary.levels[name])
+        levels = self._levels(name)
         return {"predictor": name, "levels": tuple(levels[bin_] for bin_ in left_bins)}

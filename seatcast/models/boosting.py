@@ -8,7 +8,7 @@ that returns a histogram of a few kilobytes.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from typing import Protocol
 
 import numpy as np
@@ -54,6 +54,12 @@ def _compact(counts: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(counts, dtype=np.min_scalar_type(-1 - int(counts.max())))
 
 
+@lru_cache(maxsize=4)
+def _single_rows_kept(seed: tuple[int, ...], cells: int, fraction: float) -> np.ndarray:
+    """A bag's draw for cells of one row, which all folds and tree levels share."""
+    return np.random.default_rng([*seed, 1]).random(cells) < fraction
+
+
 class CellPasses(Protocol):
     """Cells that can be summed over and changed, wherever they are kept."""
 
@@ -83,15 +89,14 @@ class Fit:
         settings, rows = self.settings, self.training_rows(cells)
         if settings.bagging_freq == 0 or settings.bagging_fraction == 1:
             return rows
-        bag = tree_number // settings.bagging_freq
-        random = np.random.default_rng([settings.seed, bag, cells.number + 1])
-        sampled = rows * (random.random(len(rows)) < settings.bagging_fraction)
-        several = np.flatnonzero(rows > 1)
+        seed = (settings.seed, tree_number // settings.bagging_freq, cells.number + 1)
+        sampled = rows * _single_rows_kept(seed, len(rows), settings.bagging_fraction)
+        several, random = np.flatnonzero(rows > 1), np.random.default_rng(seed)
         sampled[several] = random.binomial(rows[several], settings.bagging_fraction)
         return sampled
 
     def sampled_features(self, predictors: int, tree_number: int) -> list[int]:
-        count = max(int(predictors * self.settings.feature_fraction + 0.5), 1)
+        count = self.settings.features_per_tree(predictors)
         random = np.random.default_rng([self.settings.seed, tree_number])
         return sorted(random.permutation(predictors)[:count].tolist())
 
@@ -117,14 +122,15 @@ class _Request:
         slot_of = np.full(len(self.tree.child), -1)
         slot_of[self.nodes] = np.arange(len(self.nodes))
         slot = slot_of.take(self.tree.leaves(cells.bins))
-        inside = np.flatnonzero(slot >= 0) if self.tree.depth else slice(None)
+        rows = self.fit.sampled_rows(cells, self.tree_number)
+        inside = np.flatnonzero((slot >= 0) & (rows > 0))
 
-        slot, rows = slot[inside], self.fit.sampled_rows(cells, self.tree_number)[inside] * 1.0
-        chance = 1 / (1 + np.exp(-self.fit.margins(cells)[inside]))
-        statistics = (rows * (chance - cells.label[inside]), rows * chance * (1 - chance), rows)
+        slot, rows, label = slot.take(inside), rows.take(inside) * 1.0, cells.label.take(inside)
+        chance = 1 / (1 + np.exp(-self.fit.margins(cells).take(inside)))
+        statistics = (rows * (chance - label), rows * chance * (1 - chance), rows)
         parts = []
         for feature, size in self.sizes.items():
-            place = slot * size + cells.bins[feature][inside]
+            place = slot * size + cells.bins[feature].take(inside)
             sums = [np.bincount(place, values, len(self.nodes) * size) for values in statistics]
             parts.append(np.array(sums).reshape(3, len(self.nodes), size))
         return np.concatenate(parts, axis=2)

@@ -48,6 +48,9 @@ class BoostingSettings:
         if not (0 < self.feature_fraction <= 1 and 0 < self.bagging_fraction <= 1):
             raise ValueError("feature_fraction and bagging_fraction must lie in (0, 1]")
 
+    def features_per_tree(self, predictors: int) -> int:
+        return max(int(predictors * self.feature_fraction + 0.5), 1)
+
     def _pull_and_stiffness(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pull = np.maximum(np.abs(sums[0]) - self.lambda_l1, 0)
         return pull, np.maximum(sums[1] + self.lambda_l2, 1e-3)
@@ -115,10 +118,10 @@ class _Scan:
 
 
 def _scans(feature: int, histogram: np.ndarray, category: bool, group_levels: bool) -> list[_Scan]:
+    """The ways to order a feature's bins, given the histogram of those that may go left."""
     _, nodes, bins = histogram.shape
     if not category:
-        ascending = np.broadcast_to(np.arange(bins), (nodes, bins))
-        return [_Scan(feature, histogram[:, :, :-1].cumsum(axis=2), ascending)]
+        return [_Scan(feature, histogram.cumsum(axis=2), np.tile(np.arange(bins), (nodes, 1)))]
     if not group_levels:
         return [_Scan(feature, histogram, None)]
     # Null, rare and unseen levels always go right, so the others are tried from both ends.
@@ -169,7 +172,7 @@ class GrowingTree:
         for feature in self.features:
             own = histogram[:, :, start : (start := start + self._binning.sizes[feature])]
             category = self._binning.is_category(feature)
-            scans += _scans(feature, own, category, self._settings.group_levels)
+            scans += _scans(feature, own[:, :, :-1], category, self._settings.group_levels)
         self._sums[:, nodes] = totals = own.sum(axis=2)
         best, gains = self._best_candidates(scans, totals)
 

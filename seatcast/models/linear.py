@@ -88,7 +88,7 @@ class Priors:
 
 @dataclass(frozen=True)
 class Posterior:
-    """(mean, standard deviation) per term and for 'sigma', and the loss per row after each sweep."""
+    """(mean, standard deviation) per term and for 'sigma', and each sweep's loss per row."""
 
     terms: dict[str, tuple[float, float]]
     losses: list[float]

@@ -267,7 +267,7 @@ def fit_networks(
     rows = examples.count()
     if rows == 0:
         return results
-    named = examples.select(*key, "features", F.col(label).alias("label"), F.col(part).alias("part"))
+    named = examples.selectExpr(*key, "features", f"`{label}` AS label", f"`{part}` AS part")
     with Shards(named, key, rows, partial(_Examples.pack, width, held_out)) as shards:
         for weights, figures in _train(shards, rows, start, sizes, settings):
             for result, own, sums in zip(results, weights, figures):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import constant
+from seatcast.functions.columns import constant, step_function
 from seatcast.models.shapley import leaf_tables
 from seatcast.models.trees import Node, Split, TreeEnsemble
 from seatcast.operators.shards import as_arrays
@@ -32,12 +32,11 @@ def _centred_sum(stumps: Sequence[Split], goes_left: Callable[[Split], bool]) ->
 def _step_term(predictor: str, stumps: Sequence[Split]) -> Column:
     """The summed effect of threshold stumps, which is constant between their thresholds."""
 
-    def effect(value: float) -> str:
-        return f"double('{_centred_sum(stumps, lambda stump: value <= stump.threshold)}')"
+    def effect(value: float) -> float:
+        return _centred_sum(stumps, lambda stump: value <= stump.threshold)
 
     edges = sorted({stump.threshold for stump in stumps})
-    steps = (f"WHEN `{predictor}` <= double('{edge}') THEN {effect(edge)}" for edge in edges)
-    return F.expr(f"CASE {' '.join(steps)} ELSE {effect(np.nan)} END")
+    return step_function(predictor, edges, [effect(value) for value in (*edges, np.nan)])
 
 
 def _level_term(predictor: str, stumps: Sequence[Split]) -> Column:

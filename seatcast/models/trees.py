@@ -69,7 +69,7 @@ class TreeEnsemble:
 
     def __post_init__(self) -> None:
         if unknown := {split.predictor for split in self.splits()} - set(self.predictors):
-            raise ValueError(f"trees split on {sorted(unknown)}, which are not among the predictors")
+            raise ValueError(f"trees split on {sorted(unknown)}, which are not listed predictors")
 
     def splits(self) -> Iterator[Split]:
         for tree in self.trees:

@@ -8,10 +8,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import constant
+from seatcast.functions.columns import constant, step_function
+from seatcast.operators.joins import broadcast_if_small
 
 MAX_LEVELS = 10_000
 
+# Up to this many edges are compared one by one; more are searched by halving.
+_MAX_EDGES_IN_TURN = 64
+
 
 def level_counts(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``feature`` and non-null ``level``, in one pass over all the features."""
@@ -25,24 +29,44 @@ def level_counts(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def vocabulary_table(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The levels of each feature with the codes that ``Vocabulary`` gives them."""
+    """Each feature's levels with a ``code`` from 0, in order of Unicode code points."""
     code = F.row_number().over(Window.partitionBy("feature").orderBy("level")) - 1
     return level_counts(frame, features).select("feature", "level", code.alias("code"), "n_rows")
 
 
+def with_codes(frame: DataFrame, vocabulary: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace levels by their codes in a materialized ``vocabulary_table``, of any size.
+
+    Null and unseen levels share the code after a feature's last.
+    """
+    sizes = dict(vocabulary.groupBy("feature").count().collect())
+    measured = broadcast_if_small(vocabulary, F.octet_length("level") + 32)
+    for name in features:
+        codes = measured.where(F.col("feature") == name).select(F.col("level").alias(name), "code")
+        code = F.coalesce("code", F.lit(sizes.get(name, 0)))
+        frame = frame.join(codes, name, "left").withColumn(name, code).drop("code")
+    return frame
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The training levels of each categorical feature, in order of Unicode code points."""
+    """The levels that a model knows of each feature, in order of Unicode code points."""
 
     levels: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def learn(cls, frame: DataFrame, features: Sequence[str]) -> "Vocabulary":
-        found = level_counts(frame, features).take(MAX_LEVELS + 1) if features else []
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{list(features)} have over {MAX_LEVELS} levels: not categories")
-        ordered = sorted((row.level, row.feature) for row in found)
-        return cls({name: tuple(level for level, of in ordered if of == name) for name in features})
+    def learn(
+        cls, frame: DataFrame, features: Sequence[str], commonest: int | None = None
+    ) -> "Vocabulary":
+        """All training levels, or only each feature's ``commonest`` ones."""
+        if not features:
+            return cls({})
+        by_count = level_counts(frame, features).orderBy(F.desc("n_rows"), "feature", "level")
+        found = by_count.take(MAX_LEVELS + 1)
+        if len(found) > MAX_LEVELS and commonest is None:
+            raise ValueError(f"{list(features)} have over {MAX_LEVELS} levels to fit a weight for")
+        own = {name: [row.level for row in found if row.feature == name] for name in features}
+        return cls({name: tuple(sorted(levels[:commonest])) for name, levels in own.items()})
 
     def code(self, feature: str) -> Column:
         """The level's place, from 0. Null and unseen levels share the place after the last."""
@@ -57,11 +81,6 @@ class Vocabulary:
         lone_one = constant([0.0] * width + [1.0] + [0.0] * width, "array<double>")
         return F.slice(lone_one, width + 1 - self.code(feature), width)
 
-    def coded_vector(self, predictors: Sequence[str]) -> Column:
-        """One number per predictor, in order, with categories as their codes."""
-        values = (self.code(name) if name in self.levels else F.col(name) for name in predictors)
-        return F.array(*(value.cast("double") for value in values))
-
     def one_hot_vector(self, numeric: Sequence[str]) -> Column:
         """The ``numeric`` columns, followed by the indicators of every feature."""
         numbers = F.array(*numeric).cast("array<double>")
@@ -73,8 +92,9 @@ def with_interval(frame: DataFrame, column: str, edges: Sequence[float], name: s
 
     Values above all edges, null and NaN get the index after the last.
     """
-    if len(edges) == 0:
-        return frame.withColumn(name, F.lit(0))
+    if len(edges) <= _MAX_EDGES_IN_TURN:
+        index = step_function(column, edges, range(len(edges) + 1))
+        return frame.withColumn(name, index.cast("int"))
     splits = [-np.inf, *np.nextafter(edges, np.inf).tolist(), np.inf]
     search = Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep")
     return search.transform(frame).withColumn(name, F.least(name, F.lit(len(edges))).cast("int"))

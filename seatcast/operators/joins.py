@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -55,6 +55,11 @@ def number_copies(frame: DataFrame) -> DataFrame:
     return repeat_rows(counted, F.col("_rows"), frame.columns).drop("_rows")
 
 
+def listed_values(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """A table of one column, for the groups that a report must always show."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def with_empty_groups(totals: DataFrame, groups: DataFrame, counts: Sequence[str]) -> DataFrame:
     """One row of ``totals`` per row of ``groups``; absent groups get zero ``counts``."""
     return groups.join(totals, groups.columns, "left").fillna(0, list(counts))

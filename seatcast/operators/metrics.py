@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seatcast.functions.columns import ratio_or_zero
 from seatcast.functions.scores import BANDS, cross_entropy, predicted_class, probability_band
 from seatcast.operators.encoding import with_interval
-from seatcast.operators.joins import with_empty_groups
+from seatcast.operators.joins import listed_values, with_empty_groups
 
 LABEL = "yield"
 OVERALL = "all"
@@ -246,7 +246,7 @@ def band_calibration(frame: DataFrame, score: str, label: str = LABEL) -> DataFr
         F.avg(score).alias("mean_score"),
         F.avg(label).alias("actual_rate"),
     )
-    bands = frame.sparkSession.range(1).select(F.explode(F.lit(list(BANDS))).alias("yield_bucket"))
+    bands = listed_values(frame.sparkSession, "yield_bucket", BANDS)
     return with_empty_groups(totals, bands, ["n_rows", "n_yields"])
 
 

@@ -57,7 +57,7 @@ def _can_win(axes: Sequence[_Axis], side: int, cell: np.ndarray, at: np.ndarray)
         for axis, index in zip(axes, np.divmod(cell, side))
     ]
     corners = [
-        [np.clip(end, axis.centre - 1e3 * axis.reach, axis.centre + 1e3 * axis.reach) for end in span]
+        np.clip(span, axis.centre - 1e3 * axis.reach, axis.centre + 1e3 * axis.reach)
         for axis, span in zip(axes, spans)
     ]
     # Near ties are kept, so that rounding decides them just as in a search of all points.
@@ -154,7 +154,7 @@ class NearestPoints:
         nearest = f"array_min(transform(_candidates, c -> struct({squared} AS _squared, {keys})))"
         found = {key: F.col("_nearest")[key] for key in self._keys}
         return (
-            frame.withColumn("_cell", F.when(F.expr(f"`{x}` IS NOT NULL AND `{y}` IS NOT NULL"), cell))
+            frame.withColumn("_cell", F.when(F.isnotnull(x) & F.isnotnull(y), cell))
             .join(self._index, "_cell", "left")
             .withColumn("_nearest", F.expr(nearest))
             .withColumns({**found, "distance": F.sqrt("_nearest._squared")})

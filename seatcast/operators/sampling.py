@@ -84,8 +84,8 @@ def shuffled_positions(
         {"_stratum": F.xxhash64(stratum), "_range": F.shiftright("_hash", _HASH_BITS - range_bits)}
     )
     place = ["_stratum", "_range"]
-    so_far = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_range"))
-    starts = hashed.groupBy(*place).count().select(*place, (so_far - F.col("count")).alias("_start"))
+    before = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_range")) - F.col("count")
+    starts = hashed.groupBy(*place).count().select(*place, before.alias("_start"))
     inside = Window.partitionBy(*place).orderBy("_hash", *frame.columns)
     return (
         hashed.withColumn("_number", F.row_number().over(inside))
@@ -119,6 +119,6 @@ def repeated_folds(
 def minibatches(
     frame: DataFrame, key: Sequence[str], size: int = 200, epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Each row once per ``epoch``, from 1, in a fresh ``batch_id``. Only the last batch is short."""
+    """Each row once per ``epoch``, from 1, in a fresh ``batch_id``; only the last is short."""
     shuffled = shuffled_positions(_once_for_each(frame, "epoch", 1, epochs), key, "epoch", seed)
     return shuffled.withColumn("batch_id", F.expr(f"position div {size:d}")).drop("position")

@@ -17,6 +17,7 @@ from seatcast.operators.joins import lookup_join, repeat_rows
 from seatcast.operators.metrics import with_overall
 from seatcast.plans.families import with_paper_checkins
 from seatcast.plans.offers import best_offers, eligible_applications, having_contact
+from seatcast.session import materialize
 from seatcast.sources.catalog import Sources
 
 EVENT_FEATURE_TABLES = frozenset({"contacts", "applications", "staff_sheets", "event_log"})
@@ -113,9 +114,13 @@ def application_event_features(sources: Sources, season: Season) -> DataFrame:
 def checkin_timing(sources: Sources, season: Season) -> DataFrame:
     """Per accepted applicant, the family's check-ins before its offer and around the as-of date.
 
-    Check-ins are first counted per parent and day, so even the busiest parent adds no more rows
-    to an applicant than the season has days.
+    Both sides are reduced to one row per parent and day before they meet, so even a front desk
+    that stands in as countless families' parent makes no more pairs than the calendar has.
     """
+    linked = having_contact(best_offers(sources, season), sources["contacts"])
+    # A struct is never null, so applicants without an offer date still find their counts.
+    family = F.struct("parent_id", "first_offer_date").alias("family")
+    applicants = materialize(linked.select("applicant_id", family))
     daily = (
         sources["event_log"]
         .where(is_checkin())
@@ -129,13 +134,15 @@ def checkin_timing(sources: Sources, season: Season) -> DataFrame:
         "n_later": day > as_of,
         "n_undated": day.isNull(),
     }
-    checkins = F.expr("coalesce(count, 0)")
-    return (
-        having_contact(best_offers(sources, season), sources["contacts"])
-        .join(daily, "parent_id", "left")
-        .groupBy("applicant_id", "first_offer_date")
-        .agg(*(F.sum(checkins * flag(within)).alias(name) for name, within in periods.items()))
+    counts = (
+        applicants.select("family", "family.*")
+        .distinct()
+        .join(daily, "parent_id")
+        .groupBy("family")
+        .agg(*(F.sum(F.col("count") * flag(test)).alias(name) for name, test in periods.items()))
     )
+    timed = lookup_join(applicants, counts, ["family"]).fillna(0, list(periods))
+    return timed.select("applicant_id", "family.first_offer_date", *periods)
 
 
 def event_reach(event_log: DataFrame, season: Season) -> DataFrame:
@@ -144,9 +151,10 @@ def event_reach(event_log: DataFrame, season: Season) -> DataFrame:
     Monthly sketches of fixed size merge into the season's, so no parent id is ever shuffled. A
     sketch is exact up to 2^15 parents and has a standard error of about 0.6% beyond.
     """
+    month = F.trunc("checked_in", "month")
     monthly = (
         event_log.where(is_checkin() & F.col("checked_in").isNotNull() & (event_parent() != ""))
-        .groupBy(event_bucket(season).alias("bucket"), F.expr("trunc(checked_in, 'month') AS month"))
+        .groupBy(event_bucket(season).alias("bucket"), month.alias("month"))
         .agg(F.count("*").alias("n"), F.theta_sketch_agg(event_parent(), 15).alias("parents"))
         .withColumn("month", F.date_format("month", "yyyy-MM"))
     )

@@ -57,9 +57,10 @@ def with_channel(frame: DataFrame, contacts: DataFrame, season: Season) -> DataF
         .groupBy(F.col("contact_id").alias("parent_id"))
         .agg(F.min(matching_rule()).alias("tag_rule"))
     )
-    first_name, tagged = F.col("recruiter_first"), rule_channel(F.col("tag_rule"))
+    referred, first_name = F.col("referred"), F.col("recruiter_first")
     full_name = joined_by_space(first_name, "recruiter_last")
-    channel = application_channel(F.col("referred"), first_name, full_name, tagged, season.recruiters)
+    tagged = rule_channel(F.col("tag_rule"))
+    channel = application_channel(referred, first_name, full_name, tagged, season.recruiters)
     return lookup_join(frame, tracked, ["parent_id"]).withColumns(
         {"recruiter_full_name": full_name, "utm_source_bucketing": channel}
     )

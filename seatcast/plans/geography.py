@@ -48,7 +48,10 @@ def with_tract(
 
 def _commute_lookup(sources: Sources) -> DataFrame:
     routes = site_commute_times(sources).selectExpr(
-        *TRACT, "site_name AS accepted_school", "commute_time AS listed_commute", "true AS has_route"
+        *TRACT,
+        "site_name AS accepted_school",
+        "commute_time AS listed_commute",
+        "true AS has_route",
     )
     return broadcast_if_small(routes, F.octet_length("accepted_school") + 56)
 

@@ -47,7 +47,7 @@ def unreadable_grades(cohort: DataFrame) -> DataFrame:
 
 
 def numeric_rows(routed: DataFrame, season: Season) -> DataFrame:
-    """The rows of a cohort with commutes that have all of ``NUMERIC_COLUMNS``; none is filled in."""
+    """The rows of a cohort with commutes that have all ``NUMERIC_COLUMNS`` without any filling."""
     grade = F.col("scholar_grade")
     logs = ("log_commute", "log_commute_square", "log_commute_third")
     return (

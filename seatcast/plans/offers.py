@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from seatcast.config import Season
 from seatcast.functions.columns import flag, matches_any
-from seatcast.operators.joins import lookup_join
 from seatcast.plans.attendance import ATTENDANCE_TABLES, with_outcome
 from seatcast.sources.catalog import Sources
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import Season
-from seatcast.functions.columns import constant
 from seatcast.models.tree_scoring import contribution_column
-from seatcast.operators.joins import with_empty_groups
+from seatcast.operators.joins import listed_values, with_empty_groups
 from seatcast.operators.metrics import OVERALL
 from seatcast.plans.attendance import with_outcome
 from seatcast.plans.families import attributed_applications
@@ -98,12 +97,10 @@ def channel_conversion(sources: Sources, season: Season) -> DataFrame:
 
 def cohort_series(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The size and yield of the training cohort at each date, from one pass over the season."""
-    listed = constant([day.isoformat() for day in dates], "array<string>").cast("array<date>")
-    each_date = F.explode(listed).alias("as_of")
     totals = (
         history.groupBy("first_offer_date", "uniform_ordered_date", "yield")
         .agg(F.sum("copies").alias("n"))
-        .select("*", each_date)
+        .withColumn("as_of", F.explode(F.lit(list(dates))))
         .where("first_offer_date <= as_of")
         .groupBy("as_of")
         .agg(
@@ -114,7 +111,7 @@ def cohort_series(history: DataFrame, dates: Sequence[date]) -> DataFrame:
             F.expr("sum(n * datediff(as_of, first_offer_date)) / sum(n) AS mean_days_since_offer"),
         )
     )
-    calendar = history.sparkSession.range(1).select(each_date)
+    calendar = listed_values(history.sparkSession, "as_of", dates)
     return with_empty_groups(totals, calendar, ["n_offers", "n_yields", "n_uniform_ordered"])
 
 
@@ -123,6 +120,22 @@ def _both_seasons(last: DataFrame, current: DataFrame) -> DataFrame:
     return last.unionByName(current, allowMissingColumns=True)
 
 
+def season_totals(training: DataFrame, scored: DataFrame) -> DataFrame:
+    """Offers, yields and their ratio: as they were last season, and as expected of this one."""
+    rows = _both_seasons(training.select("yield"), scored.select("probability"))
+    totals = rows.agg(
+        F.expr(
+            """array(
+                struct('last' AS season, count(yield) AS n_offers,
+                       coalesce(sum(yield), 0D) AS yields, avg(yield) AS yield_rate),
+                struct('current' AS season, count(probability) AS n_offers,
+                       coalesce(sum(probability), 0D) AS yields, avg(probability) AS yield_rate)
+            ) AS seasons"""
+        )
+    )
+    return totals.select(F.inline("seasons"))
+
+
 def season_comparison(training: DataFrame, scored: DataFrame) -> DataFrame:
     """Per school, last season's actual yield beside this season's expected one."""
     rows = _both_seasons(training.select("school", "yield"), scored.select("school", "probability"))
@@ -150,7 +163,9 @@ def tract_yield(training: DataFrame, scoring: DataFrame, tracts: DataFrame) -> D
     return with_empty_groups(totals, tracts.select(*TRACT).distinct(), counts)
 
 
-def predictor_drift(training: DataFrame, scoring: DataFrame, predictors: Sequence[str]) -> DataFrame:
+def predictor_drift(
+    training: DataFrame, scoring: DataFrame, predictors: Sequence[str]
+) -> DataFrame:
     """Each predictor's levels, with their share of either cohort and last season's yield."""
     width = _COMMUTE_BAND_MINUTES
     rows = _both_seasons(training.select(*predictors, "yield"), scoring.select(*predictors))

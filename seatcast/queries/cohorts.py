@@ -10,6 +10,7 @@ from seatcast.plans import cohorts, offers
 from seatcast.queries.support import enriched_scoring, enriched_training, read_table
 from seatcast.session import work_folder
 from seatcast.sources.catalog import Sources
+from seatcast.sources.csv_files import read_csv
 from seatcast.sources.stored_query import run_stored_query
 
 OUTREACH_COHORT = (files(__package__) / "outreach_cohort.sql").read_text("utf-8")
@@ -78,7 +79,8 @@ def training_snapshot_export(
     """The enriched training cohort, exported as CSV under its as-of date and read back."""
     folder = output_dir or work_folder(spark, "snapshots")
     cohort = enriched_training(spark, data_dir, season)
-    return export_snapshot(cohort, folder, "enriched_training", season)
+    path = export_snapshot(cohort, folder, "enriched_training", season)
+    return read_csv(spark, path, cohort.schema)
 
 
 def numeric_model_table(
@@ -88,8 +90,8 @@ def numeric_model_table(
     folder = output_dir or work_folder(spark, "snapshots")
     sources = Sources.from_parquet(spark, data_dir, cohorts.ENRICHED_TRAINING_TABLES)
     cohort, geography = cohorts.training_with_geography(sources, season)
-    exported = export_snapshot(cohort, folder, "training", season)
-    return prepare_numeric_table(exported, geography, folder, season)
+    path = export_snapshot(cohort, folder, "training", season)
+    return prepare_numeric_table(spark, path, geography, folder, season)
 
 
 def stored_query_run(

@@ -58,6 +58,11 @@ def wide_network_forecast(
     return reported(result, "wide_network_forecast", season, output_dir)
 
 
+def wide_network_history(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
+    """The wide network's learning curve, which shows whether more epochs would still help."""
+    return networks.wide_history(numeric_training(spark, data_dir, season))
+
+
 def narrow_network_cross_validation(
     spark: SparkSession, data_dir: str, season: Season = SEASON
 ) -> DataFrame:

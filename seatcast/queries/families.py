@@ -49,6 +49,6 @@ def contact_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_channels(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
-    """The channel credited with each application: a referral, its recruiter or the parent's tags."""
+    """The channel credited with each application, by referral, recruiter or the parent's tags."""
     sources = Sources.from_parquet(spark, data_dir, families.CHANNEL_TABLES)
     return families.application_channels(sources, season)

@@ -1,11 +1,12 @@
 """Model inputs: encodings, splits, folds and batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatcast.config import SEASON, Season
 from seatcast.jobs.recipes import PRODUCTION, WIDE_CATEGORIES, WIDE_NUMBERS
 from seatcast.operators import sampling
-from seatcast.operators.encoding import Vocabulary, vocabulary_table
+from seatcast.operators.encoding import Vocabulary, vocabulary_table, with_codes
 from seatcast.plans.cohorts import enriched_cohorts
 from seatcast.plans.numeric import with_numbered_grades
 from seatcast.plans.offers import OUTCOME_TABLES, applicant_outcomes
@@ -27,12 +28,14 @@ def category_vocabulary(spark: SparkSession, data_dir: str, season: Season = SEA
 def feature_vectors(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """Both cohorts as vectors of the production predictors, coded by the training vocabulary."""
     training, scoring = enriched_cohorts(Sources.from_parquet(spark, data_dir), season)
-    predictors = PRODUCTION.predictors
-    train = materialize(training.selectExpr("'train' AS cohort", "id", "yield AS label", *predictors))
+    predictors, categories = PRODUCTION.predictors, ("scholar_grade", "school")
+    labelled = training.selectExpr("'train' AS cohort", "id", "yield AS label", *predictors)
+    train = materialize(labelled)
     score = scoring.selectExpr("'score' AS cohort", "round_app_id AS id", *predictors)
-    features = Vocabulary.learn(train, ["scholar_grade", "school"]).coded_vector(predictors)
     both = train.unionByName(score, allowMissingColumns=True)
-    return both.select("cohort", "id", "label", features.alias("features"))
+    coded = with_codes(both, materialize(vocabulary_table(train, categories)), categories)
+    features = F.array(*predictors).cast("array<double>")
+    return coded.select("cohort", "id", "label", features.alias("features"))
 
 
 def one_hot_matrix(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:

@@ -18,7 +18,8 @@ def nearest_tract(spark: SparkSession, data_dir: str, season: Season = SEASON) -
 
 def site_commute_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed travel times from every tract to every school name, and the shorter way to go."""
-    return geography.site_commute_times(Sources.from_parquet(spark, data_dir, ["sites", "commutes"]))
+    sources = Sources.from_parquet(spark, data_dir, ["sites", "commutes"])
+    return geography.site_commute_times(sources)
 
 
 def approx_commute_quantiles(

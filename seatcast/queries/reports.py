@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatcast.config import SEASON, Season
 from seatcast.jobs.recipes import PRODUCTION
-from seatcast.plans import audits, cohorts, reports
+from seatcast.plans import audits, cohorts, numeric, reports
 from seatcast.plans.geography import Geography
 from seatcast.plans.offers import LABELLED_TABLES
 from seatcast.queries.cohorts import training_table
@@ -90,6 +90,11 @@ def repeated_offer_audit(spark: SparkSession, data_dir: str, season: Season = SE
     return audits.repeated_offers(sources, Geography(sources, season), season)
 
 
+def unreadable_grades(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
+    """Mistyped grades in the training cohort, whose rows the numeric models have to drop."""
+    return numeric.unreadable_grades(training_table(spark, data_dir, season))
+
+
 def commute_coverage(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """Per school, how many open offers have a measured commute and how many a default."""
     sources = Sources.from_parquet(spark, data_dir, cohorts.ENRICHED_SCORING_TABLES)

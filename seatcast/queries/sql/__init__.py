@@ -1,7 +1,8 @@
 """What the queries return, stated plainly in DuckDB's SQL. The tests hold the two together.
 
 These statements favour the obvious over the fast: they search all tracts for the nearest, and
-try every set of predictors for a Shapley value. One that builds on others names them on a ``-- uses:`` line.
+try every set of predictors for a Shapley value. One that builds on others names them on a
+``-- uses:`` line.
 """
 
 from importlib.resources import files

@@ -9,7 +9,8 @@ WITH classes AS (
 shares AS (SELECT *, support / greatest(sum(support) OVER (), 1) AS share FROM classes)
 SELECT label, "precision", recall, f1, support FROM classes
 UNION ALL
-SELECT 'accuracy', sum(recall * share), sum(recall * share), sum(recall * share), sum(support)::BIGINT FROM shares
+SELECT 'accuracy', sum(recall * share), sum(recall * share), sum(recall * share), sum(support)::BIGINT
+FROM shares
 UNION ALL
 SELECT 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
 UNION ALL

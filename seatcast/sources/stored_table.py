@@ -89,5 +89,5 @@ class StoredTable:
         if len(paths) == 1 or not self._merge:
             return rows
         key = [name for name in rows.columns if name not in self._merge]
-        merged = (F.call_function(how, F.col(name)).alias(name) for name, how in self._merge.items())
+        merged = (F.expr(f"{how}(`{name}`)").alias(name) for name, how in self._merge.items())
         return rows.groupBy(*key).agg(*merged).select(*rows.columns)

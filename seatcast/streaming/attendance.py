@@ -47,11 +47,9 @@ def count_daily_attendance(
     """
     mark = F.struct("attendance_status", "excused", "in_session", "loaded_at")
     active = is_active_day(season) & F.col("enrollee_id").isNotNull()
-    facts = marks.where("status_date IS NOT NULL").select(
-        "status_date",
-        "enrollee_id",
-        F.explode(F.when(active, F.array(mark, F.lit(None))).otherwise(F.array(mark))).alias("mark"),
-    )
+    stated = F.when(active, F.array(mark, F.lit(None))).otherwise(F.array(mark))
+    dated = marks.where("status_date IS NOT NULL")
+    facts = dated.select("status_date", "enrollee_id", F.explode(stated).alias("mark"))
     sightings = (
         facts.withColumn("batch_time", F.current_timestamp())
         .groupBy(*facts.columns)

@@ -48,7 +48,7 @@ def merge_stream(
     table: StoredTable,
     interval: str | None = None,
 ) -> LiveTable:
-    """Merge the ``changes`` of every batch into ``table``, resuming where an earlier run stopped."""
+    """Merge the ``changes`` of every batch into ``table``, resuming where the last run stopped."""
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         if not table.apply(f"batch-{number}", changes(batch)):

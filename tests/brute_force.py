@@ -78,12 +78,14 @@ def boost_stumps(rows: pd.DataFrame, predictors, settings) -> list[tuple]:
         chance = sigmoid(margins)
         per_row = np.array([chance - truth, chance * (1 - chance)])
         inside, total = per_row @ left.T, per_row.sum(axis=1)
-        (score_in, value_in), (score_out, value_out) = leaf(*inside), leaf(*(total[:, None] - inside))
+        score_in, value_in = leaf(*inside)
+        score_out, value_out = leaf(*(total[:, None] - inside))
         gains = np.where(allowed, score_in + score_out - leaf(*total)[0], 0)
         best = np.argmax(gains > gains.max() - 1e-9)
         found = (tests[best][0], gains[best]) if gains[best] > 0 else (None, 0.0)
         if found[0]:
-            margins += settings.learning_rate * np.where(left[best], value_in[best], value_out[best])
+            step = np.where(left[best], value_in[best], value_out[best])
+            margins += settings.learning_rate * step
         curve.append((number, *found, log_loss(truth, sigmoid(margins))))
     return curve
 

@@ -70,8 +70,8 @@ class Town:
         self.rows[name].append(row)
         return self
 
-    def family(self, n: int, days: int = 0, child=(), application=(), offer=(), parent=()) -> "Town":
-        """Child ``S<n>``, pupil n, with an accepted offer on application ``A<n>`` of parent ``P<n>``."""
+    def family(self, n: int, days=0, child=(), application=(), offer=(), parent=()) -> "Town":
+        """Child ``S<n>``, pupil n, accepted on application ``A<n>`` of parent ``P<n>``."""
         ids = {"application_id": f"A{n}", "applicant_id": f"S{n}"}
         names = {"application_name": f"N{n}", "parent_id": f"P{n}", "grade": "K"}
         self.add("applicants", **{"applicant_id": f"S{n}", "best_offer_id": f"O{n}", **dict(child)})
@@ -111,7 +111,8 @@ def awkward_town() -> Town:
     town.family(2, 4, child={"home_lat": nan, "home_lon": -73.0}, application={"grade": "5"})
     town.family(3, 9, offer={"site_id": "oak2"}, application={"grade": "5\n"})
     town.family(4, 5, offer={"site_id": "new2"}).family(5, 5, offer={"site_id": "gone"})
-    town.family(6, 5, offer={"site_id": None, "offer_date": may}).family(7, offer={"offer_date": None})
+    town.family(6, 5, offer={"site_id": None, "offer_date": may})
+    town.family(7, offer={"offer_date": None})
     town.family(8, 5, child={"best_offer_id": "O1"}).family(9, child={"best_offer_rank": None})
     town.family(10, 5, child={"recruiter_first": "QUICK", "recruiter_last": ' "a",\\\n é '})
     town.family(11, 5, application={"application_name": "N10", "grade": ""})

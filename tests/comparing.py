@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from seatcast.sources.schemas import TABLES
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -33,7 +35,7 @@ def _close(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
+def assert_same_rows(actual: Rows, expected: Rows):
     found, wanted = (
         sorted(map(tuple, side.collect() if isinstance(side, DataFrame) else side), key=_sort_key)
         for side in (actual, expected)

@@ -152,7 +152,7 @@ def test_the_production_model_holds_up_on_unseen_offers(production, enriched):
 
     counts = production.model.split_counts()
     assert 50 <= sum(counts.values()) <= 100
-    assert min(counts["accepted_first_rank"], counts["had_enrolled_sib"], counts["commute_time"]) >= 3
+    assert all(counts[p] >= 3 for p in ("accepted_first_rank", "had_enrolled_sib", "commute_time"))
 
 
 def test_the_history_ends_where_the_review_stands(production):
@@ -211,7 +211,8 @@ def test_each_stage_varies_only_its_own_settings_in_the_best_trial_so_far(train)
         "min_leaf_rows": {"min_leaf_rows": (5, 100)},
     }
     start = BoostingSettings(n_rounds=3, learning_rate=0.5)
-    result = boosted.tune_settings(train, BoostingRecipe(PREDICTORS, SMALL), start, QUICK_SEARCH, 3, 1)
+    recipe = BoostingRecipe(PREDICTORS, SMALL)
+    result = boosted.tune_settings(train, recipe, start, QUICK_SEARCH, folds=3, repeats=1)
     trials = [row.asDict() for row in sorted(result.rows.collect())]
     assert [trial["stage"] for trial in trials] == [stage for stage in ranges for _ in range(2)]
     for place, trial in enumerate(trials):

@@ -78,10 +78,11 @@ def test_commutes_are_filled_for_trees_and_dropped_for_numeric_models(town, trai
     assert sorted(row.commute_time for row in enriched.collect()) == [-1, 0, 0.5, 7, 30, 30, 120]
 
     exported = export_snapshot(trained_on, str(tmp_path), "training", SEASON)
-    numeric = prepare_numeric_table(exported, geography, str(tmp_path), SEASON).where("id = 'S1'")
-    assert sorted(row.commute_time for row in numeric.collect()) == [0, 0.5, 7, 30, 120]
-    dropped = read_csv(town.spark, f"{tmp_path}/unreadable_grades_2023-04-11", "grade string, n_rows int")
-    assert_same_rows(dropped, [("5\n", 1)])
+    numeric = prepare_numeric_table(town.spark, exported, geography, str(tmp_path), SEASON)
+    times = [row.commute_time for row in numeric.where("id = 'S1'").collect()]
+    assert sorted(times) == [0, 0.5, 7, 30, 120]
+    listed = f"{tmp_path}/unreadable_grades_2023-04-11"
+    assert_same_rows(read_csv(town.spark, listed, "grade string, n_rows int"), [("5\n", 1)])
 
 
 def test_an_application_gets_the_first_verdict_that_applies(spark):

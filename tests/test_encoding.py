@@ -1,16 +1,17 @@
 import math
 
+import numpy as np
 import pytest
 
 from seatcast.models.binning import Binning
 from seatcast.operators import encoding
-from seatcast.operators.encoding import Vocabulary, vocabulary_table, with_interval
+from seatcast.operators.encoding import Vocabulary, vocabulary_table, with_codes, with_interval
 from tests.comparing import assert_same_rows
 
 
 def test_levels_are_coded_in_code_point_order(spark):
     levels = ["", "10", "2", "K", "k", "é", "￮", "😀"]
-    frame = spark.createDataFrame([(level,) for level in [*reversed(levels), None, "K"]], "g string")
+    frame = spark.createDataFrame(zip([*reversed(levels), None, "K"]), "g string")
     assert Vocabulary.learn(frame, ["g"]).levels == {"g": tuple(levels)}
     assert_same_rows(vocabulary_table(frame, ["g"]).select("code", "level"), enumerate(levels))
 
@@ -19,9 +20,11 @@ def test_null_and_unseen_levels_share_a_code_and_set_no_indicator(spark):
     vocabulary = Vocabulary({"g": ("a", "b")})
     frame = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 4)], "g string, n int")
     assert_same_rows(
-        frame.select(vocabulary.coded_vector(["g", "n"]), vocabulary.one_hot_vector(["n"])),
-        [([0, 1], [1, 1, 0]), ([1, 2], [2, 0, 1]), ([2, 3], [3, 0, 0]), ([2, 4], [4, 0, 0])],
+        frame.select(vocabulary.code("g"), vocabulary.one_hot_vector(["n"])),
+        [(0, [1, 1, 0]), (1, [2, 0, 1]), (2, [3, 0, 0]), (2, [4, 0, 0])],
     )
+    coded = with_codes(frame, vocabulary_table(frame.where("n <= 2"), ["g"]), ["g"])
+    assert_same_rows(coded, [(0, 1), (1, 2), (2, 3), (2, 4)])
     assert frame.select(Vocabulary({"g": ()}).one_hot_vector(["n"])).first()[0] == [1]
 
 
@@ -31,10 +34,19 @@ def test_an_id_is_not_taken_for_a_category(spark, monkeypatch):
         Vocabulary.learn(spark.range(11), ["id"])
 
 
+def test_endless_rare_levels_share_the_last_bin(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
+    frame = spark.range(100).selectExpr("string(nullif(if(id < 60, id % 3, id), 2)) AS g")
+    binned = Binning.learn(frame, ["g"], max_bins=2).with_bins(frame)
+    assert_same_rows(binned.groupBy("bin_g").count(), [(0, 20), (1, 20), (2, 20), (3, 40)])
+
+
 def test_intervals_include_their_upper_edge(spark):
     cases = {-math.inf: 0, 0.0: 0, 1e-300: 1, 2.5: 1, 2.6: 2, math.inf: 2, math.nan: 2, None: 2}
     frame = spark.createDataFrame([(value,) for value in cases], "v double")
-    assert [row.at for row in with_interval(frame, "v", [0.0, 2.5], "at").collect()] == [*cases.values()]
+    for unused in ([], np.linspace(1, 2, 200).tolist()):
+        found = [row.at for row in with_interval(frame, "v", [0.0, *unused, 2.5], "at").collect()]
+        assert found == [at + len(unused) * (v is None or not v < 1) for v, at in cases.items()]
 
 
 @pytest.mark.parametrize("max_exact_values", [10_000, 100])

@@ -61,7 +61,8 @@ def test_the_dated_folder_holds_the_rows_the_model_and_the_report(spark, publish
     dated = folder / "forecast_2024-04-10"
     written = pd.concat(pd.read_csv(part) for part in dated.glob("*.csv"))
     assert list(written) == list(FORECAST_COLUMNS) and set(written["ds"]) == {"2024-04-10"}
-    assert_same_rows(forecast.read_forecasts(spark, folder, DAYS[:1]), result.rows.replace("", None))
+    read_back = forecast.read_forecasts(spark, folder, DAYS[:1])
+    assert_same_rows(read_back, result.rows.replace("", None))
     assert forecast.read_model(spark, f"{dated}/_model.json") == result.model
     report = json.loads((dated / "_report.json").read_text())
     assert {row["split"] for row in report["quality"] if row["auc"] > 0.67} == {"train", "test"}
@@ -106,6 +107,7 @@ def test_a_stopped_backfill_finishes_like_single_runs(spark, tiny, tmp_path):
     for day in DAYS[:2]:
         single = forecast.run_forecast(tiny, day, return_only=True, recipe=BRIEF)
         assert list(single.model.splits())
-        assert_same_rows(forecast.read_forecasts(spark, folder, [day]), single.rows.replace("", None))
-    stamps = forecast.read_forecasts(spark, folder, DAYS).select("ds", "days_since_offer").distinct()
-    assert_same_rows(stamps, [("2024-04-10", 6), ("2024-04-17", 13), ("2024-04-24", 20)])
+        read_back = forecast.read_forecasts(spark, folder, [day])
+        assert_same_rows(read_back, single.rows.replace("", None))
+    stamps = forecast.read_forecasts(spark, folder, DAYS).select("ds", "days_since_offer")
+    assert_same_rows(stamps.distinct(), [("2024-04-10", 6), ("2024-04-17", 13), ("2024-04-24", 20)])

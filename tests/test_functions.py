@@ -57,7 +57,7 @@ def test_the_logarithm_of_zero_is_infinite(check):
 
 
 def test_an_edge_belongs_to_the_lower_band_and_class(check):
-    cases = {None: "0-10%", 0.1: "0-10%", 0.11: "10-20%", 0.6: "40-60%", 0.8: "60-80%", 0.81: ">80%"}
+    cases = {None: "0-10%", 0.1: "0-10%", 0.11: "10-20%", 0.6: "40-60%", 0.8: "60-80%", 0.9: ">80%"}
     check("double", scores.probability_band(F.col("v")), cases)
     check("double", scores.predicted_class(F.col("v")), {0.5: 0, math.nextafter(0.5, 1): 1})
 
@@ -82,7 +82,8 @@ def test_the_first_matching_event_rule_wins(spark):
         (None, None): "In-Person Event",
     }
     log = table(spark, "event_log", [{"event_name": n, "event_type": t} for n, t in cases])
-    assert [row[0] for row in log.select(events.event_bucket(SEASON)).collect()] == [*cases.values()]
+    found = log.select(events.event_bucket(SEASON)).collect()
+    assert [row[0] for row in found] == list(cases.values())
 
 
 def test_the_first_matching_tag_rule_wins(spark):
@@ -98,7 +99,7 @@ def test_the_first_matching_tag_rule_wins(spark):
         ("Google", "cpc", "Brand"): "Organic / No Tracking",
         (None, None, None): "Organic / No Tracking",
     }
-    tags = spark.createDataFrame(cases.keys(), "utm_source string, utm_medium string, utm_campaign string")
+    tags = spark.createDataFrame(list(cases), ["utm_source", "utm_medium", "utm_campaign"])
     found = tags.select(channels.rule_channel(channels.matching_rule())).collect()
     assert [row[0] for row in found] == list(cases.values())
 

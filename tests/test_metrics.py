@@ -67,24 +67,29 @@ def test_there_is_no_area_without_both_labels(spark, label):
 def test_a_score_on_a_cutoff_is_not_above_it(spark):
     cutoffs = np.arange(0, 101) / 100
     rows = [(1, float(s)) for s in cutoffs] + [(0, float(s)) for s in np.nextafter(cutoffs, 2)]
-    sweep = metrics.threshold_sweep(scored(spark, rows), "score").select("threshold_pct", "tp", "fp")
-    assert_same_rows(sweep, [(cut, 100 - cut, 101 - cut) for cut in range(1, 100)])
+    sweep = metrics.threshold_sweep(scored(spark, rows), "score")
+    expected = [(cut, 100 - cut, 101 - cut) for cut in range(1, 100)]
+    assert_same_rows(sweep.select("threshold_pct", "tp", "fp"), expected)
 
 
 def test_fixed_layouts_survive_an_empty_input(spark):
     nothing = scored(spark, [])
-    assert [row.n_rows for row in metrics.confusion_matrix(nothing, "score").collect()] == [0] * 4
-    assert {row[1:] for row in metrics.classification_report(nothing, "score").collect()} == {(0,) * 4}
-    assert [row[1:] for row in metrics.threshold_sweep(nothing, "score").collect()] == [(0,) * 7] * 99
-    bands = metrics.band_calibration(nothing, "score").collect()
-    assert [row[1:] for row in bands] == [(0, 0, None, None)] * 6
+
+    def figures(measure, labels=1):
+        return [row[labels:] for row in measure(nothing, "score").collect()]
+
+    assert figures(metrics.confusion_matrix, labels=2) == [(0,)] * 4
+    assert figures(metrics.classification_report) == [(0,) * 4] * 5
+    assert figures(metrics.threshold_sweep) == [(0,) * 7] * 99
+    assert figures(metrics.band_calibration) == [(0, 0, None, None)] * 6
     assert metrics.score_density(nothing, "score").isEmpty()
     assert metrics.score_density(scored(spark, [(0, 0.1)] * 3), "score").isEmpty()
 
 
 def test_a_narrow_kernel_still_gives_the_exact_density_everywhere(spark):
     scores = np.append(np.random.default_rng(0).normal(0.2, 1e-4, 5000), 0.9)
-    found = metrics.score_density(spark.createDataFrame(pd.DataFrame({"s": scores})), "s").toPandas()
+    frame = spark.createDataFrame(pd.DataFrame({"score": scores}))
+    found = metrics.score_density(frame, "score").toPandas()
     bandwidth = scores.std(ddof=1) * len(scores) ** -0.2
     z = (found["x"].to_numpy()[:, None] - scores) / bandwidth
     expected = np.exp(-z * z / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
@@ -100,7 +105,7 @@ def test_commute_quantiles_are_observed_values_of_nearly_the_right_rank(open_off
         times = np.array([time for school, time in offers if school == row.accepted_school])
         for share, value in zip((0.5, 0.9, 0.99), (row.p50, row.p90, row.p99)):
             assert value in times
-            assert (times <= value).mean() >= share - 0.01 and (times < value).mean() <= share + 0.01
+            assert (times < value).mean() - 0.01 <= share <= (times <= value).mean() + 0.01
 
 
 def test_reach_is_exact_for_few_parents(spark, data_dir):

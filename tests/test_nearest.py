@@ -24,7 +24,7 @@ LOCATIONS = np.concatenate(
 
 
 def nearest(spark, points: np.ndarray, keys: np.ndarray, **options) -> pd.DataFrame:
-    listed = spark.createDataFrame(pd.DataFrame({"a": points[:, 0], "b": points[:, 1], "key": keys}))
+    listed = spark.createDataFrame(pd.DataFrame(points, columns=["a", "b"]).assign(key=keys))
     homes = spark.createDataFrame(pd.DataFrame(LOCATIONS, columns=["x", "y"]).reset_index())
     joined = NearestPoints(listed, "a", "b", ["key"], **options).attach(homes, "x", "y")
     return joined.toPandas().sort_values("index")
@@ -48,7 +48,8 @@ def test_unusable_points_never_win_and_no_row_is_lost(spark):
     homes = spark.createDataFrame([(0.0, 0.0), (None, 0.0)], "a double, b double")
 
     def attach(points):
-        return NearestPoints(spark.createDataFrame(points, schema), "x", "y", ["key"]).attach(homes, "a", "b")
+        prepared = NearestPoints(spark.createDataFrame(points, schema), "x", "y", ["key"])
+        return prepared.attach(homes, "a", "b")
 
     unlocated = (None, 0.0, None, None)
     assert_same_rows(attach([*broken, (3.0, 4.0, 9)]), [(0.0, 0.0, 9, 5.0), unlocated])

@@ -36,7 +36,10 @@ def test_gradients_match_finite_differences():
 @pytest.mark.parametrize(("adam", "rate"), [(True, 0.01), (False, 0.1)])
 def test_a_network_learns_exclusive_or_however_the_rows_lie(spark, adam, rate):
     examples = spark.range(600).selectExpr(
-        "id", "array(id & 1, (id & 2) / 2) AS features", "int(id % 4 IN (1, 2)) AS yield", "id % 3 AS part"
+        "id",
+        "array(id & 1, (id & 2) / 2) AS features",
+        "int(id % 4 IN (1, 2)) AS yield",
+        "id % 3 AS part",
     )
     settings = NetworkSettings((12, 8), epochs=30, batch_size=16, learning_rate=rate, adam=adam)
     [trained] = fit_networks(examples, ["id"], 2, "part", [0], settings)
@@ -63,6 +66,13 @@ def test_the_wide_network_forecasts_every_numbered_grade(numeric, open_offers):
     assert epochs[-1]["held_out_accuracy"] == pytest.approx(accuracy, abs=0.002)
 
 
+def test_the_learning_curve_has_a_row_per_epoch(numeric):
+    settings = NetworkSettings((8,), epochs=6, batch_size=32, learning_rate=0.003, adam=True)
+    curve = networks.wide_history(numeric, settings).toPandas()
+    assert curve["epoch"].tolist() == [1, 2, 3, 4, 5, 6] and curve.notna().all(axis=None)
+    assert curve["held_out_loss"].iloc[-1] < curve["held_out_loss"].iloc[0]
+
+
 def test_each_narrow_network_keeps_its_best_epoch(numeric):
     result = networks.cross_validate_narrow(numeric)
     folds = result.summary().toPandas().sort_values("fold")
@@ -81,7 +91,8 @@ def test_each_narrow_network_keeps_its_best_epoch(numeric):
 @pytest.mark.parametrize("rows", [0, 1, 3])
 def test_fewer_rows_than_folds_leave_some_folds_empty(numeric, rows):
     settings = NetworkSettings((6,), epochs=2, batch_size=10, learning_rate=0.01, adam=True)
-    folds = networks.cross_validate_narrow(numeric.limit(rows), settings=settings).summary().collect()
+    result = networks.cross_validate_narrow(numeric.limit(rows), settings=settings)
+    folds = result.summary().collect()
     assert len(folds) == 5 and sum(fold.n_rows for fold in folds) == rows
     assert all((fold.accuracy is None) == (fold.n_rows == 0) for fold in folds)
 

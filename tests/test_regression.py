@@ -72,7 +72,8 @@ def test_the_holdout_model_reaches_the_lowest_loss_and_generalises(numeric, rows
     scored = result.rows.toPandas()
     test, train = (scored[scored["split"] == side] for side in ("test", "train"))
     learnt = rows[rows["id"].isin(train["id"])]
-    x = np.hstack([design(learnt, LOGISTIC_NUMBERS), pd.get_dummies(learnt[list(LOGISTIC_CATEGORIES)])])
+    indicators = pd.get_dummies(learnt[list(LOGISTIC_CATEGORIES)])
+    x = np.hstack([design(learnt, LOGISTIC_NUMBERS), indicators])
     y = learnt["yield"].to_numpy()
     lowest = brute_force.log_loss(y, brute_force.sigmoid(x @ brute_force.newton_logistic(x, y)))
     reached = brute_force.log_loss(train["yield"], train["probability"])

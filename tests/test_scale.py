@@ -48,11 +48,13 @@ def largest_share(frame: DataFrame) -> float:
 
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_a_hot_key_is_split_over_tasks_in_a_lookup(spark, as_if_large, hot):
-    facts = spark.range(0, 90_000, 1, 8).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key", "md5(string(id))")
+    key = f"if(id % 3 = 0, {hot}, id) AS key"
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(key, "md5(string(id))")
     lookup = spark.range(50_000).groupBy(F.expr("id % 40000 AS key")).count()
-    assert largest_share(facts.join(lookup, "key", "left")) > 1 / 3
-    assert largest_share(joins.lookup_join(facts, lookup, ["key"])) < 0.1
-    assert joins.lookup_join(facts, lookup, ["key"]).exceptAll(facts.join(lookup, "key", "left")).isEmpty()
+    plain, balanced = facts.join(lookup, "key", "left"), joins.lookup_join(facts, lookup, ["key"])
+    assert largest_share(plain) > 1 / 3
+    assert largest_share(balanced) < 0.1
+    assert balanced.exceptAll(plain).isEmpty() and balanced.count() == 90_000
 
 
 def test_a_huge_application_is_split_over_tasks(spark, as_if_large):
@@ -73,7 +75,8 @@ def test_a_huge_repeat_is_split_over_tasks(spark, as_if_large):
 
 def test_identical_rows_are_numbered(spark):
     rows = spark.createDataFrame([("a",), (None,), ("a",), (None,), ("b",)], "v string")
-    assert_same_rows(joins.number_copies(rows), [("a", 0), ("a", 1), (None, 0), (None, 1), ("b", 0)])
+    expected = [("a", 0), ("a", 1), (None, 0), (None, 1), ("b", 0)]
+    assert_same_rows(joins.number_copies(rows), expected)
 
 
 def test_only_a_lookup_measured_to_be_small_is_broadcast(spark):
