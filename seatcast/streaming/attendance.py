@@ -24,17 +24,16 @@ def announce_retained(
 ) -> LiveTable:
     """Append each enrolled pupil once, in the batch that brings their fifth active day."""
     enrolled = materialize(enrolled_pupils(enrollee_info, season))
-    newly_reached = (
-        active_day_counts(marks.where("enrollee_id IS NOT NULL"), season)
-        .where(F.col("days_active") >= season.min_days)
-        .dropDuplicates(["enrollee_id"])
-    )
+    counts = active_day_counts(marks.where("enrollee_id IS NOT NULL"), season)
     table = StoredTable(marks.sparkSession, folder, "enrollee_id bigint", merge={})
 
     def announcements(batch: DataFrame) -> DataFrame:
-        return batch.join(enrolled, "enrollee_id").select("enrollee_id")
+        # Stored first: a join with an empty table would skip the batch, and so its counting.
+        reached = materialize(batch.where(F.col("days_active") >= season.min_days))
+        new = reached.join(enrolled, "enrollee_id").join(table.read(), "enrollee_id", "left_anti")
+        return new.select("enrollee_id")
 
-    return merge_stream(newly_reached, announcements, table, interval)
+    return merge_stream(counts, announcements, table, interval)
 
 
 def count_daily_attendance(

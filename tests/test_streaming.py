@@ -68,6 +68,18 @@ def test_a_pupil_is_announced_once_with_their_fifth_day(spark, tmp_path, after_m
     assert_same_rows(feed.run(school_days(1, 5), school_days(2, 2)), [(1,), (2,)])
 
 
+def test_days_are_counted_even_while_nobody_is_enrolled(spark, tmp_path):
+    records = []
+
+    def job(stream, folder):
+        return attendance.announce_retained(stream, table(spark, "enrollee_info", records), folder)
+
+    feed = Feed(spark, tmp_path, "daily_status", job)
+    assert feed.run(school_days(1, 2), school_days(1, 2)).isEmpty()
+    records.append({"enrollee_id": 1})
+    assert_same_rows(feed.run(school_days(1, 1)), [(1,)])
+
+
 def test_late_marks_update_their_day_and_copies_count_once(spark, tmp_path, after_merging):
     feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
     mark, blank = {"enrollee_id": 1}, {"attendance_status": None, "excused": None}
