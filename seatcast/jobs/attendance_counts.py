@@ -46,4 +46,5 @@ def merge_new_loads(
     weeks = [week for column, _, week in folders if column == "week"]
     for week in weeks:
         table.apply(week, table.spark.read.schema(_SCHEMA).parquet(f"{staged}/week={week}"))
+    table.compact()
     return weeks

@@ -20,12 +20,9 @@ from seatcast.models.binning import Binning
 from seatcast.models.growth import BinnedTree, BoostingSettings, GrowingTree
 from seatcast.models.trees import Leaf, TreeEnsemble
 from seatcast.operators.metrics import LABEL
-from seatcast.operators.shards import Shards, Sums, as_matrix
+from seatcast.operators.shards import Shards, Sums
 from seatcast.session import materialize
 
-# Passes replay the newest trees; after this many levels their effect is stored with the shards.
-LEVELS_PER_CHECKPOINT = 40
-
 _RATE_CLIP = 1e-12
 
 
@@ -43,15 +40,13 @@ class Cells:
     @classmethod
     def pack(cls, binning: Binning, number: int, table: pa.Table) -> "Cells":
         bins = np.stack([table[column].to_numpy() for column in binning.columns])
-        cells = cls(number, _compact(bins), table["label"].to_numpy(), table["rows"].to_numpy())
-        if "fold_rows" not in table.column_names:
-            return cells
-        fold_rows = as_matrix(table["fold_rows"], len(table["fold_rows"][0])).T
-        return replace(cells, fold_rows=_compact(fold_rows))
+        bins = bins.astype(integer_type(max(binning.sizes)))
+        return cls(number, bins, table["label"].to_numpy(), table["rows"].to_numpy())
 
 
-def _compact(counts: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(counts, dtype=np.min_scalar_type(-1 - int(counts.max())))
+def integer_type(largest: int) -> np.dtype:
+    """The narrowest signed type that holds the numbers from 0 to ``largest``."""
+    return np.min_scalar_type(-1 - int(largest))
 
 
 @lru_cache(maxsize=4)
@@ -169,14 +164,23 @@ def _grow_next_trees(
     return [tree.so_far() for tree in trees]
 
 
+def checkpoint_interval(shards: Shards, fits: int) -> int:
+    """After how many tree levels the margins should be stored with the shards.
+
+    Until then every pass replays those levels. The cost of that grows with the interval and with
+    a shard's work, while a checkpoint's is mostly fixed, so the two balance at a square root.
+    """
+    return int(np.clip(8000 / np.sqrt(shards.rows_each * fits), 4, 50))
+
+
 def boost(
     cells: CellPasses,
     binning: Binning,
     settings: BoostingSettings,
-    folds: Sequence[int | None] = (None,),
-    levels_per_checkpoint: int = LEVELS_PER_CHECKPOINT,
+    folds: Sequence[int | None],
+    levels_per_checkpoint: int,
 ) -> list[tuple[Fit, list[BinnedTree]]]:
-    """Fit one model per held-out fold, all in the same passes. Gives each with its trees."""
+    """Fit a model without each of ``folds`` (None holds nothing out), all in the same passes."""
     fits = [Fit(settings, fold) for fold in folds]
     totals = cells.total(partial(_label_totals, fits))
     fits = [replace(fit, base=_log_odds(*total)) for fit, total in zip(fits, totals)]
@@ -206,5 +210,5 @@ def fit_boosted_trees(
     if count == 0:
         return TreeEnsemble(binning.predictors, 0.0, (Leaf(0.0, 0),) * settings.n_rounds)
     with Shards(cells, binning.columns, count, partial(Cells.pack, binning)) as shards:
-        [(fit, trees)] = boost(shards, binning, settings)
+        [(fit, trees)] = boost(shards, binning, settings, [None], checkpoint_interval(shards, 1))
     return TreeEnsemble(binning.predictors, fit.base, tuple(t.decode(binning) for t in trees))

@@ -227,10 +227,10 @@ def _adam_direction(
 
 
 def _train(
-    shards: Shards, rows: int, start: np.ndarray, sizes: tuple[int, ...], settings: NetworkSettings
+    shards: Shards, start: np.ndarray, sizes: tuple[int, ...], settings: NetworkSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The combined weights and their figures after every epoch."""
-    steps_per_epoch = rows / shards.count / settings.batch_size
+    steps_per_epoch = shards.rows_each / settings.batch_size
     stride = max(min(round(_STEPS_PER_PASS / steps_per_epoch), settings.epochs // _MIN_PASSES), 1)
     momentum = min(1 - 1 / shards.count, _MAX_MOMENTUM)
     state = np.stack([start, *[np.zeros_like(start)] * (2 if settings.adam else 0)])
@@ -269,7 +269,7 @@ def fit_networks(
         return results
     named = examples.selectExpr(*key, "features", f"`{label}` AS label", f"`{part}` AS part")
     with Shards(named, key, rows, partial(_Examples.pack, width, held_out)) as shards:
-        for weights, figures in _train(shards, rows, start, sizes, settings):
+        for weights, figures in _train(shards, start, sizes, settings):
             for result, own, sums in zip(results, weights, figures):
                 result.record(Network(sizes, own), sums)
     return results

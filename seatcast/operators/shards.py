@@ -78,6 +78,7 @@ class Shards:
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         self.count = shard_count(rows)
+        self.rows_each = rows / self.count
         checkpoint_folder(frame.sparkSession)
         ship_package(frame.sparkSession)
         packed = (

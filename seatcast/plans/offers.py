@@ -81,12 +81,12 @@ def best_offers(sources: Sources, season: Season) -> DataFrame:
     )
     best = offers.selectExpr("offer_id AS best_offer_id", "application_id", "site_id")
     eligible = eligible_applications(sources["applications"], season)
+    dated = eligible.join(offer_totals(offers), "application_id")
     return (
         sources["applicants"]
         .where(is_accepted())
         .join(best, "best_offer_id")
-        .join(eligible, ["application_id", "applicant_id"])
-        .join(offer_totals(offers), "application_id")
+        .join(dated, ["application_id", "applicant_id"])
         .join(schools, "site_id", "left")
     )
 

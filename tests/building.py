@@ -1,5 +1,6 @@
 """Small source tables for tests. Every person, school and id here is made up."""
 
+import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -144,3 +145,55 @@ def awkward_town() -> Town:
     town.add("current_offers", application_id="B3", home_lat=infinity, home_lon=nan)
     town.add("current_offers", application_id="B4", has_current_offer=None)
     return town
+
+
+def tangled_town(seed: int, families: int = 150) -> Town:
+    """Families that draw names, parents and pupil numbers from small pools, so all keys collide."""
+    town, draw = Town(), random.Random(seed)
+    numbers = range(100, 100 + families)
+
+    def any_of(*values):
+        return None if draw.random() < 0.1 else draw.choice(values)
+
+    def someones(prefix: str) -> str | None:
+        return any_of(*(f"{prefix}{n}" for n in numbers[: families // 2]), "")
+
+    def spring_day() -> date | None:
+        return any_of(*(date(2023, 4, 11) + timedelta(days=d) for d in (-40, -7, -1, 0, 1, 19, 20)))
+
+    def offer() -> dict:
+        priority = any_of("Child of Staff", "In District", "child of staff")
+        place = {"site_id": any_of("elm", "elm", "oak", "new"), "program_rank": any_of(1, 2)}
+        return {"offer_date": spring_day(), "priority_group": priority, **place}
+
+    def home() -> dict:
+        return {"home_lat": any_of(41.0, 40.78, -0.0), "home_lon": any_of(-73.0, -73.97, 0.0)}
+
+    town.rows["sites"].clear()
+    for n in numbers:
+        grade, day = any_of("K", "4", "5", "6", "PK", "k"), spring_day()
+        recruiter = {"recruiter_first": any_of("Odalie", "quick", ""), "recruiter_last": "Vantrek"}
+        child = {"best_offer_rank": any_of(1, 2), "uniform_ordered_date": spring_day(), **recruiter}
+        names = {"application_name": someones("N") or "N", "parent_id": someones("P")}
+        town.family(n, draw.randint(3, 6), child | home(), names | {"grade": grade}, offer())
+        town.add("offers", offer_id=f"again{n}", application_id=someones("A"), **offer())
+        pupil = {"applicant_id": someones("S"), "enrollee_id": any_of(*numbers)}
+        town.add("contacts", contact_id=f"twin{n}", **pupil)
+        town.add(
+            "staff_sheets",
+            sheet=draw.choice(["referral", "checkin"]),
+            record_key=someones(draw.choice("NP")),
+            verified_parent=any_of("Verified", "Pending"),
+        )
+        town.add(
+            "event_log",
+            contact_ref=someones(draw.choice(["P", "Contact:P"])),
+            event_name=any_of("Org Orientation", "New Family Day", "Community Support Day 1"),
+            event_type=any_of(ORIENTATION["event_type"], "Webinars"),
+            status=any_of("rsvp_yes", "checkin_yes", "checkin_no"),
+            checked_in=day and datetime(day.year, day.month, day.day, 12),
+            date_rsvped=any_of("2023-06-16 15:39:47", "06/01/2023 09:00"),
+        )
+        school = {"site_short_name": any_of("Elm", "Oak", "New"), "grade": grade}
+        town.add("current_offers", application_id=f"B{n % 40}", **school, **home())
+    return town

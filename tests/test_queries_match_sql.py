@@ -1,21 +1,28 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from seatcast import queries
 from seatcast.queries import sql
 from seatcast.queries.cohorts import OUTREACH_COHORT, stored_query_run
-from tests.building import awkward_town
+from seatcast.sources.schemas import TABLES
+from tests.building import arrow_table, awkward_town, tangled_town
 from tests.comparing import assert_matches_sql
 
 STATED = [name for name in sql.names() if name in queries.by_name()]
 
 
-@pytest.fixture(scope="module", params=["generated", "awkward"])
-def tables(request, data_dir, tmp_path_factory) -> str:
-    if request.param == "generated":
-        return data_dir
-    return awkward_town().write(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture(scope="module")
+def tables(tiny_dir, tmp_path_factory) -> str:
+    """The generated tables, with hand-made awkward rows and randomly tangled ones added."""
+    folder, towns = tmp_path_factory.mktemp("mixed"), (awkward_town(), tangled_town(seed=0))
+    for name in TABLES:
+        generated = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        added = (arrow_table(name, town.rows[name]) for town in towns)
+        pq.write_table(pa.concat_tables([generated, *added]), folder / f"{name}.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", STATED)
