@@ -37,9 +37,10 @@ def probability_band(probability: Column) -> Column:
     return band.otherwise(highest)
 
 
-def cross_entropy(label: Column, probability: Column) -> Column:
+def cross_entropy(positives: Column, negatives: Column, probability: Column) -> Column:
+    """The summed loss of so many positive and negative rows that were given this probability."""
     clipped = F.least(F.greatest(probability, F.lit(LOSS_CLIP)), F.lit(1 - LOSS_CLIP))
-    return -F.log(F.when(label == 1, clipped).otherwise(1 - clipped))
+    return -(positives * F.log(clipped) + negatives * F.log(1 - clipped))
 
 
 def names_by_magnitude(values: Mapping[str, Column]) -> Column:

@@ -26,6 +26,11 @@ _STEPS_PER_PASS = 4000
 _MIN_PASSES = 25
 _MAX_MOMENTUM = 0.8
 
+# A step of a small network is nearly all interpreter overhead. A shard therefore deals its batches
+# to several lanes, copies of the network that are averaged like shards, and steps them at once.
+_WEIGHTS_PER_STEP = 16_000
+_MIN_STEPS_PER_EPOCH = 60
+
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 _SCORING_TILE = 512
 
@@ -160,15 +165,18 @@ class _Examples:
         trains = table["part"].to_numpy() != np.array(held_out)[:, None]
         return cls(number, inputs, table["label"].to_numpy().astype(np.float32), trains)
 
-    def batches(self, size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """One shuffled epoch: row numbers and loss shares, by (step, network, place in batch)."""
-        steps = math.ceil(self.trains.sum(axis=1).max() / size)
-        rows = np.zeros((len(self.trains), steps * size), dtype=np.intp)
+    def batches(
+        self, size: int, lanes: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One shuffled epoch: row numbers and loss shares, by (step, network and lane, place)."""
+        steps = math.ceil(self.trains.sum(axis=1).max() / size / lanes)
+        rows = np.zeros((len(self.trains), lanes * steps * size), dtype=np.intp)
         present = np.zeros(rows.shape, dtype=np.float32)
         for network, trains in enumerate(self.trains):
             own = random.permutation(np.flatnonzero(trains))
             rows[network, : len(own)], present[network, : len(own)] = own, 1
-        rows, present = (a.reshape(len(a), steps, size).swapaxes(0, 1) for a in (rows, present))
+        shape = (len(rows) * lanes, steps, size)
+        rows, present = rows.reshape(shape).swapaxes(0, 1), present.reshape(shape).swapaxes(0, 1)
         return rows, present / np.maximum(present.sum(axis=2, keepdims=True), 1)
 
     def assess(self, weights: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
@@ -188,26 +196,28 @@ class _Pass:
 
     settings: NetworkSettings
     sizes: tuple[int, ...]
+    lanes: int
     state: np.ndarray
     epochs: range
     finished: np.ndarray
 
     def run(self, shard: _Examples) -> Sums:
-        state = self.state.copy()
-        after_each = np.zeros((len(self.epochs), *state[0].shape), dtype=np.float32)
+        parts, networks, parameters = self.state.shape
+        by_lane = self.state[:, :, None].repeat(self.lanes, axis=2)
+        moves = np.zeros((len(self.epochs), networks, parameters), dtype=np.float32)
         for place, epoch in enumerate(self.epochs):
-            self._train_epoch(state, epoch, shard)
-            after_each[place] = state[0] - self.state[0]
+            self._train_epoch(by_lane.reshape(parts, -1, parameters), epoch, shard)
+            moves[place] = by_lane[0].mean(axis=1) - self.state[0]
         rows = shard.trains.sum(axis=1, keepdims=True).astype(np.float32)
         figures = np.array([shard.assess(weights, self.sizes) for weights in self.finished])
-        return [rows, after_each * rows, state[1:] * rows, figures]
+        return [rows, moves * rows, by_lane[1:].mean(axis=2) * rows, figures]
 
     def _train_epoch(self, state: np.ndarray, epoch: int, shard: _Examples) -> None:
         settings, weights = self.settings, state[0]
         gradient = np.zeros_like(weights)
         layers, gradients = _layers(weights, self.sizes), _layers(gradient, self.sizes)
         random = np.random.default_rng([settings.seed, epoch, shard.number])
-        rows, shares = shard.batches(settings.batch_size, random)
+        rows, shares = shard.batches(settings.batch_size, self.lanes, random)
         batches = zip(rows, shard.labels[rows, None], shares[..., None])
         for step, (batch, labels, share) in enumerate(batches, epoch * len(rows) + 1):
             _backpropagate(layers, gradients, shard.inputs.take(batch, axis=0), labels, share)
@@ -230,15 +240,16 @@ def _train(
     shards: Shards, start: np.ndarray, sizes: tuple[int, ...], settings: NetworkSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The combined weights and their figures after every epoch."""
-    steps_per_epoch = shards.rows_each / settings.batch_size
-    stride = max(min(round(_STEPS_PER_PASS / steps_per_epoch), settings.epochs // _MIN_PASSES), 1)
-    momentum = min(1 - 1 / shards.count, _MAX_MOMENTUM)
+    batches = shards.rows_each / settings.batch_size
+    lanes = max(min(_WEIGHTS_PER_STEP // start.size, int(batches / _MIN_STEPS_PER_EPOCH)), 1)
+    stride = max(min(round(_STEPS_PER_PASS * lanes / batches), settings.epochs // _MIN_PASSES), 1)
+    momentum = min(1 - 1 / (shards.count * lanes), _MAX_MOMENTUM)
     state = np.stack([start, *[np.zeros_like(start)] * (2 if settings.adam else 0)])
     combined, finished = start, start[None][:0]
     for first in range(0, settings.epochs + stride, stride):
         epochs = range(first, min(first + stride, settings.epochs))
         trained, moves, moments, figures = shards.total(
-            _Pass(settings, sizes, state, epochs, finished).run
+            _Pass(settings, sizes, lanes, state, epochs, finished).run
         )
         yield from zip(finished, figures)
         if epochs:

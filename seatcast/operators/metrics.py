@@ -48,7 +48,7 @@ def losses(frame: DataFrame, score: str, by: Sequence[str] = (), label: str = LA
         F.count("*").alias("n_rows"),
         F.avg(right).alias("accuracy"),
         F.avg(1 - right).alias("error"),
-        F.avg(cross_entropy(truth, value)).alias("log_loss"),
+        F.avg(cross_entropy(truth, 1 - truth, value)).alias("log_loss"),
         F.sum((value - truth) * (value - truth)).alias("squared_error"),
     )
 
@@ -90,7 +90,6 @@ def evaluate(
     rows = F.col(weight) if weight else F.lit(1)
     counts = frame.groupBy(*by, F.col(score).alias("_score")).agg(*_label_counts(label, rows))
     value, positive, negative = F.col("_score"), F.col("positive"), F.col("negative")
-    loss = positive * cross_entropy(F.lit(1), value) + negative * cross_entropy(F.lit(0), value)
     ranges = (
         counts.repartitionByRange(*by, "_score")
         .withColumn("_range", F.spark_partition_id())
@@ -101,7 +100,7 @@ def evaluate(
             F.expr("sum(negative) AS negative"),
             F.expr("sum(positive * (_below + negative / 2)) AS ordered_pairs"),
             F.sum(F.when(predicted_class(value) == 1, negative).otherwise(positive)).alias("wrong"),
-            F.sum(loss).alias("loss"),
+            F.sum(cross_entropy(positive, negative, value)).alias("loss"),
         )
     )
     totals = (

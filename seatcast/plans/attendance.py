@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.config import Season
+from seatcast.functions.columns import flag
 from seatcast.operators.joins import lookup_join
 from seatcast.sources.catalog import Sources
 
@@ -49,6 +50,22 @@ def with_outcome(frame: DataFrame, sources: Sources, season: Season) -> DataFram
     return lookup_join(frame, retained, ["enrollee_id"]).fillna({"yield": 0})
 
 
+def daily_head_counts(daily_status: DataFrame, season: Season) -> DataFrame:
+    """Per day: its distinct marks, those loaded two or more days late, and its active pupils."""
+    active = is_active_day(season) & F.col("enrollee_id").isNotNull()
+    return (
+        daily_status.distinct()
+        .groupBy("status_date", "enrollee_id")
+        .agg(
+            F.count("*").alias("n_marks"),
+            F.expr("count_if(datediff(loaded_at, status_date) >= 2) AS n_late"),
+            F.max(flag(active)).alias("n_active"),
+        )
+        .groupBy("status_date")
+        .agg(*(F.sum(name).alias(name) for name in ("n_marks", "n_late", "n_active")))
+    )
+
+
 def milestone_dates(daily_status: DataFrame, season: Season) -> DataFrame:
     """When each pupil reached the minimum number of days, and when that had been loaded."""
     marks = active_marks(daily_status, season)

@@ -31,7 +31,7 @@ _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.useIdInClassName": "false",
-    # The attendance streams keep a season of state, far more than fits on the heap.
+    # Counting days in a stream keeps state for every pupil, which should not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

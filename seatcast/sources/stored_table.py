@@ -32,6 +32,7 @@ class StoredTable:
     with the rest; every few loads they are compacted into one row per key. A load counts from the
     moment its empty marker appears in ``applied/``, after its rows are complete. So a stop at any
     point leaves the table as it was, and a repeated load is recognised. There must be one writer.
+    Without any column to merge, loads are simply appended.
     """
 
     def __init__(
@@ -40,7 +41,7 @@ class StoredTable:
         folder: str,
         schema: StructType | str,
         merge: Mapping[str, str],
-        compact_every: int = 16,
+        compact_every: int | None = 16,
     ):
         self.spark, self.folder = spark, folder
         self._schema, self._merge, self._compact_every = schema, merge, compact_every
@@ -71,7 +72,7 @@ class StoredTable:
         if load in self.applied():
             return False
         self._commit(load, changes)
-        if len(self._live_parts()) > self._compact_every:
+        if self._compact_every and len(self._live_parts()) > self._compact_every:
             self.compact()
         return True
 

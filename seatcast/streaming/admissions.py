@@ -4,6 +4,9 @@ These results merge batch by batch, so the stored table is all the state there i
 in a state store, and no row is ever too late.
 """
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from seatcast.config import SEASON, Season
@@ -17,25 +20,30 @@ from seatcast.sources.stored_table import StoredTable
 from seatcast.streaming.feeds import LiveTable, append_stream, merge_stream
 
 
+def _track(
+    stream: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
+    merge: Mapping[str, str],
+    folder: str,
+    interval: str | None,
+) -> LiveTable:
+    table = StoredTable(stream.sparkSession, folder, totals(stream).schema, merge)
+    return merge_stream(stream, lambda batch, _load: totals(batch), table, interval)
+
+
 def track_event_flags(
     registrations: DataFrame, folder: str, season: Season = SEASON, interval: str | None = None
 ) -> LiveTable:
     """Keep every parent's flags and first times per kind of event."""
-
-    def changes(batch: DataFrame) -> DataFrame:
-        return parent_event_flags(batch, season)
-
-    spark, schema = registrations.sparkSession, changes(registrations).schema
-    table = StoredTable(spark, folder, schema, SIGNAL_MERGE)
-    return merge_stream(registrations, changes, table, interval)
+    flags = partial(parent_event_flags, season=season)
+    return _track(registrations, flags, SIGNAL_MERGE, folder, interval)
 
 
 def track_first_offers(offers: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep each application's first offer date, and its counts of ranked and offered schools."""
     known = offers.where("application_id IS NOT NULL")
     merge = {"first_offer_date": "min", "n_ranked": "sum", "n_offered": "sum"}
-    table = StoredTable(offers.sparkSession, folder, offer_totals(known).schema, merge)
-    return merge_stream(known, offer_totals, table, interval)
+    return _track(known, offer_totals, merge, folder, interval)
 
 
 def score_arriving_offers(

@@ -1,15 +1,14 @@
 """Attendance as it arrives.
 
-No mark is ever too late to count, so these streams set no watermark and their state lasts for the
-season. Each state is an aggregate, which combines rows before the shuffle: a placeholder pupil
-with a large share of the marks reaches the state store as a handful of rows.
+No mark is ever too late to count, so these streams set no watermark. Marks are always combined
+before a shuffle, so a placeholder pupil with a large share of them overloads no task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import SEASON, Season
-from seatcast.plans.attendance import active_day_counts, enrolled_pupils, is_active_day
+from seatcast.plans.attendance import active_day_counts, daily_head_counts, enrolled_pupils
 from seatcast.session import materialize
 from seatcast.sources.stored_table import StoredTable
 from seatcast.streaming.feeds import LiveTable, merge_stream
@@ -27,7 +26,7 @@ def announce_retained(
     counts = active_day_counts(marks.where("enrollee_id IS NOT NULL"), season)
     table = StoredTable(marks.sparkSession, folder, "enrollee_id bigint", merge={})
 
-    def announcements(batch: DataFrame) -> DataFrame:
+    def announcements(batch: DataFrame, _load: str) -> DataFrame:
         # Stored first: a join with an empty table would skip the batch, and so its counting.
         reached = materialize(batch.where(F.col("days_active") >= season.min_days))
         new = reached.join(enrolled, "enrollee_id").join(table.read(), "enrollee_id", "left_anti")
@@ -39,33 +38,20 @@ def announce_retained(
 def count_daily_attendance(
     marks: DataFrame, folder: str, season: Season = SEASON, interval: str | None = None
 ) -> LiveTable:
-    """Keep, per day, its distinct marks, those loaded two or more days late, and active pupils.
+    """Keep each day's head count current.
 
-    A row states up to two facts: that this very mark exists, and that its pupil was active that
-    day. The state knows when each fact first arrived, and only new facts add to a day's counts.
+    Telling a repeated mark from a late one takes all marks of the season, which is too much for a
+    state store. They are kept as Parquet instead, and a batch recounts only its own span of days.
     """
-    mark = F.struct("attendance_status", "excused", "in_session", "loaded_at")
-    active = is_active_day(season) & F.col("enrollee_id").isNotNull()
-    stated = F.when(active, F.array(mark, F.lit(None))).otherwise(F.array(mark))
-    dated = marks.where("status_date IS NOT NULL")
-    facts = dated.select("status_date", "enrollee_id", F.explode(stated).alias("mark"))
-    sightings = (
-        facts.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*facts.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-    def additions(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where("is_new")
-            .groupBy("status_date")
-            .agg(
-                F.expr("count(mark) AS n_marks"),
-                F.expr("count_if(datediff(mark.loaded_at, status_date) >= 2) AS n_late"),
-                F.expr("count_if(mark IS NULL) AS n_active"),
-            )
-        )
-
-    merge = dict.fromkeys(("n_marks", "n_late", "n_active"), "sum")
-    table = StoredTable(marks.sparkSession, folder, additions(sightings).schema, merge)
-    return merge_stream(sightings, additions, table, interval)
+    spark, dated = marks.sparkSession, marks.where("status_date IS NOT NULL")
+    received = StoredTable(spark, f"{folder}/marks", marks.schema, merge={}, compact_every=None)
+    latest = dict.fromkeys(("n_marks", "n_late", "n_active"), "max")
+    table = StoredTable(spark, folder, daily_head_counts(dated, season).schema, latest)
+
+    def recount(batch: DataFrame, load: str) -> DataFrame:
+        received.apply(load, batch)
+        first, last = batch.agg(F.min("status_date"), F.max("status_date")).first()
+        touched = received.read().where(F.col("status_date").between(first, last))
+        return daily_head_counts(touched, season)
+
+    return merge_stream(dated, recount, table, interval)

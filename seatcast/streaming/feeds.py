@@ -44,16 +44,22 @@ def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamW
 
 def merge_stream(
     stream: DataFrame,
-    changes: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame, str], DataFrame],
     table: StoredTable,
     interval: str | None = None,
 ) -> LiveTable:
-    """Merge the ``changes`` of every batch into ``table``, resuming where the last run stopped."""
+    """Merge ``changes(batch, name)`` into ``table``, resuming where the last run stopped.
+
+    A batch that is repeated after a stop has the same rows and the same name.
+    """
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        if not table.apply(f"batch-{number}", changes(batch)):
+        load = f"batch-{number}"
+        if load in table.applied():
             # The table has this batch from before a stop, but the stream's state must advance.
             batch.write.format("noop").mode("append").save()
+        else:
+            table.apply(load, changes(batch, load))
 
     writer = _writer(stream, table.folder, interval).outputMode("update")
     return LiveTable(writer.foreachBatch(merge_batch).start(), table.read)

@@ -33,9 +33,11 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(gradient, np.transpose(slopes), atol=1e-7)
 
 
-@pytest.mark.parametrize(("adam", "rate"), [(True, 0.01), (False, 0.1)])
-def test_a_network_learns_exclusive_or_however_the_rows_lie(spark, adam, rate):
-    examples = spark.range(600).selectExpr(
+@pytest.mark.parametrize(
+    ("rows", "adam", "rate"), [(600, True, 0.01), (600, False, 0.1), (60_000, True, 0.001)]
+)
+def test_a_network_learns_exclusive_or_however_the_rows_lie(spark, rows, adam, rate):
+    examples = spark.range(rows).selectExpr(
         "id",
         "array(id & 1, (id & 2) / 2) AS features",
         "int(id % 4 IN (1, 2)) AS yield",

@@ -88,7 +88,7 @@ def test_late_marks_update_their_day_and_copies_count_once(spark, tmp_path, afte
     assert_same_rows(feed.run([mark, mark, blank, {}]), [(date(2023, 8, 14), 3, 0, 1)])
     feed.crash([mark, blank, correction, {"status_date": None}], after_merging)
     assert_same_rows(
-        feed.run([correction, summer, {"enrollee_id": 2}]),
+        feed.run([correction, summer, {"enrollee_id": 2}], [{"status_date": None}]),
         [(date(2023, 8, 14), 5, 1, 2), (date(2023, 8, 7), 1, 1, 0)],
     )
 
