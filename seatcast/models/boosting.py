@@ -79,16 +79,23 @@ class Fit:
     def training_rows(self, cells: Cells) -> np.ndarray:
         return cells.rows if self.fold is None else cells.rows - cells.fold_rows[self.fold]
 
-    def sampled_rows(self, cells: Cells, tree_number: int) -> np.ndarray:
-        """How many of each cell's rows are in this tree's bag; a retried task draws the same."""
+    def bag(self, cells: Cells, tree_number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that this tree learns from, and how many rows of each.
+
+        A retried task draws the same, and held-out rows have no bearing on the draw.
+        """
         settings, rows = self.settings, self.training_rows(cells)
+        members = np.flatnonzero(rows > 0)
+        rows = rows.take(members)
         if settings.bagging_freq == 0 or settings.bagging_fraction == 1:
-            return rows
+            return members, rows
         seed = (settings.seed, tree_number // settings.bagging_freq, cells.number + 1)
-        sampled = rows * _single_rows_kept(seed, len(rows), settings.bagging_fraction)
+        single_kept = _single_rows_kept(seed, len(cells.rows), settings.bagging_fraction)
+        sampled = rows * single_kept[: len(rows)]
         several, random = np.flatnonzero(rows > 1), np.random.default_rng(seed)
         sampled[several] = random.binomial(rows[several], settings.bagging_fraction)
-        return sampled
+        kept = np.flatnonzero(sampled > 0)
+        return members.take(kept), sampled.take(kept)
 
     def sampled_features(self, predictors: int, tree_number: int) -> list[int]:
         count = self.settings.features_per_tree(predictors)
@@ -97,9 +104,9 @@ class Fit:
 
     def margins(self, cells: Cells) -> np.ndarray:
         start = self.base if self.stored is None else cells.margins[self.stored]
-        margins = np.full(len(cells.rows), start)
+        margins, every_cell = np.full(len(cells.rows), start), np.arange(len(cells.rows))
         for tree in self.recent:
-            margins += tree.value.take(tree.leaves(cells.bins))
+            margins += tree.value.take(tree.leaves(cells.bins, every_cell))
         return margins
 
 
@@ -116,16 +123,18 @@ class _Request:
     def histogram(self, cells: Cells) -> np.ndarray:
         slot_of = np.full(len(self.tree.child), -1)
         slot_of[self.nodes] = np.arange(len(self.nodes))
-        slot = slot_of.take(self.tree.leaves(cells.bins))
-        rows = self.fit.sampled_rows(cells, self.tree_number)
-        inside = np.flatnonzero((slot >= 0) & (rows > 0))
-
-        slot, rows, label = slot.take(inside), rows.take(inside) * 1.0, cells.label.take(inside)
-        chance = 1 / (1 + np.exp(-self.fit.margins(cells).take(inside)))
+        members, rows = self.fit.bag(cells, self.tree_number)
+        slot = slot_of.take(self.tree.leaves(cells.bins, members))
+        if self.tree.depth:
+            asked = np.flatnonzero(slot >= 0)
+            members, rows, slot = members.take(asked), rows.take(asked), slot.take(asked)
+
+        rows, label = rows.astype(float), cells.label.take(members)
+        chance = 1 / (1 + np.exp(-self.fit.margins(cells).take(members)))
         statistics = (rows * (chance - label), rows * chance * (1 - chance), rows)
         parts = []
         for feature, size in self.sizes.items():
-            place = slot * size + cells.bins[feature].take(inside)
+            place = slot * size + cells.bins[feature].take(members)
             sums = [np.bincount(place, values, len(self.nodes) * size) for values in statistics]
             parts.append(np.array(sums).reshape(3, len(self.nodes), size))
         return np.concatenate(parts, axis=2)

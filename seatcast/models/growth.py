@@ -77,15 +77,14 @@ class BinnedTree:
     rows: np.ndarray
     gain: np.ndarray
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The node that each column of the (feature, row) matrix ``bins`` ends in."""
-        count = bins.shape[1]
+    def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The node that each of the ``rows`` of the (feature, row) matrix ``bins`` ends in."""
         if self.depth == 0:
-            return np.zeros(count, dtype=np.intp)
-        target = self.child[:, None] + self.goes_right
-        node = target[0].take(bins[self.feature[0]])
+            return np.zeros(len(rows), dtype=np.intp)
+        target, start = self.child[:, None] + self.goes_right, self.feature * bins.shape[1]
+        node = target[0].take(bins[self.feature[0]].take(rows))
         for _ in range(1, self.depth):
-            tested = bins.take((self.feature * count).take(node) + np.arange(count))
+            tested = bins.take(start.take(node) + rows)
             node = target.take(node * target.shape[1] + tested)
         return node
 

@@ -12,7 +12,7 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from seatcast.sources import files
@@ -55,6 +55,10 @@ def get_session(
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -65,7 +69,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             shared = spark.conf.get("spark.checkpoint.dir", None)
-            if shared is None and context.master.split("[")[0] != "local":
+            if shared is None and not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="seatcast-"))
         return context.getCheckpointDir()
@@ -98,7 +102,11 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_to_archive(archive, resources.files(__package__), __package__)
-        path = f"{work_folder(spark, __package__)}.zip"
+        # A local checkpoint folder may be tidied up at any time; Spark's own files last.
+        if _is_local(spark):
+            path = f"file://{SparkFiles.getRootDirectory()}/{__package__}-tasks.zip"
+        else:
+            path = f"{work_folder(spark, __package__)}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatcast.jobs import boosted
 from seatcast.jobs.recipes import ALL_PREDICTORS, EXACT_STUMPS, PRODUCTION, BoostingRecipe
-from seatcast.models.boosting import fit_boosted_trees
+from seatcast.models.boosting import Cells, Fit, fit_boosted_trees
 from seatcast.models.cross_validation import CrossValidation
 from seatcast.models.growth import BoostingSettings
 from seatcast.models.tree_scoring import with_contributions
@@ -185,6 +185,18 @@ def test_spreading_the_fits_and_spreading_the_cells_agree(train, sample):
     assert sum(row.n_rows for row in errors) == 4 * len(sample)
 
 
+def test_held_out_cells_do_not_shift_the_bag():
+    fit = Fit(replace(SMALL, bagging_fraction=0.5, bagging_freq=1), fold=0)
+
+    def bag(held_out_cells: int) -> list[list[int]]:
+        rows = np.array([1] * held_out_cells + [1, 1, 9, 1] * 20)
+        in_fold = (np.arange(len(rows)) < held_out_cells).astype(int)
+        members, kept = fit.bag(Cells(0, rows[None], rows % 2, rows, in_fold[None]), 0)
+        return [(members - held_out_cells).tolist(), kept.tolist()]
+
+    assert bag(3) == bag(4) and 20 < len(bag(3)[0]) < 80
+
+
 def test_a_fold_is_judged_by_a_model_that_has_not_seen_it(spark):
     noise = spark.range(200).selectExpr("id", "id AS x", "int(hash(id) > 0) AS yield")
     memorise = BoostingSettings(n_rounds=30, learning_rate=1.0, num_leaves=64, min_leaf_rows=1)
