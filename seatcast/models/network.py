@@ -21,6 +21,8 @@ from seatcast.operators.metrics import LABEL
 from seatcast.operators.shards import Shards, Sums, as_matrix
 from seatcast.session import ship_package
 
+_ROWS_WORTH_A_TASK = 300
+
 # Shards are averaged after as many whole epochs as make about this many steps.
 _STEPS_PER_PASS = 4000
 _MIN_PASSES = 25
@@ -279,7 +281,8 @@ def fit_networks(
     if rows == 0:
         return results
     named = examples.selectExpr(*key, "features", f"`{label}` AS label", f"`{part}` AS part")
-    with Shards(named, key, rows, partial(_Examples.pack, width, held_out)) as shards:
+    pack = partial(_Examples.pack, width, held_out)
+    with Shards(named, key, rows, pack, _ROWS_WORTH_A_TASK) as shards:
         for weights, figures in _train(shards, start, sizes, settings):
             for result, own, sums in zip(results, weights, figures):
                 result.record(Network(sizes, own), sums)

@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame
 from seatcast.session import checkpoint_folder, ship_package
 
 MAX_ROWS_PER_SHARD = 250_000
+ROWS_WORTH_A_TASK = 4_000
 
-_SHARD_SCALE = 300
-_REDUCE_FAN_IN = 32
+_REDUCE_FAN_IN = 64
 
 Sums = Sequence[np.ndarray]
 
 
-def shard_count(rows: int) -> int:
+def shard_count(rows: int, worth_a_task: int = ROWS_WORTH_A_TASK) -> int:
     """Shards grow in number and in size with the square root of the data, then only in number.
 
-    The cluster plays no part, so a fit gives the same model wherever it runs.
+    Costly rows, of which fewer are ``worth_a_task``, get more shards. The cluster plays no part,
+    so a fit gives the same model wherever it runs.
     """
-    balanced = 2 ** max(round(math.log2(math.sqrt(rows / _SHARD_SCALE))), 1)
+    balanced = 2 ** max(round(math.log2(math.sqrt(rows / worth_a_task))), 2)
     return max(balanced, math.ceil(rows / MAX_ROWS_PER_SHARD))
 
 
@@ -70,14 +71,19 @@ class Shards:
     """
 
     def __init__(
-        self, frame: DataFrame, key: Sequence[str], rows: int, pack: Callable[[int, pa.Table], Any]
+        self,
+        frame: DataFrame,
+        key: Sequence[str],
+        rows: int,
+        pack: Callable[[int, pa.Table], Any],
+        worth_a_task: int = ROWS_WORTH_A_TASK,
     ):
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if present := list(batches):
                 block = pack(TaskContext.get().partitionId(), pa.Table.from_batches(present))
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-        self.count = shard_count(rows)
+        self.count = shard_count(rows, worth_a_task)
         self.rows_each = rows / self.count
         checkpoint_folder(frame.sparkSession)
         ship_package(frame.sparkSession)

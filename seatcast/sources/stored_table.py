@@ -1,5 +1,6 @@
 """A keyed Parquet table of running totals, into which each load is merged exactly once."""
 
+import json
 import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -44,7 +45,17 @@ class StoredTable:
         compact_every: int | None = 16,
     ):
         self.spark, self.folder = spark, folder
-        self._schema, self._merge, self._compact_every = schema, merge, compact_every
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge, self._compact_every = dict(merge), compact_every
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "StoredTable":
+        """The table that another job keeps in ``folder``, as its latest load describes it."""
+        applied = files.list_names(spark, f"{folder}/applied")
+        if not applied:
+            raise FileNotFoundError(f"no load has been applied in {folder}")
+        described = json.loads(files.read_text(spark, f"{folder}/rows/{applied[-1]}/_table.json"))
+        return cls(spark, folder, StructType.fromJson(described["schema"]), described["merge"])
 
     def _parts(self) -> list[_Part]:
         names = files.list_names(self.spark, f"{self.folder}/applied")
@@ -58,7 +69,10 @@ class StoredTable:
     def _commit(self, load: str, rows: DataFrame) -> None:
         latest = max((int(part.sequence) for part in self._parts()), default=0)
         part = _Part(f"{latest + 1:010d}", uuid.uuid4().hex[:12], load)
-        rows.write.parquet(f"{self.folder}/rows/{part.name}")
+        path = f"{self.folder}/rows/{part.name}"
+        described = {"schema": self._schema.jsonValue(), "merge": self._merge}
+        rows.write.parquet(path)
+        files.write_text(self.spark, f"{path}/_table.json", json.dumps(described))
         files.write_bytes(self.spark, f"{self.folder}/applied/{part.name}", b"")
 
     def applied(self) -> list[str]:

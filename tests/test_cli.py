@@ -4,6 +4,7 @@ import pytest
 from seatcast import queries
 from seatcast.cli import main
 from seatcast.models.saved import STUMPS
+from seatcast.models.tuning import FULL_SEARCH
 from tests.building import arrow_table, awkward_town
 
 
@@ -44,11 +45,27 @@ def test_a_stored_query_gets_last_seasons_date(run, tmp_path):
     assert rows == [{"day": "2023-04-11", "n": 5}]
 
 
-def test_a_stream_catches_up_and_stops(run, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("stream", "table", "shown"),
+    [
+        ("retained-pupils", "daily_status", "|12 "),
+        ("daily-attendance", "daily_status", "2023-08-22"),
+        ("event-flags", "event_log", "Virtual Event"),
+        ("first-offers", "offers", "A14"),
+        ("offer-scores", "current_offers", "Pooled MS"),
+    ],
+)
+def test_a_stream_catches_up_and_stops(run, tmp_path, capsys, stream, table, shown):
     (tmp_path / "feed").mkdir()
-    pq.write_table(arrow_table("offers", [{"application_id": "A77"}]), tmp_path / "feed/0.parquet")
-    run("stream", "first-offers", "--feed", tmp_path / "feed")
-    assert "A77" in capsys.readouterr().out
+    pq.write_table(pq.read_table(tmp_path / f"{table}.parquet"), tmp_path / "feed" / "0.parquet")
+    run("stream", stream, "--feed", tmp_path / "feed")
+    assert shown in capsys.readouterr().out
+
+
+def test_the_full_search_writes_its_trials(run, tmp_path):
+    run("tune", "--trees", 1)
+    trials = pq.read_table(tmp_path / "out" / "tuning_trials.parquet").to_pandas()
+    assert trials["stage"].value_counts().to_dict() == FULL_SEARCH and trials["is_best"].sum() == 1
 
 
 def test_a_wrong_schema_ends_the_run_with_a_message(run, tmp_path, capsys):

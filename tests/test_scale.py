@@ -115,8 +115,18 @@ def test_shards_are_several_and_bounded():
         assert shard_count(rows) >= max(2, rows / MAX_ROWS_PER_SHARD)
 
 
+def id_shards(spark, ids: int, sized_for: int) -> Shards:
+    return Shards(spark.range(ids), ["id"], sized_for, lambda _, rows: rows["id"].to_numpy())
+
+
+def test_many_shards_are_summed_in_a_tree_even_if_some_are_empty(spark):
+    with id_shards(spark, 200, sized_for=200 * MAX_ROWS_PER_SHARD) as shards:
+        assert shards.count == 200
+        assert shards.total(lambda block: [block.sum(), len(block)]) == [199 * 100, 200]
+
+
 def test_shards_come_back_from_their_checkpoint_when_the_cache_is_lost(spark):
-    with Shards(spark.range(9000), ["id"], 9000, lambda _, rows: rows["id"].to_numpy()) as shards:
+    with id_shards(spark, 9000, sized_for=9000) as shards:
         shards.update(lambda block: block * 2)
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             cached.unpersist(True)
