@@ -62,15 +62,17 @@ def _bits(value: np.uint64) -> Column:
 
 def _route(points: DataFrame, mask: np.uint64, levels: int) -> DataFrame:
     """Each fingerprint once for every shard of one tree that holds it."""
-    median = mask.bit_count() // 2
-    routed = points.withColumns({"mask": _bits(mask), "branch": F.lit(0).cast("long")})
-    for vantage in _upper_vantages(mask, levels):
-        share = F.col("fingerprint").bitwiseAND(_bits(mask))
-        distance = F.bit_count(share.bitwiseXOR(_bits(vantage)))
-        sides = F.sequence((distance > median).cast("int"), (distance >= median).cast("int"))
-        routed = routed.withColumn("side", F.explode(sides))
-        routed = routed.withColumn("branch", F.expr("2 * branch + side")).drop("side")
-    return routed
+    median, share = mask.bit_count() // 2, F.col("fingerprint").bitwiseAND(_bits(mask))
+
+    def descend(branches: Column, vantage: Column) -> Column:
+        distance = F.bit_count(share.bitwiseXOR(vantage))
+        inner, outer = (F.transform(branches, lambda at: 2 * at + side) for side in (0, 1))
+        both = F.concat(inner, outer)
+        return F.when(distance < median, inner).when(distance > median, outer).otherwise(both)
+
+    vantages = F.array(*map(_bits, _upper_vantages(mask, levels))).cast("array<long>")
+    branches = F.aggregate(vantages, F.expr("array(0L)"), descend)
+    return points.withColumn("mask", _bits(mask)).withColumn("branch", F.explode(branches))
 
 
 def _tiled(shards: DataFrame, shard_size: int) -> DataFrame:
