@@ -3,7 +3,7 @@
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.operators.joins import lookup_join
@@ -39,8 +39,14 @@ def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*frame.columns)
 
 
+def _in_order(end: str, order: int) -> Column:
+    """A node that sorts by the numbered order. Order 0 is that of the ids."""
+    place = F.xxhash64(F.lit(order), end) if order else F.col(end)
+    return F.struct(place.alias("place"), F.col(end).alias("id"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge from ``one`` to ``other``, a member that names its ``component``.
+    """Each ``node`` of the edges ``one``, ``other``, with a member that names its ``component``.
 
     Every step merges each node into its first neighbour in a pseudo-random order, which shrinks
     the graph geometrically. Neighbours meet only in aggregates and in joins that Spark can split,
@@ -51,14 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in itertools.count():
         if edges.isEmpty():
             break
-        order = step // _STEPS_PER_ORDER
-        first = F.least(
-            *(
-                F.struct((F.xxhash64(F.lit(order), end) if order else end).alias("place"), end.alias("id"))
-                for end in (F.col("one"), F.col("other"))
-            )
-        )
-        offers = edges.select(F.explode(F.array("one", "other")).alias("node"), first.alias("first"))
+        first = F.least(*(_in_order(end, step // _STEPS_PER_ORDER) for end in edges.columns))
+        offers = edges.select(F.expr("explode(array(one, other)) AS node"), first.alias("first"))
         merge = materialize(offers.groupBy("node").agg(F.min("first")["id"].alias("component")))
         merged = _renamed(_renamed(edges, "one", merge), "other", merge).where("one != other")
         undirected = merged.selectExpr("least(one, other) one", "greatest(one, other) other")

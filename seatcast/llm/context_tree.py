@@ -43,7 +43,7 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
 
 
 def byte_grams(depth: int) -> Splitter:
-    """Each byte of a text, A to Z lowered, and then its end, packed with the ``depth`` before it."""
+    """Each byte of a text, A to Z lowered, then its end, packed with the ``depth`` before it."""
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must lie between 0 and {MAX_DEPTH} bytes")
     return Splitter(functools.partial(_grams, depth=depth), "long")
@@ -89,7 +89,9 @@ def _weighed_levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
     levels = [materialize(leaves.withColumns({"weighted": _log_estimate(), "trust": F.lit(1.0)}))]
     for shorter in reversed(range(depth)):
         parents = levels[0].groupBy(_shortened(shorter).alias("context"), "decision").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("split")
+            F.sum("zeros").alias("zeros"),
+            F.sum("ones").alias("ones"),
+            F.sum("weighted").alias("split"),
         )
         weighed = parents.withColumn("own", _log_estimate()).selectExpr(
             *_NODE,
@@ -116,7 +118,8 @@ def gram_code_lengths(grams: DataFrame, depth: int) -> DataFrame:
             above = nodes.withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "open": F.lit(1.0)})
         else:
             parents = mixed.withColumnRenamed("context", "parent")
-            above = nodes.withColumn("parent", _shortened(level - 1)).join(parents, ["parent", "decision"])
+            children = nodes.withColumn("parent", _shortened(level - 1))
+            above = children.join(parents, ["parent", "decision"])
         mixed = above.selectExpr(
             *_NODE,
             "zero + open * trust * (zeros + 0.5D) / (zeros + ones + 1) AS zero",

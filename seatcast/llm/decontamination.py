@@ -52,7 +52,7 @@ class _SeedFilter:
 
     def __init__(self, seeds: DataFrame):
         self._words = np.zeros(min(4 << seeds.count().bit_length(), self._MAX_WORDS), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in self._BIT_SHIFTS)
+        bits = "|".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in self._BIT_SHIFTS)
         word = F.col("seed").bitwiseAND(len(self._words) - 1)
         filled = seeds.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow()
         self._words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
@@ -84,8 +84,11 @@ def _excerpts(texts: pa.Array, width: int, wanted: _SeedFilter | None) -> pa.Arr
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     excerpt = over_texts(lambda texts: _excerpts(texts, overlap.min_match, None), _EXCERPT)
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
-    parsed = benchmark.select("item_id", "text").distinct().select(item.alias("item"), excerpt.alias("e"))
-    return materialize(parsed.selectExpr("item", "array_remove(e.tokens, 0L) item_tokens", "e.seeds"))
+    distinct = benchmark.select("item_id", "text").distinct()
+    parsed = distinct.select(item.alias("item"), excerpt.alias("whole")).selectExpr(
+        "item", "array_remove(whole.tokens, 0L) AS item_tokens", "whole.seeds"
+    )
+    return materialize(parsed)
 
 
 def _seed_index(items: DataFrame, overlap: Overlap) -> DataFrame:
@@ -94,7 +97,9 @@ def _seed_index(items: DataFrame, overlap: Overlap) -> DataFrame:
     A document can cover at most the item's ``credit``, for the boilerplate seeds that are left
     out, plus the ``gain`` of each seed that it shares.
     """
-    places = items.selectExpr("item", "size(item_tokens) item_words", "posexplode(seeds) (start, seed)")
+    places = items.selectExpr(
+        "item", "size(item_tokens) AS item_words", "posexplode(seeds) AS (start, seed)"
+    )
     covers = places.groupBy("item", "item_words", "seed").agg(
         F.expr(f"flatten(collect_list(sequence(start, start + {overlap.min_match - 1}))) covers")
     )
@@ -109,7 +114,11 @@ def _seed_index(items: DataFrame, overlap: Overlap) -> DataFrame:
         seeds.select("item", "item_words", granted, F.inline("seeds"))
         .where("NOT common OR size(granted) = 0")
         .selectExpr(
-            "seed", "item", "item_words", "size(granted) credit", "size(array_except(covers, granted)) gain"
+            "seed",
+            "item",
+            "item_words",
+            "size(granted) AS credit",
+            "size(array_except(covers, granted)) AS gain",
         )
     )
 
@@ -143,11 +152,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     def tiles(item_tokens: pa.Array, tokens: pa.Array, places: pa.Array) -> pa.Array:
         return _tiles(item_tokens, tokens, places, overlap.min_match)
 
-    tiled = materialize(
-        pairs.select(
-            "key", "item.item_id", "item_words", tiles("item_tokens", "tokens", "places").alias("tiles")
-        )
-    )
+    laid = tiles("item_tokens", "tokens", "places").alias("tiles")
+    tiled = materialize(pairs.select("key", "item.item_id", "item_words", laid))
     coverage = F.expr("aggregate(tiles, 0L, (n, tile) -> n + tile.length) / item_words")
     held = tiled.withColumn("coverage", coverage).where(F.col("coverage") >= overlap.min_coverage)
     return scanned.select("key"), held

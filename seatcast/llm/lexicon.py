@@ -33,6 +33,9 @@ _STRONG = 0.5
 _LEAST_WEIGHT = 0.15
 _CONFIDENCE_Z = 2.0
 
+# A text that repeats a term says more about it, but one text must not decide its weight.
+_MAX_MENTIONS = 3
+
 # Ways to address the reader in English, German, French and Spanish.
 _SECOND_PERSON = "you your yours yourself u ur dich dir dein deine euch tu toi vous tú ti usted"
 # Characters that stand in for letters in disguised words.
@@ -69,25 +72,33 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64), words.stem_hashes(_STEM_LETTERS).view(np.int64)
 
 
-def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
             characters = Characters(batch["text"][rows])
             _undisguise(characters)
             words = Words(characters)
             codes, terms = pd.factorize(np.concatenate(_terms(words)))
-            present = pd.unique(np.tile(words.owners, 2) << 32 | codes)
-            owners = batch[rows].drop_columns("text").take(present >> 32)
-            yield owners.append_column("term", pa.array(terms[present & 0xFFFFFFFF]))
+            pairs, counts = np.unique(np.tile(words.owners, 2) << 32 | codes, return_counts=True)
+            owners = {name: batch[name][rows].take(pairs >> 32) for name in ("label", "fold")}
+            mentions = np.minimum(counts, _MAX_MENTIONS)
+            yield pa.record_batch({**owners, "term": terms[pairs & 0xFFFFFFFF], "n": mentions})
+
 
+def _weight(without_fold: int, base_rate: float) -> Column:
+    """How surely a term marks toxic texts, from 0 at the base rate up to 1.
 
-def _weight(toxic: Column, texts: Column, base_rate: float) -> Column:
-    """How surely a term marks toxic texts: Wilson's lower bound, as 0 at the base rate up to 1."""
+    It is Wilson's lower bound on the toxic share of its mentions, given two toxic texts or more.
+    """
+    toxic, mentions, toxic_texts = (
+        F.expr(f"sum(if(fold = {without_fold}, 0D, {amount}))")
+        for amount in ("n * label", "n", "label")
+    )
     z = _CONFIDENCE_Z
-    variance = toxic * (texts - toxic) / F.greatest(texts, F.lit(1))
-    share = (toxic + z * z / 2 - z * F.sqrt(variance + z * z / 4)) / (texts + z * z)
+    variance = toxic * (mentions - toxic) / F.greatest(mentions, F.lit(1))
+    share = (toxic + z * z / 2 - z * F.sqrt(variance + z * z / 4)) / (mentions + z * z)
     weight = (share - base_rate) / (1 - base_rate)
-    return F.when((toxic >= 2) & (weight >= _LEAST_WEIGHT), weight).otherwise(0.0)
+    return F.when((toxic_texts >= 2) & (weight >= _LEAST_WEIGHT), weight).otherwise(0.0)
 
 
 class Lexicon:
@@ -101,13 +112,9 @@ class Lexicon:
     def __init__(self, examples: DataFrame, base_rate: float, max_terms: int):
         ship_package(examples.sparkSession)
         found = examples.select("text", "label", "fold").mapInArrow(
-            _texts_per_term, "label int, fold int, term long"
+            _mentions, "label int, fold int, term long, n long"
         )
-        weights = []
-        for fold in range(FOLDS + 1):
-            counted = F.col("fold") != fold
-            toxic = F.count_if(counted & (F.col("label") == 1))
-            weights.append(_weight(toxic, F.count_if(counted), base_rate))
+        weights = (_weight(fold, base_rate) for fold in range(FOLDS + 1))
         weighed = found.groupBy("term").agg(F.array(*weights).alias("weights"))
         best = F.array_max("weights")
         chosen = weighed.where(best > 0).orderBy(best.desc(), "term").limit(max_terms).collect()

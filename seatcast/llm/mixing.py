@@ -74,7 +74,8 @@ def _divide(children: DataFrame) -> DataFrame:
     ).withColumn("claims", F.max(F.col("claimed") + F.col("claim")).over(family))
     # Rounding the running total, not each share, makes the shares add up.
     share = "round(rest * ((claimed + claim) / claims)) - round(rest * (claimed / claims))"
-    return claims.selectExpr("node", f"if(short, capacity, least(capacity, bigint({share}))) budget")
+    budget = f"if(short, capacity, least(capacity, bigint({share})))"
+    return claims.selectExpr("node", f"{budget} AS budget")
 
 
 def leaf_budgets(
@@ -89,7 +90,8 @@ def leaf_budgets(
     usable = leaves.withColumn("weights", weights).where("supply > 0 AND array_min(weights) > 0")
     budgets = None
     for depth, node in enumerate(nodes):
-        children = usable.groupBy(node.alias("node"), F.slice("path", 1, depth).alias("parent")).agg(
+        parent = F.slice("path", 1, depth)
+        children = usable.groupBy(node.alias("node"), parent.alias("parent")).agg(
             (F.sum("supply") * max_epochs).alias("capacity"),
             F.max(F.col("weights")[depth]).alias("weight"),
         )
@@ -115,8 +117,8 @@ def _last_draws(sizes: DataFrame, plan: DataFrame, draw: Column) -> DataFrame:
         "remainder",
     )
     scanned = scans.prefix_scan(drawn, ["draw"], taken=scans.running_sum(F.col("n_tokens")))
-    prefix = scanned.where("taken < remainder").groupBy(F.col("group").alias("path"))
-    return prefix.agg(F.max("draw").alias("last_draw"))
+    prefix = scanned.where("2 * taken + n_tokens <= 2 * remainder")
+    return prefix.groupBy(F.col("group").alias("path")).agg(F.max("draw").alias("last_draw"))
 
 
 def mix_to_budget(
@@ -131,9 +133,9 @@ def mix_to_budget(
 
     ``budget`` is the number of tokens to draw, by default as many as ``docs`` hold. ``tokens``
     counts a document's, by default as ``word_tokens``; null or less than 0 counts as 0. A leaf
-    gives whole epochs, then the shortest prefix of one more seeded shuffle that fills its budget,
-    so it overshoots by less than one document. Documents are never cut, however long. Rows equal
-    in id and text are drawn together. Nodes of weight 0 give nothing.
+    gives whole epochs, then the prefix of one more seeded shuffle that comes closest to its budget,
+    so it is off by at most half a document. Documents are never cut, however long. Rows equal in
+    id and text are drawn together. Null names a node like any other; weight 0 gives nothing.
 
     Only sizes are shuffled. The documents are filtered in place against a cut-off per leaf.
     """

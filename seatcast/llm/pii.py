@@ -87,7 +87,8 @@ def _cased(*cues: str) -> list[str]:
 def _cued(kind: str, cues: Sequence[str], value: str, valid: Callable[[str], bool]) -> Parser:
     """A value that is an identifier only because a cue word announces it."""
     cue = rf"\b(?i:(?:{'|'.join(cues)})\.?(?: (?:number|no|nr)\.?)?)"
-    return Parser(kind, _cased(*cues), re.compile(rf"{cue}[ :#=]{{1,4}}(?P<value>{value})\b"), valid)
+    ahead = re.compile(rf"{cue}[ :#=]{{1,4}}(?P<value>{value})\b")
+    return Parser(kind, _cased(*cues), ahead, valid)
 
 
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")

@@ -78,7 +78,8 @@ def _shifted(values: Column, width: int) -> list[Column]:
 
 def _repeated_words(words: Column) -> Column:
     """Words inside a window that occurs twice or more. Sorting brings equal windows together."""
-    members = F.arrays_zip(*(part.alias(f"w{i}") for i, part in enumerate(_shifted(words, _WINDOW))))
+    columns = (part.alias(f"w{i}") for i, part in enumerate(_shifted(words, _WINDOW)))
+    members = F.arrays_zip(*columns)
     windows = F.transform(
         members,
         lambda window, start: F.struct(

@@ -15,7 +15,8 @@ from seatcast.session import concurrently
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words between ASCII white space, A to Z lowered, then an empty one for the text's end."""
-    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), pa.scalar("", texts.type), pa.scalar(" ", texts.type))
+    nothing, space = pa.array(["", " "], texts.type)
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), nothing, space)
     words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
     return words.flatten(), pc.list_parent_indices(words).to_numpy()
 
@@ -26,7 +27,8 @@ WORDS = Splitter(_words, "string")
 def _unigram_table(docs: DataFrame, training: Column) -> tuple[DataFrame, int]:
     """What each word adds to a document's baseline, and the number of training tokens."""
     words = count_terms(docs, WORDS, training)
-    tokens, distinct = words.selectExpr("coalesce(sum(trained), 0)", "count_if(trained > 0)").first()
+    totals = words.selectExpr("coalesce(sum(trained), 0)", "count_if(trained > 0)")
+    tokens, distinct = totals.first()
     table = words.select(
         "term",
         "count",

@@ -39,8 +39,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes())
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int):
-    """Every row's ``key`` and ``fingerprint``, and each fingerprint's group by its ``first`` key."""
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's fingerprint, each fingerprint's component, and each component's ``first`` key."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
@@ -48,9 +50,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
         values = [fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
-    printed = materialize(
-        docs.select(document_key().alias("key"), over_texts(fingerprints, "long").alias("fingerprint"))
-    )
+    column = over_texts(fingerprints, "long")
+    printed = materialize(docs.select(document_key().alias("key"), column.alias("fingerprint")))
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")))
     links = spanning_links(distinct.select("fingerprint"), max_distance, shard_size)

@@ -38,7 +38,8 @@ def count_terms(docs: DataFrame, splitter: Splitter, training: Column) -> DataFr
                 coded = pc.dictionary_encode(terms)
                 trains = batch["training"][rows].to_numpy(zero_copy_only=False)
                 cells = 2 * coded.indices.to_numpy() + trains[owners]
-                held_out, trained = np.bincount(cells, minlength=2 * len(coded.dictionary)).reshape(-1, 2).T
+                counts = np.bincount(cells, minlength=2 * len(coded.dictionary))
+                held_out, trained = counts[0::2], counts[1::2]
                 yield pa.record_batch(
                     {"term": coded.dictionary, "count": held_out + trained, "trained": trained}
                 )
@@ -80,15 +81,13 @@ class TermTable:
         def add_up(texts: pa.Array) -> pa.Array:
             terms, owners = split(texts)
             entries = head.value.find(terms)
-            sums = {
-                name: np.bincount(owners, head.value.columns[name][entries], len(texts)).astype(float)
-                for name in names
-            }
+            values = {name: head.value.columns[name][entries] for name in names}
+            sums = {name: np.bincount(owners, values[name], len(texts)) for name in names}
             rest = np.flatnonzero(entries < 0)
             return structs(**sums, rest=lists(terms.take(rest), owners[rest], len(texts)))
 
-        fields = [*(f"{name}: double" for name in names), f"rest: array<{self._splitter.term_type}>"]
-        return over_texts(add_up, f"struct<{', '.join(fields)}>")
+        fields = "".join(f"{name}: double, " for name in names)
+        return over_texts(add_up, f"struct<{fields}rest: array<{self._splitter.term_type}>>")
 
     def rest_sums(self, rest: DataFrame) -> DataFrame:
         """Each value's sum per ``row_id``, over rows of ``row_id`` and ``term``."""
@@ -102,7 +101,8 @@ class _Head:
     def __init__(self, table: pa.Table):
         self._terms, self._index = table["term"], None
         # A last 0 is the value of entry -1, which stands for any term that is not here.
-        self.columns = {name: np.append(table[name].to_numpy(), 0.0) for name in table.column_names[1:]}
+        names = table.column_names[1:]
+        self.columns = {name: np.append(table[name].to_numpy(), 0.0) for name in names}
 
     def find(self, terms: pa.Array) -> np.ndarray:
         if self._index is None:

@@ -60,8 +60,9 @@ def scan_documents(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             first, total = block["first"], block["file_tokens"]
+            count = min(block_tokens, total - first)
             with token_files.opened(block["file"]) as file:
-                tokens = token_files.read_tokens(file, dtype, first, min(block_tokens, total - first))
+                tokens = token_files.read_tokens(file, dtype, first, count)
             block["ends"] = np.flatnonzero(tokens == separator) + first
             is_open = first + len(tokens) == total and tokens[-1] != separator
             block["open_end"] = total if is_open else None

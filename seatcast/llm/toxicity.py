@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ THRESHOLD = 0.3
 
 _CALIBRATION_FOLD = 0
 
+# An isotonic fit has flat steps. A trace of the trees' own probability keeps the order on them.
+_UNCALIBRATED_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class Training:
@@ -35,8 +39,10 @@ class Training:
 
 
 def _features(lexicon: Broadcast, fold: Column) -> Column:
-    values = over_texts(lambda texts, folds: lexicon.value.features(texts, folds), "array<double>", fold)
-    return array_to_vector(values)
+    def compute(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        return lexicon.value.features(texts, folds)
+
+    return array_to_vector(over_texts(compute, "array<double>", fold))
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,9 @@ class ToxicityModel:
         if self.trees is None:
             return packed(docs, score=F.lit(self.base_rate))
         rows = packed(docs, features=_features(self.lexicon, F.lit(FOLDS)))
-        return self.calibration.transform(self.trees.transform(rows))
+        scored = self.calibration.transform(self.trees.transform(rows))
+        raw, calibrated = vector_to_array(F.col("probability"))[1], F.col("score")
+        return scored.withColumn("score", calibrated + _UNCALIBRATED_SHARE * (raw - calibrated))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with its ``score``, the probability that it is toxic, without any shuffle.
@@ -71,16 +79,20 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     """The sample, with one row per distinct text so that copies cannot vouch for each other."""
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     labelled = known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
-    present = labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    chosen = present.orderBy(draw, "doc_id").limit(training.max_examples)
+    present = materialize(labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # The filter leaves about as many rows as are wanted, and the limit makes that a bound.
+    draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(max(present.count(), 1)))
+    most = training.max_examples
+    chosen = present.where(draw < most).orderBy(draw, "doc_id").limit(most)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
     drawn = distinct.withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
     return materialize(drawn.withColumn("fold", F.pmod("draw", F.lit(FOLDS)).cast("int")))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn a lexicon, trees and their calibration from ``labels`` (``doc_id``, ``toxic``).
 
     Labels that are null or match no document are ignored, and a document or text labelled both
@@ -97,7 +109,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     context = docs.sparkSession.sparkContext
     lexicon = context.broadcast(Lexicon(examples, base_rate, training.max_terms))
-    dense = examples.select(_features(lexicon, F.col("fold")).alias("features"), "label", "fold", "draw")
+    dense = examples.withColumn("features", _features(lexicon, F.col("fold"))).drop("text")
     # The bounded sample is a few megabytes. In one fixed order it gives the same trees every time.
     dense = materialize(dense.repartition(1).sortWithinPartitions("draw"))
     for_trees, for_calibration = dense, dense
@@ -111,5 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         minInstancesPerNode=3,
         seed=training.seed,
     ).fit(for_trees)
-    isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="score")
+    isotonic = IsotonicRegression(
+        featuresCol="rawPrediction", featureIndex=1, predictionCol="score"
+    )
     return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(trees.transform(for_calibration)))

@@ -177,7 +177,8 @@ def write_training_order(
         "position long, piece binary",
     )
     shard_bytes = shard_sequences * layout.stride
-    ranges = pieces.repartitionById(max(layout.n_shards, 1), F.expr(f"int(position div {shard_bytes})"))
+    shard = F.expr(f"int(position div {shard_bytes})")
+    ranges = pieces.repartitionById(max(layout.n_shards, 1), shard)
     shards = ranges.sortWithinPartitions("position").mapInArrow(
         lambda batches: _write_shards(batches, folder, shard_bytes), "n_bytes long"
     )

@@ -78,7 +78,8 @@ def _route(points: DataFrame, mask: np.uint64, levels: int) -> DataFrame:
 def _tiled(shards: DataFrame, shard_size: int) -> DataFrame:
     """Add ``tile``. A shard that a dense cluster overfills is searched as pairs of pieces."""
     sizes = shards.groupBy(*_SHARD).count().where(F.col("count") > 2 * shard_size)
-    crowded = materialize(sizes.select(*_SHARD, F.ceil(F.col("count") / shard_size).alias("pieces")))
+    pieces = F.ceil(F.col("count") / shard_size).alias("pieces")
+    crowded = materialize(sizes.select(*_SHARD, pieces))
     sized = lookup_join(shards, broadcast_if_small(crowded, F.lit(64)), _SHARD).fillna(1, "pieces")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("pieces"))
     paired = sized.withColumn("partner", F.expr("explode(sequence(0L, pieces - 1))"))
