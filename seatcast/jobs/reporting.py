@@ -39,5 +39,4 @@ class JobResult:
 
     def save_report(self, path: str) -> None:
         """Write the report as JSON, in place of any earlier one."""
-        files.supersede(self.rows.sparkSession, path)
-        files.write_text(self.rows.sparkSession, path, report_json(self.report))
+        files.publish_text(self.rows.sparkSession, path, report_json(self.report))

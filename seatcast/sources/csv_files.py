@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seatcast.sources import files
+from seatcast.sources.schemas import SchemaError
 
 _DIALECT = {
     "header": True,
@@ -30,19 +31,15 @@ def dated_path(folder: str, name: str, day: date) -> str:
 def write_csv(frame: DataFrame, path: str, attachments: Mapping[str, str] | None = None) -> None:
     """Publish ``frame`` as a folder of CSV files, in place of any earlier export at ``path``.
 
-    ``attachments`` are texts stored beside the rows as ``_<name>``. They are written first, so
-    that a complete export always has them.
+    ``attachments`` are texts stored beside the rows as ``_<name>``. The folder appears whole, and
+    a write that fails leaves the earlier export as it was.
     """
     spark = frame.sparkSession
-    files.supersede(spark, path)
-    for name, text in (attachments or {}).items():
-        files.write_text(spark, f"{path}/_{name}", text)
-    (
-        frame.write.mode("append")
-        .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .csv(path)
-    )
+    with files.publishing(spark, path) as staged:
+        writer = frame.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(staged)
+        for name, text in (attachments or {}).items():
+            files.write_text(spark, f"{staged}/_{name}", text)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -57,3 +54,22 @@ def read_csv(
     reader = spark.read.schema(schema)
     reader = reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(paths if isinstance(paths, str) else list(paths))
+
+
+def read_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The columns named in ``types``, found by the header of anyone's CSV; others are ignored.
+
+    Nothing is inferred, so text such as ``07`` stays text. Lines may end in any usual way. A
+    missing column stops the job at once, and a malformed value when it is read.
+    """
+    dialect = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
+    reader = spark.read.options(**dialect, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    texts = reader.csv(path)
+    if missing := [name for name in types if name not in texts.columns]:
+        raise SchemaError(f"{path} lacks the columns: {', '.join(missing)}")
+    # Whole numbers are often exported with a decimal point.
+    values = (
+        texts[f"`{name}`"].cast("double" if kind == "int" else kind).cast(kind).alias(name)
+        for name, kind in types.items()
+    )
+    return texts.select(*values)

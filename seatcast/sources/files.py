@@ -1,11 +1,13 @@
 """Small file operations on whichever file system Spark resolves a path to. None deletes."""
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-SUPERSEDED = "_superseded"
+STAGING, SUPERSEDED = "_staging", "_superseded"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -49,16 +51,35 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
-def supersede(spark: SparkSession, path: str) -> None:
-    """Free ``path`` for a rerun. Earlier output is kept in a ``_superseded`` folder beside it.
-
-    Spark's readers skip that folder, and what was once published can still be looked up.
-    """
+def _beside(spark: SparkSession, path: str, folder: str) -> str:
+    """A new name for ``path`` in a ``folder`` next to it."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return
+    parent = system.makeQualified(location).getParent().toString()
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    archive = f"{location.getParent().toString()}/{SUPERSEDED}/{location.getName()}-{stamp}"
-    _, kept = _resolve(spark, archive)
-    if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
-        raise OSError(f"could not move the earlier output at {path} to {archive}")
+    return f"{parent}/{folder}/{location.getName()}-{stamp}"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not (system.mkdirs(system.makeQualified(new).getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextlib.contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A staging path to write to. Once it is written without error, it takes the place of ``path``.
+
+    Until then, and after any failure, earlier output stays readable where it was. It is then kept
+    in a ``_superseded`` folder beside it, which Spark's readers skip.
+    """
+    staged = _beside(spark, path, STAGING)
+    yield staged
+    if exists(spark, path):
+        _move(spark, path, _beside(spark, path, SUPERSEDED))
+    _move(spark, staged, path)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file in place of any earlier one."""
+    with publishing(spark, path) as staged:
+        write_text(spark, staged, text)

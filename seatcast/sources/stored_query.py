@@ -1,11 +1,22 @@
 """Cohort queries that analysts keep as Spark SQL text."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from seatcast.sources.catalog import Sources
 
+# A comment, or else the next quoted text or other character, which may look like part of one.
+_LEXEME = re.compile(
+    r"""--[^\n]*|/\*.*?\*/|(?P<code>'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|[^\s;])""", re.S
+)
+
+
+def _without_ending(sql: str) -> str:
+    """The query without the semicolons and comments that follow it."""
+    return sql[: max((found.end() for found in _LEXEME.finditer(sql) if found["code"]), default=0)]
+
 
 def run_stored_query(sources: Sources, sql: str, as_of: date) -> DataFrame:
     """Run one query that reads the sources by their names and refers to the date as ``:as_of``.
@@ -14,6 +25,6 @@ def run_stored_query(sources: Sources, sql: str, as_of: date) -> DataFrame:
     this statement only, so the session's own views are left alone.
     """
     tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in sources.tables)
-    body = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    body = _without_ending(sql).replace("{", "{{").replace("}", "}}")
     statement = f"WITH {tables} SELECT * FROM (\n{body}\n)"
     return sources.spark.sql(statement, args={"as_of": as_of}, **sources.tables)

@@ -40,15 +40,21 @@ def configure(spark) -> Iterator:
         spark.conf.set(name, value)
 
 
+def _generated_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables with enough labelled rows for models to be judged on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
