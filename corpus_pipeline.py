@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stored = f"{folder}/{name}"
         resuming = resuming and files.exists(spark, f"{stored}/_SUCCESS")
         if not resuming:
-            files.supersede(spark, stored)
-            stage(spark, docs, sf_dir).write.parquet(stored)
+            with files.publishing(spark, stored) as staged:
+                stage(spark, docs, sf_dir).write.parquet(staged)
         docs = spark.read.parquet(stored)
     return docs
