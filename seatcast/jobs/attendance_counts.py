@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.config import SEASON, Season
-from seatcast.plans.attendance import active_marks
+from seatcast.plans.attendance import is_active_day
 from seatcast.session import work_folder
 from seatcast.sources import files
 from seatcast.sources.stored_table import StoredTable
@@ -24,19 +24,21 @@ def merge_new_loads(
 ) -> list[str]:
     """Merge, oldest first, the weekly loads after the last one applied; gives their Mondays.
 
-    A load is a calendar week of ``loaded_at``. With ``today``, the week that is still filling is
-    left for a later run. However many loads are due, the source is scanned once.
+    A load is a calendar week of ``loaded_at``. The last week applied may not have been over, so it
+    is counted again and replaced; no earlier one is read. With ``today``, the week that is still
+    filling is left for a later run. However many loads are due, the source is scanned once.
     """
-    marks, loaded_at = active_marks(daily_status, season), F.col("loaded_at")
-    if applied := table.applied():
-        first_due = date.fromisoformat(applied[-1]) + timedelta(weeks=1)
-        marks = marks.where(loaded_at >= F.lit(first_due).cast("timestamp_ntz"))
+    marks, loaded_at, applied = daily_status, F.col("loaded_at"), table.applied()
+    if applied:
+        marks = marks.where(loaded_at >= F.lit(applied[-1]).cast("timestamp_ntz"))
     if today:
         this_week = today - timedelta(days=today.weekday())
         marks = marks.where(loaded_at < F.lit(this_week).cast("timestamp_ntz"))
 
+    # Marks that count for nobody still show that their load has arrived.
+    pupil = F.when(is_active_day(season), F.col("enrollee_id")).alias("enrollee_id")
     staged = work_folder(table.spark, "weekly-loads")
-    marks.groupBy(F.expr("trunc(date(loaded_at), 'week') AS week"), "enrollee_id").agg(
+    marks.groupBy(F.expr("trunc(date(loaded_at), 'week') AS week"), pupil).agg(
         F.count("*").alias("days_active"),
         F.min("status_date").alias("first_date"),
         F.max("status_date").alias("last_date"),
@@ -45,6 +47,7 @@ def merge_new_loads(
     folders = (name.partition("=") for name in files.list_names(table.spark, staged))
     weeks = [week for column, _, week in folders if column == "week"]
     for week in weeks:
-        table.apply(week, table.spark.read.schema(_SCHEMA).parquet(f"{staged}/week={week}"))
-    table.compact()
-    return weeks
+        counts = table.spark.read.schema(_SCHEMA).parquet(f"{staged}/week={week}")
+        merge = table.revise if week in applied else table.apply
+        merge(week, counts.where("enrollee_id IS NOT NULL"))
+    return [week for week in weeks if week not in applied]

@@ -50,16 +50,22 @@ def with_outcome(frame: DataFrame, sources: Sources, season: Season) -> DataFram
     return lookup_join(frame, retained, ["enrollee_id"]).fillna({"yield": 0})
 
 
-def daily_head_counts(daily_status: DataFrame, season: Season) -> DataFrame:
-    """Per day: its distinct marks, those loaded two or more days late, and its active pupils."""
+def daily_head_counts(marks: DataFrame, earlier: DataFrame, season: Season) -> DataFrame:
+    """Per day, what ``marks`` add to the counts of the ``earlier`` ones.
+
+    Counted are distinct marks, those loaded two or more days late, and active pupils.
+    """
     active = is_active_day(season) & F.col("enrollee_id").isNotNull()
     return (
-        daily_status.distinct()
+        marks.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*marks.columns)
+        .agg(F.every("is_new").alias("is_new"))
         .groupBy("status_date", "enrollee_id")
         .agg(
-            F.count("*").alias("n_marks"),
-            F.expr("count_if(datediff(loaded_at, status_date) >= 2) AS n_late"),
-            F.max(flag(active)).alias("n_active"),
+            F.count_if("is_new").alias("n_marks"),
+            F.expr("count_if(is_new AND datediff(loaded_at, status_date) >= 2) AS n_late"),
+            flag(F.every(F.when(active, F.col("is_new")))).alias("n_active"),
         )
         .groupBy("status_date")
         .agg(*(F.sum(name).alias(name) for name in ("n_marks", "n_late", "n_active")))
@@ -69,18 +75,23 @@ def daily_head_counts(daily_status: DataFrame, season: Season) -> DataFrame:
 def milestone_dates(daily_status: DataFrame, season: Season) -> DataFrame:
     """When each pupil reached the minimum number of days, and when that had been loaded."""
     marks = active_marks(daily_status, season)
-
-    def nth_smallest(column: str, name: str) -> DataFrame:
-        # Spark applies a limit on the rank before the shuffle too, so a pupil with a huge
-        # number of marks sends only a few of them from each input split.
-        rank = F.row_number().over(Window.partitionBy("enrollee_id").orderBy(column))
-        ranked = marks.select("enrollee_id", F.col(column).alias(name), rank.alias("rank"))
-        return ranked.where(F.col("rank") == season.min_days).drop("rank")
-
+    both_times = F.posexplode(F.array(F.col("status_date").cast("timestamp_ntz"), "loaded_at"))
+    # Spark applies a limit on the rank before the shuffle too, so a pupil with a huge number of
+    # marks sends only a few of them from each input split.
+    rank = F.row_number().over(Window.partitionBy("enrollee_id", "clock").orderBy("time"))
+    milestones = (
+        marks.select("enrollee_id", both_times.alias("clock", "time"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") == season.min_days)
+        .groupBy("enrollee_id")
+        .agg(
+            F.expr("date(min(if(clock = 0, time, NULL))) AS fifth_date"),
+            F.expr("min(if(clock = 1, time, NULL)) AS known_at"),
+        )
+    )
     return (
         marks.groupBy("enrollee_id")
         .agg(F.min("status_date").alias("first_date"), F.count("*").alias("days_active"))
-        .join(nth_smallest("status_date", "fifth_date"), "enrollee_id")
-        .join(nth_smallest("loaded_at", "known_at"), "enrollee_id")
+        .join(milestones, "enrollee_id")
         .select("enrollee_id", "first_date", "fifth_date", "known_at", "days_active")
     )

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from seatcast.sources import files
 
 _COMPACTED = "compacted"
+_DAY = "stored_day"
 
 
 class _Part(NamedTuple):
@@ -30,10 +32,11 @@ class StoredTable:
     """One row per key. ``merge`` names the aggregate of every other column: sum, min or max.
 
     A load inserts new keys and updates known ones by writing only its own rows, which reads merge
-    with the rest; every few loads they are compacted into one row per key. A load counts from the
-    moment its empty marker appears in ``applied/``, after its rows are complete. So a stop at any
-    point leaves the table as it was, and a repeated load is recognised. There must be one writer.
-    Without any column to merge, loads are simply appended.
+    with the rest; every few loads the earlier ones are compacted into one row per key. A load
+    counts from the moment its empty marker appears in ``applied/``, after its rows are complete.
+    So a stop at any point leaves the table as it was, and a repeated load is recognised. There
+    must be one writer. Without any column to merge, loads are simply appended. Rows are filed
+    under the date in column ``by_day``, if one is named, so that some days can be read alone.
     """
 
     def __init__(
@@ -43,10 +46,11 @@ class StoredTable:
         schema: StructType | str,
         merge: Mapping[str, str],
         compact_every: int | None = 16,
+        by_day: str | None = None,
     ):
         self.spark, self.folder = spark, folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge, self._compact_every = dict(merge), compact_every
+        self._merge, self._compact_every, self._by_day = dict(merge), compact_every, by_day
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "StoredTable":
@@ -55,29 +59,35 @@ class StoredTable:
         if not applied:
             raise FileNotFoundError(f"no load has been applied in {folder}")
         described = json.loads(files.read_text(spark, f"{folder}/rows/{applied[-1]}/_table.json"))
-        return cls(spark, folder, StructType.fromJson(described["schema"]), described["merge"])
+        schema = StructType.fromJson(described["schema"])
+        return cls(spark, folder, schema, described["merge"], by_day=described.get("by_day"))
 
     def _parts(self) -> list[_Part]:
         names = files.list_names(self.spark, f"{self.folder}/applied")
         return [_Part(*name.split("-", 2)) for name in names]
 
     def _live_parts(self) -> list[_Part]:
+        """The last compaction, and the latest revision of each load since."""
         parts = self._parts()
         start = max((i for i, part in enumerate(parts) if part.load == _COMPACTED), default=0)
-        return parts[start:]
+        return list({part.load: part for part in parts[start:]}.values())
 
     def _commit(self, load: str, rows: DataFrame) -> None:
         latest = max((int(part.sequence) for part in self._parts()), default=0)
         part = _Part(f"{latest + 1:010d}", uuid.uuid4().hex[:12], load)
         path = f"{self.folder}/rows/{part.name}"
+        if self._by_day:
+            rows.withColumn(_DAY, F.col(self._by_day)).write.partitionBy(_DAY).parquet(path)
+        else:
+            rows.write.parquet(path)
         described = {"schema": self._schema.jsonValue(), "merge": self._merge}
-        rows.write.parquet(path)
+        described["by_day"] = self._by_day
         files.write_text(self.spark, f"{path}/_table.json", json.dumps(described))
         files.write_bytes(self.spark, f"{self.folder}/applied/{part.name}", b"")
 
     def applied(self) -> list[str]:
         """The names of the loads in the table, in the order in which they were applied."""
-        return [part.load for part in self._parts() if part.load != _COMPACTED]
+        return list(dict.fromkeys(part.load for part in self._parts() if part.load != _COMPACTED))
 
     def apply(self, load: str, changes: DataFrame) -> bool:
         """Merge ``changes``, one row per key, unless ``load`` is in already. True if merged."""
@@ -85,23 +95,40 @@ class StoredTable:
             raise ValueError(f"{load!r} cannot name a load: use letters, digits and dashes")
         if load in self.applied():
             return False
-        self._commit(load, changes)
-        if self._compact_every and len(self._live_parts()) > self._compact_every:
+        if self._compact_every and len(self._live_parts()) >= self._compact_every:
             self.compact()
+        self._commit(load, changes)
         return True
 
+    def revise(self, load: str, changes: DataFrame) -> bool:
+        """Put ``changes`` in the place of an applied load, unless it is compacted. True if done.
+
+        Only ``compact`` ever folds in the newest load.
+        """
+        if revisable := any(part.load == load for part in self._live_parts()):
+            self._commit(load, changes)
+        return revisable
+
     def compact(self) -> None:
         """Store the merged table, so that reads no longer open the parts before it."""
         if len(self._live_parts()) > 1:
             self._commit(_COMPACTED, self.read())
 
-    def read(self) -> DataFrame:
-        """The table as of now; later loads do not show in the result."""
-        paths = [f"{self.folder}/rows/{part.name}" for part in self._live_parts()]
+    def read(self, days: Collection[date] | None = None, without: str | None = None) -> DataFrame:
+        """The table as of now, or only some ``days`` of it, or as it was ``without`` its last load.
+
+        Later loads do not show in the result.
+        """
+        parts = [part for part in self._live_parts() if part.load != without]
+        paths = [f"{self.folder}/rows/{part.name}" for part in parts]
+        if days is not None:
+            wanted = {f"{_DAY}={day}" for day in days}
+            listed = ((path, files.list_names(self.spark, path)) for path in paths)
+            paths = [f"{path}/{name}" for path, names in listed for name in names if name in wanted]
         if not paths:
             return self.spark.createDataFrame([], self._schema)
-        rows = self.spark.read.schema(self._schema).parquet(*paths)
-        if len(paths) == 1 or not self._merge:
+        rows = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        if len(parts) == 1 or not self._merge:
             return rows
         key = [name for name in rows.columns if name not in self._merge]
         merged = (F.expr(f"{how}(`{name}`)").alias(name) for name, how in self._merge.items())

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import SEASON, Season
-from seatcast.plans.attendance import active_day_counts, daily_head_counts, enrolled_pupils
+from seatcast.operators.joins import broadcast_if_small
+from seatcast.plans.attendance import active_marks, daily_head_counts, enrolled_pupils
 from seatcast.session import materialize
 from seatcast.sources.stored_table import StoredTable
 from seatcast.streaming.feeds import LiveTable, merge_stream
 
+_KEY_BYTES = 48
+_HEAD_COUNTS = ("n_marks", "n_late", "n_active")
+
+# Compacting the marks copies them all, so it is done only to keep their folders few.
+_BATCHES_PER_COMPACTION = 128
+
 
 def announce_retained(
     marks: DataFrame,
@@ -21,18 +28,27 @@ def announce_retained(
     season: Season = SEASON,
     interval: str | None = None,
 ) -> LiveTable:
-    """Append each enrolled pupil once, in the batch that brings their fifth active day."""
+    """Append each enrolled pupil once, in the batch that brings their fifth active day.
+
+    A batch holds its own days beside the running totals, which shows who has just crossed the
+    line. Earlier announcements are never read.
+    """
     enrolled = materialize(enrolled_pupils(enrollee_info, season))
-    counts = active_day_counts(marks.where("enrollee_id IS NOT NULL"), season)
+    active = active_marks(marks, season).select("enrollee_id")
+    totals = active.groupBy("enrollee_id").agg(F.count("*").alias("total"))
     table = StoredTable(marks.sparkSession, folder, "enrollee_id bigint", merge={})
 
     def announcements(batch: DataFrame, _load: str) -> DataFrame:
+        days = batch.groupBy("enrollee_id").agg(
+            F.max("total").alias("total"), F.count_if(F.isnull("total")).alias("added")
+        )
+        crossed = days.where(f"total >= {season.min_days} AND total - added < {season.min_days}")
         # Stored first: a join with an empty table would skip the batch, and so its counting.
-        reached = materialize(batch.where(F.col("days_active") >= season.min_days))
-        new = reached.join(enrolled, "enrollee_id").join(table.read(), "enrollee_id", "left_anti")
-        return new.select("enrollee_id")
+        pupils = broadcast_if_small(materialize(crossed.select("enrollee_id")), F.lit(_KEY_BYTES))
+        return enrolled.join(pupils, "enrollee_id", "left_semi")
 
-    return merge_stream(counts, announcements, table, interval)
+    both = totals.unionByName(active, allowMissingColumns=True)
+    return merge_stream(both, announcements, table, interval)
 
 
 def count_daily_attendance(
@@ -41,17 +57,24 @@ def count_daily_attendance(
     """Keep each day's head count current.
 
     Telling a repeated mark from a late one takes all marks of the season, which is too much for a
-    state store. They are kept as Parquet instead, and a batch recounts only its own span of days.
+    state store. They are filed by day as Parquet instead. A batch looks up only its own pupils on
+    its own days, and adds what its new marks change, so it shuffles no more as history grows.
     """
     spark, dated = marks.sparkSession, marks.where("status_date IS NOT NULL")
-    received = StoredTable(spark, f"{folder}/marks", marks.schema, merge={}, compact_every=None)
-    latest = dict.fromkeys(("n_marks", "n_late", "n_active"), "max")
-    table = StoredTable(spark, folder, daily_head_counts(dated, season).schema, latest)
+    received = StoredTable(
+        spark, f"{folder}/marks", marks.schema, {}, _BATCHES_PER_COMPACTION, by_day="status_date"
+    )
+    schema = ", ".join(["status_date date", *(f"{name} bigint" for name in _HEAD_COUNTS)])
+    table = StoredTable(spark, folder, schema, dict.fromkeys(_HEAD_COUNTS, "sum"))
+    pupil_day = F.xxhash64("status_date", "enrollee_id").alias("pupil_day")
 
-    def recount(batch: DataFrame, load: str) -> DataFrame:
-        received.apply(load, batch)
-        first, last = batch.agg(F.min("status_date"), F.max("status_date")).first()
-        touched = received.read().where(F.col("status_date").between(first, last))
-        return daily_head_counts(touched, season)
+    def additions(batch: DataFrame, load: str) -> DataFrame:
+        arrived = materialize(batch)
+        days = [day for [day] in arrived.select("status_date").distinct().collect()]
+        touched = broadcast_if_small(arrived.select(pupil_day), F.lit(_KEY_BYTES))
+        stored = received.read(days, without=load).select("*", pupil_day)
+        earlier = stored.join(touched, "pupil_day", "left_semi").drop("pupil_day")
+        received.apply(load, arrived)
+        return daily_head_counts(arrived, earlier, season)
 
-    return merge_stream(dated, recount, table, interval)
+    return merge_stream(dated, additions, table, interval)

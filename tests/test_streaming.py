@@ -1,6 +1,6 @@
 """Streams and incremental loads: late rows, repeats, stops and restarts."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from seatcast.config import SEASON
 from seatcast.jobs.attendance_counts import counts_table, merge_new_loads
 from seatcast.models.saved import STUMPS
+from seatcast.plans.attendance import daily_head_counts
 from seatcast.plans.cohorts import scoring_table
 from seatcast.plans.engagement import parent_event_flags
 from seatcast.plans.forecast import score_offers
 from seatcast.plans.geography import Geography
+from seatcast.queries.attendance import attendance_incremental_merge
 from seatcast.sources.schemas import SchemaError
 from seatcast.sources.stored_table import StoredTable
 from seatcast.streaming import admissions, attendance
@@ -93,6 +95,27 @@ def test_late_marks_update_their_day_and_copies_count_once(spark, tmp_path, afte
     )
 
 
+def test_a_batch_meets_only_its_own_pupils_earlier_marks(spark, tmp_path, monkeypatch):
+    days, met = [date(2023, 8, 14) + timedelta(days=n) for n in range(12)], []
+
+    def counting(marks, earlier, season):
+        met.append(earlier.count())
+        return daily_head_counts(marks, earlier, season)
+
+    def delivery(n: int) -> list[dict]:
+        """A day's 50 marks, a late one for the first day, and a repeat from the day before."""
+        marks = [(pupil, days[n]) for pupil in range(50)] + [(100 + n, days[0])]
+        marks += [(0, days[n - 1])] if n else []
+        return [{"enrollee_id": pupil, "status_date": day} for pupil, day in marks]
+
+    monkeypatch.setattr(attendance, "daily_head_counts", counting)
+    monkeypatch.setattr(attendance, "_BATCHES_PER_COMPACTION", 5)
+    feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
+    counts = feed.run(*map(delivery, range(12))).select("status_date", "n_marks", "n_active")
+    assert_same_rows(counts, [(days[0], 62, 62), *((day, 50, 50) for day in days[1:])])
+    assert len(met) == 12 and sum(met) == 11
+
+
 def test_event_flags_end_up_as_in_one_pass(spark, tmp_path, after_merging):
     feed = Feed(spark, tmp_path, "event_log", admissions.track_event_flags)
     rows = awkward_town().rows["event_log"]
@@ -150,3 +173,22 @@ def test_weekly_loads_are_merged_once_and_only_when_complete(spark, tmp_path):
     assert catch_up(None) == []
     expected = [(1, 5, first_day, date(2023, 8, 16)), (2, 1, first_day, first_day)]
     assert_same_rows(counts_table(spark, str(tmp_path)).read(), expected)
+
+
+def test_a_week_that_was_merged_half_full_is_completed_later(spark, tmp_path):
+    absent = school_days(3, 1, attendance_status="A", loaded_at=datetime(2023, 8, 15))
+    midweek = absent + school_days(1, 2, loaded_at=datetime(2023, 8, 23))
+    whole = midweek + school_days(1, 1, loaded_at=datetime(2023, 8, 23))
+    whole += school_days(2, 1, loaded_at=datetime(2023, 8, 27))
+    whole += school_days(1, 1, loaded_at=datetime(2023, 8, 28))
+
+    def merged(rows: list[dict]):
+        pq.write_table(arrow_table("daily_status", rows), tmp_path / "daily_status.parquet")
+        counts = attendance_incremental_merge(spark, str(tmp_path), output_dir=str(tmp_path))
+        return counts.select("enrollee_id", "days_active")
+
+    assert_same_rows(merged(midweek), [(1, 2)])
+    for _ in range(2):
+        assert_same_rows(merged(whole), [(1, 4), (2, 1)])
+    stored = StoredTable.open(spark, str(tmp_path / "attendance_counts"))
+    assert stored.applied() == ["2023-08-14", "2023-08-21", "2023-08-28"]
