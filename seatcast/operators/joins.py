@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-COPIES_PER_CHUNK = 10_000
+COPIES_PER_CHUNK = 1_000
 
 
 def lookup_join(
@@ -35,17 +35,24 @@ def broadcast_if_small(
     return lookup.hint("broadcast" if size <= max_bytes else "merge")
 
 
-def repeat_rows(frame: DataFrame, copies: Column, key: Sequence[str]) -> DataFrame:
+def repeat_rows(
+    frame: DataFrame, copies: Column, key: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """Each row ``copies`` times (at least once), numbered from 0 in a new column ``copy``.
 
-    This finishes a one-to-many join whose many side was reduced to counts. A huge count is cut
-    into chunks that are spread over the cluster, by ``key`` and chunk, before they are expanded.
+    This finishes a one-to-many join whose many side was reduced to counts. Counts are cut into
+    chunks that are spread over the cluster, by ``key`` and chunk, before they are expanded. If no
+    count can exceed ``at_most`` and that is one chunk, rows are expanded where they are.
     """
-    chunks = frame.withColumn("_copies", F.greatest(copies.cast("long"), F.lit(1))).withColumn(
-        "_first", F.expr(f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L))")
-    )
+    counted = frame.withColumn("_copies", F.greatest(copies.cast("long"), F.lit(1)))
+    if at_most is not None and at_most <= COPIES_PER_CHUNK:
+        numbers = F.expr("explode(sequence(0L, _copies - 1))")
+        return counted.withColumn("copy", numbers).drop("_copies")
+    firsts = F.expr(f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L))")
     numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1))")
-    spread = chunks.hint("rebalance", *key, "_first")
+    # A stated count keeps Spark from merging partitions that are small only until expanded.
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = counted.withColumn("_first", firsts).repartition(partitions, *key, "_first")
     return spread.withColumn("copy", numbers).drop("_copies", "_first")
 
 

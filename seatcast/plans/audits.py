@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import Season
-from seatcast.plans.cohorts import as_it_stood, season_history
-from seatcast.plans.geography import HOME_LATITUDE, HOME_LONGITUDE, Geography
-from seatcast.plans.offers import best_offers, eligible_applications, having_contact, is_accepted
+from seatcast.operators.joins import lookup_join
+from seatcast.plans.cohorts import as_it_stood, season_history, trainable_offers
+from seatcast.plans.engagement import EVENT_ROWS, engagement_patterns
+from seatcast.plans.geography import (
+    HOME_LATITUDE,
+    HOME_LONGITUDE,
+    TRACT,
+    Geography,
+    site_commute_times,
+)
+from seatcast.plans.offers import eligible_applications, is_accepted, labelled_offers
+from seatcast.session import materialize
 from seatcast.sources.catalog import Sources
 from seatcast.sources.schemas import TABLES
 
@@ -45,8 +54,10 @@ def cohort_funnel(sources: Sources, season: Season) -> DataFrame:
     applicants = sources["applicants"].join(
         eligible.distinct().withColumn("has_eligible", F.lit(True)), "applicant_id", "left"
     )
-    linked = having_contact(best_offers(sources, season), sources["contacts"])
-    cohort = as_it_stood(season_history(sources, season), season.as_of)
+    labelled = materialize(labelled_offers(sources, season))
+    linked = labelled.select("applicant_id", "first_offer_date").distinct()
+    history = trainable_offers(labelled, engagement_patterns(sources, season), sources, season)
+    cohort = as_it_stood(history, season.as_of)
     counts = (
         applicants.agg(
             F.count("*").alias("all"),
@@ -75,24 +86,22 @@ def repeated_offers(sources: Sources, geography: Geography, season: Season) -> D
     and routes, so each factor can be read off the cohort before any repeat is written out.
     """
     cohort = as_it_stood(season_history(sources, season), season.as_of)
-    return (
-        geography.with_commutes(cohort)
-        .groupBy("id")
-        .agg(
-            F.expr("sum(copies) AS n_rows"),
-            F.expr("count(DISTINCT struct(enrollee_id, priority_group)) AS n_labelled"),
-            F.expr(
-                """max(if(referred, referral_lines, 0)) + max(if(referred, 0, referral_lines))
-                AS n_channels"""
-            ),
-            F.expr(
-                """count(DISTINCT struct(event_parent_id)) * coalesce(max(checkin_lines), 1)
-                AS n_event_rows"""
-            ),
-        )
-        .where("n_rows > 1")
-        .withColumn("n_commutes", F.expr("n_rows div (n_labelled * n_channels * n_event_rows)"))
+    route = [*TRACT, "accepted_school"]
+    by_pattern = geography.with_commutes(cohort).groupBy("id", *route, "pattern").agg(
+        F.expr("sum(copies) AS n_rows"),
+        F.expr("count(DISTINCT struct(enrollee_id, priority_group)) AS n_labelled"),
+        F.expr(
+            """max(if(referred, referral_lines, 0)) + max(if(referred, 0, referral_lines))
+            AS n_channels"""
+        ),
+        F.expr(f"max({EVENT_ROWS}) AS n_event_rows"),
     )
+    factors = {"n_rows": F.sum, "n_labelled": F.max, "n_channels": F.max, "n_event_rows": F.sum}
+    totals = by_pattern.groupBy("id", *route).agg(*(of(n).alias(n) for n, of in factors.items()))
+    listed = site_commute_times(sources).withColumnRenamed("site_name", "accepted_school")
+    routes = listed.groupBy(*route).count()
+    repeated = lookup_join(totals.where("n_rows > 1"), routes, route)
+    return repeated.selectExpr("id", *factors, "coalesce(count, 1) AS n_commutes")
 
 
 def commute_coverage(cohort: DataFrame, geography: Geography, season: Season) -> DataFrame:

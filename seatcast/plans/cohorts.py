@@ -14,9 +14,15 @@ from seatcast.functions.columns import (
     joined_by_space,
     matches_any,
 )
-from seatcast.operators.joins import lookup_join, repeat_rows
-from seatcast.plans.engagement import EVENT_FEATURES, application_engagement, with_checkin_override
-from seatcast.plans.families import with_channel, with_referrals
+from seatcast.operators.joins import COPIES_PER_CHUNK, lookup_join, repeat_rows
+from seatcast.plans.engagement import (
+    EVENT_FEATURES,
+    EVENT_ROWS,
+    application_engagement,
+    engagement_patterns,
+    with_checkin_override,
+)
+from seatcast.plans.families import most_repeats, with_channel, with_referrals
 from seatcast.plans.geography import GEOGRAPHY_TABLES, HOME_LATITUDE, HOME_LONGITUDE, Geography
 from seatcast.plans.offers import LABELLED_TABLES, is_first_choice, labelled_offers
 from seatcast.session import concurrently
@@ -49,29 +55,37 @@ TRAINING_COLUMNS = {
 TRAINING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRAINING_COLUMNS.items())
 
 
-def season_history(sources: Sources, season: Season) -> DataFrame:
-    """All of last season's offers that may be trained on. A row stands for ``copies`` rows.
+def trainable_offers(
+    labelled: DataFrame, engagement: DataFrame, sources: Sources, season: Season
+) -> DataFrame:
+    """The ``labelled`` offers that may be trained on. A row stands for ``copies`` rows.
 
     Left out are the field team's quick applications, and early offers at schools that opened
     late or are unknown. Events count whenever they took place, even after an as-of date.
     """
-    by_name = with_referrals(application_engagement(sources, season), sources["staff_sheets"])
+    by_name = with_referrals(engagement, sources["staff_sheets"])
     after_cutoff = F.col("first_offer_date") >= F.lit(season.late_opening_cutoff)
 
-    offers = labelled_offers(sources, season).where(after_cutoff | ~F.col("late_opening"))
+    offers = labelled.where(after_cutoff | ~F.col("late_opening"))
     offers = lookup_join(offers, by_name, ["application_name"], "inner")
     offers = offers.where(~is_quick_application(F.col("referred"), F.col("recruiter_first")))
-    offers = with_channel(with_checkin_override(offers, sources), sources["contacts"], season)
+    offers = with_channel(with_checkin_override(offers, sources), season)
     return offers.withColumns(
         {
             "id": F.col("applicant_id"),
             HOME_LATITUDE: fill_missing("home_lat", season.default_latitude),
             HOME_LONGITUDE: fill_missing("home_lon", season.default_longitude),
-            "copies": F.expr("referral_lines * coalesce(checkin_lines, 1)"),
+            "copies": F.expr(f"referral_lines * {EVENT_ROWS}"),
         }
     )
 
 
+def season_history(sources: Sources, season: Season) -> DataFrame:
+    """All of last season's ``trainable_offers``."""
+    labelled, engagement = labelled_offers(sources, season), engagement_patterns(sources, season)
+    return trainable_offers(labelled, engagement, sources, season)
+
+
 def as_it_stood(offers: DataFrame, as_of: date) -> DataFrame:
     """The offers made by ``as_of``, with the features that depend on that date.
 
@@ -86,9 +100,20 @@ def as_it_stood(offers: DataFrame, as_of: date) -> DataFrame:
 
 
 def training_table(sources: Sources, as_of: date, season: Season) -> DataFrame:
-    """Last season's accepted offers as of a date, with their features and outcome."""
-    counted = as_it_stood(season_history(sources, season), as_of)
-    return repeat_rows(counted, F.col("copies"), ["id"]).select(*TRAINING_COLUMNS)
+    """Last season's accepted offers as of a date, with their features and outcome.
+
+    Merging a name's event histories and spreading repeated rows each cost a shuffle, so they are
+    planned only if some key is measured to repeat enough to need them. The rows are the same.
+    """
+    most, labelled = concurrently(
+        sources.spark, lambda: most_repeats(sources), lambda: labelled_offers(sources, season)
+    )
+    if most > COPIES_PER_CHUNK:
+        engagement = engagement_patterns(sources, season)
+    else:
+        engagement = application_engagement(sources, season).withColumn("histories", F.lit(1))
+    counted = as_it_stood(trainable_offers(labelled, engagement, sources, season), as_of)
+    return repeat_rows(counted, F.col("copies"), ["id"], most).select(*TRAINING_COLUMNS)
 
 
 def scoring_table(current_offers: DataFrame, season: Season) -> DataFrame:

@@ -15,7 +15,7 @@ from seatcast.functions.events import (
 )
 from seatcast.operators.joins import lookup_join, repeat_rows
 from seatcast.operators.metrics import with_overall
-from seatcast.plans.families import with_paper_checkins
+from seatcast.plans.families import most_repeats, with_parent_records
 from seatcast.plans.offers import best_offers, eligible_applications, having_contact
 from seatcast.session import materialize
 from seatcast.sources.catalog import Sources
@@ -44,6 +44,9 @@ EVENT_FEATURES = (
     "community_support_day",
 )
 
+# How many rows of event features one pattern of flags stands for.
+EVENT_ROWS = "histories * coalesce(checkin_lines, 1)"
+
 
 def _registrations(event_log: DataFrame, season: Season) -> DataFrame:
     kinds = {"event_parent_id": event_parent(), "bucket": event_bucket(season)}
@@ -86,9 +89,19 @@ def application_engagement(sources: Sources, season: Season) -> DataFrame:
     return matched.groupBy("application_name", "event_parent_id").agg(*signals)
 
 
+def engagement_patterns(sources: Sources, season: Season) -> DataFrame:
+    """Per application name, each pattern of event flags with the number of ``histories`` in it.
+
+    However many parents use a name, it has no more rows than there are patterns.
+    """
+    flags = [name for name in EVENT_FEATURES if name != "total_orientation_rsvps"]
+    patterns = application_engagement(sources, season).groupBy("application_name", *flags)
+    return patterns.agg(F.concat(*flags).alias("pattern"), F.count("*").alias("histories"))
+
+
 def with_checkin_override(frame: DataFrame, sources: Sources) -> DataFrame:
     """Let paper check-ins set the check-in flag. Bookings go by the event log alone."""
-    return with_paper_checkins(frame, sources).withColumns(
+    return with_parent_records(frame, sources).withColumns(
         {
             "total_orientation_rsvps": F.greatest("orientation_rsvp", "orientation_checkin"),
             "orientation_checkin": F.expr("if(checkin_lines > 0, 1, orientation_checkin)"),
@@ -96,18 +109,13 @@ def with_checkin_override(frame: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def counted_event_features(sources: Sources, season: Season) -> DataFrame:
-    """Eligible applications with their event features and their parent's ``checkin_lines``."""
-    engaged = eligible_applications(sources["applications"], season).join(
-        application_engagement(sources, season), "application_name"
-    )
-    return with_checkin_override(engaged, sources)
-
-
 def application_event_features(sources: Sources, season: Season) -> DataFrame:
     """One row per eligible application, history under its name, and paper check-in."""
-    counted = counted_event_features(sources, season)
-    repeated = repeat_rows(counted, F.col("checkin_lines"), ["application_id"])
+    eligible = eligible_applications(sources["applications"], season)
+    patterns = engagement_patterns(sources, season)
+    engaged = lookup_join(eligible, patterns, ["application_name"], "inner")
+    counted, copies = with_checkin_override(engaged, sources), F.expr(EVENT_ROWS)
+    repeated = repeat_rows(counted, copies, ["application_id"], most_repeats(sources))
     return repeated.select("application_id", *EVENT_FEATURES)
 
 

@@ -4,6 +4,8 @@ A repeated sheet line repeats the rows that it matches. The lines are therefore
 before any join, and the repeats are restored once, at the end of a plan.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +24,31 @@ def contact_channels(contacts: DataFrame) -> DataFrame:
     return matched.select("contact_id", rule_channel(F.col("tag_rule")).alias("channel"))
 
 
-def with_paper_checkins(frame: DataFrame, sources: Sources) -> DataFrame:
-    """Add ``checkin_lines`` where the parent is a known contact and was signed in on paper."""
+def _tag_rules(contacts: DataFrame) -> DataFrame:
+    """One row per contact. Spark reads no tags for a plan that does not use the channel."""
+    by_parent = contacts.groupBy(F.col("contact_id").alias("parent_id"))
+    return by_parent.agg(F.min(matching_rule()).alias("tag_rule"))
+
+
+def with_parent_records(frame: DataFrame, sources: Sources) -> DataFrame:
+    """Where the parent is a known contact, add their ``tag_rule`` and paper ``checkin_lines``."""
     lines = (
         sources["staff_sheets"]
         .where("sheet = 'checkin'")
         .groupBy(F.col("record_key").alias("parent_id"))
         .agg(F.count("*").alias("checkin_lines"))
     )
-    contacts = sources["contacts"].selectExpr("contact_id AS parent_id")
-    signed_in = lookup_join(contacts, lines, ["parent_id"], "inner").distinct()
-    return lookup_join(frame, signed_in, ["parent_id"])
+    parents = _tag_rules(sources["contacts"]).join(lines, "parent_id", "left")
+    return lookup_join(frame, parents, ["parent_id"])
+
+
+def most_repeats(sources: Sources) -> int:
+    """A bound on how often a shared name and repeated sheet lines, together, repeat one row."""
+    lines = sources["staff_sheets"].select("sheet", "record_key").dropna()
+    names = sources["applications"].select(F.lit(None), "application_name")
+    keys = lines.where("sheet IN ('referral', 'checkin')").union(names)
+    uses = keys.groupBy("sheet", "record_key").count()
+    return math.prod(most for _, most in uses.groupBy("sheet").max("count").collect())
 
 
 def with_referrals(frame: DataFrame, staff_sheets: DataFrame) -> DataFrame:
@@ -46,24 +62,13 @@ def with_referrals(frame: DataFrame, staff_sheets: DataFrame) -> DataFrame:
     return frame.join(referrals, "application_name", "left").fillna({"referral_lines": 1})
 
 
-def with_channel(frame: DataFrame, contacts: DataFrame, season: Season) -> DataFrame:
-    """Add the recruiter's full name and the channel to rows that know their referral.
-
-    The tags come from a lookup with one row per parent, which Spark leaves out of any plan that
-    does not use the channel.
-    """
-    tracked = (
-        contacts.where("coalesce(utm_source, utm_medium, utm_campaign) IS NOT NULL")
-        .groupBy(F.col("contact_id").alias("parent_id"))
-        .agg(F.min(matching_rule()).alias("tag_rule"))
-    )
+def with_channel(frame: DataFrame, season: Season) -> DataFrame:
+    """Add the recruiter's full name and the channel to rows that know their referral and tags."""
     referred, first_name = F.col("referred"), F.col("recruiter_first")
     full_name = joined_by_space(first_name, "recruiter_last")
     tagged = rule_channel(F.col("tag_rule"))
     channel = application_channel(referred, first_name, full_name, tagged, season.recruiters)
-    return lookup_join(frame, tracked, ["parent_id"]).withColumns(
-        {"recruiter_full_name": full_name, "utm_source_bucketing": channel}
-    )
+    return frame.withColumns({"recruiter_full_name": full_name, "utm_source_bucketing": channel})
 
 
 def attributed_applications(sources: Sources, season: Season) -> DataFrame:
@@ -72,7 +77,8 @@ def attributed_applications(sources: Sources, season: Season) -> DataFrame:
     named = recruiters.where("recruiter_first IS NOT NULL")
     applications = sources["applications"].join(named, "applicant_id", "left")
     referred = with_referrals(applications, sources["staff_sheets"])
-    return with_channel(referred, sources["contacts"], season)
+    tagged = sources["contacts"].where("coalesce(utm_source, utm_medium, utm_campaign) IS NOT NULL")
+    return with_channel(lookup_join(referred, _tag_rules(tagged), ["parent_id"]), season)
 
 
 def application_channels(sources: Sources, season: Season) -> DataFrame:

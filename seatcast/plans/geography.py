@@ -7,7 +7,7 @@ from seatcast.config import Season
 from seatcast.functions.columns import coerce_numeric, fill_missing, replace_outliers
 from seatcast.operators.joins import broadcast_if_small, lookup_join
 from seatcast.operators.nearest import NearestPoints
-from seatcast.session import concurrently
+from seatcast.session import concurrently, materialize
 from seatcast.sources.catalog import Sources
 
 GEOGRAPHY_TABLES = frozenset({"sites", "tracts", "commutes"})
@@ -53,7 +53,7 @@ def _commute_lookup(sources: Sources) -> DataFrame:
         "commute_time AS listed_commute",
         "true AS has_route",
     )
-    return broadcast_if_small(routes, F.octet_length("accepted_school") + 56)
+    return broadcast_if_small(materialize(routes), F.octet_length("accepted_school") + 56)
 
 
 class Geography:

@@ -72,7 +72,10 @@ def with_first_offer_date(offers: DataFrame) -> DataFrame:
 
 
 def best_offers(sources: Sources, season: Season) -> DataFrame:
-    """One row per accepted applicant whose best offer belongs to their own eligible application."""
+    """One row per accepted applicant whose best offer belongs to their own eligible application.
+
+    ``choices`` holds the application's distinct pairs of rank and lottery priority.
+    """
     offers = sources["offers"]
     schools = sources["sites"].select(
         "site_id",
@@ -81,7 +84,11 @@ def best_offers(sources: Sources, season: Season) -> DataFrame:
     )
     best = offers.selectExpr("offer_id AS best_offer_id", "application_id", "site_id")
     eligible = eligible_applications(sources["applications"], season)
-    dated = eligible.join(offer_totals(offers), "application_id")
+    by_application = offers.groupBy("application_id").agg(
+        F.min("offer_date").alias("first_offer_date"),
+        F.collect_set(F.struct("program_rank", "priority_group")).alias("choices"),
+    )
+    dated = eligible.join(by_application, "application_id")
     return (
         sources["applicants"]
         .where(is_accepted())
@@ -104,15 +111,9 @@ def having_contact(frame: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def labelled_offers(sources: Sources, season: Season) -> DataFrame:
     """Best offers by pupil number and lottery priority, with the outcome and the family's flags."""
-    priorities = (
-        sources["offers"]
-        .selectExpr("application_id", "program_rank AS best_offer_rank", "priority_group")
-        .distinct()
-    )
-    offers = best_offers(sources, season).join(
-        priorities, ["application_id", "best_offer_rank"], "left"
-    )
-    pupils = with_pupil_numbers(offers, sources["contacts"])
+    priorities = F.expr("filter(choices, own -> own.program_rank = best_offer_rank).priority_group")
+    offers = best_offers(sources, season).withColumn("priority_group", F.explode_outer(priorities))
+    pupils = with_pupil_numbers(offers.drop("choices"), sources["contacts"])
     return with_outcome(pupils, sources, season).withColumns(
         {
             "accepted_first_rank": is_first_choice(),
