@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatcast import queries
 from seatcast.config import SEASON, Season
-from seatcast.jobs import attendance_counts, boosted, forecast
+from seatcast.jobs import attendance_counts, boosted, csv_models, forecast
+from seatcast.jobs.recipes import PRODUCTION, BoostingRecipe, RecipeError
 from seatcast.jobs.reporting import log
 from seatcast.models.growth import BoostingSettings
 from seatcast.models.saved import STUMPS
 from seatcast.models.trees import TreeEnsemble
+from seatcast.models.tuning import FULL_SEARCH, QUICK_SEARCH
+from seatcast.operators.metrics import LABEL
 from seatcast.plans import cohorts
 from seatcast.plans.geography import GEOGRAPHY_TABLES, Geography
 from seatcast.session import get_session
@@ -54,14 +57,18 @@ class _Run:
     def _model(self) -> TreeEnsemble:
         return forecast.read_model(self.spark, self.options.model) if self.options.model else STUMPS
 
+    def _recipe(self) -> BoostingRecipe:
+        path = self.options.recipe
+        return boosted.read_recipe(self.spark, path) if path else PRODUCTION
+
     def _emit(self, rows: DataFrame, name: str) -> None:
         """Write ``rows`` as Parquet under the output folder or, without one, show a few."""
         if not self.options.output:
             rows.show(truncate=False)
             return
         path = f"{self.options.output}/{name}.parquet"
-        files.supersede(self.spark, path)
-        rows.write.parquet(path)
+        with files.publishing(self.spark, path) as staged:
+            rows.write.parquet(staged)
         log.info("wrote %s", path)
 
     def forecast(self) -> None:
@@ -77,6 +84,7 @@ class _Run:
                 season.run_date,
                 return_only=True,
                 season=season,
+                recipe=self._recipe(),
                 training_sql=self._text(options.training_query),
                 scoring_sql=self._text(options.scoring_query),
             )
@@ -88,15 +96,27 @@ class _Run:
     def backfill(self) -> None:
         """Publish a forecast for each of several days that does not have one yet."""
         dates, folder = self.options.dates, self.options.output
-        done = forecast.backfill(self._sources(), dates, folder, self.season)
+        done = forecast.backfill(self._sources(), dates, folder, self.season, self._recipe())
         log.info("%d of %d dates were due", len(done), len(dates))
 
     def tune(self) -> None:
-        """Run the full staged search for the boosting settings."""
-        sources = self._sources(cohorts.ENRICHED_TRAINING_TABLES)
-        cohort = cohorts.enriched_training_table(sources, self.season)
-        result = boosted.tune_settings(cohort, start=BoostingSettings(n_rounds=self.options.trees))
-        self._emit(result.rows, "tuning_trials")
+        """Search the boosting settings, and store the best as a recipe for the forecast."""
+        options, sources = self.options, self._sources(cohorts.ENRICHED_TRAINING_TABLES)
+        tuning = boosted.tune_settings(
+            cohorts.enriched_training_table(sources, self.season),
+            self._recipe(),
+            BoostingSettings(n_rounds=options.trees),
+            QUICK_SEARCH if options.quick else FULL_SEARCH,
+        )
+        tuning.save_recipe(f"{options.output}/recipe.json")
+        self._emit(tuning.rows, "tuning_trials")
+
+    def fit(self) -> None:
+        """Fit a regression or a network on your own cohort CSV, read by column name."""
+        options, geography = self.options, Geography(self._sources(GEOGRAPHY_TABLES), self.season)
+        asked = (options.family, options.target, options.predictors)
+        rows = csv_models.fit_from_csv(self.spark, options.csv, geography, *asked, self.season)
+        self._emit(rows, f"{options.family}_fit")
 
     def sql(self) -> None:
         """Run a stored Spark SQL query over the sources, with :as_of bound."""
@@ -163,10 +183,22 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--return-only", action="store_true", help="show it and write nothing")
     daily.add_argument("--training-query", help="SQL file to use for the training cohort")
     daily.add_argument("--scoring-query", help="SQL file to use for the open offers")
-    command(_Run.backfill, True).add_argument("dates", nargs="+", type=date.fromisoformat)
-    command(_Run.tune).add_argument("--trees", type=int, default=BoostingSettings.n_rounds)
+    backfill = command(_Run.backfill, True)
+    backfill.add_argument("dates", nargs="+", type=date.fromisoformat)
     command(_Run.merge_attendance, True)
 
+    tune = command(_Run.tune, True)
+    tune.add_argument("--trees", type=int, default=BoostingSettings.n_rounds, help="at most")
+    tune.add_argument("--quick", action="store_true", help="try fewer values of each setting")
+    for options in (daily, backfill, tune):
+        options.add_argument("--recipe", help="JSON file of predictors and settings")
+
+    fit = command(_Run.fit)
+    fit.add_argument("family", choices=csv_models.FAMILIES)
+    fit.add_argument("csv", help="file or folder of the cohort, with a header")
+    fit.add_argument("--target", default=LABEL, help="the column to predict")
+    fit.add_argument("--predictors", nargs="+", help="default: the family's usual ones")
+
     stored = command(_Run.sql)
     stored.add_argument("file")
     stored.add_argument("--as-of", type=date.fromisoformat, help="default: 365 days before the run")
@@ -189,8 +221,8 @@ def _check(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None
     if options.command == "forecast":
         if not (options.output or options.return_only):
             parser.error("forecast needs --output or --return-only")
-        if options.model and (options.training_query or options.scoring_query):
-            parser.error("--model scores the built-in cohort, so it takes no stored queries")
+        if options.model and (options.recipe or options.training_query or options.scoring_query):
+            parser.error("--model fits nothing, so it takes no recipe and no stored queries")
     if options.command == "query" and options.model:
         if "model" not in inspect.signature(queries.by_name()[options.name]).parameters:
             parser.error(f"{options.name} does not use a saved model")
@@ -208,5 +240,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         options.action(_Run(SparkSession.getActiveSession() or get_session(), options))
-    except SchemaError as error:
+    except (SchemaError, RecipeError) as error:
         parser.exit(1, f"seatcast: {error}\n")

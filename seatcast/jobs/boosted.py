@@ -1,7 +1,7 @@
 """Fitting, reviewing, cross-validating and tuning the boosted models."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from seatcast.operators.joins import with_empty_groups
 from seatcast.operators.sampling import TEST, TRAIN, holdout_split, rows_of
 from seatcast.plans.reports import actual_yield
 from seatcast.session import materialize
+from seatcast.sources import files
 
 _STUMP_SCHEMA = """round int, predictor string, threshold double, left_levels array<string>,
     left_value double, right_value double, left_rows bigint, right_rows bigint"""
@@ -47,14 +48,16 @@ def split_quality(predictions: DataFrame) -> DataFrame:
     return quality.select("split", "n_rows", "auc", "error")
 
 
-def _split_rows(cohort: DataFrame, recipe: BoostingRecipe) -> DataFrame:
+def split_rows(cohort: DataFrame, recipe: BoostingRecipe) -> DataFrame:
+    """The columns that the recipe learns from, stored, with each applicant's ``split``."""
+    recipe.require_in(cohort.columns, "training")
     rows = materialize(cohort.select("id", *recipe.predictors, "yield"))
     return holdout_split(rows, "id", recipe.holdout.fraction, recipe.holdout.seed)
 
 
 def fit_with_holdout(cohort: DataFrame, recipe: BoostingRecipe = PRODUCTION) -> BoostedFit:
     """Fit on an enriched cohort without its held-out applicants. There is no refit on all."""
-    rows = _split_rows(cohort, recipe)
+    rows = split_rows(cohort, recipe)
     model = fit_boosted_trees(rows_of(rows, TRAIN), recipe.predictors, recipe.settings)
     return BoostedFit(model, rows)
 
@@ -145,10 +148,8 @@ def _validation(
     cohort: DataFrame, recipe: BoostingRecipe, folds: int, repeats: int
 ) -> CrossValidation:
     """Folds over the training rows alone, so the held-out ones stay unseen."""
-    train, settings = rows_of(_split_rows(cohort, recipe), TRAIN), recipe.settings
-    return CrossValidation(
-        train, "id", recipe.predictors, folds, repeats, settings.seed, settings.max_bins
-    )
+    train = rows_of(split_rows(cohort, recipe), TRAIN)
+    return CrossValidation(train, "id", recipe.predictors, folds, repeats, recipe.settings)
 
 
 def cross_validate(
@@ -160,17 +161,31 @@ def cross_validate(
     return metrics.with_spread(errors, "error")
 
 
+@dataclass(frozen=True)
+class Tuning(JobResult):
+    """One row per trial, a report of the best, and the ``recipe`` that has its settings."""
+
+    recipe: BoostingRecipe
+
+    def save_recipe(self, path: str) -> None:
+        files.publish_text(self.rows.sparkSession, path, self.recipe.to_json())
+
+
+def read_recipe(spark: SparkSession, path: str) -> BoostingRecipe:
+    return BoostingRecipe.from_json(files.read_text(spark, path))
+
+
 def tune_settings(
     cohort: DataFrame,
     recipe: BoostingRecipe = PRODUCTION,
     start: BoostingSettings = BoostingSettings(),
-    trials_per_stage: Mapping[str, int] = FULL_SEARCH,
+    search: Mapping[str, int] = FULL_SEARCH,
     folds: int = 10,
     repeats: int = 10,
-) -> JobResult:
-    """One row per trial of a search for the recipe's predictors, and a report of the best."""
-    with _validation(cohort, recipe, folds, repeats) as validation:
-        trials = tune(validation, start, trials_per_stage)
+) -> Tuning:
+    """Search, from ``start``, for the best settings for the recipe's predictors."""
+    with _validation(cohort, replace(recipe, settings=start), folds, repeats) as validation:
+        trials = tune(validation, start, search)
     best = best_trial(trials)
     rows = [
         {"trial": number, "stage": trial.stage, **asdict(trial.settings)}
@@ -179,4 +194,5 @@ def tune_settings(
     ]
     spark = cohort.sparkSession
     report = build_report(spark, best_trial=[row for row in rows if row["is_best"]])
-    return JobResult(spark.createDataFrame(rows, _TRIAL_SCHEMA), report)
+    tuned = replace(recipe, settings=best.settings)
+    return Tuning(spark.createDataFrame(rows, _TRIAL_SCHEMA), report, tuned)

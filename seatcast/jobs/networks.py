@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatcast.functions.scores import predicted_class
 from seatcast.jobs import recipes
-from seatcast.jobs.recipes import WIDE_CATEGORIES, WIDE_NUMBERS
+from seatcast.jobs.recipes import WIDE_PREDICTORS
 from seatcast.jobs.reporting import JobResult, build_report
 from seatcast.models.network import NetworkSettings, TrainedNetwork, fit_networks
 from seatcast.operators import metrics
@@ -16,33 +16,46 @@ from seatcast.operators.encoding import Vocabulary
 from seatcast.operators.joins import number_copies
 from seatcast.operators.sampling import TEST, holdout_split, rows_of, stratified_folds
 from seatcast.plans.numeric import with_numbered_grades
-from seatcast.session import materialize
+from seatcast.session import concurrently, materialize
 
 
 @dataclass(frozen=True)
 class WideModel:
-    """A trained network with the vocabulary that its inputs must be encoded by."""
+    """A trained network, with the numbers and the vocabulary that make up its inputs."""
 
+    numbers: Sequence[str]
     vocabulary: Vocabulary
     trained: TrainedNetwork
 
     def probability(self) -> Column:
-        return self.trained.last.probability(self.vocabulary.one_hot_vector(WIDE_NUMBERS))
+        return self.trained.last.probability(self.vocabulary.one_hot_vector(self.numbers))
 
 
-def fit_wide(rows: DataFrame, settings: NetworkSettings = recipes.WIDE_NETWORK) -> WideModel:
-    """Train on materialized numeric rows, except those whose ``split`` is 'test'."""
-    vocabulary = Vocabulary.learn(rows, WIDE_CATEGORIES)
-    inputs = number_copies(rows.select("id", "yield", "split", *WIDE_NUMBERS, *WIDE_CATEGORIES))
-    width = len(WIDE_NUMBERS) + sum(map(len, vocabulary.levels.values()))
-    features = vocabulary.one_hot_vector(WIDE_NUMBERS)
-    examples = inputs.withColumn("features", features)
-    [trained] = fit_networks(examples, ["id", "copy"], width, "split", [TEST], settings)
-    return WideModel(vocabulary, trained)
+def fit_wide(
+    rows: DataFrame,
+    settings: NetworkSettings = recipes.WIDE_NETWORK,
+    predictors: Sequence[str] = WIDE_PREDICTORS,
+) -> WideModel:
+    """Train on materialized numeric rows, except those whose ``split`` is 'test'.
+
+    A text predictor gets one indicator per level.
+    """
+    categories = [name for name in predictors if dict(rows.dtypes)[name] == "string"]
+    numbers = [name for name in predictors if name not in categories]
+    vocabulary, examples = concurrently(
+        rows.sparkSession,
+        lambda: Vocabulary.learn(rows, categories),
+        lambda: materialize(number_copies(rows.select("id", "yield", "split", *predictors))),
+    )
+    key = ["id", "copy"]
+    [trained] = fit_networks(examples, key, numbers, "split", [TEST], settings, vocabulary)
+    return WideModel(numbers, vocabulary, trained)
 
 
-def _split_rows(numeric: DataFrame, holdout: recipes.Holdout) -> DataFrame:
-    rows = materialize(numeric.select("id", "yield", *WIDE_NUMBERS, *WIDE_CATEGORIES))
+def _split_rows(
+    numeric: DataFrame, holdout: recipes.Holdout, predictors: Sequence[str] = WIDE_PREDICTORS
+) -> DataFrame:
+    rows = materialize(numeric.select("id", "yield", *predictors))
     return holdout_split(rows, "id", holdout.fraction, holdout.seed)
 
 
@@ -50,9 +63,10 @@ def wide_history(
     numeric: DataFrame,
     settings: NetworkSettings = recipes.WIDE_NETWORK,
     holdout: recipes.Holdout = recipes.WIDE_HOLDOUT,
+    predictors: Sequence[str] = WIDE_PREDICTORS,
 ) -> DataFrame:
     """Loss and accuracy after every epoch, on the training rows and on the held-out rows."""
-    model = fit_wide(_split_rows(numeric, holdout), settings)
+    model = fit_wide(_split_rows(numeric, holdout, predictors), settings, predictors)
     return numeric.sparkSession.createDataFrame(
         [asdict(epoch) for epoch in model.trained.history],
         "epoch int, loss double, accuracy double, held_out_loss double, held_out_accuracy double",
@@ -130,6 +144,5 @@ def cross_validate_narrow(
     rows = materialize(number_copies(numeric.select("id", *predictors, "yield")))
     row_key = ["id", *predictors, "copy"]
     dealt = materialize(stratified_folds(rows, row_key, "yield", folds, settings.seed))
-    examples = dealt.withColumn("features", F.array(*predictors))
-    networks = fit_networks(examples, row_key, len(predictors), "fold", range(folds), settings)
+    networks = fit_networks(dealt, row_key, predictors, "fold", range(folds), settings)
     return FoldNetworks(networks, dealt)

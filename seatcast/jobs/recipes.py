@@ -1,11 +1,26 @@
 """The predictors and settings of each model family."""
 
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, fields, replace
 
 from seatcast.models.growth import BoostingSettings
 from seatcast.models.network import NetworkSettings
 
 
+class RecipeError(ValueError):
+    """A recipe names a setting or a predictor that cannot be used."""
+
+
+def _from_fields(kind: type, stated: dict):
+    if unknown := sorted(stated.keys() - {field.name for field in fields(kind)}):
+        raise RecipeError(f"the recipe has unknown settings: {', '.join(unknown)}")
+    try:
+        return kind(**stated)
+    except (TypeError, ValueError) as error:
+        raise RecipeError(f"the recipe is not valid: {error}") from error
+
+
 @dataclass(frozen=True)
 class Holdout:
     fraction: float = 0.25
@@ -20,6 +35,28 @@ class BoostingRecipe:
     settings: BoostingSettings
     holdout: Holdout = Holdout()
 
+    def __post_init__(self) -> None:
+        if not self.predictors or len(set(self.predictors)) < len(self.predictors):
+            raise RecipeError("predictors must be listed, each of them once")
+
+    def require_in(self, columns: Iterable[str], cohort: str) -> None:
+        if missing := [name for name in self.predictors if name not in columns]:
+            raise RecipeError(f"the {cohort} cohort lacks the predictors: {', '.join(missing)}")
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=1)
+
+    @classmethod
+    def from_json(cls, text: str) -> "BoostingRecipe":
+        """Whatever the text leaves out is as in ``PRODUCTION``."""
+        stated, usual = json.loads(text), asdict(PRODUCTION)
+        parts = {
+            name: _from_fields(kind, usual[name] | stated.get(name, {}))
+            for name, kind in (("settings", BoostingSettings), ("holdout", Holdout))
+        }
+        predictors = tuple(stated.get("predictors", PRODUCTION.predictors))
+        return _from_fields(cls, stated | parts | {"predictors": predictors})
+
 
 # The daily forecast's model, with its tuned settings. It uses only what is known of an open offer.
 PRODUCTION = BoostingRecipe(
@@ -72,9 +109,12 @@ LOGISTIC_CATEGORIES = ("utm_source_bucketing", "school")
 
 WIDE_NUMBERS = ("accepted_first_rank", "had_enrolled_sib", "scholar_grade", "commute_time")
 WIDE_CATEGORIES = ("school",)
-WIDE_NETWORK = NetworkSettings((64, 128, 128, 128), epochs=100, batch_size=32, learning_rate=0.001)
+WIDE_PREDICTORS = (*WIDE_NUMBERS, *WIDE_CATEGORIES)
+WIDE_NETWORK = NetworkSettings(
+    (64, 128, 128, 128), epochs=100, batch_size=32, learning_rate=0.001, epochs_per_average=4
+)
 WIDE_HOLDOUT = Holdout(fraction=0.2, seed=42)
 
 NARROW_NETWORK = NetworkSettings(
-    (6, 6, 6), epochs=250, batch_size=10, learning_rate=0.0001, adam=True
+    (6, 6, 6), epochs=250, batch_size=10, learning_rate=0.0001, adam=True, epochs_per_average=10
 )

@@ -3,45 +3,62 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.operators.encoding import Vocabulary, with_interval
-from seatcast.session import concurrently
-
-MAX_EXACT_VALUES = 200_000
-
-
-def _even_edges(values: np.ndarray, counts: np.ndarray, max_bins: int | None) -> np.ndarray:
-    """All of the sorted ``values``, or as many as end bins of about equal numbers of rows."""
-    if max_bins is None or len(values) <= max_bins:
-        return values
-    reached = np.cumsum(counts)
-    targets = np.arange(1, max_bins + 1) * reached[-1] // max_bins
-    return np.unique(values[np.searchsorted(reached, targets)])
+from seatcast.operators.joins import lookup_join
+from seatcast.session import concurrently, materialize
 
 
 def _numeric_edges(
-    frame: DataFrame, names: Sequence[str], max_bins: int | None, max_exact_values: int
+    frame: DataFrame, names: Sequence[str], max_bins: int | None
 ) -> dict[str, np.ndarray]:
-    """Bin edges from exact value counts while those are few, and from a quantile sketch beyond."""
+    """Each column's values, or as many of them as end ``max_bins`` bins of about equal rows.
+
+    The edges are exact quantiles, from running counts inside ranges of the values and over the
+    ranges' totals. Where the ranges happen to be cut has no bearing on them.
+    """
     if not names:
         return {}
     numbers = frame.selectExpr(
         *(f"if(`{name}` < double('inf'), double(`{name}`), NULL) AS `{name}`" for name in names)
     )
     values = numbers.unpivot([], list(names), "name", "value").dropna()
-    counts = values.groupBy("name", "value").count().limit(max_exact_values + 1).toArrow()
-    if len(counts) <= max_exact_values:
-        of, value, count = (column.to_numpy() for column in counts.sort_by("value").columns)
-        return {name: _even_edges(value[of == name], count[of == name], max_bins) for name in names}
-    if max_bins is None:
-        raise ValueError(f"{list(names)} have too many values to try each as a split: set max_bins")
-    shares = np.linspace(0, 1, max_bins + 1)[1:].tolist()
-    quantiles = numbers.approxQuantile(list(names), shares, 0.1 / max_bins)
-    return {name: np.unique(edges) for name, edges in zip(names, quantiles)}
+    edges = values.groupBy("name", "value").count()
+    if max_bins is not None:
+        ranged, column = edges.repartitionByRange("name", "value"), Window.partitionBy("name")
+        counts = materialize(ranged.withColumn("range", F.spark_partition_id()))
+        totals = counts.groupBy("name", "range").agg(
+            F.sum("count").alias("n"), F.count("*").alias("values")
+        )
+        offsets = totals.select(
+            "name",
+            "range",
+            (F.sum("n").over(column.orderBy("range")) - F.col("n")).alias("before"),
+            F.sum("n").over(column).alias("n_rows"),
+            F.sum("values").over(column).alias("n_values"),
+        )
+        inside = F.sum("count").over(Window.partitionBy("name", "range").orderBy("value"))
+        ends_a_bin = f"reached * {max_bins} div n_rows > (reached - count) * {max_bins} div n_rows"
+        edges = (
+            counts.join(offsets, ["name", "range"])
+            .withColumn("reached", F.col("before") + inside)
+            .where(f"n_values <= {max_bins} OR {ends_a_bin}")
+        )
+    of, value = (c.to_numpy() for c in edges.select("name", "value").toArrow().columns)
+    return {name: np.sort(value[of == name]) for name in names}
+
+
+class Bins(NamedTuple):
+    """All that growing a tree needs to know of a predictor."""
+
+    size: int
+    is_category: bool
 
 
 @dataclass(frozen=True)
@@ -61,16 +78,20 @@ class Binning:
         frame: DataFrame,
         predictors: Sequence[str],
         max_bins: int | None,
-        max_exact_values: int = MAX_EXACT_VALUES,
+        min_level_rows: int = 1,
     ) -> "Binning":
-        """Without ``max_bins``, every observed value has a bin of its own."""
+        """Numbers get at most ``max_bins`` bins, or without it one per observed value.
+
+        A text may have any number of levels. Only those with fewer than ``min_level_rows`` rows,
+        which the caller would never send left anyway, share the last bin.
+        """
         types = dict(frame.dtypes)
         texts = [name for name in predictors if types[name] == "string"]
         numbers = [name for name in predictors if name not in texts]
         vocabulary, edges = concurrently(
             frame.sparkSession,
-            lambda: Vocabulary.learn(frame, texts, commonest=max_bins),
-            lambda: _numeric_edges(frame, numbers, max_bins, max_exact_values),
+            lambda: Vocabulary.learn(frame, texts, min_level_rows),
+            lambda: _numeric_edges(frame, numbers, max_bins),
         )
         return cls(tuple(predictors), vocabulary, edges)
 
@@ -79,26 +100,25 @@ class Binning:
         return [f"bin_{name}" for name in self.predictors]
 
     @cached_property
-    def sizes(self) -> list[int]:
-        return [
-            len(self.edges[name]) + 1 if name in self.edges else len(self._levels(name)) + 1
+    def bins(self) -> tuple[Bins, ...]:
+        return tuple(
+            Bins(len(self.edges[name]) + 1, False)
+            if name in self.edges
+            else Bins(len(self.vocabulary.levels[name]) + 2, True)
             for name in self.predictors
-        ]
-
-    def _levels(self, name: str) -> tuple[str | None, ...]:
-        return (None, *self.vocabulary.levels[name])
-
-    def is_category(self, feature: int) -> bool:
-        return self.predictors[feature] not in self.edges
+        )
 
     def with_bins(self, frame: DataFrame) -> DataFrame:
         """Add one column of bin numbers per predictor."""
         for name, column in zip(self.predictors, self.columns):
             if name in self.edges:
                 frame = with_interval(frame, name, self.edges[name], column)
-            else:
-                level = F.when(F.isnull(name), 0).otherwise(self.vocabulary.code(name) + 1)
-                frame = frame.withColumn(column, level)
+                continue
+            levels = pa.array(self.vocabulary.levels[name], pa.string())
+            codes = pa.table({name: levels, column: np.arange(len(levels), dtype=np.int32) + 1})
+            unlisted = F.when(F.isnull(name), 0).otherwise(len(levels) + 1)
+            frame = lookup_join(frame, frame.sparkSession.createDataFrame(codes), [name])
+            frame = frame.withColumn(column, F.coalesce(column, unlisted))
         return frame
 
     def describe(self, feature: int, left_bins: np.ndarray) -> dict:
@@ -106,5 +126,5 @@ class Binning:
         name = self.predictors[feature]
         if name in self.edges:
             return {"predictor": name, "threshold": float(self.edges[name][left_bins.max()])}
-        levels = self._levels(name)
+        levels = (None, *self.vocabulary.levels[name])
         return {"predictor": name, "levels": tuple(levels[bin_] for bin_ in left_bins)}

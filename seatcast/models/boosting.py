@@ -2,207 +2,233 @@
 
 One ``groupBy`` turns the training rows into cells: distinct combinations of bins and label, with
 their row counts. However many rows there are, and however skewed, there are no more cells than
-combinations. The cells are sharded and cached, and every tree level is one pass over the shards
-that returns a histogram of a few kilobytes.
+combinations. The cells are sharded and cached, and every tree level is one pass over the shards.
+A pass can serve many models: those of several candidate settings, each on many folds.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import lru_cache, partial
-from typing import Protocol
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.models.binning import Binning
-from seatcast.models.growth import BinnedTree, BoostingSettings, GrowingTree
+from seatcast.models.binning import Binning, Bins
+from seatcast.models.growth import BoostingSettings, Grove
 from seatcast.models.trees import Leaf, TreeEnsemble
 from seatcast.operators.metrics import LABEL
-from seatcast.operators.shards import Shards, Sums
+from seatcast.operators.shards import Shards, Sums, shard_count
 from seatcast.session import materialize
 
 _RATE_CLIP = 1e-12
 
 
-@dataclass(frozen=True)
-class Cells:
-    """A shard of cells. ``fold_rows[f]`` of a cell's ``rows`` lie in cross-validation fold f."""
-
-    number: int
-    bins: np.ndarray
-    label: np.ndarray
-    rows: np.ndarray
-    fold_rows: np.ndarray | None = None
-    margins: np.ndarray | None = None
-
-    @classmethod
-    def pack(cls, binning: Binning, number: int, table: pa.Table) -> "Cells":
-        bins = np.stack([table[column].to_numpy() for column in binning.columns])
-        bins = bins.astype(integer_type(max(binning.sizes)))
-        return cls(number, bins, table["label"].to_numpy(), table["rows"].to_numpy())
-
-
 def integer_type(largest: int) -> np.dtype:
     """The narrowest signed type that holds the numbers from 0 to ``largest``."""
     return np.min_scalar_type(-1 - int(largest))
 
 
-@lru_cache(maxsize=4)
-def _single_rows_kept(seed: tuple[int, ...], cells: int, fraction: float) -> np.ndarray:
-    """A bag's draw for cells of one row, which all folds and tree levels share."""
-    return np.random.default_rng([*seed, 1]).random(cells) < fraction
-
-
-class CellPasses(Protocol):
-    """Cells that can be summed over and changed, wherever they are kept."""
-
-    def total(self, measure: Callable[[Cells], Sums]) -> Sums: ...
-
-    def update(self, change: Callable[[Cells], Cells]) -> None: ...
+def with_cell_hash(cells: DataFrame, binning: Binning) -> DataFrame:
+    return cells.withColumn("hash", F.xxhash64(*binning.columns, "label"))
 
 
 @dataclass(frozen=True)
-class Fit:
-    """One model in the making, trained on all rows or on those outside a ``fold``.
+class Cells:
+    """A shard of cells, as one ``group`` of folds sees it.
 
-    Its margins are ``base``, or row ``stored`` of the cells' margins, plus the ``recent`` trees.
+    The model of the group's f-th fold does not learn from ``held_out[f]`` of a cell's ``rows``.
+    ``margins`` holds, for each candidate, the log-odds by (fold, cell) as they were last stored.
     """
 
-    settings: BoostingSettings
-    fold: int | None = None
-    base: float = 0.0
-    stored: int | None = None
-    recent: tuple[BinnedTree, ...] = ()
-
-    def training_rows(self, cells: Cells) -> np.ndarray:
-        return cells.rows if self.fold is None else cells.rows - cells.fold_rows[self.fold]
-
-    def bag(self, cells: Cells, tree_number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The cells that this tree learns from, and how many rows of each.
+    bins: np.ndarray
+    label: np.ndarray
+    hash: np.ndarray
+    rows: np.ndarray
+    held_out: np.ndarray
+    group: int = 0
+    margins: Mapping[int, np.ndarray] = field(default_factory=dict)
 
-        A retried task draws the same, and held-out rows have no bearing on the draw.
+    @classmethod
+    def pack(cls, columns: Sequence[str], _number: int, table: pa.Table) -> "Cells":
+        """For a single model, which holds nothing out."""
+        bins = np.stack([table[column].to_numpy() for column in columns])
+        label, hashes, rows = (table[name].to_numpy() for name in ("label", "hash", "rows"))
+        bins, nothing = bins.astype(integer_type(bins.max())), np.zeros((1, len(rows)), np.int8)
+        return cls(bins, label.astype(np.int8), hashes.view(np.uint64), rows, nothing)
+
+    def bag(self, settings: BoostingSettings, tree_number: int) -> np.ndarray:
+        """By (fold, cell), how many rows a tree learns from.
+
+        Each cell gives its share, rounded up or down at random. The draw depends on nothing but
+        the seed and the cell itself, so neither sharding nor held-out rows have a bearing on it.
         """
-        settings, rows = self.settings, self.training_rows(cells)
-        members = np.flatnonzero(rows > 0)
-        rows = rows.take(members)
+        rows = self.rows.astype(float) - self.held_out
         if settings.bagging_freq == 0 or settings.bagging_fraction == 1:
-            return members, rows
-        seed = (settings.seed, tree_number // settings.bagging_freq, cells.number + 1)
-        single_kept = _single_rows_kept(seed, len(cells.rows), settings.bagging_fraction)
-        sampled = rows * single_kept[: len(rows)]
-        several, random = np.flatnonzero(rows > 1), np.random.default_rng(seed)
-        sampled[several] = random.binomial(rows[several], settings.bagging_fraction)
-        kept = np.flatnonzero(sampled > 0)
-        return members.take(kept), sampled.take(kept)
-
-    def sampled_features(self, predictors: int, tree_number: int) -> list[int]:
-        count = self.settings.features_per_tree(predictors)
-        random = np.random.default_rng([self.settings.seed, tree_number])
-        return sorted(random.permutation(predictors)[:count].tolist())
+            return rows
+        random = np.random.default_rng([settings.seed, tree_number // settings.bagging_freq, 1])
+        chance = (self.hash * (random.integers(1 << 64, dtype=np.uint64) | 1) >> 32) / 2**32
+        return np.floor(rows * settings.bagging_fraction + chance)
 
-    def margins(self, cells: Cells) -> np.ndarray:
-        start = self.base if self.stored is None else cells.margins[self.stored]
-        margins, every_cell = np.full(len(cells.rows), start), np.arange(len(cells.rows))
-        for tree in self.recent:
-            margins += tree.value.take(tree.leaves(cells.bins, every_cell))
-        return margins
+    def held_out_figures(self, margins: np.ndarray) -> np.ndarray:
+        """By (figure, fold): the held-out rows, how many are misclassified, and their log loss."""
+        places = np.flatnonzero(self.held_out != 0)
+        fold, cell = np.divmod(places, len(self.rows))
+        rows, margin, label = self.held_out.take(places), margins.take(places), self.label[cell]
+        figures = (1, (margin > 0) != label, np.logaddexp(0, margin) - margin * label)
+        return np.array([np.bincount(fold, rows * each, len(margins)) for each in figures], float)
 
 
 @dataclass(frozen=True)
-class _Request:
-    """Asks each shard for the histogram of some ``nodes`` of a fit's newest tree."""
-
-    fit: Fit
-    tree_number: int
-    tree: BinnedTree
-    nodes: Sequence[int]
-    sizes: dict[int, int]
-
-    def histogram(self, cells: Cells) -> np.ndarray:
-        slot_of = np.full(len(self.tree.child), -1)
-        slot_of[self.nodes] = np.arange(len(self.nodes))
-        members, rows = self.fit.bag(cells, self.tree_number)
-        slot = slot_of.take(self.tree.leaves(cells.bins, members))
-        if self.tree.depth:
-            asked = np.flatnonzero(slot >= 0)
-            members, rows, slot = members.take(asked), rows.take(asked), slot.take(asked)
-
-        rows, label = rows.astype(float), cells.label.take(members)
-        chance = 1 / (1 + np.exp(-self.fit.margins(cells).take(members)))
-        statistics = (rows * (chance - label), rows * chance * (1 - chance), rows)
-        parts = []
-        for feature, size in self.sizes.items():
-            place = slot * size + cells.bins[feature].take(members)
-            sums = [np.bincount(place, values, len(self.nodes) * size) for values in statistics]
-            parts.append(np.array(sums).reshape(3, len(self.nodes), size))
-        return np.concatenate(parts, axis=2)
-
-
-def _label_totals(fits: Sequence[Fit], cells: Cells) -> Sums:
-    weights = [fit.training_rows(cells) for fit in fits]
-    return [np.array([rows @ cells.label, rows.sum()]) for rows in weights]
-
-
-def _histograms(requests: Sequence[_Request], cells: Cells) -> Sums:
-    return [request.histogram(cells) for request in requests]
-
-
-def _store_margins(fits: Sequence[Fit], cells: Cells) -> Cells:
-    return replace(cells, margins=np.array([fit.margins(cells) for fit in fits]))
-
-
-def _log_odds(positives: int, rows: int) -> float:
-    rate = np.clip(positives / rows, _RATE_CLIP, 1 - _RATE_CLIP) if rows else 0.5
-    return float(np.log(rate / (1 - rate)))
+class _Models:
+    """One candidate's models for one group of folds, while tree ``number`` is ``growing``.
 
+    Their margins are ``base``, or else those stored with the cells, plus the ``recent`` trees.
+    """
 
-def _grow_next_trees(
-    cells: CellPasses, binning: Binning, fits: Sequence[Fit], number: int
-) -> list[BinnedTree]:
-    width = len(binning.predictors)
-    trees = [GrowingTree(f.sampled_features(width, number), binning, f.settings) for f in fits]
-    while growing := [(fit, tree) for fit, tree in zip(fits, trees) if tree.wanted]:
-        requests = [
-            _Request(fit, number, t.so_far(), t.wanted, {f: binning.sizes[f] for f in t.features})
-            for fit, t in growing
-        ]
-        for (_, tree), histogram in zip(growing, cells.total(partial(_histograms, requests))):
-            tree.grow(histogram)
-    return [tree.so_far() for tree in trees]
+    candidate: int
+    settings: BoostingSettings
+    bins: Sequence[Bins]
+    base: np.ndarray | None
+    growing: Grove
+    number: int = 0
+    recent: tuple[Grove, ...] = ()
 
+    def _features(self) -> list[int]:
+        random = np.random.default_rng([self.settings.seed, self.number])
+        count = self.settings.features_per_tree(len(self.bins))
+        return sorted(random.permutation(len(self.bins))[:count].tolist())
 
-def checkpoint_interval(shards: Shards, fits: int) -> int:
-    """After how many tree levels the margins should be stored with the shards.
+    def margins(self, cells: Cells) -> np.ndarray:
+        start = cells.margins[self.candidate] if self.base is None else self.base[:, None]
+        margins = np.broadcast_to(start, cells.held_out.shape).copy()
+        for grove in self.recent:
+            margins += grove.value.take(grove.leaves(cells.bins))
+        return margins
 
-    Until then every pass replays those levels. The cost of that grows with the interval and with
-    a shard's work, while a checkpoint's is mostly fixed, so the two balance at a square root.
-    """
-    return int(np.clip(8000 / np.sqrt(shards.rows_each * fits), 4, 50))
-
-
-def boost(
-    cells: CellPasses,
-    binning: Binning,
-    settings: BoostingSettings,
-    folds: Sequence[int | None],
-    levels_per_checkpoint: int,
-) -> list[tuple[Fit, list[BinnedTree]]]:
-    """Fit a model without each of ``folds`` (None holds nothing out), all in the same passes."""
-    fits = [Fit(settings, fold) for fold in folds]
-    totals = cells.total(partial(_label_totals, fits))
-    fits = [replace(fit, base=_log_odds(*total)) for fit, total in zip(fits, totals)]
-    forests: list[list[BinnedTree]] = [[] for _ in fits]
-    for number in range(settings.n_rounds):
-        if max(sum(tree.depth for tree in fit.recent) for fit in fits) >= levels_per_checkpoint:
-            cells.update(partial(_store_margins, fits))
-            fits = [replace(fit, stored=row, recent=()) for row, fit in enumerate(fits)]
-        trees = _grow_next_trees(cells, binning, fits, number)
-        fits = [replace(fit, recent=(*fit.recent, tree)) for fit, tree in zip(fits, trees)]
-        for forest, tree in zip(forests, trees):
-            forest.append(tree)
-    return list(zip(fits, forests))
+    def measure(self, cells: Cells) -> Sums:
+        """The held-out figures of the finished trees, then the frontier's histograms."""
+        margins = self.margins(cells)
+        unfinished = self.number < self.settings.n_rounds
+        histograms = self._histograms(cells, margins) if unfinished else ()
+        return [cells.held_out_figures(margins), *histograms]
+
+    def _histograms(self, cells: Cells, margins: np.ndarray) -> Iterator[np.ndarray]:
+        # Cells that are in no frontier node go to one more slot, which is then cut off.
+        nodes = len(self.growing.frontier)
+        slot_of = np.full(len(self.growing.child), nodes)
+        slot_of[self.growing.frontier] = np.arange(nodes)
+        slot = slot_of.take(self.growing.leaves(cells.bins))
+        rows, chance = cells.bag(self.settings, self.number), 1 / (1 + np.exp(-margins))
+        statistics = (rows * (chance - cells.label), rows * chance * (1 - chance), rows)
+        for feature in self._features():
+            size = self.bins[feature].size
+            place = (slot * size + cells.bins[feature]).ravel()
+            sums = [np.bincount(place, each.ravel(), nodes * size) for each in statistics]
+            yield np.stack([each[: nodes * size] for each in sums]).reshape(3, nodes, size)
+
+    def choose(self, sums: Sums) -> tuple[np.ndarray, Grove | None]:
+        figures, *histograms = sums
+        if not histograms:
+            return figures, None
+        by_feature = dict(zip(self._features(), histograms))
+        return figures, self.growing.grown(by_feature, self.bins, self.settings)
+
+    def with_level(self, grown: Grove) -> "_Models":
+        if len(grown.frontier):
+            return replace(self, growing=grown)
+        roots = Grove.of_roots(grown.tree.max() + 1, self.bins)
+        return replace(self, growing=roots, number=self.number + 1, recent=(*self.recent, grown))
+
+
+_Running = Mapping[tuple[int, int], _Models]
+
+
+def _label_totals(cells: Cells) -> Iterator[tuple[int, Sums]]:
+    rows = cells.rows - cells.held_out
+    yield cells.group, [rows @ cells.label, rows.sum(axis=1)]
+
+
+def _log_odds(_group: int, totals: Sums) -> np.ndarray:
+    positives, rows = totals
+    rate = np.where(rows > 0, positives / np.maximum(rows, 1), 0.5).clip(_RATE_CLIP, 1 - _RATE_CLIP)
+    return np.log(rate / (1 - rate))
+
+
+def _measure(running: _Running, cells: Cells) -> Iterator[tuple[int, Sums]]:
+    for place, ((_, group), models) in enumerate(running.items()):
+        if group == cells.group:
+            yield place, models.measure(cells)
+
+
+def _choose(running: Sequence[_Models], place: int, sums: Sums) -> tuple[np.ndarray, Grove | None]:
+    return running[place].choose(sums)
+
+
+def _store_margins(running: _Running, cells: Cells) -> Cells:
+    own = (models for (_, group), models in running.items() if group == cells.group)
+    return replace(cells, margins={models.candidate: models.margins(cells) for models in own})
+
+
+class Progress(NamedTuple):
+    """The ``figures`` of a group of folds after ``n_trees``, and the next trees if ``finished``."""
+
+    candidate: int
+    group: int
+    n_trees: int
+    figures: np.ndarray
+    finished: Grove | None
+
+
+class Booster:
+    """Fits every candidate on every fold of the ``shards``, all in the same passes."""
+
+    def __init__(
+        self,
+        shards: Shards,
+        bins: Sequence[Bins],
+        candidates: Sequence[BoostingSettings],
+        cells: int,
+    ):
+        self._shards = shards
+        bases = shards.settle(_label_totals, _log_odds, shards.groups)
+        self._work = cells / shards.count * max(map(len, bases.values())) * len(candidates)
+        self._running = {
+            (number, group): _Models(number, settings, bins, base, Grove.of_roots(len(base), bins))
+            for number, settings in enumerate(candidates)
+            for group, base in sorted(bases.items())
+        }
+
+    def stop(self, candidate: int) -> None:
+        self._running = {key: m for key, m in self._running.items() if m.candidate != candidate}
+
+    def _store_margins_if_due(self) -> None:
+        # Until margins are stored, every pass replays the recent levels. That cost grows with the
+        # interval and with a task's work, while storing is partly fixed, so they balance at a root.
+        interval = min(math.sqrt(5e6 / self._work + 5), 50)
+        if any(sum(g.depth for g in m.recent) >= interval for m in self._running.values()):
+            self._shards.update(partial(_store_margins, self._running))
+            self._running = {k: replace(m, base=None, recent=()) for k, m in self._running.items()}
+
+    def passes(self) -> Iterator[list[Progress]]:
+        """What each pass brings. A candidate's last pass only measures its finished models."""
+        while self._running:
+            self._store_margins_if_due()
+            running, self._running, progress = self._running, {}, []
+            choosing = [replace(models, recent=()) for models in running.values()]
+            chosen = self._shards.settle(
+                partial(_measure, running), partial(_choose, choosing), len(running)
+            )
+            for place, (key, models) in enumerate(running.items()):
+                figures, grown = chosen[place]
+                if grown is not None:
+                    self._running[key] = models.with_level(grown)
+                finished = None if grown is None or len(grown.frontier) else grown
+                progress.append(Progress(*key, models.number, figures, finished))
+            yield progress
 
 
 def fit_boosted_trees(
@@ -212,12 +238,16 @@ def fit_boosted_trees(
 
     ``train`` is read three times, so materialize it first if it is costly.
     """
-    binning = Binning.learn(train, predictors, settings.max_bins)
+    binning = Binning.learn(train, predictors, settings.max_bins, settings.min_level_rows)
     grouped = binning.with_bins(train).groupBy(*binning.columns, F.col(label).alias("label"))
-    cells = materialize(grouped.agg(F.count("*").alias("rows")))
-    count = cells.count()
+    cells = materialize(with_cell_hash(grouped.agg(F.count("*").alias("rows")), binning))
+    count, positives, rows = cells.selectExpr("count(*)", "sum(rows * label)", "sum(rows)").first()
     if count == 0:
         return TreeEnsemble(binning.predictors, 0.0, (Leaf(0.0, 0),) * settings.n_rounds)
-    with Shards(cells, binning.columns, count, partial(Cells.pack, binning)) as shards:
-        [(fit, trees)] = boost(shards, binning, settings, [None], checkpoint_interval(shards, 1))
-    return TreeEnsemble(binning.predictors, fit.base, tuple(t.decode(binning) for t in trees))
+    trees = []
+    pack = partial(Cells.pack, binning.columns)
+    with Shards(cells, [*binning.columns, "label"], shard_count(count), pack) as shards:
+        for [progress] in Booster(shards, binning.bins, [settings], count).passes():
+            if progress.finished:
+                trees.append(progress.finished.decode(binning))
+    return TreeEnsemble(binning.predictors, float(_log_odds(0, [positives, rows])), tuple(trees))

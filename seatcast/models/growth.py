@@ -1,15 +1,15 @@
-"""Choosing a tree's splits from summed gradient histograms (Chen and Guestrin, 2016).
+"""Choosing trees' splits from summed gradient histograms (Chen and Guestrin, 2016).
 
-A histogram has the axes (statistic, node, bin). Its three statistics are the sums of the loss's
-gradient and curvature and the number of rows; the bins of the tree's features lie side by side.
+A feature's histogram has the axes (statistic, node, bin). Its three statistics are the sums of the
+loss's gradient and curvature and the number of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from seatcast.models.binning import Binning
+from seatcast.models.binning import Binning, Bins
 from seatcast.models.trees import Leaf, Node, Split
 
 # Levels are ordered by a smoothed gradient ratio, and very rare levels are not placed at all.
@@ -26,12 +26,14 @@ class BoostingSettings:
 
     ``bagging_fraction`` of the rows is redrawn every ``bagging_freq`` trees (never, if 0), and
     ``feature_fraction`` of the predictors for every tree. A category is split into two groups of
-    levels, or without ``group_levels`` into one level and the rest.
+    levels, or without ``group_levels`` into one level and the rest. A number is cut into at most
+    ``max_bins`` bins. Each of a tree's up to ``max_depth`` levels costs one pass over the data.
     """
 
     n_rounds: int = 100
     learning_rate: float = 0.1
     num_leaves: int = 31
+    max_depth: int = 8
     min_leaf_rows: int = 20
     lambda_l1: float = 0.0
     lambda_l2: float = 0.0
@@ -43,10 +45,17 @@ class BoostingSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.num_leaves < 2 or self.min_leaf_rows < 1:
-            raise ValueError("a tree needs at least two leaves of at least one row")
+        if self.num_leaves < 2 or min(self.min_leaf_rows, self.max_depth, self.n_rounds) < 1:
+            raise ValueError("a model needs a tree with at least two leaves of at least one row")
         if not (0 < self.feature_fraction <= 1 and 0 < self.bagging_fraction <= 1):
             raise ValueError("feature_fraction and bagging_fraction must lie in (0, 1]")
+        if min(self.lambda_l1, self.lambda_l2, self.bagging_freq) < 0:
+            raise ValueError("lambda_l1, lambda_l2 and bagging_freq cannot be negative")
+
+    @property
+    def min_level_rows(self) -> int:
+        """No split sends a level with fewer training rows to the left."""
+        return _MIN_LEVEL_ROWS if self.group_levels else self.min_leaf_rows
 
     def features_per_tree(self, predictors: int) -> int:
         return max(int(predictors * self.feature_fraction + 0.5), 1)
@@ -65,151 +74,170 @@ class BoostingSettings:
         return -self.learning_rate * np.sign(sums[0]) * pull / stiffness
 
 
-@dataclass(frozen=True)
-class BinnedTree:
-    """A tree over bin numbers, one entry per node. A leaf is its own ``child``."""
-
-    depth: int
-    feature: np.ndarray
-    child: np.ndarray
-    goes_right: np.ndarray
-    value: np.ndarray
-    rows: np.ndarray
-    gain: np.ndarray
-
-    def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The node that each of the ``rows`` of the (feature, row) matrix ``bins`` ends in."""
-        if self.depth == 0:
-            return np.zeros(len(rows), dtype=np.intp)
-        target, start = self.child[:, None] + self.goes_right, self.feature * bins.shape[1]
-        node = target[0].take(bins[self.feature[0]].take(rows))
-        for _ in range(1, self.depth):
-            tested = bins.take(start.take(node) + rows)
-            node = target.take(node * target.shape[1] + tested)
-        return node
-
-    def decode(self, binning: Binning, node: int = 0) -> Node:
-        """The same tree over the predictors' own values."""
-        child = self.child[node]
-        if child == node:
-            return Leaf(float(self.value[node]), int(self.rows[node]))
-        return Split(
-            left=self.decode(binning, child),
-            right=self.decode(binning, child + 1),
-            gain=float(self.gain[node]),
-            **binning.describe(self.feature[node], np.flatnonzero(~self.goes_right[node])),
-        )
-
-
 @dataclass(frozen=True)
 class _Scan:
     """Candidate splits on one feature: ``left[:, node, i]`` sums the rows that the i-th sends left.
 
-    Those are the first i + 1 bins of ``order[node]``, or bin i alone if there is no order.
+    Those are the bins whose ``rank[node]`` is at most i, or bin i alone if there are no ranks.
     """
 
     feature: int
     left: np.ndarray
-    order: np.ndarray | None
+    rank: np.ndarray | None
 
-    def left_bins(self, node: int, candidate: int) -> np.ndarray | int:
-        return candidate if self.order is None else self.order[node, : candidate + 1]
+    def sends_left(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        if self.rank is None:
+            return np.arange(self.left.shape[2]) == candidates[:, None]
+        return self.rank[nodes] <= candidates[:, None]
 
 
 def _scans(feature: int, histogram: np.ndarray, category: bool, group_levels: bool) -> list[_Scan]:
     """The ways to order a feature's bins, given the histogram of those that may go left."""
     _, nodes, bins = histogram.shape
     if not category:
-        return [_Scan(feature, histogram.cumsum(axis=2), np.tile(np.arange(bins), (nodes, 1)))]
+        ascending = np.broadcast_to(np.arange(bins), (nodes, bins))
+        return [_Scan(feature, histogram.cumsum(axis=2), ascending)]
     if not group_levels:
         return [_Scan(feature, histogram, None)]
     # Null, rare and unseen levels always go right, so the others are tried from both ends.
     placed = histogram[2] >= _MIN_LEVEL_ROWS
     placed[:, 0] = False
     ratio = histogram[0] / (histogram[1] + _LEVEL_SMOOTHING)
-    usable = np.arange(bins) < placed.sum(axis=1, keepdims=True)
+    usable = placed.sum(axis=1, keepdims=True)
+    usable = np.arange(usable.max()) < usable
     scans = []
     for direction in (ratio, -ratio):
         order = np.argsort(np.where(placed, direction, np.inf), axis=1, kind="stable")
-        left = histogram[:, np.arange(nodes)[:, None], order].cumsum(axis=2)
-        scans.append(_Scan(feature, left * usable, order))
+        rank = np.empty_like(order)
+        np.put_along_axis(rank, order, np.arange(bins), axis=1)
+        ordered = np.take_along_axis(histogram, order[None, :, : usable.shape[1]], axis=2)
+        scans.append(_Scan(feature, ordered.cumsum(axis=2) * usable, rank))
     return scans
 
 
-class GrowingTree:
-    """A tree that gains a level with every histogram, so it costs one pass per level.
+class _BestSplits:
+    """For each node of some histograms, the earliest of its best splits. ``gain`` is 0 if none."""
+
+    def __init__(
+        self, histograms: Mapping[int, np.ndarray], bins: Sequence[Bins], settings: BoostingSettings
+    ):
+        self._scans = []
+        for feature, histogram in histograms.items():
+            category = bins[feature].is_category
+            self._scans += _scans(feature, histogram[:, :, :-1], category, settings.group_levels)
+        self.totals = histogram.sum(axis=2)
+        whole = self.totals[:, :, None]
+        left = np.concatenate([*(scan.left for scan in self._scans), whole], axis=2)
+        right = whole - left
+        allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
+        scores = (settings.leaf_score(left) + settings.leaf_score(right)) * allowed
+        top, unsplit = scores.max(axis=1), settings.leaf_score(self.totals)
+        self._best = (scores >= top[:, None] * (1 - _TIE)).argmax(axis=1)
+        self.gain = np.where(top * (1 - _TIE) > unsplit + _TIE**2, top - unsplit, 0)
+        self.left = left[:, np.arange(len(top)), self._best]
+
+    def tests(self, nodes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The feature that each of ``nodes`` splits on, and which of ``width`` bins go left."""
+        features, goes_left = np.zeros(len(nodes), np.intp), np.zeros((len(nodes), width), bool)
+        candidates = self._best[nodes]
+        for scan in self._scans:
+            own = (candidates >= 0) & (candidates < scan.left.shape[2])
+            sent = scan.sends_left(nodes[own], candidates[own])
+            features[own], goes_left[own, : sent.shape[1]] = scan.feature, sent
+            candidates = candidates - scan.left.shape[2]
+        return features, goes_left
+
 
-    When a level could exceed the leaf budget, its best splits go first. Of two new siblings only
-    the smaller is in ``wanted``; the other's histogram is their parent's minus that one.
+@dataclass(frozen=True)
+class Grove:
+    """One tree over bin numbers for each of several models, all grown a level at a time.
+
+    The arrays have an entry per node, roots first. ``tree`` says whose it is. A leaf is its own
+    ``child``; a split's right child follows its left, and ``left_bins`` holds its test as bits.
+    The ``frontier`` lists the leaves that may still be split.
     """
 
-    def __init__(self, features: Sequence[int], binning: Binning, settings: BoostingSettings):
-        self.features, self.wanted = features, [0]
-        self._binning, self._settings = binning, settings
-        self._siblings: list[int] = []
-        self._parents: np.ndarray | None = None
-        self._size, self._depth = 1, 0
-        capacity = 2 * settings.num_leaves - 1
-        self._feature, self._child = np.zeros(capacity, dtype=np.intp), np.arange(capacity)
-        self._goes_right = np.zeros((capacity, max(binning.sizes)), dtype=bool)
-        self._sums, self._gain = np.zeros((3, capacity)), np.zeros(capacity)
-
-    def so_far(self) -> BinnedTree:
-        """The tree as it stands. Without any split it adds nothing."""
-        used = slice(self._size)
-        sums = self._sums[:, used]
-        value = self._settings.leaf_value(sums) if self._depth else np.zeros(1)
-        structure = (self._feature[used], self._child[used], self._goes_right[used])
-        return BinnedTree(self._depth, *structure, value, sums[2], self._gain[used])
-
-    def grow(self, histogram: np.ndarray) -> None:
-        """Split the newest level, given the histogram of the ``wanted`` nodes."""
-        nodes = self.wanted + self._siblings
-        if self._parents is not None:
-            histogram = np.concatenate([histogram, self._parents - histogram], axis=1)
-        scans, start = [], 0
-        for feature in self.features:
-            own = histogram[:, :, start : (start := start + self._binning.sizes[feature])]
-            category = self._binning.is_category(feature)
-            scans += _scans(feature, own[:, :, :-1], category, self._settings.group_levels)
-        self._sums[:, nodes] = totals = own.sum(axis=2)
-        best, gains = self._best_candidates(scans, totals)
-
-        spare = self._settings.num_leaves - (self._size + 1) // 2
-        chosen = [slot for slot in np.argsort(-gains, kind="stable")[:spare] if gains[slot] > 0]
-        self.wanted, self._siblings, self._parents = [], [], histogram[:, chosen]
-        for slot in chosen:
-            candidate = best[slot]
-            for scan in scans:
-                if candidate < scan.left.shape[2]:
-                    break
-                candidate -= scan.left.shape[2]
-            self._split(nodes[slot], scan, slot, candidate, gains[slot])
-        self._depth += bool(chosen)
-        if len(chosen) == spare:
-            self.wanted = []
-
-    def _best_candidates(
-        self, scans: Sequence[_Scan], totals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the earliest of the best candidates and its gain, which is 0 without one."""
-        settings = self._settings
-        left = np.concatenate([*(scan.left for scan in scans), totals[:, :, None]], axis=2)
-        right = totals[:, :, None] - left
-        allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
-        scores = (settings.leaf_score(left) + settings.leaf_score(right)) * allowed
-        top, unsplit = scores.max(axis=1), settings.leaf_score(totals)
-        best = (scores >= top[:, None] * (1 - _TIE)).argmax(axis=1)
-        return best, np.where(top * (1 - _TIE) > unsplit + _TIE**2, top - unsplit, 0)
-
-    def _split(self, node: int, scan: _Scan, slot: int, candidate: int, gain: float) -> None:
-        left, right = self._size, self._size + 1
-        self._size += 2
-        self._feature[node], self._child[node], self._gain[node] = scan.feature, left, gain
-        self._goes_right[node] = True
-        self._goes_right[node, scan.left_bins(slot, candidate)] = False
-        self._sums[:, left] = scan.left[:, slot, candidate]
-        self._sums[:, right] = self._sums[:, node] - self._sums[:, left]
-        left_is_smaller = self._sums[2, left] <= self._sums[2, right]
-        self.wanted.append(left if left_is_smaller else right)
-        self._siblings.append(right if left_is_smaller else left)
+    depth: int
+    frontier: np.ndarray
+    tree: np.ndarray
+    feature: np.ndarray
+    child: np.ndarray
+    left_bins: np.ndarray
+    value: np.ndarray
+    rows: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def of_roots(cls, trees: int, bins: Sequence[Bins]) -> "Grove":
+        roots, zeros = np.arange(trees), np.zeros(trees)
+        no_bins = np.zeros((trees, (max(size for size, _ in bins) + 7) // 8), np.uint8)
+        return cls(0, roots, roots, np.zeros_like(roots), roots, no_bins, zeros, zeros, zeros)
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """By (tree, row), the node in which each row of the (feature, row) matrix ends."""
+        trees, rows = self.tree.max() + 1, bins.shape[1]
+        node = np.broadcast_to(np.arange(trees)[:, None], (trees, rows))
+        if self.depth == 0:
+            return node
+        goes_left = np.unpackbits(self.left_bins, axis=1)
+        right = self.child + (self.child != np.arange(len(self.child)))
+        start, tested = self.feature * rows, bins[self.feature[:trees]]
+        for level in range(self.depth):
+            if level:
+                tested = bins.take(start.take(node) + np.arange(rows))
+            node = right.take(node) - goes_left.take(node * goes_left.shape[1] + tested)
+        return node
+
+    def grown(
+        self, histograms: Mapping[int, np.ndarray], bins: Sequence[Bins], settings: BoostingSettings
+    ) -> "Grove":
+        """One level more, from the frontier's histogram of each feature that may be split on.
+
+        Where a level would exceed a tree's leaves, its best splits go first. A tree without any
+        split adds nothing.
+        """
+        splits, owner = _BestSplits(histograms, bins, settings), self.tree[self.frontier]
+        order = np.lexsort((-splits.gain, owner))
+        rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+        spare = settings.num_leaves - (np.bincount(self.tree) + 1) // 2
+        chosen = order[(rank < spare[owner[order]]) & (splits.gain[order] > 0)]
+        spare -= np.bincount(owner[chosen], minlength=len(spare))
+
+        sides = np.stack([splits.left, splits.totals - splits.left], axis=2)
+        sums, trees = sides[:, chosen].reshape(3, -1), owner[chosen].repeat(2)
+        parents, added = self.frontier[chosen], len(self.tree) + np.arange(len(trees))
+        features, goes_left = splits.tests(chosen, 8 * self.left_bins.shape[1])
+
+        def extended(column: np.ndarray, of_parents: np.ndarray, of_added: np.ndarray | int = 0):
+            longer = np.empty((len(column) + len(added), *column.shape[1:]), column.dtype)
+            longer[: len(column)], longer[parents], longer[added] = column, of_parents, of_added
+            return longer
+
+        depth = self.depth + bool(len(chosen))
+        can_grow = (sums[2] >= 2 * settings.min_leaf_rows) & (spare[trees] > 0)
+        rows = np.concatenate([self.rows, sums[2]])
+        rows[self.frontier] = splits.totals[2]
+        return Grove(
+            depth=depth,
+            frontier=added[can_grow & (depth < settings.max_depth)],
+            tree=np.concatenate([self.tree, trees]),
+            feature=extended(self.feature, features),
+            child=extended(self.child, added[::2], added),
+            left_bins=extended(self.left_bins, np.packbits(goes_left, axis=1)),
+            value=np.concatenate([self.value, settings.leaf_value(sums)]),
+            rows=rows,
+            gain=extended(self.gain, splits.gain[chosen]),
+        )
+
+    def decode(self, binning: Binning, node: int = 0) -> Node:
+        """The tree below ``node``, over the predictors' own values."""
+        child = self.child[node]
+        if child == node:
+            return Leaf(float(self.value[node]), int(self.rows[node]))
+        left_bins = np.flatnonzero(np.unpackbits(self.left_bins[node]))
+        return Split(
+            left=self.decode(binning, child),
+            right=self.decode(binning, child + 1),
+            gain=float(self.gain[node]),
+            **binning.describe(self.feature[node], left_bins),
+        )

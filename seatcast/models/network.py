@@ -17,35 +17,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.operators.encoding import Vocabulary
 from seatcast.operators.metrics import LABEL
-from seatcast.operators.shards import Shards, Sums, as_matrix
+from seatcast.operators.shards import Shards, Sums, as_matrix, shard_count
 from seatcast.session import ship_package
 
 _ROWS_WORTH_A_TASK = 300
 
-# Shards are averaged after as many whole epochs as make about this many steps.
-_STEPS_PER_PASS = 4000
-_MIN_PASSES = 25
-_MAX_MOMENTUM = 0.8
-
-# A step of a small network is nearly all interpreter overhead. A shard therefore deals its batches
-# to several lanes, copies of the network that are averaged like shards, and steps them at once.
-_WEIGHTS_PER_STEP = 16_000
-_MIN_STEPS_PER_EPOCH = 60
-
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 _SCORING_TILE = 512
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Hidden layer widths and how they are trained: by Adam, or by plain gradient descent."""
+    """Hidden layer widths and how they are trained: by Adam, or by plain gradient descent.
+
+    The shards' weights are averaged after every ``epochs_per_average`` epochs. The next epochs
+    start ahead of that average by ``momentum`` times its last move.
+    """
 
     hidden: tuple[int, ...]
     epochs: int
     batch_size: int
     learning_rate: float
     adam: bool = False
+    epochs_per_average: int = 1
+    momentum: float = 0.75
     seed: int = 0
 
 
@@ -154,36 +151,57 @@ class TrainedNetwork:
 
 @dataclass(frozen=True)
 class _Examples:
-    """A shard of rows. ``trains[n, i]`` says whether network n learns from row i."""
+    """A shard of rows. ``trains[n, i]`` says whether network n learns from row i.
+
+    A row is kept as its ``numbers`` and the places of its ``indicators`` among the inputs. The
+    place after the last input stands for none.
+    """
 
     number: int
-    inputs: np.ndarray
+    width: int
+    numbers: np.ndarray
+    indicators: np.ndarray
     labels: np.ndarray
     trains: np.ndarray
 
     @classmethod
-    def pack(cls, width: int, held_out: Sequence, number: int, table: pa.Table) -> "_Examples":
-        inputs = as_matrix(table["features"], width).astype(np.float32)
+    def pack(
+        cls, numbers: int, levels: Sequence[int], held_out: Sequence, number: int, table: pa.Table
+    ) -> "_Examples":
+        width, codes = numbers + sum(levels), as_matrix(table["codes"], len(levels))
+        places = np.where(codes < levels, codes + np.cumsum([numbers, *levels])[:-1], width)
+        values = as_matrix(table["numbers"], numbers).astype(np.float32)
         trains = table["part"].to_numpy() != np.array(held_out)[:, None]
-        return cls(number, inputs, table["label"].to_numpy().astype(np.float32), trains)
-
-    def batches(
-        self, size: int, lanes: int, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """One shuffled epoch: row numbers and loss shares, by (step, network and lane, place)."""
-        steps = math.ceil(self.trains.sum(axis=1).max() / size / lanes)
-        rows = np.zeros((len(self.trains), lanes * steps * size), dtype=np.intp)
+        return cls(number, width, values, places, table["label"].to_numpy().astype("f4"), trains)
+
+    def inputs(self, rows: np.ndarray) -> np.ndarray:
+        """The input vectors of the numbered ``rows``."""
+        numbers = self.numbers.take(rows, axis=0)
+        if numbers.shape[-1] == self.width:
+            return numbers
+        inputs = np.zeros((rows.size, self.width + 1), np.float32)
+        inputs[np.arange(rows.size)[:, None], self.indicators[rows.ravel()]] = 1
+        inputs = inputs.reshape(*rows.shape, -1)
+        inputs[..., : numbers.shape[-1]] = numbers
+        return inputs[..., :-1]
+
+    def batches(self, size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """One shuffled epoch: row numbers and loss shares, by (step, network, place)."""
+        steps = math.ceil(self.trains.sum(axis=1).max() / size)
+        rows = np.zeros((len(self.trains), steps * size), dtype=np.intp)
         present = np.zeros(rows.shape, dtype=np.float32)
         for network, trains in enumerate(self.trains):
             own = random.permutation(np.flatnonzero(trains))
             rows[network, : len(own)], present[network, : len(own)] = own, 1
-        shape = (len(rows) * lanes, steps, size)
+        shape = (len(rows), steps, size)
         rows, present = rows.reshape(shape).swapaxes(0, 1), present.reshape(shape).swapaxes(0, 1)
         return rows, present / np.maximum(present.sum(axis=2, keepdims=True), 1)
 
     def assess(self, weights: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """Rows, summed loss and right answers, by (network, training or held out, figure)."""
-        margins = _margins(weights, sizes, self.inputs).astype(float)
+        every_row = np.arange(len(self.labels))
+        tiles = np.split(every_row, every_row[_SCORING_TILE::_SCORING_TILE])
+        margins = np.hstack([_margins(weights, sizes, self.inputs(t)) for t in tiles], dtype=float)
         loss = np.logaddexp(0, margins) - margins * self.labels
         figures = np.stack([np.ones_like(loss), loss, (margins > 0) == self.labels], axis=2)
         return np.stack([self.trains, ~self.trains], axis=1).astype(float) @ figures
@@ -198,31 +216,29 @@ class _Pass:
 
     settings: NetworkSettings
     sizes: tuple[int, ...]
-    lanes: int
     state: np.ndarray
     epochs: range
     finished: np.ndarray
 
     def run(self, shard: _Examples) -> Sums:
-        parts, networks, parameters = self.state.shape
-        by_lane = self.state[:, :, None].repeat(self.lanes, axis=2)
-        moves = np.zeros((len(self.epochs), networks, parameters), dtype=np.float32)
+        state = self.state.copy()
+        moves = np.zeros((len(self.epochs), *state.shape[1:]), dtype=np.float32)
         for place, epoch in enumerate(self.epochs):
-            self._train_epoch(by_lane.reshape(parts, -1, parameters), epoch, shard)
-            moves[place] = by_lane[0].mean(axis=1) - self.state[0]
+            self._train_epoch(state, epoch, shard)
+            moves[place] = state[0] - self.state[0]
         rows = shard.trains.sum(axis=1, keepdims=True).astype(np.float32)
         figures = np.array([shard.assess(weights, self.sizes) for weights in self.finished])
-        return [rows, moves * rows, by_lane[1:].mean(axis=2) * rows, figures]
+        return [rows, moves * rows, state[1:] * rows, figures]
 
     def _train_epoch(self, state: np.ndarray, epoch: int, shard: _Examples) -> None:
         settings, weights = self.settings, state[0]
         gradient = np.zeros_like(weights)
         layers, gradients = _layers(weights, self.sizes), _layers(gradient, self.sizes)
         random = np.random.default_rng([settings.seed, epoch, shard.number])
-        rows, shares = shard.batches(settings.batch_size, self.lanes, random)
+        rows, shares = shard.batches(settings.batch_size, random)
         batches = zip(rows, shard.labels[rows, None], shares[..., None])
         for step, (batch, labels, share) in enumerate(batches, epoch * len(rows) + 1):
-            _backpropagate(layers, gradients, shard.inputs.take(batch, axis=0), labels, share)
+            _backpropagate(layers, gradients, shard.inputs(batch), labels, share)
             direction = _adam_direction(*state[1:], gradient, step) if settings.adam else gradient
             direction *= settings.learning_rate
             weights -= direction
@@ -242,16 +258,13 @@ def _train(
     shards: Shards, start: np.ndarray, sizes: tuple[int, ...], settings: NetworkSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The combined weights and their figures after every epoch."""
-    batches = shards.rows_each / settings.batch_size
-    lanes = max(min(_WEIGHTS_PER_STEP // start.size, int(batches / _MIN_STEPS_PER_EPOCH)), 1)
-    stride = max(min(round(_STEPS_PER_PASS * lanes / batches), settings.epochs // _MIN_PASSES), 1)
-    momentum = min(1 - 1 / (shards.count * lanes), _MAX_MOMENTUM)
+    stride, momentum = settings.epochs_per_average, settings.momentum
     state = np.stack([start, *[np.zeros_like(start)] * (2 if settings.adam else 0)])
     combined, finished = start, start[None][:0]
     for first in range(0, settings.epochs + stride, stride):
         epochs = range(first, min(first + stride, settings.epochs))
         trained, moves, moments, figures = shards.total(
-            _Pass(settings, sizes, lanes, state, epochs, finished).run
+            _Pass(settings, sizes, state, epochs, finished).run
         )
         yield from zip(finished, figures)
         if epochs:
@@ -263,26 +276,35 @@ def _train(
 def fit_networks(
     examples: DataFrame,
     key: Sequence[str],
-    width: int,
+    numbers: Sequence[str],
     part: str,
     held_out: Sequence[int | str],
     settings: NetworkSettings,
+    vocabulary: Vocabulary = Vocabulary({}),
     label: str = LABEL,
 ) -> list[TrainedNetwork]:
     """One fresh network per value in ``held_out``, trained where column ``part`` has another.
 
-    ``examples`` has ``width`` inputs in an array column ``features`` and is read twice. Its rows
-    are dealt to the shards by ``key``, which should be close to unique.
+    The inputs are ``vocabulary.one_hot_vector(numbers)``. Levels travel as codes and become
+    indicators batch by batch. ``examples`` is read twice, so materialize it first. Its rows are
+    dealt to the shards by ``key``, which should be close to unique.
     """
-    sizes = (width, *settings.hidden, 1)
+    levels = [len(own) for own in vocabulary.levels.values()]
+    sizes = (len(numbers) + sum(levels), *settings.hidden, 1)
     start = _initial_weights(sizes, len(held_out), settings.seed)
     results = [TrainedNetwork(Network(sizes, w), Network(sizes, w), []) for w in start]
     rows = examples.count()
     if rows == 0:
         return results
-    named = examples.selectExpr(*key, "features", f"`{label}` AS label", f"`{part}` AS part")
-    pack = partial(_Examples.pack, width, held_out)
-    with Shards(named, key, rows, pack, _ROWS_WORTH_A_TASK) as shards:
+    named = examples.select(
+        *key,
+        F.array(*numbers).cast("array<float>").alias("numbers"),
+        F.array(*map(vocabulary.code, vocabulary.levels)).cast("array<int>").alias("codes"),
+        F.col(label).alias("label"),
+        F.col(part).alias("part"),
+    )
+    pack = partial(_Examples.pack, len(numbers), levels, held_out)
+    with Shards(named, key, shard_count(rows, _ROWS_WORTH_A_TASK), pack) as shards:
         for weights, figures in _train(shards, start, sizes, settings):
             for result, own, sums in zip(results, weights, figures):
                 result.record(Network(sizes, own), sums)

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from seatcast.functions.columns import constant, step_function
 from seatcast.operators.joins import broadcast_if_small
 
-MAX_LEVELS = 10_000
-
 # Up to this many edges are compared one by one; more are searched by halving.
 _MAX_EDGES_IN_TURN = 64
 
@@ -55,18 +53,13 @@ class Vocabulary:
     levels: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def learn(
-        cls, frame: DataFrame, features: Sequence[str], commonest: int | None = None
-    ) -> "Vocabulary":
-        """All training levels, or only each feature's ``commonest`` ones."""
+    def learn(cls, frame: DataFrame, features: Sequence[str], min_rows: int = 1) -> "Vocabulary":
+        """Every training level with at least ``min_rows`` rows, each a parameter of the model."""
         if not features:
             return cls({})
-        by_count = level_counts(frame, features).orderBy(F.desc("n_rows"), "feature", "level")
-        found = by_count.take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS and commonest is None:
-            raise ValueError(f"{list(features)} have over {MAX_LEVELS} levels to fit a weight for")
-        own = {name: [row.level for row in found if row.feature == name] for name in features}
-        return cls({name: tuple(sorted(levels[:commonest])) for name, levels in own.items()})
+        found = level_counts(frame, features).where(F.col("n_rows") >= min_rows).toArrow()
+        feature, level = (found[name].to_numpy() for name in ("feature", "level"))
+        return cls({name: tuple(sorted(level[feature == name])) for name in features})
 
     def code(self, feature: str) -> Column:
         """The level's place, from 0. Null and unseen levels share the place after the last."""

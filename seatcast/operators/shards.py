@@ -3,23 +3,27 @@
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatcast.session import checkpoint_folder, ship_package
 
 MAX_ROWS_PER_SHARD = 250_000
 ROWS_WORTH_A_TASK = 4_000
 
-_REDUCE_FAN_IN = 64
+_REDUCE_FAN_IN = 32
+_UPDATES_PER_CHECKPOINT = 8
 
 Sums = Sequence[np.ndarray]
+_Part = tuple[tuple[int, int], Sums]
 
 
 def shard_count(rows: int, worth_a_task: int = ROWS_WORTH_A_TASK) -> int:
@@ -54,64 +58,119 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
-def _measure_block(measure: Callable[[Any], Sums], block: Any) -> Sums:
+def _measure_blocks(
+    measure: Callable, shards: int, index: int, blocks: Iterable
+) -> Iterator[_Part]:
+    """Each key's sums, tagged with the key and the shard."""
     _freeze_imports()
-    return measure(block)
+    return (((key, index % shards), sums) for block in blocks for key, sums in measure(block))
 
 
 def _add(left: Sums, right: Sums) -> Sums:
     return [a + b for a, b in zip(left, right)]
 
 
+def _add_neighbours(parts: Iterable[_Part]) -> Iterator[_Part]:
+    """Each key's sums over runs of shards. The fixed order makes rounding repeatable."""
+    runs = defaultdict(list)
+    for (key, shard), sums in sorted(parts, key=lambda part: part[0]):
+        runs[key, shard // _REDUCE_FAN_IN].append(sums)
+    return ((run, reduce(_add, sums)) for run, sums in runs.items())
+
+
+def _run_number(keys: int, tag: tuple[int, int]) -> int:
+    key, shard = tag
+    return shard // _REDUCE_FAN_IN * keys + key
+
+
 class Shards:
     """A non-empty table, hashed by ``key`` into shards that ``pack(number, rows)`` makes blocks of.
 
-    Blocks are cached and also checkpointed, so a lost executor costs one reread of its blocks.
-    They are held as an RDD because a pass is then a single stage with nothing to plan or convert.
+    With several ``groups``, which a column ``group`` numbers from 0, each has its own ``count``
+    shards. Blocks are cached, and checkpointed every few updates, so a lost executor costs a reread
+    of its blocks and those updates. They are held as an RDD because a pass then has nothing to
+    plan or convert.
     """
 
     def __init__(
         self,
         frame: DataFrame,
         key: Sequence[str],
-        rows: int,
+        count: int,
         pack: Callable[[int, pa.Table], Any],
-        worth_a_task: int = ROWS_WORTH_A_TASK,
+        groups: int = 1,
     ):
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if present := list(batches):
-                block = pack(TaskContext.get().partitionId(), pa.Table.from_batches(present))
+                number = TaskContext.get().partitionId() % count
+                block = pack(number, pa.Table.from_batches(present))
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-        self.count = shard_count(rows, worth_a_task)
-        self.rows_each = rows / self.count
+        self.count, self.groups = count, groups
         checkpoint_folder(frame.sparkSession)
         ship_package(frame.sparkSession)
+        place = F.pmod(F.hash(*key), count) + (F.col("group") * count if groups > 1 else 0)
         packed = (
-            frame.repartition(self.count, *key)
+            frame.repartitionById(count * groups, place.cast("int"))
             .sortWithinPartitions(*key, *(name for name in frame.columns if name not in key))
             .mapInArrow(pack_partition, "block binary")
         )
-        self._blocks = self._store(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._replaced: list[RDD] = []
+        self._updates = 0
 
-    @staticmethod
-    def _store(blocks: RDD) -> RDD:
-        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        blocks.count()
-        return blocks
+    def settle(
+        self,
+        measure: Callable[[Any], Iterable[tuple[int, Sums]]],
+        conclude: Callable[[int, Sums], Any],
+        keys: int,
+    ) -> dict[int, Any]:
+        """One pass: for each key, ``conclude`` of the arrays that ``measure`` gives, added up.
+
+        Keys lie below ``keys``. Sums meet in a tree of tasks, and only the conclusions come back.
+        A lone key's last few sums are added here instead, which saves a stage.
+        """
+        parts = self._blocks.mapPartitionsWithIndex(partial(_measure_blocks, measure, self.count))
+        runs, slots = self.count, parts.context.defaultParallelism
+        while runs > (_REDUCE_FAN_IN if keys == 1 else 1):
+            # No task waits for a free core only to add a few sums, and none takes in too many.
+            fewest = math.ceil(keys * runs / _REDUCE_FAN_IN)
+            runs = math.ceil(runs / _REDUCE_FAN_IN)
+            tasks = min(keys * runs, max(slots, fewest))
+            dealt = parts.partitionBy(tasks, partial(_run_number, keys))
+            parts = dealt.mapPartitions(_add_neighbours)
+
+        def concluded(part: _Part) -> tuple[int, Any]:
+            (key, _), sums = part
+            return key, conclude(key, sums)
+
+        if keys == 1:
+            conclusions = dict(map(concluded, _add_neighbours(parts.collect())))
+        else:
+            conclusions = dict(parts.map(concluded).collect())
+        while self._replaced:
+            self._replaced.pop().unpersist()
+        return conclusions
 
     def total(self, measure: Callable[[Any], Sums]) -> Sums:
         """One pass: the arrays that ``measure`` gives for each block, added up over all blocks."""
-        depth = math.ceil(math.log(self.count, _REDUCE_FAN_IN))
-        return self._blocks.map(partial(_measure_block, measure)).treeReduce(_add, depth)
+        return self.settle(lambda block: [(0, measure(block))], lambda _, sums: sums, 1)[0]
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change`` of it."""
-        previous, self._blocks = self._blocks, self._store(self._blocks.map(change))
-        previous.unpersist()
+        """Replace every block by ``change`` of it, as part of the next pass."""
+        self._replaced.append(self._blocks)
+        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+
+    def release(self) -> None:
+        for blocks in (*self._replaced, self._blocks):
+            blocks.unpersist()
 
     def __enter__(self) -> "Shards":
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._blocks.unpersist()
+        self.release()

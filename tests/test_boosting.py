@@ -1,6 +1,7 @@
 """Fitting, cross-validating and tuning boosted trees."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from seatcast.jobs import boosted
 from seatcast.jobs.recipes import ALL_PREDICTORS, EXACT_STUMPS, PRODUCTION, BoostingRecipe
-from seatcast.models.boosting import Cells, Fit, fit_boosted_trees
+from seatcast.models.boosting import Cells, fit_boosted_trees
 from seatcast.models.cross_validation import CrossValidation
 from seatcast.models.growth import BoostingSettings
 from seatcast.models.tree_scoring import with_contributions
 from seatcast.models.trees import Leaf, Split, TreeEnsemble, splits_in
-from seatcast.models.tuning import QUICK_SEARCH
+from seatcast.models.tuning import FULL_SEARCH, QUICK_SEARCH, proposals
+from seatcast.queries import boosting as queries
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -100,6 +102,20 @@ def test_levels_are_grouped_by_their_effect(spark):
     assert tree.levels in {("0", "2", "4"), ("1", "3", "5")}
 
 
+def test_a_tree_stops_at_its_depth(train):
+    model = fit_boosted_trees(train, PREDICTORS, replace(SMALL, max_depth=2))
+    assert {len(list(splits_in(tree))) for tree in model.trees} <= {2, 3}
+
+
+@pytest.mark.parametrize("settings", [replace(SMALL, num_leaves=2), EXACT_STUMPS])
+def test_a_level_is_found_among_thousands_of_commoner_ones(spark, settings):
+    rows = spark.range(12_000 * 12).selectExpr("string(id div 12) AS kind", "int(id % 2) AS yield")
+    rows = rows.union(spark.range(10).selectExpr("'rare'", "1"))
+    one_tree = replace(settings, n_rounds=1, min_leaf_rows=10)
+    [tree] = fit_boosted_trees(rows, ["kind"], one_tree).trees
+    assert tree.levels == ("rare",) or tree.right.rows == 10 and "rare" not in tree.levels
+
+
 def test_sampling_is_seeded_and_independent_of_partitioning(train, sample):
     settings = replace(SMALL, bagging_fraction=0.5, bagging_freq=2, feature_fraction=0.5)
     model = fit_boosted_trees(train, PREDICTORS, settings)
@@ -175,26 +191,63 @@ def test_the_richer_model_is_accurate_and_explains_itself(enriched):
         assert pull[0] < 0 < pull[1]
 
 
-def test_spreading_the_fits_and_spreading_the_cells_agree(train, sample):
-    candidates = [replace(SMALL, n_rounds=16, learning_rate=0.3), replace(SMALL, num_leaves=2)]
-    with CrossValidation(train, "id", PREDICTORS, 4, 2) as by_task:
-        errors = by_task.errors(candidates).collect()
-    with CrossValidation(train, "id", PREDICTORS, 4, 2, max_broadcast_bytes=0) as by_pass:
-        assert_same_rows(by_pass.errors(candidates), errors)
-    assert len(errors) == 16 and {row.n_rows for row in errors} == {337, 338}
-    assert sum(row.n_rows for row in errors) == 4 * len(sample)
+def test_the_queries_list_splits_and_contributions_by_predictor(spark, monkeypatch):
+    model = TreeEnsemble(
+        ("commute_time", "school", "had_enrolled_sib"),
+        0.5,
+        (
+            Split("had_enrolled_sib", Leaf(-1.0, 3), Leaf(3.0, 1), threshold=0),
+            Split("commute_time", Leaf(0.25, 1), Leaf(-0.25, 1), threshold=20),
+            Split("had_enrolled_sib", Leaf(0.0, 1), Leaf(2.0, 1), threshold=0),
+        ),
+    )
+    columns = "id string, had_enrolled_sib int, school string, commute_time double"
+    rows = spark.createDataFrame([("a", 1, "Elm", 30.0), ("b", 0, "Oak", 20.0)], columns)
+    monkeypatch.setattr(queries, "enriched_training", lambda *_: rows)
+    monkeypatch.setattr(boosted, "fit_with_holdout", lambda *_: boosted.BoostedFit(model, rows))
+    splits = [("had_enrolled_sib", 2), ("commute_time", 1), ("school", 0)]
+    assert queries.split_importance(spark, "").collect() == splits
+    explained = [("a", 5.25, 1.5, [-0.25, 0, 4]), ("b", -0.25, 1.5, [0.25, 0, -2])]
+    assert_same_rows(queries.fitted_tree_contributions(spark, ""), explained)
+
+
+def test_fold_errors_with_bagging_depend_on_neither_layout_nor_sharding(train, sample):
+    bagged = replace(SMALL, learning_rate=0.3, bagging_fraction=0.55, bagging_freq=1)
+    candidates = [bagged, replace(bagged, n_rounds=9, num_leaves=2, feature_fraction=0.5)]
+    with CrossValidation(train, "id", PREDICTORS, 4, 7) as validation:
+        errors = validation.errors(candidates).collect()
+    with CrossValidation(train.repartition(5), "id", PREDICTORS, 4, 7, cells_per_shard=99) as other:
+        assert_same_rows(other.errors(candidates), errors)
+    assert len(errors) == 56 and {row.n_rows for row in errors} == {337, 338}
+    assert sum(row.n_rows for row in errors) == 14 * len(sample)
+
+
+def test_a_fold_has_the_error_of_a_single_fit_on_the_other_folds(spark):
+    rows = spark.range(6).selectExpr("id", "id AS x", "int(id IN (2, 4, 5)) AS yield")
+    settings = BoostingSettings(n_rounds=3, num_leaves=3, min_leaf_rows=1, lambda_l2=1.0)
+    with CrossValidation(rows, "id", ["x"], folds=6, repeats=1) as validation:
+        [curves] = validation.curves([settings])
+    losses = []
+    for row in rows.collect():
+        model = fit_boosted_trees(rows.where(F.col("id") != row.id), ["x"], settings)
+        chance = brute_force.sigmoid(brute_force.margin(model, row))
+        losses.append(-math.log(chance if row["yield"] else 1 - chance))
+    assert sorted(curves.loss[-1]) == pytest.approx(sorted(losses))
 
 
 def test_held_out_cells_do_not_shift_the_bag():
-    fit = Fit(replace(SMALL, bagging_fraction=0.5, bagging_freq=1), fold=0)
+    settings = replace(SMALL, bagging_fraction=0.5, bagging_freq=1)
+    hashes = np.random.default_rng(0).integers(1 << 64, size=84, dtype=np.uint64)
 
-    def bag(held_out_cells: int) -> list[list[int]]:
+    def bag(held_out_cells: int) -> list[float]:
         rows = np.array([1] * held_out_cells + [1, 1, 9, 1] * 20)
         in_fold = (np.arange(len(rows)) < held_out_cells).astype(int)
-        members, kept = fit.bag(Cells(0, rows[None], rows % 2, rows, in_fold[None]), 0)
-        return [(members - held_out_cells).tolist(), kept.tolist()]
+        cells = Cells(rows[None], rows % 2, hashes[-len(rows) :], rows, in_fold[None])
+        [kept] = cells.bag(settings, 0)
+        assert not kept[:held_out_cells].any()
+        return kept[held_out_cells:].tolist()
 
-    assert bag(3) == bag(4) and 20 < len(bag(3)[0]) < 80
+    assert bag(3) == bag(4) and 20 < np.count_nonzero(bag(3)) < 80
 
 
 def test_a_fold_is_judged_by_a_model_that_has_not_seen_it(spark):
@@ -226,9 +279,12 @@ def test_each_stage_varies_only_its_own_settings_in_the_best_trial_so_far(train)
     recipe = BoostingRecipe(PREDICTORS, SMALL)
     result = boosted.tune_settings(train, recipe, start, QUICK_SEARCH, folds=3, repeats=1)
     trials = [row.asDict() for row in sorted(result.rows.collect())]
-    assert [trial["stage"] for trial in trials] == [stage for stage in ranges for _ in range(2)]
-    for place, trial in enumerate(trials):
-        base = min(trials[: place - place % 2], key=lambda t: t["cv_error"], default=vars(start))
+    stages = [trial["stage"] for trial in trials]
+    counts = Counter({stage: QUICK_SEARCH[stage] ** len(ranges[stage]) for stage in ranges})
+    assert stages == list(counts.elements())
+    for trial in trials:
+        earlier = trials[: stages.index(trial["stage"])]
+        base = min(earlier, key=lambda t: t["cv_error"], default=vars(start))
         for name in {name for varied in ranges.values() for name in varied}:
             low, high = ranges[trial["stage"]].get(name, (base[name], base[name]))
             assert low <= trial[name] <= high
@@ -237,3 +293,29 @@ def test_each_stage_varies_only_its_own_settings_in_the_best_trial_so_far(train)
     best = min(trials, key=lambda trial: trial["cv_error"])
     assert [trial for trial in trials if trial["is_best"]] == [best]
     assert result.report["best_trial"][0]["trial"] == best["trial"]
+    assert result.recipe.predictors == PREDICTORS
+    tuned = vars(result.recipe.settings)
+    assert all(best[name] == tuned[name] for name in best.keys() & tuned.keys())
+
+
+@pytest.mark.parametrize("search", [QUICK_SEARCH, FULL_SEARCH])
+def test_proposals_reach_both_ends_and_vary_the_penalties_apart(search):
+    def tried(stage: str, *names: str) -> set[tuple]:
+        candidates = proposals(stage, BoostingSettings(), search[stage])
+        return {tuple(getattr(settings, name) for name in names) for settings in candidates}
+
+    assert tried("feature_fraction", "feature_fraction") >= {(0.4,), (1,)}
+    assert tried("num_leaves", "num_leaves") >= {(2,), (256,)}
+    assert tried("bagging", "bagging_fraction", "bagging_freq") >= {(0.4, 1), (0.4, 7), (1, 1)}
+    assert tried("penalties", "lambda_l1", "lambda_l2") >= {(1e-8, 10), (10, 1e-8), (10, 10)}
+    assert tried("min_leaf_rows", "min_leaf_rows") >= {(5,), (100,)}
+
+
+def test_the_search_improves_on_its_start_and_beats_guessing(spark, data_dir, enriched):
+    trials = queries.tune_boosted_trees(spark, data_dir).toPandas()
+    [best] = trials[trials["is_best"]].itertuples()
+    rate = enriched.agg(F.avg("yield")).first()[0]
+    assert best.cv_error <= min(rate, 1 - rate) - 0.05
+    assert best.cv_error < trials[trials["stage"] == "feature_fraction"]["cv_error"].min()
+    rounds = trials[trials["stage"] == "num_leaves"].set_index("num_leaves")["n_rounds"]
+    assert rounds[256] < rounds[2] <= 100

@@ -1,3 +1,5 @@
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -62,10 +64,38 @@ def test_a_stream_catches_up_and_stops(run, tmp_path, capsys, stream, table, sho
     assert shown in capsys.readouterr().out
 
 
-def test_the_full_search_writes_its_trials(run, tmp_path):
-    run("tune", "--trees", 1)
-    trials = pq.read_table(tmp_path / "out" / "tuning_trials.parquet").to_pandas()
-    assert trials["stage"].value_counts().to_dict() == FULL_SEARCH and trials["is_best"].sum() == 1
+def test_the_full_search_writes_a_recipe_that_forecast_and_backfill_fit(run, tmp_path):
+    out = tmp_path / "out"
+    (tmp_path / "mine.json").write_text('{"predictors": ["commute_time", "school"]}')
+    run("tune", "--trees", 1, "--recipe", tmp_path / "mine.json")
+    trials = pq.read_table(out / "tuning_trials.parquet").to_pandas()
+    pairs = {stage: FULL_SEARCH[stage] ** 2 for stage in ("bagging", "penalties")}
+    assert trials["stage"].value_counts().to_dict() == FULL_SEARCH | pairs
+    assert trials["is_best"].sum() == 1
+
+    recipe = json.loads((out / "recipe.json").read_text())
+    assert recipe["predictors"] == ["commute_time", "school"]
+    assert recipe["settings"]["n_rounds"] == 1
+    run("forecast", "--recipe", out / "recipe.json")
+    run("backfill", "2024-04-17", "--recipe", out / "recipe.json")
+    for day in ("2024-04-10", "2024-04-17"):
+        report = json.loads((out / f"forecast_{day}" / "_report.json").read_text())
+        assert report["recipe"] == [recipe]
+
+
+@pytest.mark.parametrize(
+    ("recipe", "message"),
+    [
+        ('{"settings": {"num_leafs": 4}}', "unknown settings: num_leafs"),
+        ('{"predictors": ["ell_status"]}', "scoring cohort lacks the predictors: ell_status"),
+        ('{"predictors": ["program_rank"]}', "training cohort lacks the predictors: program_rank"),
+    ],
+)
+def test_a_recipe_that_cannot_be_fitted_ends_the_run(run, tmp_path, capsys, recipe, message):
+    (tmp_path / "mine.json").write_text(recipe)
+    with pytest.raises(SystemExit, match="1"):
+        run("forecast", "--recipe", tmp_path / "mine.json")
+    assert message in capsys.readouterr().err and not (tmp_path / "out").exists()
 
 
 def test_a_wrong_schema_ends_the_run_with_a_message(run, tmp_path, capsys):

@@ -2,9 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seatcast.models.binning import Binning
-from seatcast.operators import encoding
 from seatcast.operators.encoding import Vocabulary, vocabulary_table, with_codes, with_interval
 from tests.comparing import assert_same_rows
 
@@ -28,16 +28,17 @@ def test_null_and_unseen_levels_share_a_code_and_set_no_indicator(spark):
     assert frame.select(Vocabulary({"g": ()}).one_hot_vector(["n"])).first()[0] == [1]
 
 
-def test_an_id_is_not_taken_for_a_category(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
-    with pytest.raises(ValueError, match="levels"):
-        Vocabulary.learn(spark.range(11), ["id"])
+def test_a_feature_with_endless_levels_costs_no_other_feature_its_own(spark):
+    frame = spark.range(24_000).selectExpr("string(id div 2) grade", "string(least(id, 2)) school")
+    binning = Binning.learn(frame, ["grade", "school"], max_bins=255)
+    assert binning.vocabulary.levels["school"] == ("0", "1", "2")
+    bins = binning.with_bins(frame).agg(*map(F.count_distinct, binning.columns))
+    assert tuple(bins.first()) == (12_000, 3)
 
 
-def test_endless_rare_levels_share_the_last_bin(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
+def test_only_levels_too_rare_to_split_on_share_the_last_bin(spark):
     frame = spark.range(100).selectExpr("string(nullif(if(id < 60, id % 3, id), 2)) AS g")
-    binned = Binning.learn(frame, ["g"], max_bins=2).with_bins(frame)
+    binned = Binning.learn(frame, ["g"], max_bins=255, min_level_rows=2).with_bins(frame)
     assert_same_rows(binned.groupBy("bin_g").count(), [(0, 20), (1, 20), (2, 20), (3, 40)])
 
 
@@ -49,9 +50,11 @@ def test_intervals_include_their_upper_edge(spark):
         assert found == [at + len(unused) * (v is None or not v < 1) for v, at in cases.items()]
 
 
-@pytest.mark.parametrize("max_exact_values", [10_000, 100])
-def test_bins_hold_about_equally_many_rows(spark, max_exact_values):
-    frame = spark.range(4000).selectExpr("exp(id / 300) AS v")
-    binning = Binning.learn(frame, ["v"], 20, max_exact_values)
-    sizes = [row["count"] for row in binning.with_bins(frame).groupBy("bin_v").count().collect()]
-    assert len(sizes) == 20 and sum(sizes) == 4000 and max(sizes) <= 250
+@pytest.mark.parametrize("partitions", [2, 7])
+def test_bin_edges_are_exact_quantiles_however_the_values_lie(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    frame = spark.range(0, 250_000, 1, partitions).selectExpr("sqrt(id) v", "least(id, 999) w")
+    edges = Binning.learn(frame, ["v", "w"], 250).edges
+    assert edges["v"].tolist() == np.sqrt(np.arange(999, 250_000, 1000)).tolist()
+    assert edges["w"].tolist() == [999]
+    assert len(Binning.learn(frame, ["v"], None).edges["v"]) == 250_000

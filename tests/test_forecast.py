@@ -9,9 +9,12 @@ import pytest
 
 from seatcast.config import SEASON
 from seatcast.jobs import forecast
-from seatcast.jobs.recipes import EXACT_STUMPS, PRODUCTION
+from seatcast.jobs.recipes import EXACT_STUMPS, PRODUCTION, BoostingRecipe
 from seatcast.models.boosting import fit_boosted_trees
+from seatcast.models.growth import BoostingSettings
+from seatcast.plans.cohorts import scoring_table
 from seatcast.plans.forecast import FORECAST_COLUMNS, TOP_PREDICTORS
+from seatcast.queries import forecasts as queries
 from seatcast.sources.catalog import Sources
 from tests import brute_force
 from tests.building import awkward_town
@@ -68,6 +71,46 @@ def test_the_dated_folder_holds_the_rows_the_model_and_the_report(spark, publish
     assert {row["split"] for row in report["quality"] if row["auc"] > 0.67} == {"train", "test"}
 
 
+def test_the_report_the_outlook_and_the_comparison_total_the_same_forecast(
+    spark, data_dir, published, enriched
+):
+    rows, last = published[0].rows.toPandas(), enriched.toPandas()
+    school = rows["future_accepted_school__school_name"].fillna("unknown")
+    seats = rows["probability_attending_5_days"].groupby(school).sum()
+    [reported] = published[0].report["outlook"]
+    expected = (len(rows), seats.sum(), seats.sum() / len(rows))
+    assert tuple(reported.values())[:3] == pytest.approx(expected)
+
+    outlook = queries.season_seat_outlook(spark, data_dir).toPandas()
+    outlook["variance"] = outlook["seats_sd"] ** 2
+    totals = outlook.groupby("dimension")[["n_offers", "expected_yields", "variance"]].sum()
+    assert totals.index.tolist() == ["all", "grade", "school"]
+    assert totals.values.tolist() == [pytest.approx([*expected[:2], reported["seats_sd"] ** 2])] * 3
+
+    compared = queries.season_comparison(spark, data_dir).toPandas().fillna({"school": "unknown"})
+    compared = compared.set_index("school")
+    assert compared.query("open_offers > 0").expected_yields.to_dict() == pytest.approx(dict(seats))
+    last_yields = compared.query("last_offers > 0").last_yields
+    assert dict(last_yields) == dict(last.groupby("school")["yield"].sum())
+    assert (compared.last_offers.sum(), compared.open_offers.sum()) == (len(last), len(rows))
+
+
+def test_a_recipe_survives_its_file_and_defaults_to_production():
+    assert BoostingRecipe.from_json(BRIEF.to_json()) == BRIEF
+    assert BoostingRecipe.from_json("{}") == PRODUCTION
+
+
+def test_a_tuned_forecast_is_that_of_the_stored_recipe(spark, tiny, tiny_dir, tmp_path):
+    start, search = BoostingSettings(n_rounds=4, learning_rate=0.5), {"num_leaves": 2}
+    rows = queries.tuned_forecast_run(spark, tiny_dir, SEASON, str(tmp_path), start, search)
+    recipe = BoostingRecipe.from_json((tmp_path / "recipe_2024-04-10.json").read_text())
+    assert_same_rows(rows.select("num_leaves").distinct(), [(recipe.settings.num_leaves,)])
+    shared = [name for name in rows.columns if name in FORECAST_COLUMNS]
+    single = forecast.run_forecast(tiny, DAYS[0], return_only=True, recipe=recipe)
+    assert_same_rows(rows.select(*shared), single.rows.select(*shared))
+    assert forecast.read_model(spark, f"{tmp_path}/forecast_2024-04-10/_model.json") == single.model
+
+
 def test_return_only_writes_nothing_and_the_date_defaults_to_today(tiny, tmp_path):
     result = forecast.run_forecast(tiny, output_dir=str(tmp_path), return_only=True, recipe=BRIEF)
     assert result.rows.first().ds == date.today().isoformat() and not list(tmp_path.iterdir())
@@ -88,9 +131,21 @@ def test_stored_queries_can_stand_in_for_the_cohorts(tiny):
                home_lon AS students_home__longitude__s, 'Org Elm' AS accepted_school,
                int(best_offer_rank = 1) AS accepted_first_rank, accepted_first_rank AS yield
         FROM applicants WHERE best_offer_rank IS NOT NULL AND :as_of = DATE '2023-04-11'"""
+    stated = {"round_app_id": "site_id", "accepted_first_rank": "int(pooled)"}
+    stated["application_date"] = ":as_of"
+    columns = scoring_table(tiny["current_offers"], SEASON).dtypes
+    values = (f"CAST({stated.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns)
+    scoring = f"SELECT {', '.join(values)} FROM sites"
     recipe = replace(BRIEF, predictors=("accepted_first_rank",))
-    result = forecast.run_forecast(tiny, DAYS[0], None, True, SEASON, recipe, training)
+    result = forecast.run_forecast(tiny, DAYS[0], None, True, SEASON, recipe, training, scoring)
     assert {row["auc"] for row in result.report["quality"]} == {1.0}
+    expected = [
+        (site.site_id, DAYS[0], brute_force.sigmoid(margin))
+        for site in tiny["sites"].collect()
+        for margin in [brute_force.margin(result.model, {"accepted_first_rank": site.pooled})]
+    ]
+    found = result.rows.select("round_app_id", "application_date", "probability_attending_5_days")
+    assert_same_rows(found, expected)
 
 
 def test_a_stopped_backfill_finishes_like_single_runs(spark, tiny, tmp_path):

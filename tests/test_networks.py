@@ -13,6 +13,7 @@ from seatcast.jobs.recipes import SIX_FLAGS
 from seatcast.models import network
 from seatcast.models.network import NetworkSettings, fit_networks
 from seatcast.operators import metrics
+from seatcast.operators.encoding import Vocabulary
 from seatcast.operators.sampling import holdout_split
 
 
@@ -39,17 +40,19 @@ def test_gradients_match_finite_differences():
 def test_a_network_learns_exclusive_or_however_the_rows_lie(spark, rows, adam, rate):
     examples = spark.range(rows).selectExpr(
         "id",
-        "array(id & 1, (id & 2) / 2) AS features",
+        "id & 1 AS number",
+        "if(id & 2 = 0, 'low', 'high') AS level",
         "int(id % 4 IN (1, 2)) AS yield",
         "id % 3 AS part",
     )
     settings = NetworkSettings((12, 8), epochs=30, batch_size=16, learning_rate=rate, adam=adam)
-    [trained] = fit_networks(examples, ["id"], 2, "part", [0], settings)
+    levels = Vocabulary({"level": ("high",)})
+    [trained] = fit_networks(examples, ["id"], ["number"], "part", [0], settings, levels)
     assert [epoch.epoch for epoch in trained.history] == list(range(1, 31))
     assert trained.history[-1].held_out_accuracy == 1 and trained.history[-1].loss < 0.1
 
     flipped = examples.withColumn("yield", F.expr("if(part = 0, 1 - yield, yield)")).repartition(5)
-    [again] = fit_networks(flipped, ["id"], 2, "part", [0], settings)
+    [again] = fit_networks(flipped, ["id"], ["number"], "part", [0], settings, levels)
     np.testing.assert_array_equal(again.last.weights, trained.last.weights)
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from seatcast.jobs.recipes import PRODUCTION
 from seatcast.models.saved import STUMPS
 from seatcast.operators import joins
 from seatcast.operators.shards import MAX_ROWS_PER_SHARD, Shards, shard_count
-from seatcast.plans import attendance, cohorts, offers
+from seatcast.plans import attendance, cohorts, engagement, offers
 from seatcast.plans.forecast import score_offers
+from tests.building import Town
 from tests.comparing import assert_same_rows
 
 
@@ -93,6 +95,26 @@ def test_the_cohort_is_built_in_the_jvm_with_filters_at_the_scans(sources):
     assert "EqualTo(offer_status,Accepted)" in pushed and "EqualTo(status,Submitted)" in pushed
 
 
+def test_the_cohort_needs_few_scans_and_shuffles(sources):
+    plan = plan_of(cohorts.training_table(sources, SEASON.as_of, SEASON))
+    assert [plan.count(f"/{table}.parquet") for table in ("offers", "contacts")] == [2, 2]
+    assert plan.count("Exchange hashpartitioning") <= 12
+
+
+def test_a_name_that_many_parents_use_is_split_over_tasks(spark, tmp_path, as_if_large):
+    town = Town()
+    for n in range(1100):
+        town.family(n, application={"application_name": "shared"})
+    for n in range(150):
+        town.add("event_log", contact_ref=f"P{n}", event_type="Webinars", status="checkin_yes")
+    sources = town.sources(spark, tmp_path)
+    cohort = cohorts.training_table(sources, SEASON.as_of, SEASON)
+    for rows in (cohort, engagement.application_event_features(sources, SEASON)):
+        attended = rows.select("virtual_event_attended")
+        assert largest_share(attended) < 0.1
+        assert_same_rows(attended.groupBy(attended[0]).count(), [(0, 1100), (1, 1100 * 150)])
+
+
 def test_the_production_model_reads_no_long_text(sources, geography):
     cohort = geography.enrich(cohorts.training_table(sources, SEASON.as_of, SEASON))
     plan = plan_of(cohort.select("id", "yield", *PRODUCTION.predictors))
@@ -107,7 +129,8 @@ def test_scoring_needs_neither_python_nor_a_shuffle_of_the_offers(sources, geogr
 
 def test_the_fifth_day_is_limited_before_the_shuffle(sources):
     plan = plan_of(attendance.milestone_dates(sources["daily_status"], SEASON))
-    assert len(re.findall("WindowGroupLimit.*5, Partial", plan)) == 2
+    assert len(re.findall("WindowGroupLimit.*5, Partial", plan)) == plan.count(" Window [") == 1
+    assert plan.count("FileScan") == 2
 
 
 def test_shards_are_several_and_bounded():
@@ -115,20 +138,30 @@ def test_shards_are_several_and_bounded():
         assert shard_count(rows) >= max(2, rows / MAX_ROWS_PER_SHARD)
 
 
-def id_shards(spark, ids: int, sized_for: int) -> Shards:
-    return Shards(spark.range(ids), ["id"], sized_for, lambda _, rows: rows["id"].to_numpy())
+def id_shards(spark, ids: int, count: int) -> Shards:
+    return Shards(spark.range(ids), ["id"], count, lambda _, rows: rows["id"].to_numpy())
 
 
 def test_many_shards_are_summed_in_a_tree_even_if_some_are_empty(spark):
-    with id_shards(spark, 200, sized_for=200 * MAX_ROWS_PER_SHARD) as shards:
-        assert shards.count == 200
+    with id_shards(spark, 200, count=200) as shards:
         assert shards.total(lambda block: [block.sum(), len(block)]) == [199 * 100, 200]
-
-
-def test_shards_come_back_from_their_checkpoint_when_the_cache_is_lost(spark):
-    with id_shards(spark, 9000, sized_for=9000) as shards:
-        shards.update(lambda block: block * 2)
+        by_parity = shards.settle(
+            lambda block: [(odd, [block[block % 2 == odd].sum()]) for odd in (0, 1)],
+            lambda _, sums: (sums[0], TaskContext.get() is not None),
+            keys=2,
+        )
+        assert by_parity == {0: (9900, True), 1: (10_000, True)}
+
+
+@pytest.mark.parametrize("updates", [1, 8])
+def test_shards_come_back_from_their_checkpoint_when_the_cache_is_lost(spark, updates):
+    with id_shards(spark, 9000, count=4) as shards:
+        for _ in range(updates):
+            shards.update(lambda block: block * 2)
+            shards.total(lambda block: [len(block)])
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             cached.unpersist(True)
-        assert shards._blocks.isCheckpointed() and not shards._blocks.isLocallyCheckpointed()
-        assert shards.total(lambda block: [block.sum(), len(block)]) == [9000 * 8999, 9000]
+        lineage = shards._blocks.toDebugString().decode()
+        assert "ReliableCheckpointRDD" in lineage and lineage.count("PythonRDD[") <= 2
+        expected = [4500 * 8999 << updates, 9000]
+        assert shards.total(lambda block: [block.sum(), len(block)]) == expected
