@@ -18,7 +18,7 @@ from seatcast.models.boosting import fit_boosted_trees
 from seatcast.models.tree_scoring import margin
 from seatcast.models.trees import TreeEnsemble
 from seatcast.operators import metrics
-from seatcast.operators.joins import lookup_join, with_empty_groups
+from seatcast.operators.joins import lookup_join
 from seatcast.operators.sampling import TEST, TRAIN, repeated_folds, rows_of
 from seatcast.session import concurrently, materialize
 
@@ -88,7 +88,8 @@ def predictor_ablation(
         [(number, change, name, len(used)) for number, (change, name, used) in enumerate(variants)],
         "variant int, change string, predictor string, n_predictors int",
     )
-    measured = with_empty_groups(metrics.evaluate(scored, "p", ["variant"]), listed, ["n_rows"])
+    quality = metrics.evaluate(scored, "p", ["variant"])
+    measured = listed.join(quality, "variant", "left").fillna(0, "n_rows")
     changes = {
         f"{name}_change": F.col(name) - F.first(name).over(Window.orderBy("variant"))
         for name in ("auc", "log_loss")

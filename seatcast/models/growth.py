@@ -27,13 +27,14 @@ class BoostingSettings:
     ``bagging_fraction`` of the rows is redrawn every ``bagging_freq`` trees (never, if 0), and
     ``feature_fraction`` of the predictors for every tree. A category is split into two groups of
     levels, or without ``group_levels`` into one level and the rest. A number is cut into at most
-    ``max_bins`` bins. Each of a tree's up to ``max_depth`` levels costs one pass over the data.
+    ``max_bins`` bins. Each level of a tree costs one pass over the data, so unless ``max_depth``
+    says otherwise, a tree has no more levels than ``num_leaves`` need.
     """
 
     n_rounds: int = 100
     learning_rate: float = 0.1
     num_leaves: int = 31
-    max_depth: int = 8
+    max_depth: int | None = None
     min_leaf_rows: int = 20
     lambda_l1: float = 0.0
     lambda_l2: float = 0.0
@@ -45,13 +46,17 @@ class BoostingSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.num_leaves < 2 or min(self.min_leaf_rows, self.max_depth, self.n_rounds) < 1:
+        if self.num_leaves < 2 or min(self.min_leaf_rows, self.levels, self.n_rounds) < 1:
             raise ValueError("a model needs a tree with at least two leaves of at least one row")
         if not (0 < self.feature_fraction <= 1 and 0 < self.bagging_fraction <= 1):
             raise ValueError("feature_fraction and bagging_fraction must lie in (0, 1]")
         if min(self.lambda_l1, self.lambda_l2, self.bagging_freq) < 0:
             raise ValueError("lambda_l1, lambda_l2 and bagging_freq cannot be negative")
 
+    @property
+    def levels(self) -> int:
+        return (self.num_leaves - 1).bit_length() if self.max_depth is None else self.max_depth
+
     @property
     def min_level_rows(self) -> int:
         """No split sends a level with fewer training rows to the left."""
@@ -176,16 +181,18 @@ class Grove:
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """By (tree, row), the node in which each row of the (feature, row) matrix ends."""
         trees, rows = self.tree.max() + 1, bins.shape[1]
-        node = np.broadcast_to(np.arange(trees)[:, None], (trees, rows))
+        roots = np.arange(trees)[:, None]
         if self.depth == 0:
-            return node
-        goes_left = np.unpackbits(self.left_bins, axis=1)
+            return np.broadcast_to(roots, (trees, rows))
         right = self.child + (self.child != np.arange(len(self.child)))
-        start, tested = self.feature * rows, bins[self.feature[:trees]]
-        for level in range(self.depth):
-            if level:
-                tested = bins.take(start.take(node) + np.arange(rows))
-            node = right.take(node) - goes_left.take(node * goes_left.shape[1] + tested)
+        target = right[:, None] - np.unpackbits(self.left_bins, axis=1)
+        node = target.take(roots * target.shape[1] + bins[self.feature[:trees]])
+        for _ in range(1, self.depth):
+            tested = (self.feature * rows).take(node)
+            tested += np.arange(rows)
+            node *= target.shape[1]
+            node += bins.take(tested)
+            node = target.take(node)
         return node
 
     def grown(
@@ -219,7 +226,7 @@ class Grove:
         rows[self.frontier] = splits.totals[2]
         return Grove(
             depth=depth,
-            frontier=added[can_grow & (depth < settings.max_depth)],
+            frontier=added[can_grow & (depth < settings.levels)],
             tree=np.concatenate([self.tree, trees]),
             feature=extended(self.feature, features),
             child=extended(self.child, added[::2], added),
