@@ -18,10 +18,10 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of rows of about ``SLICE_BYTES``. A longer text is never cut."""
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of rows of about ``n_bytes``. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // n_bytes)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 

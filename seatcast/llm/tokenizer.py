@@ -2,41 +2,53 @@
 
 import base64
 import functools
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 
+from seatcast.llm.batches import slices
 from seatcast.session import ship_package
 
 # How the published vocabularies cut text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Unicode's white space. No token reaches from another character into it, so a word with the white
-# space before it always has the same tokens, and can be remembered.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-_REMEMBERED_WORDS = 1 << 18
+# The larger a slice of texts, the fewer of its words are distinct.
+_SLICE_BYTES = 8 << 20
+
+# No word holds a space after a visible character, so this can stand between words.
+_BETWEEN_WORDS = "! !"
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where a space follows visible ASCII, and how many words lie before each end.
+
+    No token reaches across such a cut, so a word has the same tokens wherever it stands.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers), cuts.searchsorted(ends)
 
 
 class _Vocabulary:
-    def __init__(self, ranks: dict[bytes, int], dtype: str):
-        self._ranks, self._dtype = ranks, dtype
+    """The ranks, and an encoder that is built where it is used, once per worker."""
+
+    def __init__(self, ranks: dict[bytes, int], spare_id: int):
+        self._ranks, self._special = ranks, {_BETWEEN_WORDS: spare_id}
 
     @functools.cached_property
-    def encode_word(self) -> Callable[[str], bytes]:
-        encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+    def encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special
         )
-        dtype = np.dtype(self._dtype)
-
-        @functools.lru_cache(_REMEMBERED_WORDS)
-        def encode(word: str) -> bytes:
-            return np.array(encoding.encode_ordinary(word), dtype).tobytes()
-
-        return encode
 
 
 class Tokenizer:
@@ -52,11 +64,22 @@ class Tokenizer:
         self.separator = max(ranks.values()) + 1
         self.dtype = "<u2" if self.separator < 1 << 16 else "<u4"
         ship_package(spark)
-        self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(ranks, self.dtype))
-
-    def encode(self, texts: Iterable[str]) -> np.ndarray:
-        """The ids of all texts, end to end, with the separator after each."""
-        encode_word = self._vocabulary.value.encode_word
-        end = np.array(self.separator, self.dtype).tobytes()
-        encoded = (b"".join(map(encode_word, _SPACED_WORD.findall(text))) + end for text in texts)
-        return np.frombuffer(b"".join(encoded), self.dtype)
+        self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(ranks, self.separator))
+
+    def _encode_slice(self, texts: pa.Array) -> np.ndarray:
+        words, text_ends = _words(texts)
+        coded = words.dictionary_encode()
+        distinct = _BETWEEN_WORDS.join(["", *coded.dictionary.to_pylist(), ""])
+        ids = self._vocabulary.value.encoding.encode_to_numpy(distinct, allowed_special="all")
+        gaps = np.flatnonzero(ids == self.separator)
+        known = pa.LargeListArray.from_arrays(gaps - np.arange(len(gaps)), np.delete(ids, gaps))
+        tokens = known.take(coded.indices)
+        ends = tokens.offsets.to_numpy()[text_ends]
+        return np.insert(tokens.values.to_numpy().astype(self.dtype), ends, self.separator)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of all texts, a slice at a time, with the separator after each text.
+
+        Each distinct word of a slice is encoded only once.
+        """
+        return (self._encode_slice(texts[rows]) for rows in slices(texts, _SLICE_BYTES))

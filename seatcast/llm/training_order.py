@@ -7,16 +7,18 @@ the place of any slot is arithmetic, and a run resumes with one seek.
 
 import itertools
 import json
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.llm import token_files
-from seatcast.llm.batches import slices, whole_text
+from seatcast.llm.batches import whole_text
 from seatcast.llm.feistel import Permutation
 from seatcast.llm.tokenizer import Tokenizer
 from seatcast.session import ship_package
@@ -25,6 +27,13 @@ from seatcast.sources import files
 MANIFEST = "_layout.json"
 
 _TOKENS_PER_READ = 1 << 21
+_STRETCH = {
+    "path": "string",
+    "offset": "long",
+    "start": "long",
+    "n_tokens": "long",
+    "tokens": "binary",
+}
 
 
 @dataclass(frozen=True)
@@ -66,36 +75,30 @@ def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
 
-def _encoded(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Consecutive stretches of the stream, each with the file split that it comes from."""
+def _stretches(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
+    """Consecutive runs of tokens, each with its file split and its ``start`` in that split."""
+    reached = Counter()
     for batch in batches:
-        splits = batch["split"].to_numpy()
-        changes = (np.flatnonzero(splits[1:] != splits[:-1]) + 1).tolist()
-        for first, end in zip([0, *changes], [*changes, len(splits)]):
-            texts = batch["text"][first:end]
-            for rows in slices(texts):
-                yield int(splits[first]), tokenizer.encode(texts[rows].to_pylist())
+        paths, offsets = batch["path"].dictionary_encode().indices, batch["offset"]
+        changes = (np.flatnonzero(np.diff(paths) | np.diff(offsets)) + 1).tolist()
+        for first, end in zip([0, *changes], [*changes, len(batch)]):
+            split = batch["path"][first].as_py(), offsets[first].as_py()
+            for tokens in tokenizer.encode(batch["text"][first:end]):
+                values = (*split, reached[split], len(tokens), tokens.tobytes())
+                yield pa.record_batch([[value] for value in values], list(_STRETCH))
+                reached[split] += len(tokens)
 
 
-def _split_starts(texts: DataFrame, tokenizer: Tokenizer) -> tuple[dict[int, int], int]:
+def _split_starts(stretches: DataFrame) -> tuple[dict[tuple[str, int], int], int]:
     """Where each file split begins in the stream, and the stream's length.
 
     This brings one number per split to the application, which holds the list of splits anyway.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, tokens in _encoded(batches, tokenizer):
-            yield pa.record_batch({"split": [split], "n_tokens": [len(tokens)]})
-
-    counts = texts.select("split", "text").mapInArrow(count, "split long, n_tokens long")
-    sizes = counts.groupBy("split").agg(F.sum("n_tokens").alias("n_tokens"))
-    placed = texts.select("path", "offset", "split").distinct().join(sizes, "split")
+    sizes = stretches.groupBy("path", "offset").sum("n_tokens")
     starts, total = {}, 0
-    for row in sorted(placed.collect(), key=lambda row: (row.path, row.offset)):
-        starts[row.split] = total
-        total += row.n_tokens
+    for path, offset, n_tokens in sorted(sizes.collect()):
+        starts[path, offset] = total
+        total += n_tokens
     return starts, total
 
 
@@ -107,13 +110,14 @@ def _binary(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _placed_pieces(
-    stretches: Iterator[tuple[int, np.ndarray]], starts: Mapping[int, int], layout: Layout
+    batches: Iterator[pa.RecordBatch], starts: Mapping[tuple[str, int], int], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    """The stream cut at sequence borders, each piece with its byte ``position`` in the output."""
-    length, order, reached = layout.sequence_length, layout.order, {}
-    for split, tokens in stretches:
-        start = reached.get(split, starts[split])
-        end = reached[split] = start + len(tokens)
+    """Stretches cut at sequence borders, each piece with its byte ``position`` in the output."""
+    length, order = layout.sequence_length, layout.order
+    for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
+        tokens = np.frombuffer(stretch["tokens"], layout.dtype)
+        start = starts[stretch["path"], stretch["offset"]] + stretch["start"]
+        end = start + len(tokens)
         if end == layout.n_tokens:
             tokens = np.pad(tokens, (0, -end % length), constant_values=layout.separator)
         sequences = np.arange(start // length, -(-end // length))
@@ -137,6 +141,21 @@ def _write_shards(
         yield pa.record_batch({"n_bytes": [written]})
 
 
+def _shard_sizes(
+    stretches: DataFrame, starts: Mapping[tuple[str, int], int], layout: Layout, folder: str
+) -> DataFrame:
+    """The plan that writes each range of slots as a shard, and gives its ``n_bytes``."""
+    shared_starts = stretches.sparkSession.sparkContext.broadcast(starts)
+    pieces = stretches.mapInArrow(
+        lambda batches: _placed_pieces(batches, shared_starts.value, layout),
+        "position long, piece binary",
+    )
+    shard_bytes = layout.shard_sequences * layout.stride
+    shard = F.expr(f"int(position div {shard_bytes})")
+    ranges = pieces.repartitionById(max(layout.n_shards, 1), shard).sortWithinPartitions("position")
+    return ranges.mapInArrow(lambda own: _write_shards(own, folder, shard_bytes), "n_bytes long")
+
+
 def write_training_order(
     spark: SparkSession,
     corpus: str,
@@ -154,8 +173,8 @@ def write_training_order(
     many sequences as it needs. The stream's last sequence is padded with separators. An empty
     table gives no shards. The layout is written last and marks the folder as complete.
 
-    Texts are tokenised twice, first only to count. That spares storing and shuffling the corpus
-    once more: the tokens move a single time, straight to the task that writes their shard.
+    Texts are tokenised once, and the tokens move once, straight to the task that writes their
+    shard. Until all are counted they are cached on disk; what an executor loses is tokenised again.
     """
     if min(sequence_length, shard_sequences) < 1:
         raise ValueError("sequences and shards cannot be empty")
@@ -166,23 +185,19 @@ def write_training_order(
         F.input_file_name().alias("path"),
         F.input_file_block_start().alias("offset"),
     )
-    texts = texts.withColumn("split", F.xxhash64("path", "offset"))
-    starts, n_tokens = _split_starts(texts, tokenizer)
-    layout = Layout(
-        n_tokens, sequence_length, shard_sequences, key, tokenizer.dtype, tokenizer.separator
-    )
-    shared_starts = spark.sparkContext.broadcast(starts)
-    pieces = texts.select("split", "text").mapInArrow(
-        lambda batches: _placed_pieces(_encoded(batches, tokenizer), shared_starts.value, layout),
-        "position long, piece binary",
-    )
-    shard_bytes = shard_sequences * layout.stride
-    shard = F.expr(f"int(position div {shard_bytes})")
-    ranges = pieces.repartitionById(max(layout.n_shards, 1), shard)
-    shards = ranges.sortWithinPartitions("position").mapInArrow(
-        lambda batches: _write_shards(batches, folder, shard_bytes), "n_bytes long"
-    )
-    if (shards.agg(F.sum("n_bytes")).first()[0] or 0) != layout.n_sequences * layout.stride:
+    schema = ", ".join(map(" ".join, _STRETCH.items()))
+    stretches = texts.mapInArrow(lambda batches: _stretches(batches, tokenizer), schema)
+    stretches.persist(StorageLevel.DISK_ONLY)
+    try:
+        starts, n_tokens = _split_starts(stretches)
+        layout = Layout(
+            n_tokens, sequence_length, shard_sequences, key, tokenizer.dtype, tokenizer.separator
+        )
+        # Asking for the RDD runs the shuffle, so the cache can go before the shards take up room.
+        written = _shard_sizes(stretches, starts, layout, folder).rdd
+    finally:
+        stretches.unpersist(blocking=True)
+    if sum(shard.n_bytes for shard in written.collect()) != layout.n_sequences * layout.stride:
         raise RuntimeError("the corpus changed while it was being written")
     with token_files.created(f"{folder}/{MANIFEST}") as file:
         file.write(json.dumps(asdict(layout)).encode())

@@ -36,13 +36,14 @@ def stream_of(texts: list, published: tiktoken.Encoding, separator: int) -> list
     return [i for text in texts for i in (*published.encode_ordinary(text or ""), separator)]
 
 
-PIECES = [*" \n\t\x1c\x85\xa0\u2003\u180ea1.😀é", "'s", "the", "  ", "<|endoftext|>"]
+PIECES = [*" \n\t\x1c\x85\xa0\u2003a1.!😀é", "'s", "the", "  ", "! !", "<|endoftext|>"]
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(PIECES)).map("".join) | st.text())
-def test_remembering_words_does_not_change_the_tokens(tokenizer, published, text):
-    assert tokenizer.encode([text]).tolist() == stream_of([text], published, tokenizer.separator)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
+def test_encoding_distinct_words_gives_the_tokens_of_the_whole_texts(tokenizer, published, texts):
+    [ids] = tokenizer.encode(pa.array(texts))
+    assert ids.tolist() == stream_of(texts, published, tokenizer.separator)
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
