@@ -19,6 +19,8 @@ from seatcast.session import materialize, ship_package
 
 HEAD_TERMS = 1 << 19
 
+_LONGEST_HEAD_TERM = 64
+
 
 class Splitter(NamedTuple):
     """``split`` gives the terms of some texts, and the ascending number of the text of each."""
@@ -63,15 +65,16 @@ class TermTable:
         self._table, self._splitter, self._head = table, splitter, head
 
     def _commonest(self) -> pa.Table:
-        """Whole classes of equally common terms, as many as fit in the head."""
+        """Whole classes of equally common terms, as many as fit in the head, but no long ones."""
+        short = self._table.where(f"octet_length(string(term)) <= {_LONGEST_HEAD_TERM}")
         octave = F.floor(F.log2("count"))
         lowest, held = None, 0
-        for level, terms in sorted(self._table.groupBy(octave).count().collect(), reverse=True):
+        for level, terms in sorted(short.groupBy(octave).count().collect(), reverse=True):
             held += terms
             if held > self._head:
                 break
             lowest = level
-        return self._table.where(octave >= F.lit(lowest)).select("term", *self.values).toArrow()
+        return short.where(octave >= F.lit(lowest)).select("term", *self.values).toArrow()
 
     def head_sums(self) -> Column:
         """A struct of each value's sum over a text's head terms, and the ``rest`` of its terms."""

@@ -8,20 +8,21 @@ the place of any slot is arithmetic, and a run resumes with one seek.
 import itertools
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.llm import token_files
 from seatcast.llm.batches import whole_text
 from seatcast.llm.feistel import Permutation
 from seatcast.llm.tokenizer import Tokenizer
-from seatcast.session import ship_package
+from seatcast.operators.joins import broadcast_if_small
+from seatcast.session import materialize, ship_package
 from seatcast.sources import files
 
 MANIFEST = "_layout.json"
@@ -89,17 +90,15 @@ def _stretches(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Itera
                 reached[split] += len(tokens)
 
 
-def _split_starts(stretches: DataFrame) -> tuple[dict[tuple[str, int], int], int]:
-    """Where each file split begins in the stream, and the stream's length.
-
-    This brings one number per split to the application, which holds the list of splits anyway.
-    """
-    sizes = stretches.groupBy("path", "offset").sum("n_tokens")
-    starts, total = {}, 0
-    for path, offset, n_tokens in sorted(sizes.collect()):
-        starts[path, offset] = total
-        total += n_tokens
-    return starts, total
+def _in_stream(stretches: DataFrame) -> tuple[DataFrame, int]:
+    """The stretches with their ``start`` in the whole stream, and the stream's length."""
+    split = ["path", "offset"]
+    sizes = materialize(stretches.groupBy(*split).agg(F.sum("n_tokens").alias("size")))
+    before = F.sum("size").over(Window.orderBy(*split)) - F.col("size")
+    starts = sizes.select(*split, before.alias("before"))
+    placed = stretches.join(broadcast_if_small(starts, F.octet_length("path") + 48), split)
+    n_tokens = sizes.agg(F.sum("size")).first()[0] or 0
+    return placed.selectExpr("before + start AS start", "tokens"), n_tokens
 
 
 def _binary(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -109,15 +108,12 @@ def _binary(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _placed_pieces(
-    batches: Iterator[pa.RecordBatch], starts: Mapping[tuple[str, int], int], layout: Layout
-) -> Iterator[pa.RecordBatch]:
+def _placed_pieces(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Stretches cut at sequence borders, each piece with its byte ``position`` in the output."""
     length, order = layout.sequence_length, layout.order
     for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
         tokens = np.frombuffer(stretch["tokens"], layout.dtype)
-        start = starts[stretch["path"], stretch["offset"]] + stretch["start"]
-        end = start + len(tokens)
+        start, end = stretch["start"], stretch["start"] + len(tokens)
         if end == layout.n_tokens:
             tokens = np.pad(tokens, (0, -end % length), constant_values=layout.separator)
         sequences = np.arange(start // length, -(-end // length))
@@ -141,14 +137,10 @@ def _write_shards(
         yield pa.record_batch({"n_bytes": [written]})
 
 
-def _shard_sizes(
-    stretches: DataFrame, starts: Mapping[tuple[str, int], int], layout: Layout, folder: str
-) -> DataFrame:
+def _shard_sizes(stretches: DataFrame, layout: Layout, folder: str) -> DataFrame:
     """The plan that writes each range of slots as a shard, and gives its ``n_bytes``."""
-    shared_starts = stretches.sparkSession.sparkContext.broadcast(starts)
     pieces = stretches.mapInArrow(
-        lambda batches: _placed_pieces(batches, shared_starts.value, layout),
-        "position long, piece binary",
+        lambda batches: _placed_pieces(batches, layout), "position long, piece binary"
     )
     shard_bytes = layout.shard_sequences * layout.stride
     shard = F.expr(f"int(position div {shard_bytes})")
@@ -189,12 +181,12 @@ def write_training_order(
     stretches = texts.mapInArrow(lambda batches: _stretches(batches, tokenizer), schema)
     stretches.persist(StorageLevel.DISK_ONLY)
     try:
-        starts, n_tokens = _split_starts(stretches)
+        placed, n_tokens = _in_stream(stretches)
         layout = Layout(
             n_tokens, sequence_length, shard_sequences, key, tokenizer.dtype, tokenizer.separator
         )
         # Asking for the RDD runs the shuffle, so the cache can go before the shards take up room.
-        written = _shard_sizes(stretches, starts, layout, folder).rdd
+        written = _shard_sizes(placed, layout, folder).rdd
     finally:
         stretches.unpersist(blocking=True)
     if sum(shard.n_bytes for shard in written.collect()) != layout.n_sequences * layout.stride:

@@ -13,7 +13,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatcast.llm import queries, recipe
+from seatcast.llm import queries, recipe, training_order
 from seatcast.llm.feistel import Permutation
 from seatcast.llm.token_counts import scan_documents
 from seatcast.llm.tokenizer import SPLIT_PATTERN
@@ -100,6 +100,20 @@ def test_shards_hold_the_whole_stream_and_can_be_resumed(
         write("split")
 
 
+def test_tokens_that_are_lost_after_counting_are_made_again(spark, tiny_dir, monkeypatch):
+    expected = sorted(queries.training_order(spark, tiny_dir).collect())
+    count = training_order._in_stream
+
+    def count_and_lose(stretches):
+        counted = count(stretches)
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return counted
+
+    monkeypatch.setattr(training_order, "_in_stream", count_and_lose)
+    assert sorted(queries.training_order(spark, tiny_dir).collect()) == expected
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path, empty):
     empty.write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.training_order(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
