@@ -16,7 +16,14 @@ from seatcast.session import ship_package
 
 FOLDS = 5
 
-_LEXICON_FEATURES = ("strongest", "second_strongest", "density", "strong_hits", "strong_density")
+_LEXICON_FEATURES = (
+    "strongest",
+    "second_strongest",
+    "density",
+    "density_without_strongest",
+    "strong_hits",
+    "strong_density",
+)
 FEATURES = (
     *(f"{unit}_{name}" for unit in ("word", "stem") for name in _LEXICON_FEATURES),
     "second_person_rate",
@@ -164,13 +171,16 @@ def _largest(owners: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray
 
 
 def _densities(hits: pd.DataFrame, size: np.ndarray) -> list[np.ndarray]:
-    """The ``_LEXICON_FEATURES`` of texts with ``size`` words."""
-    distinct = hits.drop_duplicates(["owner", "entry"]).sort_values("weight", ascending=False)
-    runners_up = distinct[distinct.duplicated("owner")]
+    """The ``_LEXICON_FEATURES`` of texts with ``size`` words.
+
+    One hit may be chance, so strength and density are also taken without a text's strongest.
+    """
+    ranked = hits.sort_values("weight", ascending=False, kind="stable")
+    both = ranked, ranked[ranked.duplicated("owner")]
     strong = np.bincount(hits.owner[hits.weight >= _STRONG], minlength=len(size))
     return [
-        *(_largest(top.owner.values, top.weight.values, len(size)) for top in (hits, runners_up)),
-        np.bincount(hits.owner, hits.weight**2, len(size)) / size,
+        *(_largest(own.owner.values, own.weight.values, len(size)) for own in both),
+        *(np.bincount(own.owner, own.weight**2, len(size)) / size for own in both),
         strong,
         strong / size,
     ]

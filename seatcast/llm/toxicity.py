@@ -1,6 +1,7 @@
 """Toxicity: gradient-boosted trees over dense features, with isotonic calibration."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from seatcast.llm.batches import over_texts, whole_text
 from seatcast.llm.lexicon import FOLDS, Lexicon
 from seatcast.llm.rows import packed, unpacked
-from seatcast.session import materialize
+from seatcast.session import concurrently, materialize
 
 THRESHOLD = 0.3
 
-_CALIBRATION_FOLD = 0
+_CALIBRATION_PARTS = 3
 
 # An isotonic fit has flat steps. A trace of the trees' own probability keeps the order on them.
 _UNCALIBRATED_SHARE = 0.001
@@ -90,40 +91,54 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return materialize(drawn.withColumn("fold", F.pmod("draw", F.lit(FOLDS)).cast("int")))
 
 
+def _fit_trees(dense: DataFrame, training: Training) -> GBTClassificationModel:
+    return GBTClassifier(
+        maxIter=training.trees,
+        maxDepth=training.depth,
+        stepSize=training.rate,
+        featureSubsetStrategy="onethird",
+        maxBins=128,
+        minInstancesPerNode=3,
+        seed=training.seed,
+    ).fit(dense)
+
+
+def _out_of_sample(dense: DataFrame, part: int, training: Training) -> DataFrame:
+    """One part of the examples, scored by trees that were fitted on the others."""
+    own = F.col("part") == part
+    return _fit_trees(dense.where(~own), training).transform(dense.where(own))
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
     """Learn a lexicon, trees and their calibration from ``labels`` (``doc_id``, ``toxic``).
 
     Labels that are null or match no document are ignored, and a document or text labelled both
-    ways is toxic. One fold of the examples is kept from the trees to calibrate them, unless the
-    examples are so few that either side would lack a kind; then both use all.
+    ways is toxic. The calibration is fitted on cross-validated scores, unless the examples are so
+    few that a part would lack a kind; then it uses the trees' scores of their own examples.
     """
     examples = _examples(docs, labels, training)
-    calibrates = F.col("fold") == _CALIBRATION_FOLD
-    cells = examples.groupBy("label", calibrates).count().collect()
+    examples = examples.withColumn("part", F.pmod("draw", F.lit(_CALIBRATION_PARTS)))
+    cells = examples.groupBy("label", "part").count().collect()
     n_toxic = sum(cell["count"] for cell in cells if cell.label)
     base_rate = n_toxic / max(sum(cell["count"] for cell in cells), 1)
     if base_rate in (0, 1):
         return ToxicityModel(base_rate)
 
-    context = docs.sparkSession.sparkContext
-    lexicon = context.broadcast(Lexicon(examples, base_rate, training.max_terms))
+    spark = docs.sparkSession
+    lexicon = spark.sparkContext.broadcast(Lexicon(examples, base_rate, training.max_terms))
     dense = examples.withColumn("features", _features(lexicon, F.col("fold"))).drop("text")
     # The bounded sample is a few megabytes. In one fixed order it gives the same trees every time.
     dense = materialize(dense.repartition(1).sortWithinPartitions("draw"))
-    for_trees, for_calibration = dense, dense
-    if len(cells) == 4:
-        for_trees, for_calibration = dense.where(~calibrates), dense.where(calibrates)
-    trees = GBTClassifier(
-        maxIter=training.trees,
-        maxDepth=training.depth,
-        stepSize=training.rate,
-        maxBins=128,
-        minInstancesPerNode=3,
-        seed=training.seed,
-    ).fit(for_trees)
+    parts = range(_CALIBRATION_PARTS if len(cells) == 2 * _CALIBRATION_PARTS else 0)
+    trees, *unseen = concurrently(
+        spark,
+        partial(_fit_trees, dense, training),
+        *(partial(_out_of_sample, dense, part, training) for part in parts),
+    )
+    scored = reduce(DataFrame.union, unseen or [trees.transform(dense)])
     isotonic = IsotonicRegression(
         featuresCol="rawPrediction", featureIndex=1, predictionCol="score"
     )
-    return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(trees.transform(for_calibration)))
+    return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(scored))

@@ -53,5 +53,7 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, request,
     assert ids_of(spark.read.parquet(str(tmp_path / "out" / "decontamination"))) == Counter(kept)
     assert final.columns == [*docs.columns, "shard", "slot"]
     rows = final.collect()
-    assert {row.doc_id for row in rows} == kept
+    # The long text's source has nearly all tokens, so it is thinned and the others are repeated.
+    drawn = Counter(row.doc_id for row in rows)
+    assert drawn - Counter(kept) == Counter(kept & {None, 7, 9}) and drawn[8] == (8 in kept)
     assert all(row[:4] in odd_rows() and row.epoch == "theirs" for row in rows)
