@@ -170,6 +170,8 @@ def benchmark_overlap(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared
     without case. Texts and items shorter than a tile, null included, match nothing. A repeated
     item counts once; repeated documents are each reported, and each is judged by its own text.
+    Texts of any length are read whole, and other columns are ignored. Without documents the result
+    is empty, and without items every document is clean.
     """
     keys, held = _search(docs, benchmark, overlap)
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles"))
@@ -187,7 +189,7 @@ def benchmark_overlap(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows, unchanged, that ``benchmark_overlap`` finds clean."""
+    """The rows that ``benchmark_overlap`` finds clean, with all their columns unchanged."""
     _, held = _search(docs, benchmark, overlap)
     contaminated = broadcast_if_small(held.select("key"), F.lit(64))
     rows = packed(docs, key=document_key())

@@ -170,7 +170,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Candidates of one kind are leftmost and do not overlap; one that fails validation is dropped
     whole, and no part of it is tried again. Spans of different kinds may overlap. A null or empty
     text has no spans. Rows are searched one by one without a shuffle, so repeated rows stay
-    repeated, and time is linear in a text's length.
+    repeated, and time is linear in a text's length. An empty table gives an empty result. Other
+    columns are carried along, except that one named ``spans`` is replaced.
     """
 
     def search(texts: pa.Array) -> pa.Array:

@@ -144,7 +144,8 @@ def apply_quality_rules(
     Words are separated by ASCII white space, and only lines with a word count. A duplicate line
     equals an earlier one. A repeated word lies in a three-word window that the text holds at least
     twice. A null or empty text has all counts and ratios 0. Rows are judged one by one, so
-    repeated rows stay repeated, and the work on a text grows as n log n in its words.
+    repeated rows stay repeated, and the work on a text grows as n log n in its words. An empty
+    table gives an empty result. Other columns are carried along, unless an added one replaces them.
     """
 
     def judge(counts: Column) -> Column:

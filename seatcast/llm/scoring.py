@@ -53,7 +53,8 @@ def score_documents(
     Both models read A to Z as lower case. A null or empty text is just its end. A row for which
     ``training`` is null is held out. Repeated rows count, and are scored, each time. Without any
     training row a byte costs 8 bits. The models keep every count, so they grow with the corpus;
-    only their ``head`` commonest entries are broadcast.
+    only their ``head`` commonest entries are broadcast. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives an empty result.
     """
     grams = byte_grams(depth)
     code_lengths, (unigrams, train_tokens) = concurrently(

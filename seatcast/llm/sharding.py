@@ -61,8 +61,9 @@ def interleave_into_shards(
 
     Shards differ by at most one row. The result depends on the rows and the seed, not on how they
     are partitioned. Null is a stratum, and a key, like any other. Rows that repeat a key all stay,
-    in slots far apart. With fewer rows than shards, some shards are empty. Every column is
-    carried through two shuffles, so select only those that are needed.
+    in slots far apart. With fewer rows than shards, or none, some shards are empty. A row counts
+    as one, whether its text is null, empty or long. Columns named ``shard`` or ``slot`` are
+    replaced. All others go through two shuffles, so select only those that are needed.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")

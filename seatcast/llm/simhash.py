@@ -77,7 +77,8 @@ def near_duplicate_groups(
     group is all that links connect; its id is its smallest ``doc_id``, null if it has none. Texts
     without words, null included, have fingerprint 0 and link like any other. Rows that repeat an
     id are placed each by its own text. Equal fingerprints are merged before the search, so any
-    number of copies costs one point.
+    number of copies costs one point. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives an empty result.
     """
     printed, members, firsts = _grouped(docs, shingle_words, max_distance, shard_size)
     groups = lookup_join(members, firsts, ["component"])
@@ -95,6 +96,7 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that of smallest id.
 
     Null ids come last. Among rows that share the id, the choice depends only on their content.
+    All columns are kept, whatever their names.
     """
     _, _, firsts = _grouped(docs, shingle_words, max_distance, shard_size)
     rows = packed(docs, first=document_key()).groupBy("first")

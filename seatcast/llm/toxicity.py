@@ -66,8 +66,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with its ``score``, the probability that it is toxic, without any shuffle.
 
-        The score depends on the text alone, so equal texts tie. A null or empty text is scored as
-        one whose features are all 0.
+        The score depends on the text alone, read whole, so equal texts and repeated rows tie. A
+        null or empty text is scored as one whose features are all 0. An empty table gives an empty
+        result. Other columns are carried along, except that one named ``score`` is replaced.
         """
         return unpacked(self._scored(docs), "score")
 
