@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder that holds
 the ``labels`` and ``benchmark`` tables. All but the last return the documents' own columns,
-unchanged. The operators' docstrings say how each treats nulls, empty texts and repeated rows.
+unchanged, whatever they are called. Texts of any length are read whole, a null text counts as an
+empty one, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,44 @@ from seatcast.sources import files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the labelled documents rejects; nothing, without labels."""
+    """Drop what a classifier fitted on the labelled documents rejects; nothing, without labels.
+
+    Only the text decides, so copies stay or go together, and an empty text has no toxic features.
+    """
     return recipe.toxicity_model(docs, recipe.read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group. All texts without words form one group."""
+    """Keep one row of each SimHash group, also of repeated rows: that with the smallest id.
+
+    Null ids come last, and all texts without words form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item, in any order."""
+    """Drop documents that hold half or more of a benchmark item, in any order.
+
+    Each row is judged by its own text, even if its id is null or repeated. Empty texts stay.
+    """
     return drop_contaminated(docs, recipe.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redraw to the target weights: plentiful sources are thinned, and scarce ones repeated."""
+    """Redraw to the target weights: plentiful sources are thinned, and scarce ones repeated.
+
+    A null source belongs to the web, and a null language to the small share of other languages.
+    Repeated rows are drawn together, and an empty text counts as one token.
+    """
     rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
     return recipe.mixed(rows).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``, so that every shard mirrors the mixture and repeats lie apart."""
+    """Add ``shard`` and ``slot``, so that every shard mirrors the mixture and repeats lie apart.
+
+    Every row is placed, and null is a source like any other. Columns of those names are replaced.
+    """
     return interleave_into_shards(docs, recipe.SHARDS)
 
 
