@@ -48,21 +48,23 @@ class _Tiling:
         return item.tokens[i] == text.tokens[t] and not (item.marked[i] or text.marked[t])
 
     def _maximal_matches(self, shortest: int) -> Iterator[tuple[int, int, int]]:
-        """Unmarked matches of at least ``shortest`` tokens, in a form that sorts longest first."""
+        """Unmarked matches of at least ``shortest`` tokens, in a form that sorts longest first.
+
+        Equal hashes are trusted here; the tokens themselves are compared before a tile is laid.
+        """
         item_starts = defaultdict(list)
         for i, window in self.item.free_windows(shortest):
             item_starts[window].append(i)
         for t, window in self.text.free_windows(shortest) if item_starts else ():
             for i in item_starts.get(window, ()):
                 if not self._agree(i - 1, t - 1):
-                    length = next(n for n in itertools.count() if not self._agree(i + n, t + n))
-                    if length >= shortest:
-                        yield -length, i, t
+                    lengths = itertools.count(shortest)
+                    yield -next(n for n in lengths if not self._agree(i + n, t + n)), i, t
 
     def lay(self, shortest: int) -> Iterator[Tile]:
         """Mark every match of at least ``shortest`` tokens, longest first."""
         queue = sorted(self._maximal_matches(shortest))
-        while queue:
+        while queue and bytes(shortest) in self.item.marked:
             negated, i, t = heapq.heappop(queue)
             free = [self._agree(i + n, t + n) for n in range(-negated)]
             if all(free):

@@ -45,6 +45,10 @@ def test_karp_rabin_tiling_equals_exhaustive_tiling(item, text, min_match):
     assert found == tiled_plainly(item, text, min_match)
 
 
+def test_a_text_of_one_repeated_word_is_tiled_once():
+    assert greedy_tiles(np.ones(60, np.uint64), np.ones(200_000, np.uint64), 4) == [(0, 0, 60)]
+
+
 def test_reordered_and_restyled_passages_are_caught_and_fragments_are_not(spark):
     words = [f"q{number}" for number in range(24)]
     parts = [" ".join(words[start : start + 6]) for start in range(0, 24, 6)]
