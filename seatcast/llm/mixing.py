@@ -108,17 +108,31 @@ def _with_leaf(rows: DataFrame, leaves: DataFrame) -> DataFrame:
 
 
 def _last_draws(sizes: DataFrame, plan: DataFrame, draw: Column) -> DataFrame:
-    """Per leaf, the draw of the last document that its unfinished epoch takes."""
+    """Per leaf, the draw of the last document that its unfinished epoch takes.
+
+    Totals over 256 bands of the draws settle all but the band in which the prefix ends, so only
+    that band's documents are sorted.
+    """
     drawn = _with_leaf(sizes, plan.where("remainder > 0")).select(
-        F.col("path").alias("group"),
-        scans.hash_range(sizes.sparkSession, draw).alias("range"),
-        draw.alias("draw"),
-        "n_tokens",
-        "remainder",
+        "path", "remainder", "n_tokens", draw.alias("draw"), F.shiftright(draw, 56).alias("band")
+    )
+    bands = drawn.groupBy("path", "remainder", "band").agg(
+        F.sum("n_tokens").alias("held"), F.max("draw").alias("draw")
+    )
+    before = F.sum("held").over(Window.partitionBy("path").orderBy("band")) - F.col("held")
+    bands = materialize(bands.withColumn("room", F.col("remainder") - before).where("room >= 0"))
+
+    final = bands.where("held > room").selectExpr("path", "band AS final_band", "room")
+    place = scans.hash_range(sizes.sparkSession, F.col("draw"), shared_bits=8)
+    undecided = _with_leaf(drawn, final).where("band = final_band")
+    scanned = scans.prefix_scan(
+        undecided.withColumns({"group": F.col("path"), "range": place}),
+        ["draw"],
+        taken=scans.running_sum(F.col("n_tokens")),
     )
-    scanned = scans.prefix_scan(drawn, ["draw"], taken=scans.running_sum(F.col("n_tokens")))
-    prefix = scanned.where("2 * taken + n_tokens <= 2 * remainder")
-    return prefix.groupBy(F.col("group").alias("path")).agg(F.max("draw").alias("last_draw"))
+    prefix = scanned.where("2 * taken + n_tokens <= 2 * room").select("path", "draw")
+    taken = bands.where("held <= room").select("path", "draw").union(prefix)
+    return taken.groupBy("path").agg(F.max("draw").alias("last_draw"))
 
 
 def mix_to_budget(
@@ -136,6 +150,8 @@ def mix_to_budget(
     gives whole epochs, then the prefix of one more seeded shuffle that comes closest to its budget,
     so it is off by at most half a document. Documents are never cut, however long. Rows equal in
     id and text are drawn together. Null names a node like any other; weight 0 gives nothing.
+    An empty table gives an empty result. Other columns are carried along, unless they are named
+    ``epoch`` or ``n_tokens``.
 
     Only sizes are shuffled. The documents are filtered in place against a cut-off per leaf.
     """

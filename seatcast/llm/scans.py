@@ -42,9 +42,9 @@ def range_bits(spark: SparkSession) -> int:
     return min((_RANGES_PER_PARTITION * partitions).bit_length(), MAX_RANGE_BITS)
 
 
-def hash_range(spark: SparkSession, hashed: Column) -> Column:
-    """The range of a row that is ordered by a 64-bit hash."""
-    return F.shiftright(hashed, 64 - range_bits(spark))
+def hash_range(spark: SparkSession, hashed: Column, shared_bits: int = 0) -> Column:
+    """The range of a row that is ordered by a 64-bit hash, of which its group shares the top."""
+    return F.shiftright(hashed, 64 - shared_bits - range_bits(spark))
 
 
 def range_totals(frame: DataFrame, **scans: Scan) -> DataFrame:
