@@ -1,34 +1,29 @@
 """Toxicity: gradient-boosted trees over dense features, with isotonic calibration."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.batches import over_texts, whole_text
-from seatcast.llm.lexicon import FOLDS, Lexicon
+from seatcast.llm.calibrated_trees import CalibratedTrees
+from seatcast.llm.lexicon import FEATURES, FOLDS, Lexicon
 from seatcast.llm.rows import packed, unpacked
-from seatcast.session import concurrently, materialize
+from seatcast.models.growth import BoostingSettings
+from seatcast.operators.shards import as_matrix
+from seatcast.session import materialize
 
 THRESHOLD = 0.3
 
-_CALIBRATION_PARTS = 3
-
-# An isotonic fit has flat steps. A trace of the trees' own probability keeps the order on them.
-_UNCALIBRATED_SHARE = 0.001
-
 
 @dataclass(frozen=True)
 class Training:
     """The classifier is fitted on a seeded sample of at most ``max_examples`` labelled documents.
 
-    ``max_terms`` bounds the lexicon, which is sent to every executor with the trees.
+    Only their dense features, about 150 bytes each, leave the executors. ``max_terms`` bounds the
+    lexicon, which is sent to every executor with the trees.
     """
 
     max_examples: int = 40_000
@@ -38,12 +33,17 @@ class Training:
     rate: float = 0.3
     seed: int = 0
 
-
-def _features(lexicon: Broadcast, fold: Column) -> Column:
-    def compute(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        return lexicon.value.features(texts, folds)
-
-    return array_to_vector(over_texts(compute, "array<double>", fold))
+    def boosting(self) -> BoostingSettings:
+        return BoostingSettings(
+            n_rounds=self.trees,
+            learning_rate=self.rate,
+            num_leaves=1 << self.depth,
+            min_leaf_rows=3,
+            lambda_l2=1.0,
+            feature_fraction=1 / 3,
+            max_bins=128,
+            seed=self.seed,
+        )
 
 
 @dataclass(frozen=True)
@@ -52,16 +52,14 @@ class ToxicityModel:
 
     base_rate: float
     lexicon: Broadcast | None = None
-    trees: GBTClassificationModel | None = None
-    calibration: IsotonicRegressionModel | None = None
+    trees: Broadcast | None = None
+
+    def _probability(self) -> Column:
+        def compute(texts: pa.Array) -> pa.Array:
+            features = self.lexicon.value.features(texts, pa.repeat(FOLDS, len(texts)))
+            return pa.array(self.trees.value.probability(as_matrix(features, len(FEATURES))))
 
-    def _scored(self, docs: DataFrame) -> DataFrame:
-        if self.trees is None:
-            return packed(docs, score=F.lit(self.base_rate))
-        rows = packed(docs, features=_features(self.lexicon, F.lit(FOLDS)))
-        scored = self.calibration.transform(self.trees.transform(rows))
-        raw, calibrated = vector_to_array(F.col("probability"))[1], F.col("score")
-        return scored.withColumn("score", calibrated + _UNCALIBRATED_SHARE * (raw - calibrated))
+        return over_texts(compute, "double") if self.trees else F.lit(self.base_rate)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with its ``score``, the probability that it is toxic, without any shuffle.
@@ -70,11 +68,11 @@ class ToxicityModel:
         null or empty text is scored as one whose features are all 0. An empty table gives an empty
         result. Other columns are carried along, except that one named ``score`` is replaced.
         """
-        return unpacked(self._scored(docs), "score")
+        return unpacked(packed(docs, score=self._probability()), "score")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, that score below ``threshold``."""
-        return unpacked(self._scored(docs).where(F.col("score") < threshold))
+        return docs.where(self._probability() < threshold)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -92,54 +90,25 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return materialize(drawn.withColumn("fold", F.pmod("draw", F.lit(FOLDS)).cast("int")))
 
 
-def _fit_trees(dense: DataFrame, training: Training) -> GBTClassificationModel:
-    return GBTClassifier(
-        maxIter=training.trees,
-        maxDepth=training.depth,
-        stepSize=training.rate,
-        featureSubsetStrategy="onethird",
-        maxBins=128,
-        minInstancesPerNode=3,
-        seed=training.seed,
-    ).fit(dense)
-
-
-def _out_of_sample(dense: DataFrame, part: int, training: Training) -> DataFrame:
-    """One part of the examples, scored by trees that were fitted on the others."""
-    own = F.col("part") == part
-    return _fit_trees(dense.where(~own), training).transform(dense.where(own))
-
-
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
     """Learn a lexicon, trees and their calibration from ``labels`` (``doc_id``, ``toxic``).
 
     Labels that are null or match no document are ignored, and a document or text labelled both
-    ways is toxic. The calibration is fitted on cross-validated scores, unless the examples are so
-    few that a part would lack a kind; then it uses the trees' scores of their own examples.
+    ways is toxic.
     """
     examples = _examples(docs, labels, training)
-    examples = examples.withColumn("part", F.pmod("draw", F.lit(_CALIBRATION_PARTS)))
-    cells = examples.groupBy("label", "part").count().collect()
-    n_toxic = sum(cell["count"] for cell in cells if cell.label)
-    base_rate = n_toxic / max(sum(cell["count"] for cell in cells), 1)
+    base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     if base_rate in (0, 1):
         return ToxicityModel(base_rate)
 
-    spark = docs.sparkSession
-    lexicon = spark.sparkContext.broadcast(Lexicon(examples, base_rate, training.max_terms))
-    dense = examples.withColumn("features", _features(lexicon, F.col("fold"))).drop("text")
-    # The bounded sample is a few megabytes. In one fixed order it gives the same trees every time.
-    dense = materialize(dense.repartition(1).sortWithinPartitions("draw"))
-    parts = range(_CALIBRATION_PARTS if len(cells) == 2 * _CALIBRATION_PARTS else 0)
-    trees, *unseen = concurrently(
-        spark,
-        partial(_fit_trees, dense, training),
-        *(partial(_out_of_sample, dense, part, training) for part in parts),
-    )
-    scored = reduce(DataFrame.union, unseen or [trees.transform(dense)])
-    isotonic = IsotonicRegression(
-        featuresCol="rawPrediction", featureIndex=1, predictionCol="score"
-    )
-    return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(scored))
+    context = docs.sparkSession.sparkContext
+    lexicon = context.broadcast(Lexicon(examples, base_rate, training.max_terms))
+    features = over_texts(lambda *own: lexicon.value.features(*own), "array<double>", F.col("fold"))
+    dense = examples.withColumn("features", features).drop("text")
+    sample = dense.orderBy("draw").limit(training.max_examples).toArrow()
+    rows = as_matrix(sample["features"], len(FEATURES))
+    known = (sample[name].to_numpy() for name in ("label", "fold"))
+    trees = CalibratedTrees(rows, *known, training.boosting())
+    return ToxicityModel(base_rate, lexicon, context.broadcast(trees))
