@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seatcast.llm import scans
 from seatcast.llm.rows import packed, row_hash, unpacked
+from seatcast.sources import files
 
 # A row of rank r among n sits at (r + phase / _TICKS) / n. Each source has a phase of its own,
 # so that sources of equal size do not pile up on the same fractions.
@@ -32,7 +33,7 @@ def _dealt(shards: int) -> Column:
 
 
 def _rows_per_fraction_range(sizes: DataFrame, ranges: int, seed: int) -> DataFrame:
-    """How many rows fall in each range of fractions, worked out from the sources' sizes alone."""
+    """Each source's ``n_rows`` in each range of fractions, worked out from its size alone."""
     width = _TICKS // ranges
 
     def rows_before(number: str) -> str:
@@ -42,12 +43,26 @@ def _rows_per_fraction_range(sizes: DataFrame, ranges: int, seed: int) -> DataFr
     steps = sizes.select(
         "n", _phase(seed).alias("phase"), F.expr(f"explode(sequence(0L, least(n, {ranges}) - 1)) i")
     )
-    counted = steps.selectExpr(
+    return steps.selectExpr(
         f"if(n < {ranges}, (i * {_TICKS} + phase) div (n * {width}), i) AS range",
         f"if(n < {ranges}, 1, {rows_before('(i + 1)')} - {rows_before('i')}) AS n_rows",
         "0 AS group",
     )
-    return scans.range_totals(counted, position=scans.running_sum(F.col("n_rows")))
+
+
+def _in_order(spread: DataFrame, counted: DataFrame, ranges: int) -> DataFrame:
+    """The rows sorted by fraction, across partitions too, with their ``position`` in that order.
+
+    Ranges of fractions are equally full, so runs of them make even partitions without sampling.
+    The broadcast totals have one row per partition.
+    """
+    partitions = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run = F.expr(f"int(range * {partitions} div {ranges})")
+    sizes = scans.running_sum(F.col("n_rows"))
+    totals = F.broadcast(scans.range_totals(counted.withColumn("range", run), position=sizes))
+    laid = spread.withColumn("range", run).repartitionById(partitions, F.col("range"))
+    count = scans.running_sum(F.lit(1))
+    return scans.prefix_scan(laid, ["fraction", "stratum"], totals, position=count)
 
 
 def interleave_into_shards(
@@ -64,6 +79,8 @@ def interleave_into_shards(
     in slots far apart. With fewer rows than shards, or none, some shards are empty. A row counts
     as one, whether its text is null, empty or long. Columns named ``shard`` or ``slot`` are
     replaced. All others go through two shuffles, so select only those that are needed.
+
+    The rows come in the order of shard and slot, and so do the files that they are written to.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
@@ -83,9 +100,26 @@ def interleave_into_shards(
         "0 AS group",
     )
     sizes = cells.groupBy("group").agg(F.sum("rank").alias("n"))
-    totals = _rows_per_fraction_range(sizes, ranges, seed)
-    ordered = scans.prefix_scan(spread, ["fraction", "stratum"], totals, position=count)
+    ordered = _in_order(spread, _rows_per_fraction_range(sizes, ranges, seed), ranges)
 
     cut = ordered.withColumn("shard", F.expr(f"int(position * {shards} div position_total)"))
     first = F.expr(f"(shard * position_total + {shards - 1}) div {shards}")
     return unpacked(cut.withColumn("slot", F.col("position") - first), "shard", "slot")
+
+
+def write_shards(
+    frame: DataFrame,
+    folder: str,
+    shards: int,
+    strata: Sequence[str] = ("source",),
+    key: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+) -> None:
+    """Store ``interleave_into_shards`` as Parquet, with shard k in ``folder/shard=k``.
+
+    Many tasks write one shard, and its files, taken by name, hold its rows in slot order. An empty
+    shard has no folder. Earlier output gives way only once the new one is complete.
+    """
+    placed = interleave_into_shards(frame, shards, strata, key, seed)
+    with files.publishing(frame.sparkSession, folder) as staged:
+        placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(staged)

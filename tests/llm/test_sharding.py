@@ -1,9 +1,10 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from seatcast.llm import queries
-from seatcast.llm.sharding import interleave_into_shards
+from seatcast.llm.sharding import interleave_into_shards, write_shards
 from tests.llm.corpus import documents, odd_rows, python_operators
 
 SIZES = {"hot": 2000, "large": 700, "middle": 256, "small": 41, "one": 1, None: 6}
@@ -66,3 +67,25 @@ def test_the_query_is_native_and_even(spark, data_dir):
     placed = queries.stratified_shards(spark, data_dir)
     assert not python_operators(placed)
     assert_even_and_gapless(placed.collect(), 8)
+
+
+@pytest.mark.parametrize("partitions", ["3", "20"])
+def test_rows_and_files_follow_shard_and_slot(spark, configure, tmp_path, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    docs = spark.range(1000).selectExpr("id AS doc_id", "string(least(id % 9, 3)) AS source")
+    placed = interleave_into_shards(docs, 5).collect()
+    assert [(row.shard, row.slot) for row in placed] == [divmod(n, 200) for n in range(1000)]
+
+    write_shards(docs, str(tmp_path / "shards"), 5)
+    parts = sorted(tmp_path.glob("shards/shard=*/part-*"))
+    stored = [doc_id for part in parts for doc_id in pq.read_table(part)["doc_id"].to_pylist()]
+    assert stored == [row.doc_id for row in placed]
+
+
+def test_odd_and_empty_tables_are_written_whole(spark, odd, empty, tmp_path):
+    folder = str(tmp_path / "shards")
+    write_shards(odd, folder, 3)
+    stored = spark.read.parquet(folder).drop("shard", "slot")
+    assert sorted(stored.collect(), key=str) == sorted(odd.collect(), key=str)
+    write_shards(empty, folder, 3)
+    assert not list(tmp_path.glob("shards/shard=*"))
