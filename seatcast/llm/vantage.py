@@ -10,9 +10,11 @@ therefore measures distance on its own share of the bits, and there are so many
 pair differs by at most one bit in some share. Leaves check the distance on all bits.
 
 The upper levels of the trees run in Spark and end in shards; the lower ones run inside a task.
+However many levels there are, a fingerprint lies in at most 64 shards, one for each of its bits.
 """
 
-import math
+import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,21 +62,52 @@ def _bits(value: np.uint64) -> Column:
     return F.lit(int(value.astype(np.int64))).cast("long")
 
 
+def _levels(mask: np.uint64, shard_share: float) -> int:
+    """How many levels a tree needs for a shard to hold that share of all fingerprints."""
+    shares = (min(_BRANCH_SHARE**n, mask.bit_count() / 2**n) for n in itertools.count())
+    return next(levels for levels, share in enumerate(shares) if share <= shard_share)
+
+
 def _route(points: DataFrame, mask: np.uint64, levels: int) -> DataFrame:
-    """Each fingerprint once for every shard of one tree that holds it."""
+    """Each fingerprint once for every shard of one tree in which it may meet a neighbour.
+
+    A branch keeps the ``flips``, the bits in which a neighbour that is met there can differ. On a
+    boundary they part into those that lead towards the vantage point and those that lead away. A
+    branch without any is pruned, so the copies do not double at every boundary.
+    """
     median, share = mask.bit_count() // 2, F.col("fingerprint").bitwiseAND(_bits(mask))
 
+    def branch(number: Column, flips: Column) -> Column:
+        return F.struct(number.alias("number"), flips.alias("flips"))
+
+    def children(branches: Column, side: int, flips: Column) -> Column:
+        return F.transform(
+            branches, lambda at: branch(2 * at["number"] + side, at["flips"].bitwiseAND(flips))
+        )
+
     def descend(branches: Column, vantage: Column) -> Column:
-        distance = F.bit_count(share.bitwiseXOR(vantage))
-        inner, outer = (F.transform(branches, lambda at: 2 * at + side) for side in (0, 1))
-        both = F.concat(inner, outer)
-        return F.when(distance < median, inner).when(distance > median, outer).otherwise(both)
+        towards = share.bitwiseXOR(vantage)
+        distance = F.bit_count(towards)
+        inward = F.when(distance < median, -1).when(distance > median, 0).otherwise(towards)
+        both = F.concat(children(branches, 0, inward), children(branches, 1, F.bitwise_not(inward)))
+        return F.filter(both, lambda at: at["flips"] != 0)
 
     vantages = F.array(*map(_bits, _upper_vantages(mask, levels))).cast("array<long>")
-    branches = F.aggregate(vantages, F.expr("array(0L)"), descend)
+    root = F.array(branch(F.lit(0).cast("long"), _bits(mask)))
+    branches = F.aggregate(vantages, root, descend)["number"]
     return points.withColumn("mask", _bits(mask)).withColumn("branch", F.explode(branches))
 
 
+def overlapping_shards(points: DataFrame, max_distance: int, shard_share: float) -> DataFrame:
+    """Each row once for every shard, named by ``mask`` and ``branch``, of its ``fingerprint``.
+
+    Any two within ``max_distance`` have a shard in common. A shard holds about ``shard_share`` of
+    fingerprints that are evenly spread.
+    """
+    trees = (_route(points, mask, _levels(mask, shard_share)) for mask in _masks(max_distance))
+    return functools.reduce(DataFrame.unionByName, trees)
+
+
 def _tiled(shards: DataFrame, shard_size: int) -> DataFrame:
     """Add ``tile``. A shard that a dense cluster overfills is searched as pairs of pieces."""
     sizes = shards.groupBy(*_SHARD).count().where(F.col("count") > 2 * shard_size)
@@ -135,12 +168,10 @@ def spanning_links(points: DataFrame, max_distance: int, shard_size: int = SHARD
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must lie between 0 and 63 bits")
+    if shard_size < 1:
+        raise ValueError("a shard needs room for a fingerprint")
     ship_package(points.sparkSession)
-    levels = math.ceil(math.log(max(points.count() / shard_size, 1), 1 / _BRANCH_SHARE))
-    trees = [_route(points, mask, levels) for mask in _masks(max_distance)]
-    shards = trees[0]
-    for tree in trees[1:]:
-        shards = shards.unionByName(tree)
+    shards = overlapping_shards(points, max_distance, shard_size / max(points.count(), 1))
 
     def search(shard: pa.Table) -> pa.Table:
         members = np.sort(shard["fingerprint"].to_numpy())

@@ -9,7 +9,7 @@ from seatcast.llm import queries
 from seatcast.llm.components import Forest, connected_components
 from seatcast.llm.recipe import read_table
 from seatcast.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from seatcast.llm.vantage import spanning_links
+from seatcast.llm.vantage import overlapping_shards, spanning_links
 from seatcast.session import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import numbered, odd_rows, prose
@@ -54,6 +54,16 @@ def test_the_trees_connect_exactly_what_all_pairs_connect(spark, max_distance, s
     assert groups_of(points.tolist(), links) == groups_of(points.tolist(), pairs)
 
 
+def test_trees_for_billions_keep_close_pairs_together_in_few_copies(spark):
+    points = planted_points(4)
+    frame = spark.createDataFrame(zip(points.tolist()), "fingerprint long")
+    shards = {point: set() for point in points.tolist()}
+    for point, *shard in overlapping_shards(frame, 4, 20_000 / 3e10).collect():
+        shards[point].add(tuple(shard))
+    assert max(map(len, shards.values())) <= 64
+    assert all(shards[one] & shards[other] for one, other in points[all_close_pairs(points, 4)])
+
+
 def test_components_of_chains_stars_and_tangles(spark):
     draw = random.Random(0)
     edges = [(i, i + 1) for i in range(100)] + [(700, leaf) for leaf in range(200, 1000)]
