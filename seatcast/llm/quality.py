@@ -76,26 +76,43 @@ def _shifted(values: Column, width: int) -> list[Column]:
     return [F.slice(values, start + 1, windows) for start in range(width)]
 
 
+def _with_twins(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The values that are ``alike`` with a neighbour once sorted; some are listed twice."""
+
+    def both_if_alike(one: Column, other: Column) -> Column:
+        return F.when(alike(one, other), F.array(one, other))
+
+    pairs = _once(F.sort_array(values), lambda own: F.zip_with(*_shifted(own, 2), both_if_alike))
+    return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
+
+
+def _suspect_starts(words: Column) -> Column:
+    """The starts of the windows that share their 32-bit hash with another.
+
+    Hash and start are packed into one number, since numbers sort far faster than texts.
+    """
+
+    def hash_and_start(first: Column, start: Column) -> Column:
+        hashed = F.xxhash64(first, *(words[start + i] for i in range(1, _WINDOW)))
+        return F.shiftleft(hashed, 32).bitwiseOR(start)
+
+    numbers = F.transform(_shifted(words, _WINDOW)[0], hash_and_start)
+    suspects = _with_twins(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    starts = F.transform(suspects, lambda number: number.bitwiseAND(0xFFFFFFFF).cast("int"))
+    return F.array_distinct(starts)
+
+
 def _repeated_words(words: Column) -> Column:
-    """Words inside a window that occurs twice or more. Sorting brings equal windows together."""
-    columns = (part.alias(f"w{i}") for i, part in enumerate(_shifted(words, _WINDOW)))
-    members = F.arrays_zip(*columns)
-    windows = F.transform(
-        members,
-        lambda window, start: F.struct(
-            F.concat_ws(" ", *(window[f"w{i}"] for i in range(_WINDOW))).alias("text"),
-            start.alias("start"),
-        ),
-    )
-
-    def places_if_equal(one: Column, other: Column) -> Column:
-        places = (window["start"] + i for window in (one, other) for i in range(_WINDOW))
-        return F.when(one["text"] == other["text"], F.array(*places))
-
-    repeats = _once(
-        F.sort_array(windows), lambda ordered: F.zip_with(*_shifted(ordered, 2), places_if_equal)
-    )
-    return F.size(F.array_distinct(F.flatten(F.filter(repeats, lambda pair: pair.isNotNull()))))
+    """Words inside a window that occurs twice or more, as the windows' own texts confirm."""
+
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *(words[start + i] for i in range(_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    windows = F.transform(_suspect_starts(words), window)
+    repeats = _with_twins(windows, lambda one, other: one["text"] == other["text"])
+    places = F.transform(repeats, lambda own: F.array(*(own["start"] + i for i in range(_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:

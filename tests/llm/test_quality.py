@@ -33,6 +33,15 @@ def test_counts_match_plain_counting(spark):
         assert tuple(row[name] for name in BASE) == counted_plainly(row.text)
 
 
+def test_windows_that_share_only_their_hash_are_no_repeats(spark):
+    n_words = 300_000
+    hashed = "xxhash64(string(id), string(id + 1), string(id + 2)) & 4294967295"
+    assert spark.range(n_words - 2).selectExpr(hashed).distinct().count() < n_words - 2
+    text = " ".join(map(str, range(n_words)))
+    judged = apply_quality_rules(numbered(spark, [text, f"{text} 7 8 9"])).orderBy("doc_id")
+    assert [row[0] for row in judged.select("n_repeat_words").collect()] == [0, 6]
+
+
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
     lines = [prose(seed, 12) for seed in range(10)]
     words = prose(0).split()
@@ -67,7 +76,8 @@ def test_the_query_is_one_native_pass_that_tells_good_from_junk(spark, data_dir)
     verdicts = queries.quality_verdicts(spark, data_dir)
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not python_operators(verdicts) and "Exchange" not in plan
-    assert plan.count("sort_array") == 1
+    # Windows are sorted once by hash, and the suspects once by text.
+    assert plan.count("sort_array") == 2
     rows = verdicts.join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
     assert not (rows.kept & rows.base_failed).any()
     kept = rows[~rows.base_failed].groupby("quality").kept.mean()
