@@ -6,6 +6,10 @@ unchanged, whatever they are called. Texts of any length are read whole, a null
 empty one, and an empty table stays empty.
 """
 
+import argparse
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from seatcast.llm import recipe
 from seatcast.llm.decontamination import drop_contaminated
 from seatcast.llm.sharding import interleave_into_shards
 from seatcast.llm.simhash import drop_near_duplicates
-from seatcast.session import work_folder
+from seatcast.session import get_session, work_folder
 from seatcast.sources import files
 
 
@@ -55,6 +59,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add ``shard`` and ``slot``, so that every shard mirrors the mixture and repeats lie apart.
 
     Every row is placed, and null is a source like any other. Columns of those names are replaced.
+    The rows come in that order, so the stored files can be read straight through.
     """
     return interleave_into_shards(docs, recipe.SHARDS)
 
@@ -85,3 +90,29 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 stage(spark, docs, sf_dir).write.parquet(staged)
         docs = spark.read.parquet(stored)
     return docs
+
+
+def funnel(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Per source, how many ``documents`` a finished run took in, and how many left each stage."""
+    tables = {"documents": recipe.read_table(spark, sf_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES}
+    named = (docs.select("source", F.lit(name).alias("stage")) for name, docs in tables.items())
+    counts = (F.count_if(F.col("stage") == name).alias(name) for name in tables)
+    return functools.reduce(DataFrame.union, named).groupBy("source").agg(*counts)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder of the stages; a rerun resumes")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or get_session()
+    run(spark, options.data, options.output)
+    report = f"{options.output}/funnel"
+    with files.publishing(spark, report) as staged:
+        funnel(spark, options.data, options.output).write.parquet(staged)
+    spark.read.parquet(report).orderBy(F.desc("documents"), "source").show()
+
+
+if __name__ == "__main__":
+    main()
