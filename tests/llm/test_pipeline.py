@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from seatcast.llm import queries
 from seatcast.llm.recipe import read_table
-from tests.llm.corpus import odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 
 def ids_of(frame) -> Counter:
@@ -30,6 +30,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path,
     assert mixed.keys() < clean.keys() and set(mixed.values()) == {1, 2}
     assert sharded == mixed and final.select("shard", "slot").distinct().count() == mixed.total()
 
+    corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
+    totals = spark.read.parquet(str(tmp_path / "funnel")).groupBy().sum().first()
+    assert list(totals) == [stage.count() for stage in (docs, *stored)]
+
     (tmp_path / "sharding" / "_SUCCESS").unlink()
     finished = [(name, None) for name, _ in corpus_pipeline.STAGES[:-1]]
     places = sorted(final.select("shard", "slot", "doc_id").collect())
@@ -57,3 +61,51 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, request,
     drawn = Counter(row.doc_id for row in rows)
     assert drawn - Counter(kept) == Counter(kept & {None, 7, 9}) and drawn[8] == (8 in kept)
     assert all(row[:4] in odd_rows() and row.epoch == "theirs" for row in rows)
+
+
+# The insults are invented words.
+INSULTING = [(100 + n, f"{prose(100 + n, 40)} grobnik snarfle", "en", "web") for n in range(40)]
+CIVIL = [(200 + n, prose(200 + n, 42), "en", "web") for n in range(120)]
+MIXED_ROWS = [*odd_rows(), *INSULTING, *CIVIL]
+
+
+@pytest.fixture(scope="module")
+def side_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("side-tables")
+    labels = [(row[0], int(row in INSULTING)) for row in MIXED_ROWS] + [(1, None)]
+    items = [(1, prose(8, 30)), (None, prose(5, 30)), (2, None), (3, "")]
+    for name, rows, schema in [
+        ("labels", labels, "doc_id long, toxic int"),
+        ("benchmark", items, "item_id long, text string"),
+    ]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def after_stage(spark, name: str, side_tables: str) -> Counter:
+    """The rows that one stage makes of the odd ones, which no earlier stage has tidied up."""
+    docs = with_clashes(documents(spark, MIXED_ROWS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, side_tables).drop("shard", "slot")
+    assert result.dtypes == docs.dtypes
+    rows, extras = result.collect(), docs.first()[4:]
+    assert all(row[4:] == extras for row in rows)
+    return Counter(row[:4] for row in rows)
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("toxicity", INSULTING),
+        ("near_duplicates", [odd_rows()[place] for place in (2, 3, 5, 6)]),
+        ("decontamination", [row for row in odd_rows() if row[1] in (prose(5), prose(8))]),
+        ("sharding", []),
+    ],
+)
+def test_each_stage_alone_drops_only_its_own_rows(spark, side_tables, name, dropped):
+    assert after_stage(spark, name, side_tables) == Counter(MIXED_ROWS) - Counter(dropped)
+
+
+def test_mixing_alone_draws_repeated_rows_together(spark, side_tables):
+    given, drawn = Counter(MIXED_ROWS), after_stage(spark, "mixing", side_tables)
+    assert all(times in (given[row], 2 * given[row]) for row, times in drawn.items())
+    assert drawn[7, prose(7), "fr", "news"] == 4
