@@ -12,7 +12,7 @@ from seatcast.llm.batches import over_texts
 from seatcast.llm.components import connected_components
 from seatcast.llm.rows import document_key, packed, row_hash, unpacked
 from seatcast.llm.vantage import SHARD_SIZE, spanning_links
-from seatcast.operators.joins import lookup_join
+from seatcast.operators.joins import broadcast_if_small, lookup_join
 from seatcast.session import materialize
 
 SHINGLE_WORDS = 4
@@ -96,9 +96,20 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that of smallest id.
 
     Null ids come last. Among rows that share the id, the choice depends only on their content.
-    All columns are kept, whatever their names.
+    All columns are kept, whatever their names. The rows are filtered where they lie, and are
+    shuffled only if the keys of those that go are too many to broadcast.
     """
-    _, _, firsts = _grouped(docs, shingle_words, max_distance, shard_size)
-    rows = packed(docs, first=document_key()).groupBy("first")
-    unique = rows.agg(F.min_by("row", row_hash()).alias("row"))
-    return unpacked(unique.join(firsts, "first", "left_semi"))
+    printed, _, firsts = _grouped(docs, shingle_words, max_distance, shard_size)
+    winners = firsts.selectExpr("first AS key", "true AS wins")
+    keys = printed.groupBy("key").count().join(winners, "key", "left")
+    contested = materialize(keys.where("wins IS NULL OR count > 1"))
+    rows = packed(docs, key=document_key())
+
+    def against(listed: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, broadcast_if_small(listed.select("key"), F.lit(64)), ["key"], how)
+
+    kept, repeated = against(contested, "left_anti"), contested.where("wins")
+    if not repeated.isEmpty():
+        copies = against(repeated, "left_semi").groupBy("key")
+        kept = kept.unionByName(copies.agg(F.min_by("row", row_hash()).alias("row")))
+    return unpacked(kept)

@@ -99,7 +99,9 @@ def test_odd_rows_are_grouped_by_their_own_texts(odd, empty):
     assert near_duplicate_groups(empty).isEmpty() and drop_near_duplicates(empty).isEmpty()
 
 
-def test_one_unchanged_row_of_each_group_stays(odd):
+@pytest.mark.parametrize("join", ["broadcast", "merge"])
+def test_one_unchanged_row_of_each_group_stays(odd, monkeypatch, join):
+    monkeypatch.setattr("seatcast.llm.simhash.broadcast_if_small", lambda keys, _: keys.hint(join))
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns
     expected = {row for row in odd_rows() if row[0] not in (3, 4, 6)}
