@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.functions.scores import predicted_class, sigmoid
-from seatcast.jobs.recipes import EXACT_STUMPS, PRODUCTION, BoostingRecipe
+from seatcast.jobs.recipes import EXACT_STUMPS, LEAFWISE, PRODUCTION, BoostingRecipe
 from seatcast.jobs.reporting import JobResult, build_report
 from seatcast.models.boosting import fit_boosted_trees
 from seatcast.models.cross_validation import CrossValidation
 from seatcast.models.growth import BoostingSettings
 from seatcast.models.tree_scoring import margin, staged_margins
-from seatcast.models.trees import Split, TreeEnsemble
+from seatcast.models.trees import Node, Split, TreeEnsemble, numbered_nodes
 from seatcast.models.tuning import FULL_SEARCH, best_trial, tune
 from seatcast.operators import metrics
 from seatcast.operators.joins import with_empty_groups
@@ -25,6 +25,9 @@ from seatcast.sources import files
 _STUMP_SCHEMA = """round int, predictor string, threshold double, left_levels array<string>,
     left_value double, right_value double, left_rows bigint, right_rows bigint"""
 
+_NODE_SCHEMA = """round int, node bigint, n_rows bigint, predictor string, threshold double,
+    levels array<string>, gain double, value double"""
+
 _TRIAL_SCHEMA = """trial int, stage string, n_rounds int, num_leaves int, feature_fraction double,
     bagging_fraction double, bagging_freq int, lambda_l1 double, lambda_l2 double,
     min_leaf_rows int, cv_error double, is_best boolean"""
@@ -70,7 +73,7 @@ def split_importance(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
 def stump_table(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
     """A model of two-leaf trees, one row each, after a row 0 that holds the starting log-odds."""
     if not model.is_additive:
-        raise ValueError("only two-leaf trees fit in one row each: use to_json() for deeper ones")
+        raise ValueError("only two-leaf trees fit in one row each: use node_table for deeper ones")
     rows = [(0, None, None, None, model.base, None, None, None)]
     for number, tree in enumerate(model.trees, 1):
         if isinstance(tree, Split):
@@ -81,6 +84,35 @@ def stump_table(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
     return spark.createDataFrame(rows, _STUMP_SCHEMA)
 
 
+def node_table(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
+    """Trees of any shape, a row per node. Node n sends passing rows to 2n and others to 2n + 1."""
+
+    def stated(node: Node) -> tuple:
+        if isinstance(node, Split):
+            return node.predictor, node.threshold, node.levels, node.gain, None
+        return None, None, None, None, node.value
+
+    rows = [
+        (tree_number, number, node.rows, *stated(node))
+        for tree_number, tree in enumerate(model.trees, 1)
+        for number, node in numbered_nodes(tree)
+    ]
+    return spark.createDataFrame(rows, _NODE_SCHEMA)
+
+
+def train_and_store(cohort: DataFrame, path: str, recipe: BoostingRecipe = LEAFWISE) -> None:
+    """Fit on all of an enriched cohort, and store the model at ``path`` for runs that only score.
+
+    Unless both outcomes occur there is nothing to tell apart, and the model has no trees.
+    """
+    recipe.require_in(cohort.columns, "training")
+    rows = materialize(cohort.select(*recipe.predictors, "yield"))
+    model = fit_boosted_trees(rows, recipe.predictors, recipe.settings)
+    if rows.select("yield").distinct().count() < 2:
+        model = replace(model, trees=())
+    files.publish_text(cohort.sparkSession, path, model.to_json())
+
+
 def tree_numbers(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
     return spark.range(1, len(model.trees) + 1, numPartitions=1).selectExpr("int(id) AS n_trees")
 

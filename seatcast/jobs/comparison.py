@@ -43,20 +43,17 @@ def compare_families(
         rows = materialize(enriched.select(*recipe.predictors, "yield"))
         return sigmoid(margin(fit_boosted_trees(rows, recipe.predictors, recipe.settings)))
 
-    def logistic() -> Column:
-        model, _ = fit_logistic(train, recipes.LOGISTIC_NUMBERS, recipes.LOGISTIC_CATEGORIES)
-        return sigmoid(model.margin())
-
-    by_trees, *by_numbers = concurrently(
+    by_trees, logistic, linear, network, rate = concurrently(
         cohort.sparkSession,
         boosted,
-        logistic,
-        lambda: least_squares(Moments.of(train, recipes.SIX_FLAGS)).margin(),
-        lambda: fit_wide(train).probability(),
-        lambda: F.lit(train.agg(F.coalesce(F.avg("yield"), F.lit(0.5))).first()[0]),
+        lambda: fit_logistic(train, recipes.LOGISTIC_NUMBERS, recipes.LOGISTIC_CATEGORIES),
+        lambda: least_squares(Moments.of(train, recipes.SIX_FLAGS)),
+        lambda: fit_wide(train),
+        lambda: train.agg(F.coalesce(F.avg("yield"), F.lit(0.5))).first()[0],
     )
-    scored = test.withColumns(dict(zip(FAMILIES[1:], by_numbers)))
-    scored = geography.with_tree_inputs(scored).withColumn(FAMILIES[0], by_trees)
+    scored = network.with_probability(logistic.with_probability(test, "logistic"), "wide_network")
+    scored = scored.withColumns({"linear": linear.margin(), "constant": F.lit(rate)})
+    scored = geography.with_tree_inputs(scored).withColumn("boosted", by_trees)
     scores = scored.unpivot("yield", list(FAMILIES), "family", "score")
     measured = metrics.evaluate(scores, "score", ["family"])
     families = listed_values(cohort.sparkSession, "family", FAMILIES)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.functions.scores import predicted_class
@@ -12,7 +12,7 @@ from seatcast.jobs.recipes import WIDE_PREDICTORS
 from seatcast.jobs.reporting import JobResult, build_report
 from seatcast.models.network import NetworkSettings, TrainedNetwork, fit_networks
 from seatcast.operators import metrics
-from seatcast.operators.encoding import Vocabulary
+from seatcast.operators.encoding import Dictionary, dense
 from seatcast.operators.joins import number_copies
 from seatcast.operators.sampling import TEST, holdout_split, rows_of, stratified_folds
 from seatcast.plans.numeric import with_numbered_grades
@@ -21,14 +21,15 @@ from seatcast.session import concurrently, materialize
 
 @dataclass(frozen=True)
 class WideModel:
-    """A trained network, with the numbers and the vocabulary that make up its inputs."""
+    """A trained network, with the numbers and the dictionary that make up its inputs."""
 
     numbers: Sequence[str]
-    vocabulary: Vocabulary
+    dictionary: Dictionary
     trained: TrainedNetwork
 
-    def probability(self) -> Column:
-        return self.trained.last.probability(self.vocabulary.one_hot_vector(self.numbers))
+    def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        encoded = self.dictionary.with_one_hot(rows, self.numbers, name)
+        return encoded.withColumn(name, self.trained.last.probability(dense(name)))
 
 
 def fit_wide(
@@ -42,14 +43,14 @@ def fit_wide(
     """
     categories = [name for name in predictors if dict(rows.dtypes)[name] == "string"]
     numbers = [name for name in predictors if name not in categories]
-    vocabulary, examples = concurrently(
+    dictionary, examples = concurrently(
         rows.sparkSession,
-        lambda: Vocabulary.learn(rows, categories),
+        lambda: Dictionary.learn(rows, categories),
         lambda: materialize(number_copies(rows.select("id", "yield", "split", *predictors))),
     )
     key = ["id", "copy"]
-    [trained] = fit_networks(examples, key, numbers, "split", [TEST], settings, vocabulary)
-    return WideModel(numbers, vocabulary, trained)
+    [trained] = fit_networks(examples, key, numbers, "split", [TEST], settings, dictionary)
+    return WideModel(numbers, dictionary, trained)
 
 
 def _split_rows(
@@ -83,11 +84,10 @@ def wide_forecast(
     rows = _split_rows(numeric, holdout)
     model = fit_wide(rows, settings)
 
-    probability = model.probability().alias("probability")
-    test = materialize(rows_of(rows, TEST).select("yield", probability))
+    test = materialize(model.with_probability(rows_of(rows, TEST)).select("yield", "probability"))
     shown = ("school", "scholar_grade", "accepted_first_rank", "had_enrolled_sib", "commute_time")
-    offers = with_numbered_grades(open_offers)
-    forecast = materialize(offers.select("round_app_id", *shown, probability))
+    offers = model.with_probability(with_numbered_grades(open_offers))
+    forecast = materialize(offers.select("round_app_id", *shown, "probability"))
     report = build_report(
         numeric.sparkSession,
         epochs=[asdict(epoch) for epoch in model.trained.history],

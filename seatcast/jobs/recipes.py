@@ -85,6 +85,12 @@ EXACT_STUMPS = replace(
     PRODUCTION.settings, feature_fraction=1.0, bagging_freq=0, max_bins=None, group_levels=False
 )
 
+# Trees of 31 leaves and any depth, with no penalty and nothing left to chance or to binning.
+EXACT_LEAFWISE = BoostingSettings(
+    max_bins=None, group_levels=False, min_gain=1e-9, min_curvature=1e-100, step_without_split=True
+)
+LEAFWISE = replace(PRODUCTION, settings=EXACT_LEAFWISE)
+
 EVENT_FLAGS = ("orientation_rsvp", "virtual_event_attended", "in_person_event_attended")
 
 # The richer model and its tuned settings. Event flags cover the whole season, so it suits

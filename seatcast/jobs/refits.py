@@ -1,11 +1,10 @@
 """Questions that are answered by fitting the production model again on other rows or predictors.
 
-The fits are independent, so they run at the same time.
+All the models of one question are fitted in the same passes over the data.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +13,12 @@ from seatcast.config import Season
 from seatcast.functions.scores import adjust_segment, sigmoid
 from seatcast.jobs.boosted import split_rows
 from seatcast.jobs.recipes import ALL_PREDICTORS, PRODUCTION, BoostingRecipe
-from seatcast.models.boosting import fit_boosted_trees
+from seatcast.models.boosting import Variant, fit_variants
 from seatcast.models.tree_scoring import margin
-from seatcast.models.trees import TreeEnsemble
 from seatcast.operators import metrics
 from seatcast.operators.joins import lookup_join
 from seatcast.operators.sampling import TEST, TRAIN, repeated_folds, rows_of
-from seatcast.session import concurrently, materialize
+from seatcast.session import materialize
 
 
 def out_of_fold_predictions(
@@ -31,11 +29,8 @@ def out_of_fold_predictions(
     applicants = repeated_folds(rows.select("id").distinct(), ["id"], folds, 1, recipe.holdout.seed)
     rows = materialize(lookup_join(rows, applicants.drop("repetition"), ["id"]))
 
-    def fit_without(fold: int) -> TreeEnsemble:
-        others = rows.where(F.col("fold") != fold)
-        return fit_boosted_trees(others, recipe.predictors, recipe.settings)
-
-    models = concurrently(cohort.sparkSession, *(partial(fit_without, f) for f in range(folds)))
+    without = [Variant(recipe.predictors, F.col("fold") != fold) for fold in range(folds)]
+    models = fit_variants(rows, without, recipe.settings)
     margins = (F.when(F.col("fold") == fold, margin(model)) for fold, model in enumerate(models))
     return rows.withColumn("margin", F.coalesce(*margins)).withColumn(
         "probability", sigmoid(F.col("margin"))
@@ -79,8 +74,8 @@ def predictor_ablation(
         *(("add", name, [*own, name]) for name in others),
     ]
     rows = split_rows(cohort, replace(recipe, predictors=(*own, *others)))
-    fit = partial(fit_boosted_trees, rows_of(rows, TRAIN), settings=recipe.settings)
-    models = concurrently(spark, *(partial(fit, predictors) for *_, predictors in variants))
+    asked = [Variant(predictors) for *_, predictors in variants]
+    models = fit_variants(rows_of(rows, TRAIN), asked, recipe.settings)
 
     margins = F.posexplode(F.array(*map(margin, models))).alias("variant", "margin")
     scored = rows_of(rows, TEST).select("yield", margins).withColumn("p", sigmoid(F.col("margin")))

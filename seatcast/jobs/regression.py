@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.functions.scores import predicted_class, sigmoid
+from seatcast.functions.scores import predicted_class
 from seatcast.jobs.recipes import LOGISTIC_CATEGORIES, LOGISTIC_NUMBERS, SIX_FLAGS, Holdout
 from seatcast.jobs.reporting import JobResult, build_report
 from seatcast.models.linear import Moments, Priors, least_squares, mean_field_posterior
@@ -24,25 +24,48 @@ def logistic_holdout(
     """Every row's prediction by a model of the training rows, with its loss curve and accuracy."""
     rows = materialize(numeric.select("id", "yield", *numbers, *categories))
     rows = holdout_split(rows, "id", holdout.fraction, holdout.seed)
-    model, losses = fit_logistic(rows_of(rows, TRAIN), numbers, categories)
-    scored = rows.select("id", "yield", "split", sigmoid(model.margin()).alias("probability"))
-    report = build_report(
-        numeric.sparkSession,
-        training_loss=[{"iteration": n, "log_loss": loss} for n, loss in enumerate(losses)],
-        quality=metrics.losses(scored, "probability", ["split"]),
-    )
+    model = fit_logistic(rows_of(rows, TRAIN), numbers, categories)
+    scored = model.with_probability(rows).select("id", "yield", "split", "probability")
+    quality = metrics.losses(scored, "probability", ["split"])
+    report = build_report(numeric.sparkSession, **model.progress(), quality=quality)
     return JobResult(scored.withColumn("predicted", predicted_class(F.col("probability"))), report)
 
 
 def odds_ratios(numeric: DataFrame, predictors: Sequence[str] = LOGISTIC_NUMBERS) -> DataFrame:
     """Each term's maximum-likelihood log-odds per unit, and the factor it puts on the odds."""
-    model, _ = fit_logistic(numeric, predictors)
+    model = fit_logistic(numeric, predictors).numbers
     terms = numeric.sparkSession.createDataFrame(
         list(model.terms.items()), "term string, coefficient double"
     )
     return terms.withColumn("odds_ratio", F.exp("coefficient"))
 
 
+def adjusted_effects(
+    numeric: DataFrame,
+    categories: Sequence[str],
+    numbers: Sequence[str] = LOGISTIC_NUMBERS,
+    priors: Priors = Priors(),
+) -> JobResult:
+    """How each number and each level shifts the log-odds of attending when all else is equal.
+
+    A row has the ``term``, its ``level`` if it is a category, the ``n_rows`` and ``n_yields``
+    behind it, and its ``weight``. The priors draw levels with few rows towards no effect, so even
+    the rarest has a finite weight of its own. The report follows the fit. No rows give no rows.
+    """
+    spark, rows = numeric.sparkSession, materialize(numeric.select("yield", *numbers, *categories))
+    model = fit_logistic(rows, numbers, categories, priors=priors)
+    totals = (F.count("*").alias("n_rows"), F.sum("yield").alias("n_yields"))
+    n_rows, n_yields = rows.agg(*totals).first()
+    overall = spark.createDataFrame(
+        [(term, None, n_rows, n_yields, w) for term, w in model.numbers.terms.items() if n_rows],
+        "term string, level string, n_rows bigint, n_yields bigint, weight double",
+    )
+    levels = rows.unpivot("yield", list(categories), "term", "level").groupBy("term", "level")
+    weights = model.levels.table.selectExpr("feature AS term", "level", "weight")
+    by_level = levels.agg(*totals).join(weights, ["term", "level"])
+    return JobResult(overall.unionByName(by_level), build_report(spark, **model.progress()))
+
+
 def logistic_descent(numeric: DataFrame, flags: Sequence[str] = SIX_FLAGS) -> DataFrame:
     """The state of a logistic model at every fiftieth of a thousand gradient steps."""
     return numeric.sparkSession.createDataFrame(

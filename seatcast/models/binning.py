@@ -6,18 +6,21 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatcast.operators.encoding import Vocabulary, with_interval
-from seatcast.operators.joins import lookup_join
+from seatcast.operators.encoding import Dictionary, level_counts, with_interval
 from seatcast.session import concurrently, materialize
 
 
-def _numeric_edges(
-    frame: DataFrame, names: Sequence[str], max_bins: int | None
-) -> dict[str, np.ndarray]:
+def _finite(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The numbers, with null for those that no threshold can send left."""
+    return frame.selectExpr(
+        *(f"if(`{name}` < double('inf'), double(`{name}`), NULL) AS `{name}`" for name in names)
+    )
+
+
+def _quantile_edges(frame: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, np.ndarray]:
     """Each column's values, or as many of them as end ``max_bins`` bins of about equal rows.
 
     The edges are exact quantiles, from running counts inside ranges of the values and over the
@@ -25,35 +28,34 @@ def _numeric_edges(
     """
     if not names:
         return {}
-    numbers = frame.selectExpr(
-        *(f"if(`{name}` < double('inf'), double(`{name}`), NULL) AS `{name}`" for name in names)
+    values = level_counts(_finite(frame, names), names, "double").toDF("name", "value", "count")
+    ranged, column = values.repartitionByRange("name", "value"), Window.partitionBy("name")
+    counts = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    totals = counts.groupBy("name", "range").agg(
+        F.sum("count").alias("n"), F.count("*").alias("values")
+    )
+    offsets = totals.select(
+        "name",
+        "range",
+        (F.sum("n").over(column.orderBy("range")) - F.col("n")).alias("before"),
+        F.sum("n").over(column).alias("n_rows"),
+        F.sum("values").over(column).alias("n_values"),
+    )
+    inside = F.sum("count").over(Window.partitionBy("name", "range").orderBy("value"))
+    ends_a_bin = f"reached * {max_bins} div n_rows > (reached - count) * {max_bins} div n_rows"
+    edges = (
+        counts.join(offsets, ["name", "range"])
+        .withColumn("reached", F.col("before") + inside)
+        .where(f"n_values <= {max_bins} OR {ends_a_bin}")
     )
-    values = numbers.unpivot([], list(names), "name", "value").dropna()
-    edges = values.groupBy("name", "value").count()
-    if max_bins is not None:
-        ranged, column = edges.repartitionByRange("name", "value"), Window.partitionBy("name")
-        counts = materialize(ranged.withColumn("range", F.spark_partition_id()))
-        totals = counts.groupBy("name", "range").agg(
-            F.sum("count").alias("n"), F.count("*").alias("values")
-        )
-        offsets = totals.select(
-            "name",
-            "range",
-            (F.sum("n").over(column.orderBy("range")) - F.col("n")).alias("before"),
-            F.sum("n").over(column).alias("n_rows"),
-            F.sum("values").over(column).alias("n_values"),
-        )
-        inside = F.sum("count").over(Window.partitionBy("name", "range").orderBy("value"))
-        ends_a_bin = f"reached * {max_bins} div n_rows > (reached - count) * {max_bins} div n_rows"
-        edges = (
-            counts.join(offsets, ["name", "range"])
-            .withColumn("reached", F.col("before") + inside)
-            .where(f"n_values <= {max_bins} OR {ends_a_bin}")
-        )
     of, value = (c.to_numpy() for c in edges.select("name", "value").toArrow().columns)
     return {name: np.sort(value[of == name]) for name in names}
 
 
+def bin_column(predictor: str) -> str:
+    return f"bin_{predictor}"
+
+
 class Bins(NamedTuple):
     """All that growing a tree needs to know of a predictor."""
 
@@ -65,11 +67,14 @@ class Bins(NamedTuple):
 class Binning:
     """Numbers get ascending intervals; texts get bin 0 for null and then a bin per level.
 
-    Every predictor has one last bin for all other values, which no split sends left.
+    Every predictor has one last bin for all other values, which no split sends left. Texts'
+    ``levels``, and the ``values`` of numbers that get a bin for each, stay tables. Only a bounded
+    number of quantile ``edges`` is held here.
     """
 
     predictors: tuple[str, ...]
-    vocabulary: Vocabulary
+    levels: Dictionary
+    values: Dictionary
     edges: Mapping[str, np.ndarray]
 
     @classmethod
@@ -88,43 +93,51 @@ class Binning:
         types = dict(frame.dtypes)
         texts = [name for name in predictors if types[name] == "string"]
         numbers = [name for name in predictors if name not in texts]
-        vocabulary, edges = concurrently(
+        exact, cut = (numbers, []) if max_bins is None else ([], numbers)
+        learned = concurrently(
             frame.sparkSession,
-            lambda: Vocabulary.learn(frame, texts, min_level_rows),
-            lambda: _numeric_edges(frame, numbers, max_bins),
+            lambda: Dictionary.learn(frame, texts, min_level_rows),
+            lambda: Dictionary.learn(_finite(frame, exact), exact, kind="double"),
+            lambda: _quantile_edges(frame, cut, max_bins),
         )
-        return cls(tuple(predictors), vocabulary, edges)
+        return cls(tuple(predictors), *learned)
 
     @cached_property
     def columns(self) -> list[str]:
-        return [f"bin_{name}" for name in self.predictors]
+        return [bin_column(name) for name in self.predictors]
 
-    @cached_property
-    def bins(self) -> tuple[Bins, ...]:
-        return tuple(
-            Bins(len(self.edges[name]) + 1, False)
-            if name in self.edges
-            else Bins(len(self.vocabulary.levels[name]) + 2, True)
-            for name in self.predictors
-        )
+    def bins(self, predictors: Sequence[str]) -> tuple[Bins, ...]:
+        known = {name: Bins(len(edges) + 1, False) for name, edges in self.edges.items()}
+        known |= {name: Bins(size + 1, False) for name, size in self.values.sizes.items()}
+        known |= {name: Bins(size + 2, True) for name, size in self.levels.sizes.items()}
+        return tuple(known[name] for name in predictors)
 
     def with_bins(self, frame: DataFrame) -> DataFrame:
-        """Add one column of bin numbers per predictor."""
-        for name, column in zip(self.predictors, self.columns):
-            if name in self.edges:
-                frame = with_interval(frame, name, self.edges[name], column)
-                continue
-            levels = pa.array(self.vocabulary.levels[name], pa.string())
-            codes = pa.table({name: levels, column: np.arange(len(levels), dtype=np.int32) + 1})
-            unlisted = F.when(F.isnull(name), 0).otherwise(len(levels) + 1)
-            frame = lookup_join(frame, frame.sparkSession.createDataFrame(codes), [name])
-            frame = frame.withColumn(column, F.coalesce(column, unlisted))
-        return frame
-
-    def describe(self, feature: int, left_bins: np.ndarray) -> dict:
-        """The predictor and the threshold or levels that select ``left_bins``."""
-        name = self.predictors[feature]
-        if name in self.edges:
-            return {"predictor": name, "threshold": float(self.edges[name][left_bins.max()])}
-        levels = (None, *self.vocabulary.levels[name])
-        return {"predictor": name, "levels": tuple(levels[bin_] for bin_ in left_bins)}
+        """Add one column of bin numbers per predictor to the rows that the bins were learned on."""
+        for name, edges in self.edges.items():
+            frame = with_interval(frame, name, edges, bin_column(name))
+        for dictionary in (self.values, self.levels):
+            frame = dictionary.with_codes(frame, bin_column(""))
+        after_null = {
+            bin_column(name): F.when(F.isnull(name), 0).otherwise(F.col(bin_column(name)) + 1)
+            for name in self.levels.sizes
+        }
+        return frame.withColumns(after_null)
+
+    def describe(self, tests: Sequence[tuple[str, list[int]]]) -> list[dict]:
+        """For each predictor and its ascending left bins, the threshold or levels that select them.
+
+        Only the levels and values that the tests name are fetched from their tables.
+        """
+        by_level = [test for test in tests if test[0] in self.levels.sizes]
+        by_value = [test for test in tests if test[0] in self.values.sizes]
+        known = self.levels.levels_of({(name, own - 1) for name, left in by_level for own in left})
+        known |= self.values.levels_of({(name, left[-1]) for name, left in by_value})
+
+        def stated(name: str, left: list[int]) -> dict:
+            if name in self.levels.sizes:
+                return {"levels": tuple(known[name, own - 1] if own else None for own in left)}
+            edge = self.edges[name][left[-1]] if name in self.edges else known[name, left[-1]]
+            return {"threshold": float(edge)}
+
+        return [{"predictor": name, **stated(name, left)} for name, left in tests]

@@ -1,9 +1,12 @@
 """Gradient-boosted trees for a 0/1 label, fitted by summing histograms over the cluster.
 
-One ``groupBy`` turns the training rows into cells: distinct combinations of bins and label, with
-their row counts. However many rows there are, and however skewed, there are no more cells than
-combinations. The cells are sharded and cached, and every tree level is one pass over the shards.
-A pass can serve many models: those of several candidate settings, each on many folds.
+One ``groupBy`` turns the training rows into cells. However many rows there are, and however skewed,
+there are no more cells than combinations of bins. The cells are sharded and cached, and each keeps
+its margin, gradient and node between passes. In a pass every shard moves its cells through the
+newest splits and measures the new nodes; the sums over the shards decide the next splits.
+
+A pass serves many models. A *group* of models learns from the same cells, each holding out other
+rows, and every group is fitted with every *candidate* setting.
 """
 
 import math
@@ -14,10 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.models.binning import Binning, Bins
+from seatcast.models.binning import Binning, Bins, bin_column
+from seatcast.models.cells import Cells, Standing, with_cell_hash
 from seatcast.models.growth import BoostingSettings, Grove
 from seatcast.models.trees import Leaf, TreeEnsemble
 from seatcast.operators.metrics import LABEL
@@ -26,209 +31,268 @@ from seatcast.session import materialize
 
 _RATE_CLIP = 1e-12
 
+# The histograms of up to this many models are added up where the application runs.
+_FEW_MODELS = 16
 
-def integer_type(largest: int) -> np.dtype:
-    """The narrowest signed type that holds the numbers from 0 to ``largest``."""
-    return np.min_scalar_type(-1 - int(largest))
+_TREES_PER_REPORT = 5
 
+# What storing a shard and starting a step cost, each as a number of cells moved and measured.
+_STORE_COST, _STEP_COST = 2_500_000, 12_000
 
-def with_cell_hash(cells: DataFrame, binning: Binning) -> DataFrame:
-    return cells.withColumn("hash", F.xxhash64(*binning.columns, "label"))
 
+def _log_odds(totals: Sums) -> np.ndarray:
+    positives, rows = totals
+    rate = np.where(rows > 0, positives / np.maximum(rows, 1), 0.5).clip(_RATE_CLIP, 1 - _RATE_CLIP)
+    return np.log(rate / (1 - rate))
 
-@dataclass(frozen=True)
-class Cells:
-    """A shard of cells, as one ``group`` of folds sees it.
 
-    The model of the group's f-th fold does not learn from ``held_out[f]`` of a cell's ``rows``.
-    ``margins`` holds, for each candidate, the log-odds by (fold, cell) as they were last stored.
-    """
+class Key(NamedTuple):
+    candidate: int
+    group: int
 
-    bins: np.ndarray
-    label: np.ndarray
-    hash: np.ndarray
-    rows: np.ndarray
-    held_out: np.ndarray
-    group: int = 0
-    margins: Mapping[int, np.ndarray] = field(default_factory=dict)
-
-    @classmethod
-    def pack(cls, columns: Sequence[str], _number: int, table: pa.Table) -> "Cells":
-        """For a single model, which holds nothing out."""
-        bins = np.stack([table[column].to_numpy() for column in columns])
-        label, hashes, rows = (table[name].to_numpy() for name in ("label", "hash", "rows"))
-        bins, nothing = bins.astype(integer_type(bins.max())), np.zeros((1, len(rows)), np.int8)
-        return cls(bins, label.astype(np.int8), hashes.view(np.uint64), rows, nothing)
-
-    def bag(self, settings: BoostingSettings, tree_number: int) -> np.ndarray:
-        """By (fold, cell), how many rows a tree learns from.
-
-        Each cell gives its share, rounded up or down at random. The draw depends on nothing but
-        the seed and the cell itself, so neither sharding nor held-out rows have a bearing on it.
-        """
-        rows = self.rows.astype(float) - self.held_out
-        if settings.bagging_freq == 0 or settings.bagging_fraction == 1:
-            return rows
-        random = np.random.default_rng([settings.seed, tree_number // settings.bagging_freq, 1])
-        chance = (self.hash * (random.integers(1 << 64, dtype=np.uint64) | 1) >> 32) / 2**32
-        return np.floor(rows * settings.bagging_fraction + chance)
-
-    def held_out_figures(self, margins: np.ndarray) -> np.ndarray:
-        """By (figure, fold): the held-out rows, how many are misclassified, and their log loss."""
-        places = np.flatnonzero(self.held_out != 0)
-        fold, cell = np.divmod(places, len(self.rows))
-        rows, margin, label = self.held_out.take(places), margins.take(places), self.label[cell]
-        figures = (1, (margin > 0) != label, np.logaddexp(0, margin) - margin * label)
-        return np.array([np.bincount(fold, rows * each, len(margins)) for each in figures], float)
+
+class Progress(NamedTuple):
+    """The held-out ``figures`` after ``n_trees``, and the ``next_trees`` unless all are there."""
+
+    n_trees: int
+    figures: np.ndarray
+    next_trees: Grove | None
 
 
 @dataclass(frozen=True)
 class _Models:
-    """One candidate's models for one group of folds, while tree ``number`` is ``growing``.
+    """One candidate's models of one group, with ``n_trees`` finished and ``grove`` last grown."""
 
-    Their margins are ``base``, or else those stored with the cells, plus the ``recent`` trees.
-    """
-
-    candidate: int
     settings: BoostingSettings
     bins: Sequence[Bins]
-    base: np.ndarray | None
-    growing: Grove
-    number: int = 0
-    recent: tuple[Grove, ...] = ()
-
-    def _features(self) -> list[int]:
-        random = np.random.default_rng([self.settings.seed, self.number])
+    base: np.ndarray
+    n_trees: int = 0
+    grove: Grove | None = None
+    figures: np.ndarray | None = None
+
+    @property
+    def _at_roots(self) -> bool:
+        return self.grove is None or len(self.grove.frontier) == 0
+
+    def _feature_sizes(self) -> dict[int, int]:
+        """The features that the growing trees may split on, with their numbers of bins."""
+        random = np.random.default_rng([self.settings.seed, self.n_trees])
         count = self.settings.features_per_tree(len(self.bins))
-        return sorted(random.permutation(len(self.bins))[:count].tolist())
-
-    def margins(self, cells: Cells) -> np.ndarray:
-        start = cells.margins[self.candidate] if self.base is None else self.base[:, None]
-        margins = np.broadcast_to(start, cells.held_out.shape).copy()
-        for grove in self.recent:
-            margins += grove.value.take(grove.leaves(cells.bins))
-        return margins
-
-    def measure(self, cells: Cells) -> Sums:
-        """The held-out figures of the finished trees, then the frontier's histograms."""
-        margins = self.margins(cells)
-        unfinished = self.number < self.settings.n_rounds
-        histograms = self._histograms(cells, margins) if unfinished else ()
-        return [cells.held_out_figures(margins), *histograms]
-
-    def _histograms(self, cells: Cells, margins: np.ndarray) -> Iterator[np.ndarray]:
-        # Cells that are in no frontier node go to one more slot, which is then cut off.
-        nodes = len(self.growing.frontier)
-        slot_of = np.full(len(self.growing.child), nodes)
-        slot_of[self.growing.frontier] = np.arange(nodes)
-        slot = slot_of.take(self.growing.leaves(cells.bins))
-        rows, chance = cells.bag(self.settings, self.number), 1 / (1 + np.exp(-margins))
-        statistics = (rows * (chance - cells.label), rows * chance * (1 - chance), rows)
-        for feature in self._features():
-            size = self.bins[feature].size
-            place = (slot * size + cells.bins[feature]).ravel()
-            sums = [np.bincount(place, each.ravel(), nodes * size) for each in statistics]
-            yield np.stack([each[: nodes * size] for each in sums]).reshape(3, nodes, size)
-
-    def choose(self, sums: Sums) -> tuple[np.ndarray, Grove | None]:
+        drawn = sorted(random.permutation(len(self.bins))[:count].tolist())
+        return {feature: self.bins[feature].size for feature in drawn}
+
+    def move(self, cells: Cells, standing: Standing | None) -> Standing:
+        """The cells after the last step, or before the first."""
+        if self.grove is None:
+            return Standing(np.broadcast_to(self.base[:, None], cells.held_out.shape))
+        return standing.after(cells, self.grove)
+
+    def measure(self, cells: Cells, standing: Standing) -> Standing:
+        """The moved cells with the histograms that the next step needs."""
+        if self.n_trees == self.settings.n_rounds:
+            return standing
+        if self._at_roots:
+            bag = cells.bag(self.settings, self.n_trees)
+            return standing.at_roots(cells, bag, self._feature_sizes())
+        return standing.at_frontier(cells, self.grove, self._feature_sizes())
+
+    def step(self, sums: Sums) -> tuple["_Models | None", list[Progress]]:
+        """What follows from ``_sums`` over all shards. The step after the last tree ends them."""
         figures, *histograms = sums
-        if not histograms:
-            return figures, None
-        by_feature = dict(zip(self._features(), histograms))
-        return figures, self.growing.grown(by_feature, self.bins, self.settings)
-
-    def with_level(self, grown: Grove) -> "_Models":
-        if len(grown.frontier):
-            return replace(self, growing=grown)
-        roots = Grove.of_roots(grown.tree.max() + 1, self.bins)
-        return replace(self, growing=roots, number=self.number + 1, recent=(*self.recent, grown))
-
-
-_Running = Mapping[tuple[int, int], _Models]
+        if self.n_trees == self.settings.n_rounds:
+            return None, [Progress(self.n_trees, figures, None)]
+        if self._at_roots:
+            growing = Grove.of_roots(len(self.base), self.bins)
+        else:
+            growing, figures = self.grove, self.figures
+        by_feature = dict(zip(self._feature_sizes(), histograms))
+        grove = growing.grown(by_feature, self.bins, self.settings)
+        if len(grove.frontier):
+            return replace(self, grove=grove, figures=figures), []
+        finished = replace(self, n_trees=self.n_trees + 1, grove=grove)
+        return finished, [Progress(self.n_trees, figures, grove)]
+
+
+_Running = Mapping[Key, _Models]
+_Outcome = tuple[_Models | None, list[Progress]]
+
+
+def _sums(cells: Cells, standing: Standing) -> Sums:
+    """The held-out figures, which change only between trees, and then the histograms."""
+    figures = cells.held_out_figures(standing.margins) if standing.node is None else np.zeros(0)
+    return [figures, *standing.histograms]
+
+
+def _grow_on(
+    models: _Models, cells: Cells, standing: Standing, trees: int
+) -> tuple[Standing, _Outcome]:
+    """Some more trees of models whose cells are all here, so that no sums have to be awaited."""
+    progress = []
+    while models and len(progress) < trees:
+        standing = models.measure(cells, standing)
+        models, made = models.step(_sums(cells, standing))
+        standing = models.move(cells, standing) if models else standing
+        progress += made
+    return standing, (models, progress)
+
+
+def boost_sample(cells: Cells, bins: Sequence[Bins], settings: BoostingSettings) -> list[Grove]:
+    """All trees, for cells that are a sample bounded to fit in memory."""
+    models = _Models(settings, bins, _log_odds(cells.label_totals()))
+    _, (_, progress) = _grow_on(models, cells, models.move(cells, None), settings.n_rounds)
+    return [each.next_trees for each in progress]
 
 
-def _label_totals(cells: Cells) -> Iterator[tuple[int, Sums]]:
-    rows = cells.rows - cells.held_out
-    yield cells.group, [rows @ cells.label, rows.sum(axis=1)]
-
-
-def _log_odds(_group: int, totals: Sums) -> np.ndarray:
-    positives, rows = totals
-    rate = np.where(rows > 0, positives / np.maximum(rows, 1), 0.5).clip(_RATE_CLIP, 1 - _RATE_CLIP)
-    return np.log(rate / (1 - rate))
-
+@dataclass(frozen=True)
+class Shard:
+    """One task's ``cells`` of some groups, and where they stand for each candidate."""
 
-def _measure(running: _Running, cells: Cells) -> Iterator[tuple[int, Sums]]:
-    for place, ((_, group), models) in enumerate(running.items()):
-        if group == cells.group:
-            yield place, models.measure(cells)
+    cells: Mapping[int, Cells]
+    standings: Mapping[Key, Standing] = field(default_factory=dict)
+    outcomes: Mapping[Key, _Outcome] = field(default_factory=dict)
 
+    def label_totals(self) -> list[tuple[int, Sums]]:
+        return [(group, cells.label_totals()) for group, cells in self.cells.items()]
 
-def _choose(running: Sequence[_Models], place: int, sums: Sums) -> tuple[np.ndarray, Grove | None]:
-    return running[place].choose(sums)
+    def measured(self, running: _Running) -> "Shard":
+        standings = {
+            key: models.measure(cells, models.move(cells, self.standings.get(key)))
+            for key, models in running.items()
+            if (cells := self.cells.get(key.group))
+        }
+        return Shard(self.cells, standings)
 
+    def sums(self, places: Mapping[Key, int]) -> Iterator[tuple[int, Sums]]:
+        for key, standing in self.standings.items():
+            yield places[key], _sums(self.cells[key.group], standing)
 
-def _store_margins(running: _Running, cells: Cells) -> Cells:
-    own = (models for (_, group), models in running.items() if group == cells.group)
-    return replace(cells, margins={models.candidate: models.margins(cells) for models in own})
+    def grown_on(self, running: _Running) -> "Shard":
+        standings, outcomes = {}, {}
+        for key, models in running.items():
+            if cells := self.cells.get(key.group):
+                standing = self.standings[key] if models.grove else models.move(cells, None)
+                standings[key], outcomes[key] = _grow_on(models, cells, standing, _TREES_PER_REPORT)
+        return Shard(self.cells, standings, outcomes)
 
-
-class Progress(NamedTuple):
-    """The ``figures`` of a group of folds after ``n_trees``, and the next trees if ``finished``."""
-
-    candidate: int
-    group: int
-    n_trees: int
-    figures: np.ndarray
-    finished: Grove | None
+    def report(self, places: Mapping[Key, int]) -> list[tuple[int, _Outcome]]:
+        return [(places[key], outcome) for key, outcome in self.outcomes.items()]
 
 
 class Booster:
-    """Fits every candidate on every fold of the ``shards``, all in the same passes."""
+    """Fits every candidate for every group of the ``shards``, all in the same passes.
+
+    ``bins`` describes each group's features, and there are ``cells`` in all groups together.
+    ``bases`` holds each group's starting log-odds, by model.
+    """
 
     def __init__(
         self,
         shards: Shards,
-        bins: Sequence[Bins],
+        bins: Sequence[Sequence[Bins]],
         candidates: Sequence[BoostingSettings],
         cells: int,
     ):
-        self._shards = shards
-        bases = shards.settle(_label_totals, _log_odds, shards.groups)
-        self._work = cells / shards.count * max(map(len, bases.values())) * len(candidates)
+        self._shards, self._cells_of_a_group = shards, cells / len(bins) / shards.count
+        self.bases = shards.settle(
+            Shard.label_totals, lambda _, totals: _log_odds(totals), len(bins), small=True
+        )
         self._running = {
-            (number, group): _Models(number, settings, bins, base, Grove.of_roots(len(base), bins))
-            for number, settings in enumerate(candidates)
-            for group, base in sorted(bases.items())
+            Key(candidate, group): _Models(settings, bins[group], base)
+            for candidate, settings in enumerate(candidates)
+            for group, base in sorted(self.bases.items())
         }
 
     def stop(self, candidate: int) -> None:
-        self._running = {key: m for key, m in self._running.items() if m.candidate != candidate}
-
-    def _store_margins_if_due(self) -> None:
-        # Until margins are stored, every pass replays the recent levels. That cost grows with the
-        # interval and with a task's work, while storing is partly fixed, so they balance at a root.
-        interval = min(math.sqrt(5e6 / self._work + 5), 50)
-        if any(sum(g.depth for g in m.recent) >= interval for m in self._running.values()):
-            self._shards.update(partial(_store_margins, self._running))
-            self._running = {k: replace(m, base=None, recent=()) for k, m in self._running.items()}
-
-    def passes(self) -> Iterator[list[Progress]]:
-        """What each pass brings. A candidate's last pass only measures its finished models."""
+        self._running = {key: m for key, m in self._running.items() if key.candidate != candidate}
+
+    def _one_step(self, places: Mapping[Key, int]) -> dict[int, _Outcome]:
+        running = list(self._running.values())
+        n_models = sum(len(models.base) for models in running)
+        work = (n_models * self._cells_of_a_group + len(running) * _STEP_COST) / self._shards.groups
+        # A small shard redoes its last few steps sooner than it is stored. The costs meet at a root.
+        store_every = int(math.sqrt(2 * _STORE_COST / work))
+        self._shards.update(partial(Shard.measured, running=self._running), store_every)
+        return self._shards.settle(
+            partial(Shard.sums, places=places),
+            lambda place, sums: running[place].step(sums),
+            len(places),
+            small=n_models <= _FEW_MODELS,
+        )
+
+    def _many_steps(self, places: Mapping[Key, int]) -> dict[int, _Outcome]:
+        self._shards.update(partial(Shard.grown_on, running=self._running))
+        report = partial(Shard.report, places=places)
+        return self._shards.settle(report, lambda _, outcome: outcome, len(places))
+
+    def passes(self) -> Iterator[list[tuple[Key, Progress]]]:
+        """What each pass finishes.
+
+        A pass ends where a group's shards must add up their sums. If the tasks differ only by
+        group, there is nothing to add up, so they take the same steps for several trees in one go.
+        """
+        advance = self._one_step if self._shards.count > 1 else self._many_steps
         while self._running:
-            self._store_margins_if_due()
-            running, self._running, progress = self._running, {}, []
-            choosing = [replace(models, recent=()) for models in running.values()]
-            chosen = self._shards.settle(
-                partial(_measure, running), partial(_choose, choosing), len(running)
-            )
-            for place, (key, models) in enumerate(running.items()):
-                figures, grown = chosen[place]
-                if grown is not None:
-                    self._running[key] = models.with_level(grown)
-                finished = None if grown is None or len(grown.frontier) else grown
-                progress.append(Progress(*key, models.number, figures, finished))
-            yield progress
+            places = {key: place for place, key in enumerate(self._running)}
+            by_place = advance(places)
+            outcomes = {key: by_place[place] for key, place in places.items()}
+            self._running = {key: models for key, (models, _) in outcomes.items() if models}
+            yield [(key, made) for key, (_, progress) in outcomes.items() for made in progress]
+
+
+class Variant(NamedTuple):
+    """A model of some ``predictors``, which learns from the ``rows`` that meet a condition."""
+
+    predictors: Sequence[str]
+    rows: Column | bool = True
+
+
+def _variant_cells(binned: DataFrame, variants: Sequence[Variant], label: str) -> DataFrame:
+    """Each variant's own cells, in which the predictors that it lacks play no part."""
+    views = [
+        F.struct(
+            F.lit(number).alias("variant"),
+            F.array(*map(bin_column, variant.predictors)).alias("bins"),
+            F.lit(variant.rows).alias("learns"),
+        )
+        for number, variant in enumerate(variants)
+    ]
+    viewed = binned.select(F.col(label).alias("label"), F.inline(F.array(*views))).where("learns")
+    cells = viewed.groupBy("variant", "bins", "label").agg(F.count("*").alias("rows"))
+    return materialize(with_cell_hash(cells))
+
+
+def _pack_variants(_number: int, table: pa.Table) -> Shard:
+    variants = pc.unique(table["variant"]).to_pylist()
+    return Shard({v: Cells.pack(table.filter(pc.equal(table["variant"], v))) for v in variants})
+
+
+def fit_variants(
+    train: DataFrame, variants: Sequence[Variant], settings: BoostingSettings, label: str = LABEL
+) -> list[TreeEnsemble]:
+    """A fresh model for each variant. They share one binning, one shuffle and all their passes.
+
+    ``train`` is read three times, so materialize it first if it is costly.
+    """
+    predictors = list(dict.fromkeys(name for variant in variants for name in variant.predictors))
+    binning = Binning.learn(train, predictors, settings.max_bins, settings.min_level_rows)
+    cells = _variant_cells(binning.with_bins(train), variants, label)
+    bases, groves = {}, [[] for _ in variants]
+    if count := cells.count():
+        with Shards(cells, ["bins", "label"], shard_count(count), _pack_variants) as shards:
+            bins = [binning.bins(variant.predictors) for variant in variants]
+            booster = Booster(shards, bins, [settings], count)
+            bases = {variant: float(base) for variant, [base] in booster.bases.items()}
+            for finished in booster.passes():
+                for key, progress in finished:
+                    groves[key.group] += [progress.next_trees] if progress.next_trees else []
+
+    named = [(tuple(variant.predictors), own) for variant, own in zip(variants, groves)]
+    tests = [test for names, own in named for grove in own for test in grove.tests(names)]
+    described, untaught = iter(binning.describe(tests)), (Leaf(0.0, 0),) * settings.n_rounds
+    return [
+        TreeEnsemble(names, bases.get(n, 0.0), tuple(g.decode(described) for g in own) or untaught)
+        for n, (names, own) in enumerate(named)
+    ]
 
 
 def fit_boosted_trees(
@@ -238,16 +302,4 @@ def fit_boosted_trees(
 
     ``train`` is read three times, so materialize it first if it is costly.
     """
-    binning = Binning.learn(train, predictors, settings.max_bins, settings.min_level_rows)
-    grouped = binning.with_bins(train).groupBy(*binning.columns, F.col(label).alias("label"))
-    cells = materialize(with_cell_hash(grouped.agg(F.count("*").alias("rows")), binning))
-    count, positives, rows = cells.selectExpr("count(*)", "sum(rows * label)", "sum(rows)").first()
-    if count == 0:
-        return TreeEnsemble(binning.predictors, 0.0, (Leaf(0.0, 0),) * settings.n_rounds)
-    trees = []
-    pack = partial(Cells.pack, binning.columns)
-    with Shards(cells, [*binning.columns, "label"], shard_count(count), pack) as shards:
-        for [progress] in Booster(shards, binning.bins, [settings], count).passes():
-            if progress.finished:
-                trees.append(progress.finished.decode(binning))
-    return TreeEnsemble(binning.predictors, float(_log_odds(0, [positives, rows])), tuple(trees))
+    return fit_variants(train, [Variant(predictors)], settings, label)[0]

@@ -1,23 +1,27 @@
-"""Choosing trees' splits from summed gradient histograms (Chen and Guestrin, 2016).
+"""Growing trees best leaf first from gradient histograms (Chen and Guestrin, 2016; Ke et al., 2017).
 
 A feature's histogram has the axes (statistic, node, bin). Its three statistics are the sums of the
 loss's gradient and curvature and the number of rows.
 """
 
-from collections.abc import Mapping, Sequence
+import heapq
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from seatcast.models.binning import Binning, Bins
+from seatcast.models.binning import Bins
 from seatcast.models.trees import Leaf, Node, Split
 
 # Levels are ordered by a smoothed gradient ratio, and very rare levels are not placed at all.
 _LEVEL_SMOOTHING = 10.0
 _MIN_LEVEL_ROWS = 10
 
-# Scores this close are equal but for the order in which they were summed.
-_TIE = 1e-11
+# Gains within this share of the highest are tied with it.
+_TIE = 1e-9
+
+# Scores within this share of each other differ only by the order in which they were summed.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -27,8 +31,12 @@ class BoostingSettings:
     ``bagging_fraction`` of the rows is redrawn every ``bagging_freq`` trees (never, if 0), and
     ``feature_fraction`` of the predictors for every tree. A category is split into two groups of
     levels, or without ``group_levels`` into one level and the rest. A number is cut into at most
-    ``max_bins`` bins. Each level of a tree costs one pass over the data, so unless ``max_depth``
-    says otherwise, a tree has no more levels than ``num_leaves`` need.
+    ``max_bins`` bins.
+
+    A tree splits its best leaf again and again, until it has ``num_leaves`` or no gain exceeds
+    ``min_gain``. Its depth has no limit unless ``max_depth`` sets one. A leaf's curvature counts as
+    at least ``min_curvature``. A tree that finds no split adds nothing, unless it is told to take a
+    ``step_without_split``.
     """
 
     n_rounds: int = 100
@@ -43,19 +51,21 @@ class BoostingSettings:
     bagging_freq: int = 0
     max_bins: int | None = 255
     group_levels: bool = True
+    min_gain: float = 0.0
+    min_curvature: float = 1e-3
+    step_without_split: bool = False
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.num_leaves < 2 or min(self.min_leaf_rows, self.levels, self.n_rounds) < 1:
+        depth = 1 if self.max_depth is None else self.max_depth
+        if self.num_leaves < 2 or min(self.min_leaf_rows, depth, self.n_rounds) < 1:
             raise ValueError("a model needs a tree with at least two leaves of at least one row")
         if not (0 < self.feature_fraction <= 1 and 0 < self.bagging_fraction <= 1):
             raise ValueError("feature_fraction and bagging_fraction must lie in (0, 1]")
-        if min(self.lambda_l1, self.lambda_l2, self.bagging_freq) < 0:
-            raise ValueError("lambda_l1, lambda_l2 and bagging_freq cannot be negative")
-
-    @property
-    def levels(self) -> int:
-        return (self.num_leaves - 1).bit_length() if self.max_depth is None else self.max_depth
+        if min(self.lambda_l1, self.lambda_l2, self.bagging_freq, self.min_gain) < 0:
+            raise ValueError("lambda_l1, lambda_l2, bagging_freq and min_gain cannot be negative")
+        if self.min_curvature <= 0:
+            raise ValueError("min_curvature must be positive")
 
     @property
     def min_level_rows(self) -> int:
@@ -66,8 +76,9 @@ class BoostingSettings:
         return max(int(predictors * self.feature_fraction + 0.5), 1)
 
     def _pull_and_stiffness(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pull = np.maximum(np.abs(sums[0]) - self.lambda_l1, 0)
-        return pull, np.maximum(sums[1] + self.lambda_l2, 1e-3)
+        gradient, curvature, l1 = sums[0], sums[1], self.lambda_l1
+        pull = gradient - gradient.clip(-l1, l1) if l1 else gradient
+        return pull, np.maximum(curvature + self.lambda_l2, self.min_curvature)
 
     def leaf_score(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that the best value for these rows would save."""
@@ -76,7 +87,7 @@ class BoostingSettings:
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
         pull, stiffness = self._pull_and_stiffness(sums)
-        return -self.learning_rate * np.sign(sums[0]) * pull / stiffness
+        return -self.learning_rate * pull / stiffness
 
 
 @dataclass(frozen=True)
@@ -137,8 +148,9 @@ class _BestSplits:
         allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
         scores = (settings.leaf_score(left) + settings.leaf_score(right)) * allowed
         top, unsplit = scores.max(axis=1), settings.leaf_score(self.totals)
-        self._best = (scores >= top[:, None] * (1 - _TIE)).argmax(axis=1)
-        self.gain = np.where(top * (1 - _TIE) > unsplit + _TIE**2, top - unsplit, 0)
+        gain, noise = top - unsplit, _ROUNDING * top
+        self._best = (scores >= (top - np.maximum(_TIE * gain, noise))[:, None]).argmax(axis=1)
+        self.gain = np.where(gain > np.maximum(settings.min_gain, noise + _TIE**2), gain, 0)
         self.left = left[:, np.arange(len(top)), self._best]
 
     def tests(self, nodes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,20 +165,51 @@ class _BestSplits:
         return features, goes_left
 
 
+def _best_first(root: int, gain: list[float], child: list[int], splits: int) -> list[int]:
+    """The first ``splits`` nodes that a queue of gains gives, as far as the gains are known.
+
+    Of tied nodes the highest in the tree goes first, and then the leftmost.
+    """
+    queue, taken = [(-gain[root], 1, root)], []
+    while queue and len(taken) < splits:
+        tied = [heapq.heappop(queue)]
+        while queue and queue[0][0] <= tied[0][0] * (1 - _TIE):
+            tied.append(heapq.heappop(queue))
+        if len(tied) > 1:
+            tied.sort(key=lambda entry: entry[1])
+            for entry in tied[1:]:
+                heapq.heappush(queue, entry)
+        _, number, node = tied[0]
+        taken.append(node)
+        if (left := child[node]) != node:
+            for side in (0, 1):
+                if gain[left + side]:
+                    heapq.heappush(queue, (-gain[left + side], 2 * number + side, left + side))
+    return taken
+
+
 @dataclass(frozen=True)
 class Grove:
-    """One tree over bin numbers for each of several models, all grown a level at a time.
+    """One tree over bin numbers for each of several models, all grown in the same steps.
+
+    A node's gain is known only once its rows have been measured, and each measuring is a pass over
+    the data. So a step does not make one split but all that the queue would make if no better ones
+    turned up. When better ones do, the splits that they push out are undone. The result is exactly
+    the tree that one split at a time would give, in about as many steps as it is deep.
 
-    The arrays have an entry per node, roots first. ``tree`` says whose it is. A leaf is its own
-    ``child``; a split's right child follows its left, and ``left_bins`` holds its test as bits.
-    The ``frontier`` lists the leaves that may still be split.
+    The arrays have an entry per node, roots first. ``tree`` says whose it is. A root is its own
+    ``parent`` and a leaf its own ``child``; a split's right child follows its left, and
+    ``left_bins`` holds its test as bits. The last step split the nodes listed in ``latest``. The
+    ``frontier`` is to be measured next: the roots, or the smaller of some siblings, then the larger.
     """
 
     depth: int
+    latest: np.ndarray
     frontier: np.ndarray
     tree: np.ndarray
-    feature: np.ndarray
+    parent: np.ndarray
     child: np.ndarray
+    feature: np.ndarray
     left_bins: np.ndarray
     value: np.ndarray
     rows: np.ndarray
@@ -176,75 +219,117 @@ class Grove:
     def of_roots(cls, trees: int, bins: Sequence[Bins]) -> "Grove":
         roots, zeros = np.arange(trees), np.zeros(trees)
         no_bins = np.zeros((trees, (max(size for size, _ in bins) + 7) // 8), np.uint8)
-        return cls(0, roots, roots, np.zeros_like(roots), roots, no_bins, zeros, zeros, zeros)
+        links = dict.fromkeys(("frontier", "tree", "parent", "child"), roots)
+        sums = dict.fromkeys(("value", "rows", "gain"), zeros)
+        return cls(0, roots[:0], feature=np.zeros_like(roots), left_bins=no_bins, **links, **sums)
+
+    def places(self, nodes: np.ndarray) -> np.ndarray:
+        """By node, its place among ``nodes``, or -1."""
+        places = np.full(len(self.child), -1)
+        places[nodes] = np.arange(len(nodes))
+        return places
+
+    def _targets(self, nodes: np.ndarray) -> np.ndarray:
+        """By (node, bin), where each of ``nodes`` sends a row. A leaf keeps it."""
+        left = self.child[nodes]
+        return (left + (left != nodes))[:, None] - np.unpackbits(self.left_bins[nodes], axis=1)
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """By (tree, row), the node in which each row of the (feature, row) matrix ends."""
         trees, rows = self.tree.max() + 1, bins.shape[1]
-        roots = np.arange(trees)[:, None]
-        if self.depth == 0:
-            return np.broadcast_to(roots, (trees, rows))
-        right = self.child + (self.child != np.arange(len(self.child)))
-        target = right[:, None] - np.unpackbits(self.left_bins, axis=1)
-        node = target.take(roots * target.shape[1] + bins[self.feature[:trees]])
+        target = self._targets(np.arange(len(self.child)))
+        node = target.take(np.arange(trees)[:, None] * target.shape[1] + bins[self.feature[:trees]])
         for _ in range(1, self.depth):
-            tested = (self.feature * rows).take(node)
-            tested += np.arange(rows)
-            node *= target.shape[1]
-            node += bins.take(tested)
-            node = target.take(node)
+            tested = bins.take((self.feature * rows).take(node) + np.arange(rows))
+            node = target.take(node * target.shape[1] + tested)
         return node
 
+    def descend(self, node: np.ndarray | None, bins: np.ndarray) -> np.ndarray:
+        """The (tree, row) matrix of nodes before the last step, moved through its splits."""
+        narrow = np.min_scalar_type(len(self.child))
+        if node is None:
+            return self.leaves(bins).astype(narrow)
+        place, target = self.places(self.latest), self._targets(self.latest)
+        moving = np.flatnonzero((place >= 0).take(node))
+        at = place.take(node.take(moving))
+        to_bins = (self.feature - self.tree)[self.latest] * bins.shape[1]
+        moved = node.astype(narrow)
+        moved.put(moving, target.take(at * target.shape[1] + bins.take(moving + to_bins.take(at))))
+        return moved
+
+    def leaf_values(self) -> np.ndarray:
+        """By node, the value of the leaf that it is, or that it hung under before an undoing."""
+        nodes = np.arange(len(self.child))
+        leaf = np.where(self.child[self.parent] == self.parent, self.parent, nodes)
+        for _ in range(self.depth.bit_length()):
+            leaf = leaf[leaf]
+        return self.value[leaf]
+
+    def _queued(self, gain: np.ndarray, splits: int) -> tuple[np.ndarray, np.ndarray]:
+        """By node: whether it is among its tree's first ``splits``, and whether it is the last."""
+        full = np.bincount(self.tree, gain > 0) >= splits
+        taken, last = (gain > 0) & ~full[self.tree], np.zeros(len(gain), bool)
+        gains, children = gain.tolist(), self.child.tolist()
+        for root in np.flatnonzero(full).tolist():
+            order = _best_first(root, gains, children, splits)
+            taken[order], last[order[-1]] = True, True
+        return taken, last
+
     def grown(
         self, histograms: Mapping[int, np.ndarray], bins: Sequence[Bins], settings: BoostingSettings
     ) -> "Grove":
-        """One level more, from the frontier's histogram of each feature that may be split on.
+        """One step on, from the frontier's histogram of each feature that may be split on.
 
-        Where a level would exceed a tree's leaves, its best splits go first. A tree without any
-        split adds nothing.
+        The trees are finished when no frontier is left.
         """
-        splits, owner = _BestSplits(histograms, bins, settings), self.tree[self.frontier]
-        order = np.lexsort((-splits.gain, owner))
-        rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
-        spare = settings.num_leaves - (np.bincount(self.tree) + 1) // 2
-        chosen = order[(rank < spare[owner[order]]) & (splits.gain[order] > 0)]
-        spare -= np.bincount(owner[chosen], minlength=len(spare))
-
-        sides = np.stack([splits.left, splits.totals - splits.left], axis=2)
-        sums, trees = sides[:, chosen].reshape(3, -1), owner[chosen].repeat(2)
-        parents, added = self.frontier[chosen], len(self.tree) + np.arange(len(trees))
-        features, goes_left = splits.tests(chosen, 8 * self.left_bins.shape[1])
-
-        def extended(column: np.ndarray, of_parents: np.ndarray, of_added: np.ndarray | int = 0):
-            longer = np.empty((len(column) + len(added), *column.shape[1:]), column.dtype)
-            longer[: len(column)], longer[parents], longer[added] = column, of_parents, of_added
-            return longer
-
-        depth = self.depth + bool(len(chosen))
-        can_grow = (sums[2] >= 2 * settings.min_leaf_rows) & (spare[trees] > 0)
-        rows = np.concatenate([self.rows, sums[2]])
-        rows[self.frontier] = splits.totals[2]
+        splits = _BestSplits(histograms, bins, settings)
+        gain, rows = self.gain.copy(), self.rows.copy()
+        gain[self.frontier], rows[self.frontier] = splits.gain, splits.totals[2]
+        taken, last = self._queued(gain, settings.num_leaves - 1)
+
+        chosen = np.flatnonzero(taken[self.frontier])
+        parents, lefts = self.frontier[chosen], len(gain) + 2 * np.arange(len(chosen))
+        child = np.where(taken, self.child, np.arange(len(gain)))
+        feature, left_bins = self.feature.copy(), self.left_bins * taken[:, None]
+        child[parents] = lefts
+        feature[parents], goes_left = splits.tests(chosen, 8 * left_bins.shape[1])
+        left_bins[parents] = np.packbits(goes_left, axis=1)
+
+        sides = np.stack([splits.left, splits.totals - splits.left], axis=2)[:, chosen]
+        sums, added = sides.reshape(3, -1), 2 * len(chosen)
+        goes_on = ~last[parents] & (sides[2].max(axis=1) >= 2 * settings.min_leaf_rows)
+        goes_on &= self.depth + 1 != settings.max_depth
+        smaller = sides[2].argmin(axis=1)[goes_on]
+        steps_alone = self.depth == 0 and settings.step_without_split
+        value = settings.leaf_value(splits.totals) if steps_alone else self.value
         return Grove(
-            depth=depth,
-            frontier=added[can_grow & (depth < settings.levels)],
-            tree=np.concatenate([self.tree, trees]),
-            feature=extended(self.feature, features),
-            child=extended(self.child, added[::2], added),
-            left_bins=extended(self.left_bins, np.packbits(goes_left, axis=1)),
-            value=np.concatenate([self.value, settings.leaf_value(sums)]),
-            rows=rows,
-            gain=extended(self.gain, splits.gain[chosen]),
+            depth=self.depth + 1,
+            latest=parents,
+            frontier=np.concatenate([lefts[goes_on] + smaller, lefts[goes_on] + 1 - smaller]),
+            tree=np.concatenate([self.tree, self.tree[parents].repeat(2)]),
+            parent=np.concatenate([self.parent, parents.repeat(2)]),
+            child=np.concatenate([child, len(gain) + np.arange(added)]),
+            feature=np.concatenate([feature, np.zeros(added, int)]),
+            left_bins=np.vstack([left_bins, np.zeros((added, left_bins.shape[1]), np.uint8)]),
+            value=np.concatenate([value, settings.leaf_value(sums)]),
+            rows=np.concatenate([rows, sums[2]]),
+            gain=np.concatenate([gain * taken, np.zeros(added)]),
         )
 
-    def decode(self, binning: Binning, node: int = 0) -> Node:
-        """The tree below ``node``, over the predictors' own values."""
-        child = self.child[node]
-        if child == node:
-            return Leaf(float(self.value[node]), int(self.rows[node]))
-        left_bins = np.flatnonzero(np.unpackbits(self.left_bins[node]))
-        return Split(
-            left=self.decode(binning, child),
-            right=self.decode(binning, child + 1),
-            gain=float(self.gain[node]),
-            **binning.describe(self.feature[node], left_bins),
-        )
+    def tests(self, predictors: Sequence[str]) -> list[tuple[str, list[int]]]:
+        """Each split's predictor and left bins."""
+        splits = np.flatnonzero(self.gain)
+        sent = (np.flatnonzero(np.unpackbits(bits)).tolist() for bits in self.left_bins[splits])
+        return [(predictors[feature], left) for feature, left in zip(self.feature[splits], sent)]
+
+    def decode(self, described: Iterator[dict]) -> Node:
+        """The first tree over the predictors' own values, taking what its ``tests`` stand for."""
+        stated = dict(zip(np.flatnonzero(self.gain).tolist(), described))
+
+        def below(node: int) -> Node:
+            if node not in stated:
+                return Leaf(float(self.value[node]), int(self.rows[node]))
+            left, right = (below(int(self.child[node]) + side) for side in (0, 1))
+            return Split(left=left, right=right, gain=float(self.gain[node]), **stated[node])
+
+        return below(0)

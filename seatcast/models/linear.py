@@ -5,13 +5,12 @@ Both depend on the rows only through their sums of squares and products, which o
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.functions.columns import constant
 from seatcast.operators.metrics import LABEL
 
 BIAS = "bias"
@@ -23,23 +22,18 @@ _MAX_SWEEPS = 200
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A bias, a weight per numeric predictor, and a weight per level of each category."""
+    """A bias and a weight per numeric predictor."""
 
     bias: float
     weights: Mapping[str, float]
-    level_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
     @property
     def terms(self) -> dict[str, float]:
         return {BIAS: self.bias, **self.weights}
 
     def margin(self) -> Column:
-        """The row's unclipped linear prediction. Null and unseen levels add nothing."""
-        total = sum((F.col(name) * w for name, w in self.weights.items()), F.lit(self.bias))
-        for name, weights in self.level_weights.items():
-            weight = F.try_element_at(constant(dict(weights), "map<string, double>"), F.col(name))
-            total += F.coalesce(weight, F.lit(0.0))
-        return total
+        """The row's unclipped linear prediction."""
+        return sum((F.col(name) * w for name, w in self.weights.items()), F.lit(self.bias))
 
 
 @dataclass(frozen=True)

@@ -1,49 +1,110 @@
-"""Binary logistic regression without a penalty."""
+"""Binary logistic regression on numbers and on categories with any number of levels."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seatcast.functions.scores import LOSS_CLIP
-from seatcast.models.linear import LinearModel
-from seatcast.operators.encoding import Vocabulary
+from seatcast.functions.scores import LOSS_CLIP, sigmoid
+from seatcast.models.linear import LinearModel, Priors
+from seatcast.models.newton import Iteration, NewtonSettings, Patterns, Solution, minimise
+from seatcast.operators.encoding import Dictionary
 from seatcast.operators.metrics import LABEL
+from seatcast.operators.shards import Shards, shard_count
 from seatcast.session import materialize
 
 MAX_PATTERNS = 100_000
 
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """The bias and weights of the ``numbers``, and the ``levels`` with a column ``weight``."""
+
+    numbers: LinearModel
+    levels: Dictionary
+    history: list[Iteration]
+    converged: bool
+
+    def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add each row's probability. Null and unseen levels add nothing to its log-odds."""
+        looked_up = [f"_weight_{feature}" for feature in self.levels.sizes]
+        for feature, column in zip(self.levels.sizes, looked_up):
+            rows = self.levels.look_up(rows, feature, "weight", column)
+        margin = sum((F.coalesce(own, F.lit(0.0)) for own in looked_up), self.numbers.margin())
+        return rows.withColumn(name, sigmoid(margin)).drop(*looked_up)
+
+    def progress(self) -> dict[str, list[dict]]:
+        """For a report: the loss after each step, and how the fit ended."""
+        steps = [iteration._asdict() for iteration in self.history]
+        ending = {"converged": self.converged} | (steps[-1] if steps else {})
+        return {"training_loss": steps, "convergence": [ending]}
+
+
+def _counted_patterns(
+    train: DataFrame, numbers: Sequence[str], categories: Sequence[str], label: str
+) -> tuple[DataFrame, int]:
+    """The distinct predictors with their ``rows`` and ``positives``, stored, and their number."""
+    usable = F.col(label).between(0, 1)
+    for name in numbers:
+        usable &= F.abs(name) < float("inf")
+    totals = (F.count("*").alias("rows"), F.sum(label).cast("double").alias("positives"))
+    grouped = train.dropna(subset=[*numbers, label]).groupBy(*numbers, *categories)
+    patterns = materialize(grouped.agg(*totals, F.bool_and(usable).alias("usable")))
+    count, unusable = patterns.selectExpr("count(*)", "count_if(NOT usable)").first()
+    if unusable:
+        raise ValueError(f"a logistic fit needs finite numbers, and {label} between 0 and 1")
+    return patterns, count
+
+
+def _with_weights(dictionary: Dictionary, weights: np.ndarray) -> Dictionary:
+    place = F.col("code")
+    for feature, first in dictionary.offsets().items():
+        place += F.when(F.col("feature") == feature, first).otherwise(0)
+    listed = pa.table({"place": np.arange(len(weights)), "weight": weights})
+    by_place = dictionary.table.sparkSession.createDataFrame(listed)
+    table = dictionary.table.withColumn("place", place).join(by_place, "place").drop("place")
+    return replace(dictionary, table=table)
+
 
 def fit_logistic(
     train: DataFrame,
-    numeric: Sequence[str],
+    numbers: Sequence[str],
     categories: Sequence[str] = (),
     label: str = LABEL,
-    tolerance: float = 1e-12,
-    max_iterations: int = 200,
-) -> tuple[LinearModel, list[float]]:
-    """The maximum-likelihood model, and the mean training loss after each iteration.
+    priors: Priors | None = None,
+    settings: NewtonSettings = NewtonSettings(),
+) -> LogisticModel:
+    """The maximum-likelihood model, or with ``priors`` the most probable one.
 
-    Equal rows are merged into one weighted row first, which shrinks every pass of the solver.
-    With ``categories``, which get one indicator per training level, ``train`` is read twice.
+    Every training level of the ``categories`` gets a weight. ``train`` is read once: equal rows are
+    merged, which shrinks every pass and leaves no hot key. Rows that lack a number or the label
+    are left out. A fit that does not converge says so, and logs a warning.
     """
-    vocabulary = Vocabulary.learn(train, categories)
-    patterns = materialize(train.groupBy(*numeric, *categories, label).count())
-    if patterns.isEmpty():
-        return LinearModel(0.0, dict.fromkeys(numeric, 0.0)), []
-
-    solver = LogisticRegression(
-        family="binomial", labelCol=label, weightCol="count", tol=tolerance, maxIter=max_iterations
-    )
-    features = array_to_vector(vocabulary.one_hot_vector(numeric))
-    fitted = solver.fit(patterns.select(features.alias("features"), label, "count"))
-
-    coefficients = iter(fitted.coefficients.toArray().tolist())
-    weights = dict(zip(numeric, coefficients))
-    by_level = {name: dict(zip(levels, coefficients)) for name, levels in vocabulary.levels.items()}
-    return LinearModel(fitted.intercept, weights, by_level), fitted.summary.objectiveHistory
+    patterns, count = _counted_patterns(train, numbers, categories, label)
+    dictionary = Dictionary.learn(patterns, categories)
+    penalty = np.zeros(1 + len(numbers) + sum(dictionary.sizes.values()))
+    if priors:
+        penalty[0], penalty[1:] = priors.bias_sd**-2, priors.weight_sd**-2
+
+    solution = Solution(np.zeros(len(penalty)), [], True)
+    if count:
+        encoded = dictionary.with_one_hot(patterns, numbers, "features")
+        sparse = encoded.select("features", "rows", "positives")
+        with Shards(sparse, ["features"], shard_count(count), Patterns.pack) as shards:
+            solution = minimise(shards, penalty, settings)
+    if not solution.converged:
+        _log.warning("the logistic fit did not converge: %s", solution.history[-1])
+
+    dense, by_level = np.split(solution.weights, [1 + len(numbers)])
+    linear = LinearModel(float(dense[0]), dict(zip(numbers, dense[1:].tolist())))
+    levels = _with_weights(dictionary, by_level)
+    return LogisticModel(linear, levels, solution.history, solution.converged)
 
 
 def descent_history(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.operators.encoding import Vocabulary
+from seatcast.operators.encoding import Dictionary
 from seatcast.operators.metrics import LABEL
 from seatcast.operators.shards import Shards, Sums, as_matrix, shard_count
 from seatcast.session import ship_package
@@ -280,26 +280,27 @@ def fit_networks(
     part: str,
     held_out: Sequence[int | str],
     settings: NetworkSettings,
-    vocabulary: Vocabulary = Vocabulary({}),
+    dictionary: Dictionary | None = None,
     label: str = LABEL,
 ) -> list[TrainedNetwork]:
     """One fresh network per value in ``held_out``, trained where column ``part`` has another.
 
-    The inputs are ``vocabulary.one_hot_vector(numbers)``. Levels travel as codes and become
-    indicators batch by batch. ``examples`` is read twice, so materialize it first. Its rows are
-    dealt to the shards by ``key``, which should be close to unique.
+    The inputs are the ``numbers`` and an indicator per level of the ``dictionary``. Levels travel
+    as codes and become indicators batch by batch. ``examples`` is read twice, so materialize it
+    first. Its rows are dealt to the shards by ``key``, which should be close to unique.
     """
-    levels = [len(own) for own in vocabulary.levels.values()]
+    dictionary = dictionary or Dictionary.learn(examples, ())
+    levels = list(dictionary.sizes.values())
     sizes = (len(numbers) + sum(levels), *settings.hidden, 1)
     start = _initial_weights(sizes, len(held_out), settings.seed)
     results = [TrainedNetwork(Network(sizes, w), Network(sizes, w), []) for w in start]
     rows = examples.count()
     if rows == 0:
         return results
-    named = examples.select(
+    named = dictionary.with_codes(examples).select(
         *key,
         F.array(*numbers).cast("array<float>").alias("numbers"),
-        F.array(*map(vocabulary.code, vocabulary.levels)).cast("array<int>").alias("codes"),
+        F.array(*dictionary.sizes).cast("array<int>").alias("codes"),
         F.col(label).alias("label"),
         F.col(part).alias("part"),
     )

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 
 @dataclass(frozen=True)
@@ -28,11 +29,11 @@ class Split:
     levels: tuple[str | None, ...] | None = None
     gain: float | None = None
 
-    @property
+    @cached_property
     def rows(self) -> float:
         return self.left.rows + self.right.rows
 
-    @property
+    @cached_property
     def value(self) -> float:
         """The mean of the leaves below, weighted by their training rows."""
         return (self.left.value * self.left.rows + self.right.value * self.right.rows) / self.rows
@@ -41,11 +42,18 @@ class Split:
 Node = Leaf | Split
 
 
-def splits_in(node: Node) -> Iterator[Split]:
-    if isinstance(node, Split):
-        yield node
-        yield from splits_in(node.left)
-        yield from splits_in(node.right)
+def numbered_nodes(root: Node) -> Iterator[tuple[int, Node]]:
+    """A tree's nodes. The root is 1, and node n has the left child 2n and the right one 2n + 1."""
+    waiting = [(1, root)]
+    while waiting:
+        number, node = waiting.pop()
+        yield number, node
+        if isinstance(node, Split):
+            waiting += [(2 * number + 1, node.right), (2 * number, node.left)]
+
+
+def splits_in(root: Node) -> Iterator[Split]:
+    return (node for _, node in numbered_nodes(root) if isinstance(node, Split))
 
 
 def _parse_node(fields: dict) -> Node:

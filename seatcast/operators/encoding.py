@@ -1,23 +1,28 @@
 """Categories and numbers as model inputs, encoded alike for training and for scoring."""
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.functions.columns import constant, step_function
-from seatcast.operators.joins import broadcast_if_small
+from seatcast.operators.joins import MAX_BROADCAST_BYTES, lookup_join
+from seatcast.operators.ranking import with_ranks
 
 # Up to this many edges are compared one by one; more are searched by halving.
 _MAX_EDGES_IN_TURN = 64
 
+_ENTRY_BYTES = 48
 
-def level_counts(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+
+def level_counts(frame: DataFrame, features: Sequence[str], kind: str = "string") -> DataFrame:
     """``n_rows`` per ``feature`` and non-null ``level``, in one pass over all the features."""
-    levels = frame.select([F.col(name).cast("string") for name in features])
+    levels = frame.select([F.col(name).cast(kind) for name in features])
     return (
         levels.unpivot([], list(features), "feature", "level")
         .where("level IS NOT NULL")
@@ -26,58 +31,102 @@ def level_counts(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def vocabulary_table(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's levels with a ``code`` from 0, in order of Unicode code points."""
-    code = F.row_number().over(Window.partitionBy("feature").orderBy("level")) - 1
-    return level_counts(frame, features).select("feature", "level", code.alias("code"), "n_rows")
-
-
-def with_codes(frame: DataFrame, vocabulary: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace levels by their codes in a materialized ``vocabulary_table``, of any size.
+@dataclass(frozen=True)
+class Dictionary:
+    """The training levels of some features. They stay a table, so there may be any number.
 
-    Null and unseen levels share the code after a feature's last.
+    ``table`` has a row per ``feature`` and ``level``, with its ``code`` and its ``n_rows``. Codes
+    number a feature's levels from 0, texts in order of Unicode code points. Only the features'
+    ``sizes`` are known outside the table. It is broadcast if it was measured to be small.
     """
-    sizes = dict(vocabulary.groupBy("feature").count().collect())
-    measured = broadcast_if_small(vocabulary, F.octet_length("level") + 32)
-    for name in features:
-        codes = measured.where(F.col("feature") == name).select(F.col("level").alias(name), "code")
-        code = F.coalesce("code", F.lit(sizes.get(name, 0)))
-        frame = frame.join(codes, name, "left").withColumn(name, code).drop("code")
-    return frame
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The levels that a model knows of each feature, in order of Unicode code points."""
 
-    levels: Mapping[str, tuple[str, ...]]
+    table: DataFrame
+    sizes: Mapping[str, int]
+    is_small: bool = True
 
     @classmethod
-    def learn(cls, frame: DataFrame, features: Sequence[str], min_rows: int = 1) -> "Vocabulary":
-        """Every training level with at least ``min_rows`` rows, each a parameter of the model."""
+    def learn(
+        cls, frame: DataFrame, features: Sequence[str], min_rows: int = 1, kind: str = "string"
+    ) -> "Dictionary":
+        """Every level, as a value of type ``kind``, that has at least ``min_rows`` rows."""
         if not features:
-            return cls({})
-        found = level_counts(frame, features).where(F.col("n_rows") >= min_rows).toArrow()
-        feature, level = (found[name].to_numpy() for name in ("feature", "level"))
-        return cls({name: tuple(sorted(level[feature == name])) for name in features})
-
-    def code(self, feature: str) -> Column:
-        """The level's place, from 0. Null and unseen levels share the place after the last."""
-        levels = self.levels[feature]
-        known = constant(list(levels), "array<string>")
-        place = F.coalesce(F.array_position(known, F.col(feature).cast("string")), F.lit(0))
-        return F.pmod(place - 1, len(levels) + 1).cast("int")
-
-    def indicators(self, feature: str) -> Column:
-        """One number per level, 1 for the row's own. Null and unseen levels give only zeros."""
-        width = len(self.levels[feature])
-        lone_one = constant([0.0] * width + [1.0] + [0.0] * width, "array<double>")
-        return F.slice(lone_one, width + 1 - self.code(feature), width)
-
-    def one_hot_vector(self, numeric: Sequence[str]) -> Column:
-        """The ``numeric`` columns, followed by the indicators of every feature."""
-        numbers = F.array(*numeric).cast("array<double>")
-        return F.concat(numbers, *(self.indicators(feature) for feature in self.levels))
+            nothing = ("'' feature", f"{kind}(NULL) level", "0 code", "0L n_rows")
+            return cls(frame.sparkSession.range(0).selectExpr(*nothing), {})
+        counts = level_counts(frame, features, kind).where(F.col("n_rows") >= min_rows)
+        ranked = with_ranks(counts, ["feature", "level"])
+        extents = ranked.groupBy("feature").agg(
+            F.min("rank").alias("first"),
+            F.count("*").alias("size"),
+            F.expr(f"sum(octet_length(string(level)) + {_ENTRY_BYTES}) AS n_bytes"),
+        )
+        found = extents.collect()
+        firsts = constant({row.feature: row.first for row in found}, "map<string, bigint>")
+        code = (F.col("rank") - firsts[F.col("feature")]).cast("int")
+        return cls(
+            ranked.select("feature", "level", code.alias("code"), "n_rows"),
+            dict.fromkeys(features, 0) | {row.feature: row.size for row in found},
+            sum(row.n_bytes for row in found) <= MAX_BROADCAST_BYTES,
+        )
+
+    def offsets(self, first: int = 0) -> dict[str, int]:
+        """Where each feature's indicators begin, if all stand in a row from place ``first``."""
+        return dict(zip(self.sizes, itertools.accumulate(self.sizes.values(), initial=first)))
+
+    def look_up(self, frame: DataFrame, feature: str, entry: str, name: str) -> DataFrame:
+        """Add as ``name`` the table's column ``entry`` for each row's level; null if unlisted."""
+        own = self.table.where(F.col("feature") == feature)
+        entries = own.select(F.col("level").alias("_level"), F.col(entry).alias("_entry"))
+        level = F.col(feature).cast(self.table.schema["level"].dataType)
+        sized = entries.hint("broadcast" if self.is_small else "merge")
+        joined = lookup_join(frame.withColumn("_level", level), sized, ["_level"])
+        return joined.withColumn(name, F.col("_entry")).drop("_level", "_entry")
+
+    def with_codes(self, frame: DataFrame, prefix: str = "") -> DataFrame:
+        """Each feature's code under its name after ``prefix``, so by default in its place.
+
+        Null and unseen levels share the code after a feature's last.
+        """
+        for feature, size in self.sizes.items():
+            name = prefix + feature
+            frame = self.look_up(frame, feature, "code", name).fillna(size, name)
+        return frame
+
+    def with_one_hot(self, frame: DataFrame, numbers: Sequence[str], name: str) -> DataFrame:
+        """Add a sparse vector of the ``numbers``, followed by one indicator per level.
+
+        It is a struct of ``size``, ascending ``indices`` and their ``values``, so a row costs the
+        same however many levels there are. A null or unseen level sets no indicator.
+        """
+        coded, places = frame, [F.lit(place) for place in range(len(numbers))]
+        for feature, first in self.offsets(len(numbers)).items():
+            coded = self.look_up(coded, feature, "code", f"_code_{feature}")
+            places.append(F.coalesce(F.col(f"_code_{feature}") + first, F.lit(-1)))
+        indices = F.array_remove(F.array(*places).cast("array<int>"), -1)
+        ones = F.array_repeat(F.lit(1.0), F.size(indices) - len(numbers))
+        vector = F.struct(
+            F.lit(len(numbers) + sum(self.sizes.values())).alias("size"),
+            indices.alias("indices"),
+            F.concat(F.array(*numbers).cast("array<double>"), ones).alias("values"),
+        )
+        return coded.withColumn(name, vector).drop(*(f"_code_{own}" for own in self.sizes))
+
+    def levels_of(self, wanted: Collection[tuple[str, int]]) -> dict[tuple[str, int], str | float]:
+        """The levels behind some (feature, code) pairs, such as those that a model's tests name."""
+        if not wanted:
+            return {}
+        pairs = pa.table(dict(zip(("feature", "code"), zip(*wanted))))
+        asked = self.table.sparkSession.createDataFrame(pairs)
+        found = self.table.join(asked, ["feature", "code"], "left_semi").collect()
+        return {(row.feature, row.code): row.level for row in found}
+
+
+def dense(vector: str) -> Column:
+    """A column of ``Dictionary.with_one_hot`` as plain arrays, zeros included."""
+    indices, values, size = (f"`{vector}`.{field}" for field in ("indices", "values", "size"))
+    skipped = f"array_repeat(0D, place - coalesce(get({indices}, n - 1), -1) - 1)"
+    entries = f"transform({indices}, (place, n) -> array_append({skipped}, {values}[n]))"
+    rest = f"array_repeat(0D, {size} - coalesce(array_max({indices}), -1) - 1)"
+    return F.expr(f"concat(flatten({entries}), {rest})")
 
 
 def with_interval(frame: DataFrame, column: str, edges: Sequence[float], name: str) -> DataFrame:

@@ -66,6 +66,10 @@ def _measure_blocks(
     return (((key, index % shards), sums) for block in blocks for key, sums in measure(block))
 
 
+def _changed(changes: Sequence[Callable], block: Any) -> Any:
+    return reduce(lambda current, change: change(current), changes, block)
+
+
 def _add(left: Sums, right: Sums) -> Sums:
     return [a + b for a, b in zip(left, right)]
 
@@ -118,22 +122,34 @@ class Shards:
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self._replaced: list[RDD] = []
+        self._unstored: tuple[Callable, ...] = ()
         self._updates = 0
 
+    def _current(self) -> RDD:
+        return self._blocks.map(partial(_changed, self._unstored))
+
+    def _collect(self, results: RDD) -> list:
+        collected = results.collect()
+        while self._replaced:
+            self._replaced.pop().unpersist()
+        return collected
+
     def settle(
         self,
         measure: Callable[[Any], Iterable[tuple[int, Sums]]],
         conclude: Callable[[int, Sums], Any],
         keys: int,
+        small: bool = False,
     ) -> dict[int, Any]:
         """One pass: for each key, ``conclude`` of the arrays that ``measure`` gives, added up.
 
         Keys lie below ``keys``. Sums meet in a tree of tasks, and only the conclusions come back.
-        A lone key's last few sums are added here instead, which saves a stage.
+        If all keys' sums together are ``small``, the last few are added here, which saves a stage.
         """
-        parts = self._blocks.mapPartitionsWithIndex(partial(_measure_blocks, measure, self.count))
+        measured = partial(_measure_blocks, measure, self.count)
+        parts = self._current().mapPartitionsWithIndex(measured)
         runs, slots = self.count, parts.context.defaultParallelism
-        while runs > (_REDUCE_FAN_IN if keys == 1 else 1):
+        while runs > (_REDUCE_FAN_IN if small else 1):
             # No task waits for a free core only to add a few sums, and none takes in too many.
             fewest = math.ceil(keys * runs / _REDUCE_FAN_IN)
             runs = math.ceil(runs / _REDUCE_FAN_IN)
@@ -145,22 +161,24 @@ class Shards:
             (key, _), sums = part
             return key, conclude(key, sums)
 
-        if keys == 1:
-            conclusions = dict(map(concluded, _add_neighbours(parts.collect())))
-        else:
-            conclusions = dict(parts.map(concluded).collect())
-        while self._replaced:
-            self._replaced.pop().unpersist()
-        return conclusions
+        if small:
+            return dict(map(concluded, _add_neighbours(self._collect(parts))))
+        return dict(self._collect(parts.map(concluded)))
 
     def total(self, measure: Callable[[Any], Sums]) -> Sums:
         """One pass: the arrays that ``measure`` gives for each block, added up over all blocks."""
-        return self.settle(lambda block: [(0, measure(block))], lambda _, sums: sums, 1)[0]
+        return self.settle(lambda block: [(0, measure(block))], lambda _, sums: sums, 1, True)[0]
 
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change`` of it, as part of the next pass."""
+    def update(self, change: Callable[[Any], Any], store_every: int = 1) -> None:
+        """Replace every block by ``change`` of it, as part of the next pass.
+
+        Changes that are quicker to redo than to store can be stored several at a time.
+        """
+        self._unstored += (change,)
+        if len(self._unstored) < store_every:
+            return
         self._replaced.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks, self._unstored = self._current().persist(StorageLevel.MEMORY_AND_DISK), ()
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seatcast.config import Season
 from seatcast.functions.columns import flag, log_powers, ordinal_grade
-from seatcast.plans.geography import Geography
+from seatcast.plans.geography import TRACT, Geography
 
 NUMERIC_COLUMNS = (
     "id",
@@ -67,3 +67,9 @@ def numeric_rows(routed: DataFrame, season: Season) -> DataFrame:
 
 def numeric_model_table(cohort: DataFrame, geography: Geography, season: Season) -> DataFrame:
     return numeric_rows(geography.with_commutes(cohort), season).select(*NUMERIC_COLUMNS)
+
+
+def numeric_table_with_tracts(cohort: DataFrame, geography: Geography, season: Season) -> DataFrame:
+    """The numeric table with the ``tract`` of each home, as its borough, a hyphen and its number."""
+    tract = F.concat_ws("-", *TRACT).alias("tract")
+    return numeric_rows(geography.with_commutes(cohort), season).select(*NUMERIC_COLUMNS, tract)

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from seatcast.config import SEASON, Season
 from seatcast.jobs import networks, regression
 from seatcast.jobs.comparison import compare_families
+from seatcast.jobs.recipes import LOGISTIC_CATEGORIES
 from seatcast.plans.cohorts import ENRICHED_TRAINING_TABLES, training_with_geography
+from seatcast.plans.numeric import numeric_table_with_tracts
 from seatcast.queries.support import numeric_and_open_offers, numeric_training, reported
 from seatcast.sources.catalog import Sources
 
@@ -23,6 +25,16 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, season: Season = S
     return regression.odds_ratios(numeric_training(spark, data_dir, season))
 
 
+def adjusted_yield_effects(
+    spark: SparkSession, data_dir: str, season: Season = SEASON, output_dir: str | None = None
+) -> DataFrame:
+    """How every school, channel and neighbourhood shifts the odds, given its mix of families."""
+    sources = Sources.from_parquet(spark, data_dir, ENRICHED_TRAINING_TABLES)
+    rows = numeric_table_with_tracts(*training_with_geography(sources, season), season)
+    result = regression.adjusted_effects(rows, (*LOGISTIC_CATEGORIES, "tract"))
+    return reported(result, "adjusted_yield_effects", season, output_dir)
+
+
 def logistic_descent_history(
     spark: SparkSession, data_dir: str, season: Season = SEASON
 ) -> DataFrame:

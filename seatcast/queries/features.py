@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatcast.config import SEASON, Season
 from seatcast.jobs.recipes import PRODUCTION, WIDE_CATEGORIES, WIDE_NUMBERS
 from seatcast.operators import sampling
-from seatcast.operators.encoding import Vocabulary, vocabulary_table, with_codes
+from seatcast.operators.encoding import Dictionary, dense
 from seatcast.plans.cohorts import enriched_cohorts
 from seatcast.plans.numeric import with_numbered_grades
 from seatcast.plans.offers import OUTCOME_TABLES, applicant_outcomes
@@ -22,7 +22,7 @@ def _applicant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The codes of the grades, schools and channels in the training cohort."""
     cohort = enriched_training(spark, data_dir, season)
-    return vocabulary_table(cohort, ["scholar_grade", "school", "utm_source_bucketing"])
+    return Dictionary.learn(cohort, ["scholar_grade", "school", "utm_source_bucketing"]).table
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
@@ -33,7 +33,7 @@ def feature_vectors(spark: SparkSession, data_dir: str, season: Season = SEASON)
     train = materialize(labelled)
     score = scoring.selectExpr("'score' AS cohort", "round_app_id AS id", *predictors)
     both = train.unionByName(score, allowMissingColumns=True)
-    coded = with_codes(both, materialize(vocabulary_table(train, categories)), categories)
+    coded = Dictionary.learn(train, categories).with_codes(both)
     features = F.array(*predictors).cast("array<double>")
     return coded.select("cohort", "id", "label", features.alias("features"))
 
@@ -41,9 +41,9 @@ def feature_vectors(spark: SparkSession, data_dir: str, season: Season = SEASON)
 def one_hot_matrix(spark: SparkSession, data_dir: str, season: Season = SEASON) -> DataFrame:
     """The open offers as the wide network's inputs, with one indicator per training school."""
     numeric, open_offers = numeric_and_open_offers(spark, data_dir, season)
-    features = Vocabulary.learn(numeric, WIDE_CATEGORIES).one_hot_vector(WIDE_NUMBERS)
-    offers = with_numbered_grades(open_offers)
-    return offers.select("round_app_id", "accepted_school", features.alias("features"))
+    schools = Dictionary.learn(numeric, WIDE_CATEGORIES)
+    offers = schools.with_one_hot(with_numbered_grades(open_offers), WIDE_NUMBERS, "features")
+    return offers.select("round_app_id", "accepted_school", dense("features").alias("features"))
 
 
 def holdout_split(

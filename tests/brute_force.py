@@ -1,5 +1,6 @@
 """Slow, obvious versions of the model arithmetic, to hold the real ones against."""
 
+from functools import cache
 from itertools import combinations
 from math import factorial
 
@@ -42,8 +43,12 @@ def margin(model: TreeEnsemble, row) -> float:
 
 
 def shapley_values(model: TreeEnsemble, row) -> list[float]:
+    @cache
+    def expected(known: frozenset) -> float:
+        return sum(worth(tree, row, known) for tree in model.trees)
+
     def gain(player: str, known: tuple) -> float:
-        return sum(worth(t, row, (*known, player)) - worth(t, row, known) for t in model.trees)
+        return expected(frozenset((*known, player))) - expected(frozenset(known))
 
     n = len(model.predictors)
     return [
@@ -56,16 +61,59 @@ def shapley_values(model: TreeEnsemble, row) -> list[float]:
     ]
 
 
-def boost_stumps(rows: pd.DataFrame, predictors, settings) -> list[tuple]:
-    """(tree number, predictor, gain, loss), trying every test on the rows themselves."""
-    tests = []
+def every_test(rows: pd.DataFrame, predictors) -> tuple[list[tuple], np.ndarray]:
+    """Each (predictor, threshold, levels) in the order that breaks ties, and the rows it passes."""
+    tests = {}
     for name in predictors:
         values = sorted(rows[name].dropna().unique())
         if rows[name].dtype == object:
-            tests += [(name, rows[name].isna()), *((name, rows[name] == v) for v in values)]
+            tests[name, None, (None,)] = rows[name].isna()
+            tests |= {(name, None, (v,)): rows[name] == v for v in values}
         else:
-            tests += [(name, rows[name] <= v) for v in values]
-    left = np.array([mask for _, mask in tests], dtype=float)
+            tests |= {(name, float(v), None): rows[name] <= v for v in values}
+    return list(tests), np.array(list(tests.values()), dtype=float)
+
+
+def boost_best_first(rows: pd.DataFrame, predictors, settings) -> dict[tuple, tuple]:
+    """By (round, node): rows, predictor, threshold, levels, gain and value. One split at a time."""
+    tests, passes = every_test(rows, predictors)
+    truth, nodes = rows["yield"].to_numpy(), {}
+    margins = np.full(len(rows), np.log(truth.mean() / (1 - truth.mean())))
+
+    def score_and_step(sums):
+        pull = np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - settings.lambda_l1, 0)
+        step = -pull / np.maximum(sums[1] + settings.lambda_l2, 1e-100)
+        return -pull * step, step
+
+    def gains(own):
+        inside, total = own @ passes.T, own.sum(axis=1)
+        outside = total[:, None] - inside
+        gain = score_and_step(inside)[0] + score_and_step(outside)[0] - score_and_step(total)[0]
+        return np.where(np.minimum(inside[2], outside[2]) >= settings.min_leaf_rows, gain, 0)
+
+    for number in range(1, settings.n_rounds + 1):
+        chance = sigmoid(margins)
+        leaves = {1: np.array([chance - truth, chance * (1 - chance), np.ones(len(rows))])}
+        offered = {1: gains(leaves[1])}
+        while len(leaves) < settings.num_leaves:
+            if (top := max(each.max() for each in offered.values())) <= 1e-9:
+                break
+            node = min(n for n, each in offered.items() if each.max() >= top * (1 - 1e-9))
+            test = np.argmax(offered[node] >= top * (1 - 1e-9))
+            own, gain = leaves.pop(node), offered.pop(node)[test]
+            nodes[number, node] = (own[2].sum(), *tests[test], gain, None)
+            for child, sent in ((2 * node, passes[test]), (2 * node + 1, 1 - passes[test])):
+                leaves[child], offered[child] = own * sent, gains(own * sent)
+        for node, own in leaves.items():
+            value = settings.learning_rate * score_and_step(own.sum(axis=1))[1]
+            nodes[number, node] = (own[2].sum(), None, None, None, None, value)
+            margins += value * own[2]
+    return nodes
+
+
+def boost_stumps(rows: pd.DataFrame, predictors, settings) -> list[tuple]:
+    """(tree number, predictor, gain, loss), trying every test on the rows themselves."""
+    tests, left = every_test(rows, predictors)
     allowed = np.minimum(left.sum(1), (1 - left).sum(1)) >= settings.min_leaf_rows
     truth = rows["yield"].to_numpy()
     margins, curve = np.full(len(rows), np.log(truth.mean() / (1 - truth.mean()))), []
@@ -90,10 +138,13 @@ def boost_stumps(rows: pd.DataFrame, predictors, settings) -> list[tuple]:
     return curve
 
 
-def newton_logistic(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    beta = np.zeros(design.shape[1])
+def newton_logistic(design: np.ndarray, labels: np.ndarray, penalty=0) -> np.ndarray:
+    beta, ridge = np.zeros(design.shape[1]), np.eye(design.shape[1]) * penalty
     for _ in range(25):
         chance = sigmoid(design @ beta)
         curvature = design.T @ (design * (chance * (1 - chance))[:, None])
-        beta += np.linalg.lstsq(curvature, design.T @ (labels - chance), rcond=1e-12)[0]
+        pull = design.T @ (labels - chance) - ridge @ beta
+        beta += np.linalg.lstsq(curvature + ridge, pull, rcond=1e-12)[0]
+        if np.abs(pull).max() < 1e-9:
+            break
     return beta

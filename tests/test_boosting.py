@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from seatcast.jobs import boosted
 from seatcast.jobs.recipes import ALL_PREDICTORS, EXACT_STUMPS, PRODUCTION, BoostingRecipe
-from seatcast.models.boosting import Cells, fit_boosted_trees
+from seatcast.models.boosting import Variant, fit_boosted_trees, fit_variants
+from seatcast.models.cells import Cells
 from seatcast.models.cross_validation import CrossValidation
 from seatcast.models.growth import BoostingSettings
 from seatcast.models.tree_scoring import with_contributions
@@ -127,6 +128,20 @@ def test_sampling_is_seeded_and_independent_of_partitioning(train, sample):
     assert all(len({split.predictor for split in splits_in(tree)}) <= 2 for tree in model.trees)
 
 
+def test_variants_that_share_their_passes_equal_separate_fits(spark, train):
+    settings = replace(SMALL, n_rounds=3, bagging_fraction=0.7, bagging_freq=1, feature_fraction=0.7)
+    variants = [
+        Variant(PREDICTORS),
+        Variant(("flag", "kind")),
+        Variant(("size", "kind"), F.col("flag") == 1),
+        Variant(("size",), False),
+    ]
+    for variant, model in zip(variants, fit_variants(train, variants, settings), strict=True):
+        alone = fit_boosted_trees(train.where(F.lit(variant.rows)), variant.predictors, settings)
+        assert (model.predictors, model.base) == (alone.predictors, alone.base)
+        assert_same_rows(boosted.node_table(spark, model), boosted.node_table(spark, alone))
+
+
 def test_held_out_labels_never_reach_the_model(train):
     recipe = BoostingRecipe(PREDICTORS, replace(SMALL, bagging_fraction=0.8, bagging_freq=1))
     fit = boosted.fit_with_holdout(train, recipe)
@@ -183,6 +198,7 @@ def test_the_richer_model_is_accurate_and_explains_itself(enriched):
     fit = boosted.fit_with_holdout(enriched, ALL_PREDICTORS)
     areas = {row.split: row.auc for row in boosted.split_quality(fit.predictions()).collect()}
     assert areas["train"] >= 0.75 and areas["test"] >= 0.68
+    assert {len(list(splits_in(tree))) + 1 for tree in fit.model.trees[:50]} == {8}
     explained = with_contributions(fit.rows, fit.model).toPandas()
     chances = zip(explained["id"], brute_force.sigmoid(explained["margin"]))
     assert_same_rows(fit.predictions().select("id", "probability"), chances)
@@ -222,6 +238,15 @@ def test_fold_errors_with_bagging_depend_on_neither_layout_nor_sharding(train, s
     assert sum(row.n_rows for row in errors) == 14 * len(sample)
 
 
+def test_a_stalled_trial_ends_at_the_same_tree_however_it_is_sharded(train):
+    hasty = [replace(SMALL, n_rounds=40, learning_rate=1.0, num_leaves=n) for n in (3, 6)]
+    found = []
+    for cells_per_shard in (10_000, 300):
+        with CrossValidation(train, "id", PREDICTORS, 5, 3, cells_per_shard=cells_per_shard) as own:
+            found.append([curves.wrong.tolist() for curves in own.curves(hasty, patience=2)])
+    assert found[0] == found[1] and all(3 < len(curve) < 41 for curve in found[0])
+
+
 def test_a_fold_has_the_error_of_a_single_fit_on_the_other_folds(spark):
     rows = spark.range(6).selectExpr("id", "id AS x", "int(id IN (2, 4, 5)) AS yield")
     settings = BoostingSettings(n_rounds=3, num_leaves=3, min_leaf_rows=1, lambda_l2=1.0)
@@ -311,6 +336,16 @@ def test_proposals_reach_both_ends_and_vary_the_penalties_apart(search):
     assert tried("min_leaf_rows", "min_leaf_rows") >= {(5,), (100,)}
 
 
+@pytest.mark.parametrize("search", [QUICK_SEARCH, FULL_SEARCH])
+def test_proposals_also_lie_inside_every_range(search):
+    tried = [own for stage, n in search.items() for own in proposals(stage, BoostingSettings(), n)]
+    insides = {"feature_fraction": (0.5, 0.9), "bagging_fraction": (0.5, 0.9), "bagging_freq": (2, 6)}
+    for name, (low, high) in (insides | dict.fromkeys(("lambda_l1", "lambda_l2"), (1, 9))).items():
+        assert any(low <= getattr(settings, name) <= high for settings in tried)
+    assert {settings.min_leaf_rows for settings in tried} >= {5, 10, 25, 50, 100}
+    assert len({own.num_leaves for own in tried if own.num_leaves.bit_count() > 1}) >= 4
+
+
 def test_the_search_improves_on_its_start_and_beats_guessing(spark, data_dir, enriched):
     trials = queries.tune_boosted_trees(spark, data_dir).toPandas()
     [best] = trials[trials["is_best"]].itertuples()

@@ -5,33 +5,75 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatcast.models.binning import Binning
-from seatcast.operators.encoding import Vocabulary, vocabulary_table, with_codes, with_interval
+from seatcast.operators import encoding
+from seatcast.operators.encoding import Dictionary, dense, with_interval
+from seatcast.operators.ranking import with_ranks
 from tests.comparing import assert_same_rows
 
 
 def test_levels_are_coded_in_code_point_order(spark):
     levels = ["", "10", "2", "K", "k", "é", "￮", "😀"]
     frame = spark.createDataFrame(zip([*reversed(levels), None, "K"]), "g string")
-    assert Vocabulary.learn(frame, ["g"]).levels == {"g": tuple(levels)}
-    assert_same_rows(vocabulary_table(frame, ["g"]).select("code", "level"), enumerate(levels))
+    dictionary = Dictionary.learn(frame.withColumn("f", F.lit("x")), ["g", "f"])
+    assert dictionary.sizes == {"g": len(levels), "f": 1}
+    expected = [("g", level, code, 1 + (level == "K")) for code, level in enumerate(levels)]
+    assert_same_rows(dictionary.table, [*expected, ("f", "x", 0, 10)])
+    assert dictionary.levels_of({("g", 5), ("f", 0)}) == {("g", 5): "é", ("f", 0): "x"}
 
 
-def test_null_and_unseen_levels_share_a_code_and_set_no_indicator(spark):
-    vocabulary = Vocabulary({"g": ("a", "b")})
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_null_and_unseen_levels_share_a_code_and_set_no_indicator(
+    spark, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(encoding, "MAX_BROADCAST_BYTES", broadcast_limit)
     frame = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 4)], "g string, n int")
+    dictionary = Dictionary.learn(frame.where("n <= 2"), ["g"])
+    assert dictionary.is_small == bool(broadcast_limit)
+    assert_same_rows(dictionary.with_codes(frame), [(0, 1), (1, 2), (2, 3), (2, 4)])
     assert_same_rows(
-        frame.select(vocabulary.code("g"), vocabulary.one_hot_vector(["n"])),
-        [(0, [1, 1, 0]), (1, [2, 0, 1]), (2, [3, 0, 0]), (2, [4, 0, 0])],
+        dictionary.with_one_hot(frame, ["n"], "v").select("v.indices", dense("v")),
+        [([0, 1], [1, 1, 0]), ([0, 2], [2, 0, 1]), ([0], [3, 0, 0]), ([0], [4, 0, 0])],
     )
-    coded = with_codes(frame, vocabulary_table(frame.where("n <= 2"), ["g"]), ["g"])
-    assert_same_rows(coded, [(0, 1), (1, 2), (2, 3), (2, 4)])
-    assert frame.select(Vocabulary({"g": ()}).one_hot_vector(["n"])).first()[0] == [1]
+
+
+def test_a_dictionary_may_have_no_levels_or_no_features(spark):
+    frame = spark.createDataFrame([("a", 1)], "g string, n int")
+    for dictionary in (Dictionary.learn(frame.limit(0), ["g"]), Dictionary.learn(frame, [])):
+        assert dictionary.table.isEmpty()
+        assert dictionary.with_one_hot(frame, ["n"], "v").select(dense("v")).first()[0] == [1]
+        assert dictionary.with_one_hot(frame, [], "v").select(dense("v")).first()[0] == []
+
+
+def test_a_million_levels_stay_spread_over_tasks_and_cost_a_row_nothing(spark, monkeypatch):
+    frame = spark.range(1_000_000).selectExpr("id", "lpad(id, 7, '0') AS g", "string(id % 2) AS h")
+    gathered = []
+    for action in ("collect", "toArrow"):
+
+        def counted(self, original=getattr(type(frame), action)):
+            gathered.append(len(rows := original(self)))
+            return rows
+
+        monkeypatch.setattr(type(frame), action, counted)
+    dictionary = Dictionary.learn(frame, ["g", "h"])
+    vectors = dictionary.with_one_hot(frame, [], "v")
+    right = "v.indices = array(int(id), int(1000000 + id % 2)) AND v.size = 1000002"
+    assert vectors.where(right).count() == 1_000_000 and max(gathered) <= 8
+    by_task = dictionary.table.groupBy(F.spark_partition_id()).count()
+    assert by_task.agg(F.max("count")).first()[0] < 400_000
+
+
+def test_ranks_run_on_through_all_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ranked = with_ranks(spark.range(500).selectExpr("id * 7 % 500 AS place"), ["place"])
+    assert ranked.rdd.getNumPartitions() > 1
+    assert_same_rows(ranked, zip(range(500), range(500)))
 
 
 def test_a_feature_with_endless_levels_costs_no_other_feature_its_own(spark):
     frame = spark.range(24_000).selectExpr("string(id div 2) grade", "string(least(id, 2)) school")
     binning = Binning.learn(frame, ["grade", "school"], max_bins=255)
-    assert binning.vocabulary.levels["school"] == ("0", "1", "2")
+    schools = binning.levels.table.where("feature = 'school'").select("code", "level")
+    assert_same_rows(schools, enumerate("012"))
     bins = binning.with_bins(frame).agg(*map(F.count_distinct, binning.columns))
     assert tuple(bins.first()) == (12_000, 3)
 
@@ -57,4 +99,4 @@ def test_bin_edges_are_exact_quantiles_however_the_values_lie(spark, configure,
     edges = Binning.learn(frame, ["v", "w"], 250).edges
     assert edges["v"].tolist() == np.sqrt(np.arange(999, 250_000, 1000)).tolist()
     assert edges["w"].tolist() == [999]
-    assert len(Binning.learn(frame, ["v"], None).edges["v"]) == 250_000
+    assert Binning.learn(frame, ["v"], None).values.sizes == {"v": 250_000}

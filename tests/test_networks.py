@@ -13,7 +13,7 @@ from seatcast.jobs.recipes import SIX_FLAGS
 from seatcast.models import network
 from seatcast.models.network import NetworkSettings, fit_networks
 from seatcast.operators import metrics
-from seatcast.operators.encoding import Vocabulary
+from seatcast.operators.encoding import Dictionary
 from seatcast.operators.sampling import holdout_split
 
 
@@ -46,7 +46,7 @@ def test_a_network_learns_exclusive_or_however_the_rows_lie(spark, rows, adam, r
         "id % 3 AS part",
     )
     settings = NetworkSettings((12, 8), epochs=30, batch_size=16, learning_rate=rate, adam=adam)
-    levels = Vocabulary({"level": ("high",)})
+    levels = Dictionary.learn(examples.where("level = 'high'"), ["level"])
     [trained] = fit_networks(examples, ["id"], ["number"], "part", [0], settings, levels)
     assert [epoch.epoch for epoch in trained.history] == list(range(1, 31))
     assert trained.history[-1].held_out_accuracy == 1 and trained.history[-1].loss < 0.1

@@ -1,13 +1,21 @@
 """The linear, Bayesian and logistic models against NumPy on the same rows."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from seatcast.config import SEASON
 from seatcast.jobs import regression
 from seatcast.jobs.recipes import LOGISTIC_CATEGORIES, LOGISTIC_NUMBERS, SIX_FLAGS
-from seatcast.models.linear import LinearModel, Moments, mean_field_posterior
+from seatcast.models.linear import Moments, Priors, mean_field_posterior
+from seatcast.models.logistic import fit_logistic
+from seatcast.models.newton import NewtonSettings
+from seatcast.queries.experiments import adjusted_yield_effects
+from seatcast.queries.geography import nearest_tract
+from seatcast.queries.support import numeric_training
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -80,12 +88,80 @@ def test_the_holdout_model_reaches_the_lowest_loss_and_generalises(numeric, rows
     assert reached == pytest.approx(lowest, abs=1e-4)
     assert result.report["training_loss"][-1]["log_loss"] == pytest.approx(reached, abs=1e-6)
     assert brute_force.auc(test["yield"], test["probability"]) >= 0.68
-
-
-def test_unseen_levels_add_nothing_to_a_linear_model(spark):
-    model = LinearModel(1.0, {"n": 2.0}, {"kind": {"a": 10.0}})
-    frame = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, kind string")
-    assert_same_rows(frame.select(model.margin()), [(13.0,), (5.0,), (7.0,)])
+    [ending] = result.report["convergence"]
+    assert ending["converged"] and ending["max_gradient"] < 1e-8
+
+
+def test_unseen_levels_add_nothing_to_a_logistic_model(spark):
+    seen = spark.range(60).selectExpr("id % 7 n", "if(id < 30, 'a', 'b') kind", "int(id % 20 < 9) y")
+    model = fit_logistic(seen, ["n"], ["kind"], "y")
+    bias, slope = model.numbers.terms.values()
+    [[of_a]] = model.levels.table.where("level = 'a'").select("weight").collect()
+    frame = spark.createDataFrame([(1, "a"), (2, "c"), (3, None)], "n int, kind string")
+    expected = brute_force.sigmoid(bias + slope * np.array([1, 2, 3]) + [of_a, 0, 0])
+    assert of_a > 0
+    assert_same_rows(model.with_probability(frame).select("probability"), zip(expected))
+
+
+def test_adjusted_effects_are_the_penalised_optimum(spark, tiny_dir, tmp_path):
+    tracts = nearest_tract(spark, tiny_dir).selectExpr(
+        "applicant_id AS id", "boro_int || '-' || census_tract_int AS tract"
+    )
+    table = numeric_training(spark, tiny_dir, SEASON).join(tracts, "id").toPandas()
+    terms, y = [(name, None) for name in ("bias", *LOGISTIC_NUMBERS)], table["yield"].to_numpy()
+    levels = [(name, own) for name in (*LOGISTIC_CATEGORIES, "tract") for own in set(table[name])]
+    members = np.transpose([table[name] == level for name, level in levels])
+    x = np.hstack([design(table, LOGISTIC_NUMBERS), members])
+    best = brute_force.newton_logistic(x, y, [0.01] + [1] * (x.shape[1] - 1))
+    counts = [(len(y), y.sum())] * len(terms) + list(zip(members.sum(axis=0), y @ members))
+
+    effects = adjusted_yield_effects(spark, tiny_dir, output_dir=str(tmp_path)).collect()
+    found = {row[:2]: row[2:] for row in effects}
+    assert len(effects) == len(best)
+    for key, counted, weight in zip(terms + levels, counts, best):
+        assert found[key] == pytest.approx((*counted, weight), abs=1e-6)
+    [report] = (json.loads(path.read_text()) for path in tmp_path.glob("*.json"))
+    assert report["convergence"][0]["converged"]
+    assert np.diff([step["objective"] for step in report["training_loss"]]).max() < 1e-12
+
+
+@pytest.mark.parametrize("priors", [None, Priors()])
+def test_terms_beyond_the_head_reach_the_same_fit(spark, priors):
+    rows = spark.range(3000).selectExpr(
+        "id",
+        "id % 11 * 1e4 AS large",
+        "string(id % 30) AS school",
+        "string(id % 30 div 10) AS district",
+        "int(pmod(hash(id), 50) < 5 + id % 30 + id % 11) AS yield",
+    )
+    fitted = []
+    for settings in (NewtonSettings(), NewtonSettings(head_terms=6)):
+        model = fit_logistic(rows, ["large"], ["school", "district"], "yield", priors, settings)
+        assert model.converged and len(model.history) < 10
+        fitted.append([row.probability for row in sorted(model.with_probability(rows).collect())])
+    np.testing.assert_allclose(*fitted, atol=1e-6)
+
+
+def test_a_hundred_thousand_levels_and_a_hot_one_each_get_their_weight(spark):
+    rows = spark.range(450_000).selectExpr(
+        "string(least(id div 3, 100000)) AS tract", "int(hash(id) > 0 OR id >= 300000) AS yield"
+    )
+    model = fit_logistic(rows, [], ["tract"], priors=Priors())
+    errors = model.with_probability(rows).groupBy(F.col("tract").alias("level"))
+    pulls = errors.agg(F.expr("sum(yield - probability) AS pull")).join(model.levels.table, "level")
+    levels, imbalance = pulls.selectExpr("count(*)", "max(abs(pull - weight))").first()
+    assert model.converged and levels == 100_001 and imbalance < 1e-4
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(numeric, caplog):
+    model = fit_logistic(numeric, LOGISTIC_NUMBERS, settings=NewtonSettings(max_steps=1))
+    assert not model.converged and model.history[-1].max_gradient > 1e-4
+    assert "did not converge" in caplog.text
+
+
+def test_a_label_that_is_no_outcome_is_refused(numeric):
+    with pytest.raises(ValueError, match="commute_time between 0 and 1"):
+        fit_logistic(numeric, SIX_FLAGS, label="commute_time")
 
 
 def test_descent_on_counted_patterns_equals_descent_on_the_rows(numeric, rows):
@@ -104,6 +180,7 @@ def test_degenerate_tables_still_end(numeric):
     assert regression.linear_terms(nothing).isEmpty()
     assert regression.logistic_descent(nothing).isEmpty()
     assert regression.logistic_holdout(nothing).rows.isEmpty()
+    assert regression.adjusted_effects(nothing, ["school"]).rows.isEmpty()
     for label in ("1", "0", "had_enrolled_sib"):
         certain = numeric.withColumn("yield", F.expr(label))
         assert regression.odds_ratios(certain).count() == 9
