@@ -1,11 +1,10 @@
 """Boosted trees with isotonic calibration, fitted on a sample that is bounded to fit in memory."""
 
-from collections.abc import Callable
-
 import numpy as np
 
 from seatcast.models.binning import Bins
-from seatcast.models.boosting import Booster, Cells
+from seatcast.models.boosting import boost_sample
+from seatcast.models.cells import Cells
 from seatcast.models.growth import BoostingSettings
 
 # An isotonic fit has flat steps. A trace of the trees' own probability keeps the order on them.
@@ -26,21 +25,6 @@ def isotonic_fit(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
     return pooled[:, :2].ravel(), (pooled[:, 2] / pooled[:, 3]).repeat(2)
 
 
-class _OneShard:
-    """The whole sample, as the booster's only shard."""
-
-    count = groups = 1
-
-    def __init__(self, cells: Cells):
-        self._cells = cells
-
-    def settle(self, measure: Callable, conclude: Callable, _keys: int) -> dict:
-        return {key: conclude(key, sums) for key, sums in measure(self._cells)}
-
-    def update(self, change: Callable[[Cells], Cells]) -> None:
-        self._cells = change(self._cells)
-
-
 class CalibratedTrees:
     """Trees for a (row, feature) matrix and 0/1 ``labels`` of both kinds.
 
@@ -59,10 +43,9 @@ class CalibratedTrees:
         binned, every_row = self._binned(rows), np.arange(len(rows))
         held_out = (folds + 1 == np.arange(folds.max() + 2)[:, None]).astype(np.int8)
         draws = np.random.default_rng(settings.seed).integers(1 << 64, size=len(rows), dtype="u8")
-        sample = _OneShard(Cells(binned, labels, draws, np.ones_like(every_row), held_out))
+        sample = Cells(binned, labels, draws, np.ones_like(every_row), held_out)
         bins = [Bins(len(edges) + 1, False) for edges in self._edges]
-        passes = Booster(sample, bins, [settings], len(rows)).passes()
-        self._groves = [progress.finished for [progress] in passes if progress.finished]
+        self._groves = boost_sample(sample, bins, settings)
         self._corners = isotonic_fit(self._margins(binned)[folds + 1, every_row], labels)
 
     def _binned(self, rows: np.ndarray) -> np.ndarray:

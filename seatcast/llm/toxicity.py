@@ -38,6 +38,7 @@ class Training:
             n_rounds=self.trees,
             learning_rate=self.rate,
             num_leaves=1 << self.depth,
+            max_depth=self.depth,
             min_leaf_rows=3,
             lambda_l2=1.0,
             feature_fraction=1 / 3,
