@@ -1,72 +1,88 @@
-"""Exact Shapley values of trees, as one small lookup table per leaf.
+"""Exact Shapley values of trees, in time and memory that are polynomial in their size.
 
 A set of known predictors is worth the expected leaf when tests on those predictors follow the row
-and all others follow the training rows (Lundberg et al., 2020). A leaf's part in that game depends
-on the row only through which of the predictors on its path let the row pass, so it can be worked
-out ahead for every such pattern (Yang, 2021).
+and all others follow the training rows (Lundberg et al., 2020). If each predictor is known with
+chance t, a leaf is reached with a product of one factor per predictor on its path, and a
+predictor's Shapley value is its effect on that product, integrated over t from 0 to 1 (Owen, 1972).
+The product is a polynomial, so Gauss's quadrature integrates it exactly from a few values of t.
+
+One walk through a tree carries those values down and the leaves' worth back up, and settles every
+branch on the way (Yu et al., 2022). A row costs the tree's nodes times half its tested predictors.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from seatcast.models.trees import Leaf, Node, Split, TreeEnsemble
-
-Step = tuple[Split, bool]
-
-
-@dataclass(frozen=True)
-class LeafTable:
-    """``values[i, pattern]`` goes to ``features[i]``; bit i of a pattern says ``steps[i]`` pass."""
-
-    features: list[int]
-    steps: list[list[Step]]
-    values: np.ndarray
-
-    def add_to(self, totals: np.ndarray, goes_left: Callable[[Split], np.ndarray]) -> None:
-        """Add this leaf's part to the (predictor, row) matrix ``totals``."""
-        pattern = np.zeros(totals.shape[1], dtype=np.intp)
-        for bit, steps in enumerate(self.steps):
-            passes = np.all([goes_left(split) == left for split, left in steps], axis=0)
-            pattern += passes * (1 << bit)
-        for feature, values in zip(self.features, self.values):
-            totals[feature] += values[pattern]
-
-
-def _paths(node: Node, taken: tuple[Step, ...] = ()) -> Iterator[tuple[Leaf, tuple[Step, ...]]]:
-    if isinstance(node, Split):
-        yield from _paths(node.left, (*taken, (node, True)))
-        yield from _paths(node.right, (*taken, (node, False)))
-    elif taken:
-        yield node, taken
-
-
-def _product_game(shares: np.ndarray) -> np.ndarray:
-    """Shapley values, per player and pattern, of a product with one factor per player.
-
-    A player's factor is its bit of the pattern when it takes part and its share otherwise. The
-    Shapley weights are a Beta integral over a polynomial, which Gauss's quadrature gives exactly.
-    """
-    players = len(shares)
-    bits = (np.arange(1 << players) >> np.arange(players)[:, None]) & 1
-    change = bits - shares[:, None]
-    nodes, weights = np.polynomial.legendre.leggauss(players // 2 + 1)
-    factors = shares[:, None, None] + change[:, :, None] * (nodes + 1) / 2
-    others = [np.delete(factors, player, axis=0).prod(axis=0) for player in range(players)]
-    return change * (np.stack(others) @ weights / 2)
-
-
-def leaf_tables(model: TreeEnsemble) -> list[LeafTable]:
-    tables = []
-    for tree in model.trees:
-        for leaf, path in _paths(tree):
-            names = list(dict.fromkeys(split.predictor for split, _ in path))
-            steps = [[step for step in path if step[0].predictor == name] for name in names]
-            shares = [
-                np.prod([(at.left if left else at.right).rows / at.rows for at, left in taken])
-                for taken in steps
-            ]
-            features = [model.predictors.index(name) for name in names]
-            tables.append(LeafTable(features, steps, leaf.value * _product_game(np.array(shares))))
-    return tables
+from seatcast.models.node_arrays import NodeArrays
+
+# A walk holds two numbers per row, value of t and level of the tree.
+_ROWS_PER_WALK = 4096
+
+
+class _Tested(NamedTuple):
+    """One predictor's tests on a path: the ``share`` of training rows and the rows that pass."""
+
+    share: float = 1.0
+    passing: np.ndarray | int = 1
+
+
+def _most_predictors(nodes: NodeArrays, node: int, above: frozenset = frozenset()) -> int:
+    """The largest number of different predictors on a path through ``node``."""
+    if not (left := nodes.child[node]):
+        return len(above)
+    tested = above | {nodes.predictor[node]}
+    return max(_most_predictors(nodes, left, tested), _most_predictors(nodes, left + 1, tested))
+
+
+class _Walk:
+    """Adds a tree's contributions for the encoded ``values`` to (predictor, row) ``totals``."""
+
+    def __init__(self, nodes: NodeArrays, tree: int, values: np.ndarray, totals: np.ndarray):
+        self._nodes, self._tree, self._values, self._totals = nodes, tree, values, totals
+        points, weights = np.polynomial.legendre.leggauss(_most_predictors(nodes, tree) // 2 + 1)
+        self._t, self._weights = (points + 1) / 2, weights / 2
+
+    def run(self) -> None:
+        self._worth(self._tree, np.ones((len(self._t), 1)), {})
+
+    def _branch(self, share: float, part: float) -> tuple[np.ndarray, np.ndarray]:
+        """What a branch with ``part`` of its node's rows does to the product and to the effect.
+
+        Both are by (t, case), for a row that failed an earlier test of the same predictor, one that
+        fails this test, and one that passes all. Earlier tests left ``share`` of the training rows.
+        """
+        t, narrowed = self._t, share * part
+        before, after = share + (1 - share) * t, narrowed + (1 - narrowed) * t
+        factor = [np.full_like(t, part), narrowed * (1 - t) / before, after / before]
+        counted = (1 - share) / before
+        effect = [np.zeros_like(t), -1 / (1 - t) - counted, (1 - narrowed) / after - counted]
+        return np.transpose(factor), np.transpose(effect * self._weights)
+
+    def _worth(self, node: int, product: np.ndarray, path: dict[int, _Tested]) -> np.ndarray:
+        """By (t, row), the values of the leaves below ``node``, each times its whole product."""
+        nodes = self._nodes
+        if not (left := nodes.child[node]):
+            return nodes.value[node] * product
+        predictor, values = nodes.predictor[node], self._values[nodes.input[node]]
+        goes_left = nodes.goes_left(np.full(len(values), node), values)
+        earlier, below = path.get(predictor, _Tested()), 0
+        for child, sent in ((left, goes_left), (left + 1, ~goes_left)):
+            part = nodes.rows[child] / nodes.rows[node]
+            tested = _Tested(earlier.share * part, earlier.passing * sent)
+            factor, effect = self._branch(earlier.share, part)
+            case = earlier.passing + tested.passing
+            worth = self._worth(child, product * factor.take(case, 1), path | {predictor: tested})
+            self._totals[predictor] += sum(worth * effect.take(case, 1))
+            below = below + worth
+        return below
+
+
+def contributions(nodes: NodeArrays, values: np.ndarray) -> np.ndarray:
+    """By (predictor, row), the Shapley values of the encoded ``values``, summed over the trees."""
+    totals = np.zeros((len(nodes.predictors), values.shape[1]))
+    for first in range(0, values.shape[1], _ROWS_PER_WALK):
+        rows = slice(first, first + _ROWS_PER_WALK)
+        for tree in range(nodes.n_trees):
+            _Walk(nodes, tree, values[:, rows], totals[:, rows]).run()
+    return totals

@@ -1,11 +1,11 @@
 """Margins and Shapley contributions of a tree model, as columns. Nothing here shuffles.
 
 A model of stumps collapses into one lookup per predictor and is scored inside the JVM. Deeper
-trees would make generated code too large to compile well, so they are scored on Arrow batches.
+trees would make generated code too large to compile well, so they are broadcast as arrays of nodes,
+whose size the model's settings bound, and scored on Arrow batches.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.functions.columns import constant, step_function
-from seatcast.models.shapley import leaf_tables
-from seatcast.models.trees import Node, Split, TreeEnsemble
+from seatcast.models.node_arrays import NodeArrays
+from seatcast.models.shapley import contributions
+from seatcast.models.trees import Split, TreeEnsemble
 from seatcast.operators.shards import as_arrays
 from seatcast.session import ship_package
 
-GoesLeft = Callable[[Split], np.ndarray]
-
 
 def contribution_column(predictor: str) -> str:
     return f"shap_{predictor}"
@@ -62,56 +61,26 @@ def _additive_contribution(model: TreeEnsemble, predictor: str) -> Column:
     return total
 
 
-def _batch_tests(rows: pa.StructArray) -> GoesLeft:
-    """Which rows of a batch a split sends left. Every distinct test is worked out once."""
-
-    @cache
-    def passes(predictor: str, threshold: float | None, levels: tuple | None) -> np.ndarray:
-        if levels is None:
-            return rows.field(f"number:{predictor}").to_numpy(zero_copy_only=False) <= threshold
-        texts, codes = encoded(predictor)
-        return np.array([text in levels for text in texts], dtype=bool)[codes]
-
-    @cache
-    def encoded(predictor: str) -> tuple[list, np.ndarray]:
-        column = rows.field(f"text:{predictor}").dictionary_encode(null_encoding="encode")
-        return column.dictionary.to_pylist(), column.indices.to_numpy()
-
-    return lambda split: passes(split.predictor, split.threshold, split.levels)
-
-
-def _leaf_values(node: Node, goes_left: GoesLeft) -> np.ndarray | float:
-    if not isinstance(node, Split):
-        return node.value
-    sides = (_leaf_values(side, goes_left) for side in (node.left, node.right))
-    return np.where(goes_left(node), *sides)
-
-
-def _per_batch(model: TreeEnsemble, compute: Callable[[GoesLeft, int], np.ndarray]) -> Column:
-    """An array column from the (values, rows) matrix that ``compute`` gives for each batch."""
-    ship_package(SparkSession.active())
-    inputs = {"row": F.lit(0)}
-    for name, by_level in sorted({(s.predictor, s.levels is not None) for s in model.splits()}):
-        kind, data_type = ("text", "string") if by_level else ("number", "double")
-        inputs[f"{kind}:{name}"] = F.col(name).cast(data_type)
+def _per_batch(
+    model: TreeEnsemble, compute: Callable[[NodeArrays, np.ndarray], np.ndarray]
+) -> Column:
+    """An array column from the (result, row) matrix that ``compute`` gives for each batch."""
+    spark, nodes = SparkSession.active(), NodeArrays(model)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(nodes)
 
     @F.arrow_udf("array<double>")
     def walk_trees(rows: pa.Array) -> pa.Array:
-        return as_arrays(compute(_batch_tests(rows), len(rows)).T)
-
-    return walk_trees(F.struct(*(column.alias(name) for name, column in inputs.items())))
+        return as_arrays(compute(shared.value, shared.value.encode(rows)).T)
 
-
-def _running_margins(model: TreeEnsemble, goes_left: GoesLeft, rows: int) -> np.ndarray:
-    margins = np.full((len(model.trees) + 1, rows), model.base)
-    for stage, tree in enumerate(model.trees):
-        margins[stage + 1] = margins[stage] + _leaf_values(tree, goes_left)
-    return margins
+    # The constant gives a batch its length even if the model tests nothing.
+    inputs = [*(F.col(name).cast(kind) for name, kind in nodes.inputs), F.lit(0)]
+    return walk_trees(F.struct(*(column.alias(str(place)) for place, column in enumerate(inputs))))
 
 
 def staged_margins(model: TreeEnsemble) -> Column:
     """An array of the row's margin after the first tree, the first two trees, and so on."""
-    return _per_batch(model, lambda tests, rows: _running_margins(model, tests, rows)[1:])
+    return _per_batch(model, NodeArrays.staged_margins)
 
 
 def with_contributions(frame: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -120,14 +89,6 @@ def with_contributions(frame: DataFrame, model: TreeEnsemble) -> DataFrame:
     if model.is_additive:
         values = [_additive_contribution(model, predictor) for predictor in model.predictors]
     else:
-        tables = leaf_tables(model)
-
-        def contributions(goes_left: GoesLeft, rows: int) -> np.ndarray:
-            totals = np.zeros((len(names), rows))
-            for table in tables:
-                table.add_to(totals, goes_left)
-            return totals
-
         frame = frame.withColumn("_shapley", _per_batch(model, contributions))
         values = [F.expr(f"_shapley[{place}]") for place in range(len(names))]
     margin = F.expr(" + ".join(f"`{name}`" for name in ["base_value", *names]))
@@ -143,4 +104,4 @@ def margin(model: TreeEnsemble) -> Column:
     if model.is_additive:
         terms = (_additive_contribution(model, predictor) for predictor in model.predictors)
         return sum(terms, F.lit(model.expected_margin))
-    return _per_batch(model, lambda tests, rows: _running_margins(model, tests, rows)[-1:])[0]
+    return _per_batch(model, lambda nodes, values: nodes.margins(values)[None])[0]

@@ -1,10 +1,14 @@
 """Scoring and explaining tree models."""
 
 import random
+import tracemalloc
 from itertools import product
 
+import numpy as np
 import pytest
 
+from seatcast.models.node_arrays import NodeArrays
+from seatcast.models.shapley import contributions
 from seatcast.models.tree_scoring import margin, staged_margins, with_contributions
 from seatcast.models.trees import Leaf, Node, Split, TreeEnsemble
 from tests import brute_force
@@ -57,6 +61,45 @@ def test_margins_follow_the_trees_stage_by_stage(rows, model):
     assert_same_rows(rows.select("*", margin(model), staged_margins(model)), expected)
 
 
+TWELVE = tuple("abcdefghijkl")
+
+
+def lopsided_tree(draw: random.Random, leaves: int) -> Node:
+    """Deep enough for its long paths to test all twelve predictors, most of them several times."""
+    if leaves == 1:
+        return Leaf(draw.uniform(-1, 1), draw.randint(1, 50))
+    few = draw.randint(1, min(leaves - 1, 6))
+    sides = lopsided_tree(draw, leaves - few), lopsided_tree(draw, few)
+    return Split(draw.choice(TWELVE), *sides, threshold=draw.uniform(0.8, 1))
+
+
+def test_a_deep_tree_of_256_leaves_is_explained_exactly_in_little_memory():
+    model = TreeEnsemble(TWELVE, 0.1, (lopsided_tree(random.Random(1), 256),))
+    nodes, values = NodeArrays(model), np.random.default_rng(1).random((12, 10_000))
+    tracemalloc.start()
+    found = contributions(nodes, values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50e6
+    np.testing.assert_allclose(model.expected_margin + found.sum(axis=0), nodes.margins(values))
+    row = dict(zip(TWELVE, values[:, -1]))
+    assert found[:, -1] == pytest.approx(brute_force.shapley_values(model, row), abs=1e-12)
+
+
+def test_scoring_makes_only_the_tests_on_a_rows_path(monkeypatch):
+    def halves(low: int, high: int) -> Node:
+        if high - low == 1:
+            return Leaf(low, 1)
+        middle = (low + high) // 2
+        return Split("a", halves(low, middle), halves(middle, high), threshold=middle - 1)
+
+    nodes, tests = NodeArrays(TreeEnsemble(("a",), 0.0, (halves(0, 256),))), []
+    goes_left = nodes.goes_left
+    monkeypatch.setattr(nodes, "goes_left", lambda at, own: tests.extend(at) or goes_left(at, own))
+    assert nodes.margins(np.arange(256.0)[None]).tolist() == list(range(256))
+    assert len(tests) == 256 * 8
+
+
 def test_a_model_survives_json(model):
     assert TreeEnsemble.from_json(model.to_json()) == model
 
