@@ -26,6 +26,10 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Over TCP, every Python task waits 40 ms for an acknowledgement, which is most of a short pass.
+# A cluster must opt in itself, because only it knows a folder whose path is short enough for sockets.
+_WHEN_LOCAL = {"spark.python.unix.domain.socket.enabled": "true"}
+
 # Settings that give way to the cluster's own.
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,7 +51,8 @@ def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the settings that the jobs are tuned for."""
-    builder = SparkSession.builder.appName("seatcast").config(map={**_AT_START, **(settings or {})})
+    at_start = _AT_START | (_WHEN_LOCAL if master and _is_local(master) else {})
+    builder = SparkSession.builder.appName("seatcast").config(map={**at_start, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in _UNLESS_SET.items():
         if spark.conf.get(name, None) is None:
@@ -55,8 +60,8 @@ def get_session(
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] == "local"
+def _is_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -69,7 +74,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             shared = spark.conf.get("spark.checkpoint.dir", None)
-            if shared is None and not _is_local(spark):
+            if shared is None and not _is_local(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="seatcast-"))
         return context.getCheckpointDir()
@@ -103,7 +108,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             _add_to_archive(archive, resources.files(__package__), __package__)
         # A local checkpoint folder may be tidied up at any time; Spark's own files last.
-        if _is_local(spark):
+        if _is_local(spark.sparkContext.master):
             path = f"file://{SparkFiles.getRootDirectory()}/{__package__}-tasks.zip"
         else:
             path = f"{work_folder(spark, __package__)}.zip"
