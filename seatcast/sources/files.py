@@ -1,13 +1,14 @@
 """Small file operations on whichever file system Spark resolves a path to. None deletes."""
 
 import contextlib
+import posixpath
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-STAGING, SUPERSEDED = "_staging", "_superseded"
+STAGING, COMMITTED, SUPERSEDED = "_staging", "_committed", "_superseded"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -28,13 +29,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host on which Spark finds it, for readers other than Spark's.
+
+    Mount points are followed, so the result names the file system that really holds it.
+    """
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    existing, below = system.makeQualified(location), []
+    while not system.exists(existing):
+        existing, below = existing.getParent(), [existing.getName(), *below]
+    return posixpath.join(system.resolvePath(existing).toString(), *below)
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    system, location = _resolve(spark, path)
+    with contextlib.closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _resolve(spark, published(spark, path))
+    with contextlib.closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -52,31 +68,49 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _beside(spark: SparkSession, path: str, folder: str) -> str:
-    """A new name for ``path`` in a ``folder`` next to it."""
+    """The name of ``path`` in a ``folder`` next to it."""
     system, location = _resolve(spark, path)
-    parent = system.makeQualified(location).getParent().toString()
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return f"{parent}/{folder}/{location.getName()}-{stamp}"
+    return f"{system.makeQualified(location).getParent().toString()}/{folder}/{location.getName()}"
+
+
+def _stamped(path: str) -> str:
+    return f"{path}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
     (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
     if not (system.mkdirs(system.makeQualified(new).getParent()) and system.rename(old, new)):
         raise OSError(f"could not move {source} to {target}")
 
 
+def published(spark: SparkSession, path: str) -> str:
+    """Where to read what was last published at ``path``, even if its writer stopped halfway."""
+    committed = _beside(spark, path, COMMITTED)
+    return committed if exists(spark, committed) else path
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Move a committed publication into place, if there is one. It can be stopped and repeated."""
+    if (committed := published(spark, path)) != path:
+        if exists(spark, path):
+            move(spark, path, _stamped(_beside(spark, path, SUPERSEDED)))
+        move(spark, committed, path)
+
+
 @contextlib.contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """A staging path to write to. Once it is written without error, it takes the place of ``path``.
 
-    Until then, and after any failure, earlier output stays readable where it was. It is then kept
-    in a ``_superseded`` folder beside it, which Spark's readers skip.
+    One rename, into a ``_committed`` folder, is the record that the output is whole. Before it,
+    and after any failure, readers get the earlier output. From then on ``published`` leads them to
+    the new one, and if the writer stops before that is in place, the next one finishes the move.
+    Earlier output is kept in a ``_superseded`` folder, which Spark's readers skip.
     """
-    staged = _beside(spark, path, STAGING)
+    recover(spark, path)
+    staged = _stamped(_beside(spark, path, STAGING))
     yield staged
-    if exists(spark, path):
-        _move(spark, path, _beside(spark, path, SUPERSEDED))
-    _move(spark, staged, path)
+    move(spark, staged, _beside(spark, path, COMMITTED))
+    recover(spark, path)
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:

@@ -28,6 +28,10 @@ class _Part(NamedTuple):
         return "-".join(self)
 
 
+def _described(spark: SparkSession, folder: str, part: str) -> dict:
+    return json.loads(files.read_text(spark, f"{folder}/rows/{part}/_table.json"))
+
+
 class StoredTable:
     """One row per key. ``merge`` names the aggregate of every other column: sum, min or max.
 
@@ -58,7 +62,7 @@ class StoredTable:
         applied = files.list_names(spark, f"{folder}/applied")
         if not applied:
             raise FileNotFoundError(f"no load has been applied in {folder}")
-        described = json.loads(files.read_text(spark, f"{folder}/rows/{applied[-1]}/_table.json"))
+        described = _described(spark, folder, applied[-1])
         schema = StructType.fromJson(described["schema"])
         return cls(spark, folder, schema, described["merge"], by_day=described.get("by_day"))
 
@@ -72,7 +76,7 @@ class StoredTable:
         start = max((i for i, part in enumerate(parts) if part.load == _COMPACTED), default=0)
         return list({part.load: part for part in parts[start:]}.values())
 
-    def _commit(self, load: str, rows: DataFrame) -> None:
+    def _commit(self, load: str, rows: DataFrame, edition: str | None = None) -> None:
         latest = max((int(part.sequence) for part in self._parts()), default=0)
         part = _Part(f"{latest + 1:010d}", uuid.uuid4().hex[:12], load)
         path = f"{self.folder}/rows/{part.name}"
@@ -81,7 +85,7 @@ class StoredTable:
         else:
             rows.write.parquet(path)
         described = {"schema": self._schema.jsonValue(), "merge": self._merge}
-        described["by_day"] = self._by_day
+        described |= {"by_day": self._by_day, "edition": edition}
         files.write_text(self.spark, f"{path}/_table.json", json.dumps(described))
         files.write_bytes(self.spark, f"{self.folder}/applied/{part.name}", b"")
 
@@ -89,7 +93,12 @@ class StoredTable:
         """The names of the loads in the table, in the order in which they were applied."""
         return list(dict.fromkeys(part.load for part in self._parts() if part.load != _COMPACTED))
 
-    def apply(self, load: str, changes: DataFrame) -> bool:
+    def edition(self, load: str) -> str | None:
+        """The mark that a load's rows were stored with, if it is there and not compacted."""
+        own = (part.name for part in self._live_parts() if part.load == load)
+        return next((_described(self.spark, self.folder, name).get("edition") for name in own), None)
+
+    def apply(self, load: str, changes: DataFrame, edition: str | None = None) -> bool:
         """Merge ``changes``, one row per key, unless ``load`` is in already. True if merged."""
         if load == _COMPACTED or not load.replace("-", "").isalnum():
             raise ValueError(f"{load!r} cannot name a load: use letters, digits and dashes")
@@ -97,18 +106,23 @@ class StoredTable:
             return False
         if self._compact_every and len(self._live_parts()) >= self._compact_every:
             self.compact()
-        self._commit(load, changes)
+        self._commit(load, changes, edition)
         return True
 
-    def revise(self, load: str, changes: DataFrame) -> bool:
+    def revise(self, load: str, changes: DataFrame, edition: str | None = None) -> bool:
         """Put ``changes`` in the place of an applied load, unless it is compacted. True if done.
 
         Only ``compact`` ever folds in the newest load.
         """
         if revisable := any(part.load == load for part in self._live_parts()):
-            self._commit(load, changes)
+            self._commit(load, changes, edition)
         return revisable
 
+    def replace(self, load: str, rows: DataFrame, edition: str | None = None) -> None:
+        """Make ``rows`` the content of ``load``, whether it is new or not."""
+        if not (self.apply(load, rows, edition) or self.revise(load, rows, edition)):
+            raise ValueError(f"load {load} is compacted, so its rows can no longer be told apart")
+
     def compact(self) -> None:
         """Store the merged table, so that reads no longer open the parts before it."""
         if len(self._live_parts()) > 1:
