@@ -9,7 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number. Spark's own cast would also accept "NaN", "Infinity" and "12d".
-_NUMBER = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -60,7 +65,7 @@ def date_prefix(column: str) -> Column:
 def coerce_numeric(column: str) -> Column:
     """The number that a text spells, or null."""
     text = F.col(column)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A\s*{DECIMAL}\s*\z"), text.try_cast("double"))
 
 
 def fill_missing(column: str, default: float | None) -> Column:

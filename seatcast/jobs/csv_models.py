@@ -13,7 +13,7 @@ from seatcast.plans.cohorts import TRAINING_COLUMNS
 from seatcast.plans.geography import HOME_LATITUDE, HOME_LONGITUDE, Geography
 from seatcast.plans.numeric import NUMERIC_COLUMNS, numeric_rows
 from seatcast.session import materialize
-from seatcast.sources.csv_files import read_columns
+from seatcast.sources.csv_types import read_columns
 
 _PLACING_COLUMNS = ("grade", "accepted_school", HOME_LATITUDE, HOME_LONGITUDE)
 NEEDED_COLUMNS = {
@@ -81,7 +81,7 @@ def fit_from_csv(
 
     used = [target, *predictors]
     further = {name: "double" for name in used if name not in NUMERIC_COLUMNS}
-    cohort = read_columns(spark, path, further | NEEDED_COLUMNS)
+    cohort = materialize(read_columns(spark, path, further | NEEDED_COLUMNS))
     prepared = numeric_rows(geography.with_commutes(cohort), season).dropna(subset=used)
     numbers = [target] if takes_text else used
     if texts := [name for name in numbers if (name, "string") in prepared.dtypes]:

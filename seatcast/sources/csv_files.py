@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seatcast.sources import files
-from seatcast.sources.schemas import SchemaError
 
 _DIALECT = {
     "header": True,
@@ -44,7 +43,7 @@ def write_csv(frame: DataFrame, path: str, attachments: Mapping[str, str] | None
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the export at ``path`` was written to its end."""
-    return files.exists(spark, f"{path}/_SUCCESS")
+    return files.exists(spark, f"{files.published(spark, path)}/_SUCCESS")
 
 
 def read_csv(
@@ -53,23 +52,5 @@ def read_csv(
     """Read exports with a declared schema. A wrong header or a malformed value stops the job."""
     reader = spark.read.schema(schema)
     reader = reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
-
-
-def read_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """The columns named in ``types``, found by the header of anyone's CSV; others are ignored.
-
-    Nothing is inferred, so text such as ``07`` stays text. Lines may end in any usual way. A
-    missing column stops the job at once, and a malformed value when it is read.
-    """
-    dialect = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
-    reader = spark.read.options(**dialect, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    texts = reader.csv(path)
-    if missing := [name for name in types if name not in texts.columns]:
-        raise SchemaError(f"{path} lacks the columns: {', '.join(missing)}")
-    # Whole numbers are often exported with a decimal point.
-    values = (
-        texts[f"`{name}`"].cast("double" if kind == "int" else kind).cast(kind).alias(name)
-        for name, kind in types.items()
-    )
-    return texts.select(*values)
+    listed = [paths] if isinstance(paths, str) else paths
+    return reader.csv([files.published(spark, path) for path in listed])
