@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatcast import queries
 from seatcast.config import SEASON, Season
-from seatcast.jobs import attendance_counts, boosted, csv_models, forecast
-from seatcast.jobs.recipes import PRODUCTION, BoostingRecipe, RecipeError
+from seatcast.jobs import attendance_counts, boosted, csv_import, csv_models, forecast
+from seatcast.jobs.forecast_history import ForecastHistory
+from seatcast.jobs.recipes import LEAFWISE, PRODUCTION, BoostingRecipe, RecipeError
 from seatcast.jobs.reporting import log
 from seatcast.models.growth import BoostingSettings
 from seatcast.models.saved import STUMPS
@@ -37,6 +38,8 @@ _FEEDS = {
     "offer-scores": "current_offers",
 }
 
+_COLUMNS_SHOWN = 1000
+
 
 class _Run:
     """One command's options, and what they refer to."""
@@ -57,9 +60,9 @@ class _Run:
     def _model(self) -> TreeEnsemble:
         return forecast.read_model(self.spark, self.options.model) if self.options.model else STUMPS
 
-    def _recipe(self) -> BoostingRecipe:
+    def _recipe(self, usual: BoostingRecipe = PRODUCTION) -> BoostingRecipe:
         path = self.options.recipe
-        return boosted.read_recipe(self.spark, path) if path else PRODUCTION
+        return boosted.read_recipe(self.spark, path) if path else usual
 
     def _emit(self, rows: DataFrame, name: str) -> None:
         """Write ``rows`` as Parquet under the output folder or, without one, show a few."""
@@ -111,6 +114,27 @@ class _Run:
         tuning.save_recipe(f"{options.output}/recipe.json")
         self._emit(tuning.rows, "tuning_trials")
 
+    def train(self) -> None:
+        """Fit trees on all of last season, and store them for forecasts that only score."""
+        sources = self._sources(cohorts.ENRICHED_TRAINING_TABLES)
+        cohort = cohorts.enriched_training_table(sources, self.season)
+        boosted.train_and_store(cohort, f"{self.options.output}/model.json", self._recipe(LEAFWISE))
+
+    def load_forecasts(self) -> None:
+        """Load new and republished forecasts into the stored history, and count the band moves."""
+        history = ForecastHistory(self.spark, self.options.output)
+        loaded = history.load(self.options.forecasts)
+        log.info("loaded the dates: %s", ", ".join(map(str, loaded)) or "none")
+        moves = history.movements().groupBy("ds", "bands_moved").count()
+        moves.orderBy("ds", "bands_moved", ascending=False).show()
+
+    def import_csv(self) -> None:
+        """Store CSV files as Parquet tables with inferred types, and describe their columns."""
+        options = self.options
+        for path in options.files:
+            profile = csv_import.import_csv(self.spark, path, options.output, options.text)
+            profile.show(_COLUMNS_SHOWN, truncate=False)
+
     def fit(self) -> None:
         """Fit a regression or a network on your own cohort CSV, read by column name."""
         options, geography = self.options, Geography(self._sources(GEOGRAPHY_TABLES), self.season)
@@ -166,15 +190,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(action, needs_output: bool = False) -> argparse.ArgumentParser:
+    def without_sources(action, needs_output: bool = True) -> argparse.ArgumentParser:
         name, purpose = action.__name__.replace("_", "-"), action.__doc__
         options = commands.add_parser(name, help=purpose, description=purpose)
-        options.set_defaults(action=action, catalog=None)
+        options.set_defaults(action=action, catalog=None, run_date=None, season=None)
+        options.add_argument("--output", required=needs_output, help="folder to write to")
+        return options
+
+    def command(action, needs_output: bool = False) -> argparse.ArgumentParser:
+        options = without_sources(action, needs_output)
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="folder that holds <table>.parquet for each source")
         if action is not _Run.query:
             source.add_argument("--catalog", help="catalog namespace that holds the sources")
-        options.add_argument("--output", required=needs_output, help="folder to write to")
         options.add_argument("--run-date", type=date.fromisoformat, help="default: today")
         options.add_argument("--season", help="JSON file of season settings to override")
         return options
@@ -190,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     tune = command(_Run.tune, True)
     tune.add_argument("--trees", type=int, default=BoostingSettings.n_rounds, help="at most")
     tune.add_argument("--quick", action="store_true", help="try fewer values of each setting")
-    for options in (daily, backfill, tune):
+    for options in (daily, backfill, tune, command(_Run.train, True)):
         options.add_argument("--recipe", help="JSON file of predictors and settings")
 
     fit = command(_Run.fit)
@@ -199,6 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--target", default=LABEL, help="the column to predict")
     fit.add_argument("--predictors", nargs="+", help="default: the family's usual ones")
 
+    imported = without_sources(_Run.import_csv)
+    imported.add_argument("files", nargs="+", help="CSV files with a header, or folders of them")
+    imported.add_argument(
+        "--text", nargs="*", default=csv_import.ALWAYS_TEXT, help="columns that stay text"
+    )
+    without_sources(_Run.load_forecasts).add_argument("forecasts", help="where they are published")
+
     stored = command(_Run.sql)
     stored.add_argument("file")
     stored.add_argument("--as-of", type=date.fromisoformat, help="default: 365 days before the run")
