@@ -1,6 +1,7 @@
 """Running vectorised code over texts, a bounded slice at a time."""
 
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows of about ``n_bytes``. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
@@ -42,5 +48,11 @@ def lists(values: np.ndarray | pa.Array, owners: np.ndarray, n_rows: int) -> pa.
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def list_column(rows: Sequence[np.ndarray], dtype: type | None = None) -> pa.ListArray:
+    """One list per row, from an array for each."""
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(rows, dtype=dtype))
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

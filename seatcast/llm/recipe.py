@@ -5,12 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.llm.byte_tokenizers import ByteLevelBpe, ByteTokenizer, SentencePieces
 from seatcast.llm.mixing import Level, mix_to_budget
 from seatcast.llm.tokenizer import Tokenizer
 from seatcast.llm.toxicity import ToxicityModel, fit_toxicity
 
 SHARDS = 8
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # Sources that are not listed belong to the web.
 DOMAIN_SOURCES = {
@@ -60,6 +62,16 @@ def mixed(docs: DataFrame) -> DataFrame:
     return mix_to_budget(docs, levels, max_epochs=MAX_EPOCHS)
 
 
+def _vocabulary_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokenizers(folder: str | None = None) -> tuple[ByteTokenizer, ByteTokenizer]:
+    """The two vocabularies to align, in ``folder`` or in the one that TOKENIZER_DIR names."""
+    first, second = (_vocabulary_file(name, folder) for name in ALIGNED_VOCABULARIES)
+    return ByteLevelBpe(first), SentencePieces(second)
+
+
 def tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     """The production vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return Tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return Tokenizer(spark, _vocabulary_file(VOCABULARY, folder))

@@ -16,6 +16,10 @@ from seatcast.session import ship_package
 # How the published vocabularies cut text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same cuts, but the matcher takes long white space in strides. Otherwise it would remember a
+# way back for every character of a run, and it has room for only a million.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096}(?=\s\s))*\s+(?!\S)")
+
 # The larger a slice of texts, the fewer of its words are distinct.
 _SLICE_BYTES = 8 << 20
 
@@ -23,16 +27,21 @@ _SLICE_BYTES = 8 << 20
 _BETWEEN_WORDS = "! !"
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut where a space follows visible ASCII, and how many words lie before each end.
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """The places among some bytes where a space follows visible ASCII.
 
-    No token reaches across such a cut, so a word has the same tokens wherever it stands.
+    No token reaches across such a place, so a word has the same tokens wherever it stands.
     """
+    visible = (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    return np.flatnonzero(visible & (data[1:] == ord(" "))) + 1
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at their ``word_starts``, and how many words lie before each text's end."""
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-    is_cut[ends] = True
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[0] = is_cut[word_starts(data)] = is_cut[ends] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers), cuts.searchsorted(ends)
@@ -46,9 +55,8 @@ class _Vocabulary:
 
     @functools.cached_property
     def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special
-        )
+        tokens = {"mergeable_ranks": self._ranks, "special_tokens": self._special}
+        return tiktoken.Encoding("bpe", pat_str=_STRIDING_PATTERN, **tokens)
 
 
 class Tokenizer:
@@ -67,7 +75,7 @@ class Tokenizer:
         self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(ranks, self.separator))
 
     def _encode_slice(self, texts: pa.Array) -> np.ndarray:
-        words, text_ends = _words(texts)
+        words, text_ends = split_words(texts)
         coded = words.dictionary_encode()
         distinct = _BETWEEN_WORDS.join(["", *coded.dictionary.to_pylist(), ""])
         ids = self._vocabulary.value.encoding.encode_to_numpy(distinct, allowed_special="all")

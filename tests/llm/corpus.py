@@ -1,6 +1,9 @@
 """Small corpora for the tests. All texts, names and numbers in this folder are made up."""
 
+import base64
+import os
 import random
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,3 +62,8 @@ def python_operators(frame: DataFrame) -> list[str]:
     """The steps of the frame's plan that would run Python in tasks."""
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return [word for word in ("Python", "Pandas", "Arrow") if word in plan]
+
+
+def published_ranks(name: str) -> dict[bytes, int]:
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
