@@ -4,19 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.llm import recipe, toxicity
+from seatcast.llm.alignment import align_tokens
 from seatcast.llm.decontamination import benchmark_overlap
+from seatcast.llm.licence_texts import TEMPLATES
+from seatcast.llm.licences import scan_licences
 from seatcast.llm.pii import find_personal_data
 from seatcast.llm.quality import apply_quality_rules
 from seatcast.llm.recipe import read_table
 from seatcast.llm.scoring import score_documents
 from seatcast.llm.sharding import interleave_into_shards
 from seatcast.llm.simhash import near_duplicate_groups
+from seatcast.llm.token_counts import scan_documents
+from seatcast.llm.token_links import LinkCounts, groups_sha256
 from seatcast.llm.training_order import read_training_order, write_training_order
 from seatcast.session import work_folder
 
 # The kinds that are recognised by their form alone, without a cue or a scheme.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# The licence names whose every mention is counted, also inside a longer name or a notice.
+BASE_LICENCE_NAMES = ("MIT License", "Apache License", "General Public License")
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers: counts and a digest of the base kinds, and all spans."""
@@ -123,3 +131,44 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def token_counts(spark: SparkSession, token_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in a folder of flat files of the production vocabulary's ids, by file name.
+
+    An empty or null text was written as a lone separator, and so has 0 tokens. Equal documents are
+    each listed, however long they are. Only ``.bin`` files are read, and none give no rows.
+    """
+    tokenizer = recipe.tokenizer(spark, tokenizer_dir)
+    found = scan_documents(spark, token_dir, tokenizer.separator, tokenizer.dtype)
+    return found.withColumn("file", F.substring_index("file", "/", -1))
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's two tokenizations line up, and how usual its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, *recipe.aligned_tokenizers(tokenizer_dir))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    sizes = (F.size(of).cast("long").alias(name) for name, of in counted.items())
+    links = LinkCounts(aligned, "doc_id", *sizes, groups_sha256().alias("groups_sha256"))
+    figures = ("n_links", "n_best", "count_sum")
+    return links.by_document().select("doc_id", *counted, *figures, "groups_sha256")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, and where it mentions the three commonest by name."""
+    numbers = [n for n, template in enumerate(TEMPLATES) if template.text in BASE_LICENCE_NAMES]
+    scanned = scan_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    mentions = F.filter("spans", lambda span: span["template"].isin(numbers))
+    return scanned.withColumn("base", mentions).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(array_sort(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )
