@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seatcast.llm import scans, token_files
 from seatcast.session import materialize, ship_package
+from seatcast.sources.files import full_path
 
 BLOCK_TOKENS = 1 << 22
 
@@ -68,7 +69,8 @@ def scan_documents(
             block["open_end"] = total if is_open else None
             yield pa.RecordBatch.from_pylist([block], _SEARCHED)
 
-    blocks = _blocks(spark, folder, pattern, np.dtype(dtype).itemsize, block_tokens)
+    width = np.dtype(dtype).itemsize
+    blocks = _blocks(spark, full_path(spark, folder), pattern, width, block_tokens)
     searched = blocks.mapInArrow(search, "file string, first long, ends array<long>, open_end long")
     summaries = materialize(searched).selectExpr(
         "file AS group",

@@ -1,4 +1,7 @@
-"""Flat files of token ids, read and written by tasks on any file system that Arrow reaches."""
+"""Flat files of token ids, read and written by tasks on any file system that Arrow reaches.
+
+A path without a scheme is on this machine's own disk, so jobs give their tasks a ``full_path``.
+"""
 
 import contextlib
 import os

@@ -28,6 +28,7 @@ from seatcast.sources import files
 MANIFEST = "_layout.json"
 
 _TOKENS_PER_READ = 1 << 21
+_MAX_BYTES_PER_WRITER = 1 << 33
 _STRETCH = {
     "path": "string",
     "offset": "long",
@@ -137,14 +138,22 @@ def _write_shards(
         yield pa.record_batch({"n_bytes": [written]})
 
 
+def _tasks(spark: SparkSession, layout: Layout) -> int:
+    """As many as a shuffle has partitions, more if each would get too much, and none idle."""
+    needed = layout.n_sequences * layout.stride // _MAX_BYTES_PER_WRITER + 1
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(usual, needed), max(layout.n_shards, 1))
+
+
 def _shard_sizes(stretches: DataFrame, layout: Layout, folder: str) -> DataFrame:
-    """The plan that writes each range of slots as a shard, and gives its ``n_bytes``."""
+    """The plan that writes every shard and gives its ``n_bytes``. A task takes a range of them."""
     pieces = stretches.mapInArrow(
         lambda batches: _placed_pieces(batches, layout), "position long, piece binary"
     )
     shard_bytes = layout.shard_sequences * layout.stride
-    shard = F.expr(f"int(position div {shard_bytes})")
-    ranges = pieces.repartitionById(max(layout.n_shards, 1), shard).sortWithinPartitions("position")
+    tasks = _tasks(stretches.sparkSession, layout)
+    task = F.expr(f"int(position div {shard_bytes} * {tasks} div {max(layout.n_shards, 1)})")
+    ranges = pieces.repartitionById(tasks, task).sortWithinPartitions("position")
     return ranges.mapInArrow(lambda own: _write_shards(own, folder, shard_bytes), "n_bytes long")
 
 
@@ -163,13 +172,15 @@ def write_training_order(
     output depends on the table and ``key`` but not on the cluster. No other column is read, and
     repeated rows stay. A null or empty text is just a separator; a long one runs on through as
     many sequences as it needs. The stream's last sequence is padded with separators. An empty
-    table gives no shards. The layout is written last and marks the folder as complete.
+    table gives no shards. The layout is written last and marks the folder as complete. A folder
+    without a scheme lies on Spark's default file system.
 
     Texts are tokenised once, and the tokens move once, straight to the task that writes their
     shard. Until all are counted they are cached on disk; what an executor loses is tokenised again.
     """
     if min(sequence_length, shard_sequences) < 1:
         raise ValueError("sequences and shards cannot be empty")
+    folder = files.full_path(spark, folder)
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds a training order")
     texts = spark.read.parquet(corpus).select(
@@ -225,6 +236,7 @@ def read_training_order(spark: SparkSession, folder: str, start_slot: int = 0) -
     number of ``n_tokens`` that are no padding, and the ``tokens`` as stored.
     """
     ship_package(spark)
+    folder = files.full_path(spark, folder)
     layout = Layout.of(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +247,7 @@ def read_training_order(spark: SparkSession, folder: str, start_slot: int = 0) -
                 yield pa.record_batch({"slot": slots, "sequence_id": sequences, "tokens": stored})
 
     first = min(start_slot // layout.shard_sequences, layout.n_shards)
-    shards = spark.range(first, layout.n_shards, numPartitions=max(layout.n_shards - first, 1))
+    shards = spark.range(first, layout.n_shards, numPartitions=_tasks(spark, layout))
     length = layout.sequence_length
     return shards.mapInArrow(read, "slot long, sequence_id long, tokens binary").selectExpr(
         "slot",

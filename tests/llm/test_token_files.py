@@ -1,7 +1,5 @@
 """The tokenizer, training-order shards and the separator scan."""
 
-import base64
-import os
 import zlib
 from pathlib import Path
 
@@ -22,13 +20,13 @@ from seatcast.llm.training_order import (
     read_training_order,
     write_training_order,
 )
-from tests.llm.corpus import odd_rows, prose
+from seatcast.session import checkpoint_folder
+from tests.llm.corpus import odd_rows, prose, published_ranks
 
 
 @pytest.fixture(scope="module")
 def published() -> tiktoken.Encoding:
-    lines = Path(os.environ["TOKENIZER_DIR"], recipe.VOCABULARY).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = published_ranks(recipe.VOCABULARY)
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -46,6 +44,14 @@ def test_encoding_distinct_words_gives_the_tokens_of_the_whole_texts(tokenizer,
     assert ids.tolist() == stream_of(texts, published, tokenizer.separator)
 
 
+def test_white_space_of_any_length_has_its_published_tokens(tokenizer, published):
+    lengths = [stride * 4096 + extra for stride in (1, 2) for extra in range(-1, 4)] + [300_000]
+    runs = [(unit * length)[:length] for length in lengths for unit in (" ", "\n", "\n \u2003")]
+    texts = [f"a{run}{end}" for run in runs for end in ("", "b")]
+    ids = np.concatenate(list(tokenizer.encode(pa.array(texts))))
+    assert ids.tolist() == stream_of(texts, published, tokenizer.separator)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_to_one_and_invertible(size):
     order, numbers = Permutation(size, key=7), np.arange(size)
@@ -114,6 +120,50 @@ def test_tokens_that_are_lost_after_counting_are_made_again(spark, tiny_dir, mon
     assert sorted(queries.training_order(spark, tiny_dir).collect()) == expected
 
 
+def test_five_megabytes_of_one_character_are_written_counted_and_decoded(
+    spark, tmp_path, tokenizer, published
+):
+    texts = [*(char * 5_000_000 + "end" for char in " \na"), None, "", "twice", "twice"]
+    pq.write_table(pa.table({"text": texts}), tmp_path / "documents.parquet")
+    slots = queries.training_order(spark, str(tmp_path), f"{tmp_path}/out").toPandas()
+    shuffled = np.array(list(iterate_sequences(f"{tmp_path}/out")))
+    stream = shuffled[slots.sort_values("sequence_id").slot].ravel()[: slots.n_tokens.sum()]
+
+    stream.tofile(tmp_path / "flat.bin")
+    counts = sorted(queries.token_counts(spark, str(tmp_path)).collect())
+    assert {row.file for row in counts} == {"flat.bin"}
+    decoded = [published.decode(stream[row.start :][: row.n_tokens].tolist()) for row in counts]
+    assert decoded == [text or "" for text in texts]
+
+
+def test_a_folder_without_a_scheme_lies_on_the_default_file_system(
+    spark, tiny_dir, tmp_path, tokenizer
+):
+    hadoop = spark._jsc.hadoopConfiguration()
+    usual, corpus = hadoop.get("fs.defaultFS"), f"file://{tiny_dir}/documents.parquet"
+    checkpoint_folder(spark)
+    hadoop.set("fs.viewfs.mounttable.shared.link./corpus", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://shared")
+    try:
+        layout = write_training_order(spark, corpus, "/corpus/tokens", tokenizer)
+        assert read_training_order(spark, "/corpus/tokens").count() == layout.n_sequences
+        assert queries.token_counts(spark, "/corpus/tokens").count() >= 200
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+    assert (tmp_path / "tokens" / "shard-000000.bin").exists()
+
+
+def test_one_task_writes_a_range_of_shards(spark, tiny_dir, tmp_path, tokenizer, monkeypatch):
+    planning, plans = training_order._shard_sizes, []
+    monkeypatch.setattr(
+        training_order, "_shard_sizes", lambda *given: plans.append(planning(*given)) or plans[0]
+    )
+    corpus = f"{tiny_dir}/documents.parquet"
+    layout = write_training_order(spark, corpus, str(tmp_path), tokenizer, 100, 20)
+    assert plans[0].rdd.getNumPartitions() == 8
+    assert len(list(tmp_path.glob("*.bin"))) == layout.n_shards > 50
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path, empty):
     empty.write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.training_order(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
