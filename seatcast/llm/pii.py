@@ -1,11 +1,13 @@
 """Personal data, found by anchor expansion.
 
-One Aho-Corasick pass finds the places where an identifier could be: at-signs, plus signs, digits,
-URL schemes and cue words. A small parser for each kind then grows the anchor to the identifier's
-boundaries and validates it. Text between anchors is looked at only by the automaton.
+One Aho-Corasick pass finds the places where an identifier could be: at-signs, plus signs, colons,
+digits, URL schemes, key prefixes and cue words in any case. A small parser for each kind then grows
+the anchor to the identifier's boundaries and validates it. Text between anchors is looked at only
+by the automaton.
 """
 
 import functools
+import ipaddress
 import re
 import string
 from collections import defaultdict
@@ -46,7 +48,21 @@ def _is_card(found: str) -> bool:
 def _is_iban(found: str) -> bool:
     code = found.replace(" ", "")
     number = "".join(str(int(char, 36)) for char in code[4:] + code[:4])
-    return len(code) >= 15 and int(number) % 97 == 1
+    return int(number) % 97 == 1
+
+
+def _is_ipv6(found: str) -> bool:
+    """Short forms, such as ``a::b``, are far more often code than addresses."""
+    try:
+        ipaddress.IPv6Address(found)
+    except ValueError:
+        return False
+    return len(found) >= 7 and bool(_digits(found))
+
+
+def _is_secret(found: str) -> bool:
+    """Prose after a cue has no digits, and a count has no letters."""
+    return bool(_digits(found)) and any(char.isalpha() for char in found)
 
 
 def _has_digits(fewest: int, most: int) -> Callable[[str], bool]:
@@ -56,9 +72,9 @@ def _has_digits(fewest: int, most: int) -> Callable[[str], bool]:
 class Parser(NamedTuple):
     """How one kind of identifier grows from its anchors.
 
-    ``ahead`` must match where the anchor starts; a group named ``value`` leaves a cue out of the
-    span. If there are ``behind`` characters, the span also takes all that lead up to the anchor,
-    and needs at least one.
+    ``anchors`` are in lower case. ``ahead`` must match where one starts; a group named ``value``
+    leaves a cue out of the span. If there are ``behind`` characters, the span also takes all that
+    lead up to the anchor, and needs at least one.
     """
 
     kind: str
@@ -80,20 +96,66 @@ class Parser(NamedTuple):
         return Span(self.kind, match.start("value") if match.lastgroup else start, match.end())
 
 
-def _cased(*cues: str) -> list[str]:
-    return sorted({case(cue) for cue in cues for case in (str.lower, str.upper, str.title)})
-
-
 def _cued(kind: str, cues: Sequence[str], value: str, valid: Callable[[str], bool]) -> Parser:
     """A value that is an identifier only because a cue word announces it."""
     cue = rf"\b(?i:(?:{'|'.join(cues)})\.?(?: (?:number|no|nr)\.?)?)"
     ahead = re.compile(rf"{cue}[ :#=]{{1,4}}(?P<value>{value})\b")
-    return Parser(kind, _cased(*cues), ahead, valid)
+    return Parser(kind, cues, ahead, valid)
 
 
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
 _LABEL = "[A-Za-z0-9-]++"
 _NUMBER = "[0-9](?:[ -]?[0-9])++"
+_HEX = "[0-9A-Fa-f]{0,4}+"
+
+# The countries that use IBANs, by the length of theirs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_IBAN_STARTS = [
+    country + digit
+    for country in " ".join(_IBAN_COUNTRIES.values()).lower().split()
+    for digit in string.digits
+]
+
+# Names under which secrets are assigned, and how some services' keys begin and go on.
+_SECRET_CUES = ["password", "passwd", "pwd", "secret", "token", "apikey", "api key", "_key", "-key"]
+_KEY_FORMS = {
+    "AKIA": "[A-Z0-9]{16}",
+    "ghp_": "[A-Za-z0-9]{36}",
+    "sk-": "[A-Za-z0-9_-]{20,}+",
+    "sk_live_": "[A-Za-z0-9]{20,}+",
+    "xoxb-": "[A-Za-z0-9-]{20,}+",
+}
+
+# Words for streets: English ones follow the name, French and Spanish ones precede it, and German
+# ones end it.
+_ENGLISH_STREETS = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Court|Place|Way"
+_FRENCH_STREETS = "rue|avenue|boulevard|chemin|impasse|quai"
+_SPANISH_STREETS = ["calle ", "avenida ", "paseo "]
+_GERMAN_STREETS = ["straße ", "strasse ", "str. ", "gasse ", "allee "]
+_NAME = r"[A-ZÀ-Þ][\w'-]*+"
+_PARTICLES = "(?:(?:de|del|des|du|la|las|los) |[ld]'){0,2}"
+_HOUSE = r"[0-9]{1,5}[a-zA-Z]?\b"
 
 PARSERS = (
     Parser("email", ["@"], re.compile(rf"@{_LABEL}(?:\.{_LABEL})++"), behind=_MAILBOX),
@@ -102,7 +164,7 @@ PARSERS = (
     Parser("phone", ["+"], re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(9, 15)),
     Parser(
         "masked_email",
-        _cased("[at]", "(at)", " [at]", " (at)"),
+        ["[at]", "(at)", " [at]", " (at)"],
         re.compile(rf"(?ai) ?[(\[]at[)\]] ?{_LABEL}(?:(?:\.| ?[(\[]dot[)\]] ?){_LABEL})++"),
         behind=_MAILBOX,
     ),
@@ -118,11 +180,52 @@ PARSERS = (
         r"\(?[0-9][ ().0-9-]+[0-9]",
         _has_digits(7, 15),
     ),
-    _cued("iban", ["iban"], "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _is_iban),
+    Parser("iban", _IBAN_STARTS, re.compile(rf"\b(?:{_IBAN})\b"), _is_iban),
     _cued("account", ["account", "acct", "konto", "compte", "cuenta"], _NUMBER, _has_digits(8, 20)),
     _cued("national_id", ["ssn", "social security"], _NUMBER, _has_digits(9, 9)),
+    Parser(
+        "ipv6",
+        [":"],
+        re.compile(rf"(?::{_HEX}){{2,7}}(?<=[0-9A-Fa-f])(?!:?\w)"),
+        _is_ipv6,
+        behind=frozenset(string.ascii_letters + string.digits),
+    ),
+    Parser(
+        "secret",
+        _SECRET_CUES,
+        re.compile(
+            rf"""(?i:{"|".join(_SECRET_CUES)})["']? ?[:=] ?["']?(?P<value>[^\s"',;()<>]{{8,}}+)"""
+        ),
+        _is_secret,
+    ),
+    _cued("bearer_token", ["bearer"], r"[\w.~+/-]{20,}", _is_secret),
+    Parser(
+        "service_key",
+        [start.lower() for start in _KEY_FORMS],
+        re.compile(rf"\b(?:{'|'.join(map(''.join, _KEY_FORMS.items()))})"),
+    ),
+    Parser(
+        "street_address",
+        string.digits,
+        re.compile(
+            rf"\b{_HOUSE},? (?:(?:{_NAME} ){{1,3}}(?:{_ENGLISH_STREETS})\b"
+            rf"|(?i:{_FRENCH_STREETS}) {_PARTICLES}{_NAME}(?: {_NAME})?)"
+        ),
+    ),
+    Parser(
+        "street_address",
+        _SPANISH_STREETS,
+        re.compile(rf"\b\w+ {_PARTICLES}{_NAME}(?: {_NAME}){{0,2}},? {_HOUSE}"),
+    ),
+    Parser(
+        "street_address",
+        _GERMAN_STREETS,
+        re.compile(rf"\S+ {_HOUSE}"),
+        lambda found: found[0].isupper(),
+        behind=frozenset(string.ascii_letters + "ÄÖÜäöüß-"),
+    ),
 )
-KINDS = tuple(parser.kind for parser in PARSERS)
+KINDS = tuple(dict.fromkeys(parser.kind for parser in PARSERS))
 
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -144,7 +247,8 @@ def spans_in(text: str) -> list[Span]:
     """The text's valid identifiers, in the order of ``KINDS`` and then by start."""
     floors = dict.fromkeys(KINDS, 0)
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    for last, (length, parsers) in _automaton().iter(text):
+    # Lowering only ASCII leaves every character in its place.
+    for last, (length, parsers) in _automaton().iter(text.encode().lower().decode()):
         anchor = last + 1 - length
         for parser in parsers:
             floor = floors[parser.kind]
@@ -184,7 +288,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows, with each identifier in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
-    Overlapping spans become one mark, named after the first. A null text becomes empty.
+    Overlapping spans become one mark, named after the first, or the longest of those that start
+    together. A null text becomes empty, and a long one is redacted whole. Repeated rows stay
+    repeated, all other columns stay as they are, and an empty table gives an empty result.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
