@@ -2,7 +2,7 @@
 
 import functools
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.batches import slices
+from seatcast.llm.batches import lists, over_texts, slices
+from seatcast.llm.bloom import BloomFilter
 from seatcast.llm.words import Characters, Words
-from seatcast.session import ship_package
+from seatcast.operators.joins import lookup_join
+from seatcast.operators.shards import as_matrix
+from seatcast.session import materialize, ship_package
 
 FOLDS = 5
 
@@ -79,17 +82,22 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64), words.stem_hashes(_STEM_LETTERS).view(np.int64)
 
 
+def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending number of a text, one of its distinct terms, and how often it has that term."""
+    characters = Characters(texts)
+    _undisguise(characters)
+    words = Words(characters)
+    codes, terms = pd.factorize(np.concatenate(_terms(words)))
+    pairs, counts = np.unique(np.tile(words.owners, 2) << 32 | codes, return_counts=True)
+    return pairs >> 32, terms[pairs & 0xFFFFFFFF], counts
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
-            characters = Characters(batch["text"][rows])
-            _undisguise(characters)
-            words = Words(characters)
-            codes, terms = pd.factorize(np.concatenate(_terms(words)))
-            pairs, counts = np.unique(np.tile(words.owners, 2) << 32 | codes, return_counts=True)
-            owners = {name: batch[name][rows].take(pairs >> 32) for name in ("label", "fold")}
-            mentions = np.minimum(counts, _MAX_MENTIONS)
-            yield pa.record_batch({**owners, "term": terms[pairs & 0xFFFFFFFF], "n": mentions})
+            owners, terms, counts = _term_counts(batch["text"][rows])
+            known = {name: batch[name][rows].take(owners) for name in ("label", "fold")}
+            yield pa.record_batch({**known, "term": terms, "n": np.minimum(counts, _MAX_MENTIONS)})
 
 
 def _weight(without_fold: int, base_rate: float) -> Column:
@@ -108,25 +116,20 @@ def _weight(without_fold: int, base_rate: float) -> Column:
     return F.when((toxic_texts >= 2) & (weight >= _LEAST_WEIGHT), weight).otherwise(0.0)
 
 
-class Lexicon:
-    """Up to ``max_terms`` words and stems that mark toxic texts, each weighted from 0 to 1.
+class WeightedTerms:
+    """Some entries of a lexicon, as a table of ``term`` and ``weights`` whose rows may repeat."""
 
-    ``examples`` have ``text``, ``label`` and a ``fold`` below ``FOLDS``. An example's own label
-    would flatter its features, so the weights are learned once without each fold, and once, under
-    the number ``FOLDS``, from all folds for texts that are no examples.
-    """
+    def __init__(self, entries: pa.Table):
+        self._entries = entries
+        terms, firsts = np.unique(entries["term"].to_numpy(), return_index=True)
+        self._terms = pd.Index(terms)
+        self._weights = as_matrix(entries["weights"], FOLDS + 1)[firsts]
 
-    def __init__(self, examples: DataFrame, base_rate: float, max_terms: int):
-        ship_package(examples.sparkSession)
-        found = examples.select("text", "label", "fold").mapInArrow(
-            _mentions, "label int, fold int, term long, n long"
-        )
-        weights = (_weight(fold, base_rate) for fold in range(FOLDS + 1))
-        weighed = found.groupBy("term").agg(F.array(*weights).alias("weights"))
-        best = F.array_max("weights")
-        chosen = weighed.where(best > 0).orderBy(best.desc(), "term").limit(max_terms).collect()
-        self._terms = pd.Index([row.term for row in chosen], np.int64)
-        self._weights = np.array([row.weights for row in chosen]).reshape(-1, FOLDS + 1)
+    def extended(self, further: pa.StructArray) -> "WeightedTerms":
+        if len(further) == 0:
+            return self
+        added = pa.Table.from_struct_array(further).cast(self._entries.schema)
+        return WeightedTerms(pa.concat_tables([self._entries, added]))
 
     def _hits(self, terms: np.ndarray, words: Words, folds: np.ndarray) -> pd.DataFrame:
         entries = self._terms.get_indexer(terms)
@@ -164,6 +167,64 @@ class Lexicon:
         return pa.ListArray.from_arrays(offsets, np.column_stack(columns).ravel())
 
 
+class Lexicon:
+    """All words and stems that mark toxic texts, each weighted from 0 to 1.
+
+    ``examples`` have ``text``, ``label`` and a ``fold`` below ``FOLDS``. An example's own label
+    would flatter its features, so the weights are learned once without each fold, and once, under
+    the number ``FOLDS``, from all folds for texts that are no examples.
+
+    The ``head_terms`` commonest terms are broadcast as ``head``. Any others stay a table and reach
+    the texts that have them through a join, so that number changes only the work.
+    """
+
+    def __init__(self, examples: DataFrame, base_rate: float, head_terms: int):
+        ship_package(examples.sparkSession)
+        context = examples.sparkSession.sparkContext
+        found = examples.select("text", "label", "fold").mapInArrow(
+            _mentions, "label int, fold int, term long, n long"
+        )
+        weights = F.array(*(_weight(fold, base_rate) for fold in range(FOLDS + 1)))
+        weighed = found.groupBy("term").agg(weights.alias("weights"), F.sum("n").alias("n"))
+        entries = materialize(weighed.where(F.array_max("weights") > 0))
+        head = entries.orderBy(F.desc("n"), "term").limit(head_terms).drop("n")
+        commonest, self._rest = head.toArrow(), None
+        self.head = context.broadcast(WeightedTerms(commonest))
+        if len(commonest) == head_terms:
+            self._rest = materialize(entries.join(head, "term", "left_anti").drop("n"))
+            self._in_rest = context.broadcast(BloomFilter(self._rest.select("term")))
+
+    def with_rare_terms(self, rows: DataFrame) -> DataFrame:
+        """Add ``rare_terms``: the entries beyond the head that each row's ``text`` needs."""
+        if self._rest is None:
+            none = F.lit(None).cast("array<struct<term long, weights array<double>>>")
+            return rows.withColumn("rare_terms", none)
+        in_rest = self._in_rest
+
+        def suspects(texts: pa.Array) -> pa.Array:
+            owners, terms, _ = _term_counts(texts)
+            suspected = in_rest.value.may_hold(terms)
+            return lists(terms[suspected], owners[suspected], len(texts))
+
+        keyed = rows.withColumn("text_hash", F.xxhash64("text"))
+        terms = F.explode(over_texts(suspects, "array<long>")).alias("term")
+        asked = keyed.select("text_hash", terms).distinct()
+        needed = lookup_join(asked, self._rest, ["term"], "inner").groupBy("text_hash")
+        by_text = needed.agg(F.collect_list(F.struct("term", "weights")).alias("rare_terms"))
+        return lookup_join(keyed, by_text, ["text_hash"]).drop("text_hash")
+
+    def over_features(
+        self, compute: Callable[[pa.Array], pa.Array], returns: str, fold: Column | int = FOLDS
+    ) -> Column:
+        """For rows ``with_rare_terms``, what ``compute`` makes of their texts' ``FEATURES``."""
+        head = self.head
+
+        def apply(texts: pa.Array, folds: pa.Array, rare: pa.Array) -> pa.Array:
+            return compute(head.value.extended(rare.flatten()).features(texts, folds))
+
+        return over_texts(apply, returns, F.lit(fold), F.col("rare_terms"))
+
+
 def _largest(owners: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
     largest = np.zeros(n_texts)
     np.maximum.at(largest, owners, values)

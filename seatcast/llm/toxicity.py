@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.batches import over_texts, whole_text
+from seatcast.llm.batches import whole_text
 from seatcast.llm.calibrated_trees import CalibratedTrees
 from seatcast.llm.lexicon import FEATURES, FOLDS, Lexicon
 from seatcast.llm.rows import packed, unpacked
@@ -22,12 +22,12 @@ THRESHOLD = 0.3
 class Training:
     """The classifier is fitted on a seeded sample of at most ``max_examples`` labelled documents.
 
-    Only their dense features, about 150 bytes each, leave the executors. ``max_terms`` bounds the
-    lexicon, which is sent to every executor with the trees.
+    Only their dense features, about 150 bytes each, leave the executors. The lexicon keeps every
+    term that qualifies; ``head_terms`` of them are sent to every executor, and the rest are joined.
     """
 
     max_examples: int = 40_000
-    max_terms: int = 50_000
+    head_terms: int = 1 << 18
     trees: int = 20
     depth: int = 3
     rate: float = 0.3
@@ -52,28 +52,32 @@ class ToxicityModel:
     """Without examples of both kinds there are no trees, and every text scores the base rate."""
 
     base_rate: float
-    lexicon: Broadcast | None = None
+    lexicon: Lexicon | None = None
     trees: Broadcast | None = None
 
-    def _probability(self) -> Column:
-        def compute(texts: pa.Array) -> pa.Array:
-            features = self.lexicon.value.features(texts, pa.repeat(FOLDS, len(texts)))
-            return pa.array(self.trees.value.probability(as_matrix(features, len(FEATURES))))
+    def _scored(self, docs: DataFrame) -> DataFrame:
+        """Packed rows with their score. Nothing is shuffled while the lexicon fits in its head."""
+        if (trees := self.trees) is None:
+            return packed(docs, score=F.lit(self.base_rate))
 
-        return over_texts(compute, "double") if self.trees else F.lit(self.base_rate)
+        def probability(features: pa.Array) -> pa.Array:
+            return pa.array(trees.value.probability(as_matrix(features, len(FEATURES))))
+
+        rows = self.lexicon.with_rare_terms(packed(docs, text=F.col("text")))
+        return rows.withColumn("score", self.lexicon.over_features(probability, "double"))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Every row with its ``score``, the probability that it is toxic, without any shuffle.
+        """Every row with its ``score``, the probability that it is toxic.
 
         The score depends on the text alone, read whole, so equal texts and repeated rows tie. A
         null or empty text is scored as one whose features are all 0. An empty table gives an empty
         result. Other columns are carried along, except that one named ``score`` is replaced.
         """
-        return unpacked(packed(docs, score=self._probability()), "score")
+        return unpacked(self._scored(docs), "score")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, that score below ``threshold``."""
-        return docs.where(self._probability() < threshold)
+        return unpacked(self._scored(docs).where(F.col("score") < threshold))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -104,12 +108,11 @@ def fit_toxicity(
     if base_rate in (0, 1):
         return ToxicityModel(base_rate)
 
-    context = docs.sparkSession.sparkContext
-    lexicon = context.broadcast(Lexicon(examples, base_rate, training.max_terms))
-    features = over_texts(lambda *own: lexicon.value.features(*own), "array<double>", F.col("fold"))
-    dense = examples.withColumn("features", features).drop("text")
+    lexicon = Lexicon(examples, base_rate, training.head_terms)
+    own = lexicon.over_features(lambda features: features, "array<double>", F.col("fold"))
+    dense = lexicon.with_rare_terms(examples).select("draw", "label", "fold", own.alias("features"))
     sample = dense.orderBy("draw").limit(training.max_examples).toArrow()
     rows = as_matrix(sample["features"], len(FEATURES))
     known = (sample[name].to_numpy() for name in ("label", "fold"))
     trees = CalibratedTrees(rows, *known, training.boosting())
-    return ToxicityModel(base_rate, lexicon, context.broadcast(trees))
+    return ToxicityModel(base_rate, lexicon, docs.sparkSession.sparkContext.broadcast(trees))
