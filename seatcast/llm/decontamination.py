@@ -3,9 +3,13 @@
 The corpus is read once. Windows of a few words, the *seeds*, are checked against a Bloom filter of
 the benchmark's, and of each document only the words under such windows go on. A join on seeds
 finds the items that a document could cover, and tiling measures how far it does.
+
+Seeds that many items share, such as those of a prompt, are *boilerplate*. They would pair a
+document with all of those items, so an item is tiled by itself only where one of its rare seeds
+occurs. Any other document can cover nothing but its boilerplate, in the same way for all items that
+have the same. Those form a *class*, which is tiled once.
 """
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.batches import lists, over_texts, structs
+from seatcast.llm.bloom import BloomFilter
 from seatcast.llm.hashing import RunningHash
 from seatcast.llm.rows import document_key, packed, unpacked
 from seatcast.llm.tiling import Tile, greedy_tiles
 from seatcast.llm.words import Characters, Words
 from seatcast.operators.joins import broadcast_if_small, lookup_join
+from seatcast.operators.ranking import with_ranks
 from seatcast.session import materialize
 
 _EXCERPT = "struct<tokens: array<long>, places: array<long>, seeds: array<long>>"
@@ -31,8 +37,8 @@ class Overlap:
     """When a document counts as holding a benchmark item.
 
     Tiles of ``min_match`` words or more must cover at least ``min_coverage`` of the item's words.
-    A seed that more than ``common_seed`` items share is boilerplate, which the join leaves out
-    wherever that cannot lose a match; the setting changes the work, never the result.
+    A seed that more than ``common_seed`` items share is boilerplate. That setting changes the work
+    and what counts as an item's own words, but never a verdict.
     """
 
     min_match: int = 4
@@ -44,25 +50,7 @@ class Overlap:
             raise ValueError("a match needs a word, and coverage must lie above 0 and up to 1")
 
 
-class _SeedFilter:
-    """A Bloom filter of at most 32 MB. A huge benchmark makes it less selective, never wrong."""
-
-    _MAX_WORDS = 1 << 22
-    _BIT_SHIFTS = (58, 52, 46)
-
-    def __init__(self, seeds: DataFrame):
-        self._words = np.zeros(min(4 << seeds.count().bit_length(), self._MAX_WORDS), np.int64)
-        bits = "|".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in self._BIT_SHIFTS)
-        word = F.col("seed").bitwiseAND(len(self._words) - 1)
-        filled = seeds.groupBy(word).agg(F.bit_or(F.expr(bits))).toArrow()
-        self._words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
-
-    def may_hold(self, seeds: np.ndarray) -> np.ndarray:
-        bits = functools.reduce(np.bitwise_or, (1 << (seeds >> n & 63) for n in self._BIT_SHIFTS))
-        return self._words[seeds & (len(self._words) - 1)] & bits == bits
-
-
-def _excerpts(texts: pa.Array, width: int, wanted: _SeedFilter | None) -> pa.Array:
+def _excerpts(texts: pa.Array, width: int, wanted: BloomFilter | None) -> pa.Array:
     """Per text its ``wanted`` seeds, and the hashes and places of the words that they cover."""
     words = Words(Characters(texts))
     hashes, owners = words.hashes(), words.owners
@@ -82,45 +70,59 @@ def _excerpts(texts: pa.Array, width: int, wanted: _SeedFilter | None) -> pa.Arr
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each distinct item, with the places of its ``common`` seeds and its ``boilerplate`` words."""
     excerpt = over_texts(lambda texts: _excerpts(texts, overlap.min_match, None), _EXCERPT)
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
     distinct = benchmark.select("item_id", "text").distinct()
-    parsed = distinct.select(item.alias("item"), excerpt.alias("whole")).selectExpr(
-        "item", "array_remove(whole.tokens, 0L) AS item_tokens", "whole.seeds"
+    parsed = materialize(
+        distinct.select(item.alias("item"), excerpt.alias("whole")).selectExpr(
+            "item", "array_remove(whole.tokens, 0L) AS item_tokens", "whole.seeds"
+        )
     )
-    return materialize(parsed)
+    places = parsed.selectExpr("item", "posexplode(seeds) AS (start, seed)")
+    holders = parsed.selectExpr("explode(array_distinct(seeds)) AS seed").groupBy("seed").count()
+    common = holders.where(F.col("count") > overlap.common_seed)
+    starts = lookup_join(places, common, ["seed"], "left_semi").groupBy("item")
+    marked = parsed.join(starts.agg(F.collect_list("start").alias("common")), "item", "left")
+    covered = f"flatten(transform(common, n -> sequence(n, n + {overlap.min_match - 1})))"
+    derived = {
+        "item_words": F.size("item_tokens"),
+        "boilerplate": F.array_sort(F.array_distinct(F.expr(covered))),
+    }
+    listed = marked.withColumn("common", F.coalesce("common", F.array()))
+    return materialize(listed.withColumns(derived))
+
+
+def _members(items: DataFrame) -> DataFrame:
+    """The items with their ``class``, and a ``rank`` that orders each class from its shortest item.
+
+    An ``outline`` lists the places of the boilerplate's words, with -1 for each gap, and the
+    ``skeleton`` their hashes, with one that no text has for a gap.
+    """
+    after_gap = "place - get(boilerplate, n - 1) > 1"
+    runs = f"transform(boilerplate, (place, n) -> if({after_gap}, array(-1, place), array(place)))"
+    skeleton = F.expr("transform(outline, place -> coalesce(get(item_tokens, place), 1L))")
+    outlined = items.withColumn("outline", F.flatten(F.expr(runs))).withColumn("skeleton", skeleton)
+    classed = outlined.withColumn("class", F.xxhash64("skeleton"))
+    return with_ranks(classed, ["class", "item_words", "item"])
 
 
-def _seed_index(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """The seeds to join on, with what bounds a document's coverage of their item.
+def _seed_index(items: DataFrame, overlap: Overlap, by_common: bool) -> DataFrame:
+    """The items' common seeds or their rare ones, with what bounds a document's coverage.
 
-    A document can cover at most the item's ``credit``, for the boilerplate seeds that are left
-    out, plus the ``gain`` of each seed that it shares.
+    A document can cover at most the item's ``credit``, for boilerplate whose seeds are left out,
+    plus the ``gain`` of each seed that it shares.
     """
-    places = items.selectExpr(
-        "item", "size(item_tokens) AS item_words", "posexplode(seeds) AS (start, seed)"
-    )
-    covers = places.groupBy("item", "item_words", "seed").agg(
-        F.expr(f"flatten(collect_list(sequence(start, start + {overlap.min_match - 1}))) covers")
-    )
-    shared = covers.groupBy("seed").agg((F.count("*") > overlap.common_seed).alias("common"))
-    seeds = lookup_join(covers, shared, ["seed"]).groupBy("item", "item_words").agg(
-        F.expr("collect_list(struct(seed, covers, common)) seeds"),
-        F.expr("array_distinct(flatten(collect_list(if(common, covers, null)))) boilerplate"),
-    )
-    suffices = F.size("boilerplate") / F.col("item_words") >= overlap.min_coverage
-    granted = F.when(suffices, F.array()).otherwise(F.col("boilerplate")).alias("granted")
-    return (
-        seeds.select("item", "item_words", granted, F.inline("seeds"))
-        .where("NOT common OR size(granted) = 0")
-        .selectExpr(
-            "seed",
-            "item",
-            "item_words",
-            "size(granted) AS credit",
-            "size(array_except(covers, granted)) AS gain",
-        )
+    rare = "array_except(transform(seeds, (seed, start) -> start), common)"
+    starts, granted = ("common", "array()") if by_common else (rare, "boilerplate")
+    places = items.select("*", F.expr(f"explode({starts}) AS start")).selectExpr(
+        "seeds[start] AS seed",
+        "item",
+        "item_words",
+        f"size({granted}) AS credit",
+        f"size(array_except(sequence(start, start + {overlap.min_match - 1}), {granted})) AS gain",
     )
+    return places.groupBy("seed", "item", "item_words", "credit").agg(F.sum("gain").alias("gain"))
 
 
 def _tiles(items: pa.Array, texts: pa.Array, places: pa.Array, min_match: int) -> pa.Array:
@@ -132,31 +134,84 @@ def _tiles(items: pa.Array, texts: pa.Array, places: pa.Array, min_match: int) -
     return pa.array(tiled, pa.list_(_TILE_TYPE))
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
-    """The ``key`` of every row, and one row for each key and item that it holds."""
-    items = _items(benchmark, overlap)
-    seed_filter = _SeedFilter(items.select(F.explode("seeds").alias("seed")))
-    wanted = docs.sparkSession.sparkContext.broadcast(seed_filter)
-    excerpt = over_texts(lambda texts: _excerpts(texts, overlap.min_match, wanted.value), _EXCERPT)
-    scanned = materialize(docs.select(document_key().alias("key"), excerpt.alias("excerpt")))
-    seeded = scanned.select("key", "excerpt.*").where("size(seeds) > 0").dropDuplicates(["key"])
-
+def _tiled(seeded: DataFrame, items: DataFrame, overlap: Overlap, by_common: bool) -> DataFrame:
+    """The ``tiles`` and ``covered`` words for each document's ``key`` and item that it may hold."""
     own_seeds = seeded.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = lookup_join(own_seeds, _seed_index(items, overlap), ["seed"], "inner")
+    shared = lookup_join(own_seeds, _seed_index(items, overlap, by_common), ["seed"], "inner")
     bounds = shared.groupBy("key", "item", "item_words", "credit").agg(F.sum("gain").alias("gain"))
     candidates = bounds.where(F.expr("(credit + gain) / item_words") >= overlap.min_coverage)
-    with_text = lookup_join(candidates, seeded.drop("seeds"), ["key"], "inner")
+    with_text = lookup_join(candidates.select("key", "item"), seeded, ["key"], "inner")
     pairs = lookup_join(with_text, items.drop("seeds"), ["item"], "inner")
 
     @F.arrow_udf(_TILES)
     def tiles(item_tokens: pa.Array, tokens: pa.Array, places: pa.Array) -> pa.Array:
         return _tiles(item_tokens, tokens, places, overlap.min_match)
 
-    laid = tiles("item_tokens", "tokens", "places").alias("tiles")
-    tiled = materialize(pairs.select("key", "item.item_id", "item_words", laid))
-    coverage = F.expr("aggregate(tiles, 0L, (n, tile) -> n + tile.length) / item_words")
-    held = tiled.withColumn("coverage", coverage).where(F.col("coverage") >= overlap.min_coverage)
-    return scanned.select("key"), held
+    under_tile = "sequence(tile.item_start, tile.item_start + tile.length - 1)"
+    under_tiles = f"flatten(transform(tiles, tile -> {under_tile}))"
+    own_words = f"size(array_except({under_tiles}, boilerplate))", "item_words - size(boilerplate)"
+    return materialize(
+        pairs.withColumn("tiles", tiles("item_tokens", "tokens", "places")).selectExpr(
+            *("key", "item", "item_words", "tiles"),
+            f"size({under_tiles}) AS covered",
+            f"coalesce(try_divide({', '.join(own_words)}), 0) AS own_coverage",
+        )
+    )
+
+
+def _held_by_class(
+    seeded: DataFrame, singles: DataFrame, members: DataFrame, overlap: Overlap
+) -> DataFrame:
+    """Per document and class, the ``n_items`` that its boilerplate covers enough, and their best.
+
+    The same words are covered of every member, so those are the first few by rank. Members among
+    ``singles`` were tiled by themselves, and are left out here.
+    """
+    lengths = members.groupBy("class", "item_words").agg(F.min("rank").alias("rank"), F.count("*"))
+    classes = lengths.toDF("class", "words", "rank", "n").groupBy("class").agg(
+        F.min("rank").alias("rank"), F.collect_list(F.struct("words", "n")).alias("lengths")
+    )
+    firsts = members.join(classes, ["class", "rank"]).withColumn("item_tokens", F.col("skeleton"))
+    tiled = _tiled(seeded, firsts, overlap, by_common=True)
+    by_class = lookup_join(tiled, firsts.select("item", "class", "rank", "lengths"), ["item"])
+
+    ranked = lookup_join(singles, members.select("item", "class", "rank"), ["item"], "inner")
+    apart = ranked.groupBy("key", "class").agg(F.collect_list("rank").alias("apart"))
+    enough = f"covered / own.words >= double('{overlap.min_coverage}')"
+    held = F.expr(f"aggregate(lengths, 0L, (n, own) -> n + if({enough}, own.n, 0))")
+    counted = (
+        by_class.join(apart, ["key", "class"], "left")
+        .withColumn("apart", F.coalesce("apart", F.array()))
+        .withColumn("held", held)
+        .selectExpr(
+            *("key", "covered", "tiles"),
+            "held - size(filter(apart, other -> other < rank + held)) AS n_items",
+            "array_min(array_except(sequence(rank, rank + size(apart)), apart)) AS rank",
+        )
+    )
+    in_item = "struct(bigint(outline[int(t.item_start)]) AS item_start, t.text_start, t.length)"
+    return lookup_join(counted.where("n_items > 0"), members, ["rank"], "inner").selectExpr(
+        *("key", "item", "item_words", f"transform(tiles, t -> {in_item}) AS tiles"),
+        *("covered", "0D AS own_coverage", "n_items"),
+    )
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of every row, and the items that keys hold, each standing for ``n_items``."""
+    items = _items(benchmark, overlap)
+    wanted = docs.sparkSession.sparkContext.broadcast(BloomFilter(items.select(F.explode("seeds"))))
+    excerpt = over_texts(lambda texts: _excerpts(texts, overlap.min_match, wanted.value), _EXCERPT)
+    scanned = materialize(docs.select(document_key().alias("key"), excerpt.alias("excerpt")))
+    seeded = scanned.select("key", "excerpt.*").where("size(seeds) > 0").dropDuplicates(["key"])
+
+    singles = _tiled(seeded, items, overlap, by_common=False)
+    found = singles.withColumn("n_items", F.lit(1))
+    boilerplate_share = F.try_divide(F.size("boilerplate"), "item_words")
+    formulaic = items.where(boilerplate_share >= overlap.min_coverage)
+    if not formulaic.isEmpty():
+        found = found.union(_held_by_class(seeded, singles, _members(formulaic), overlap))
+    measured = found.selectExpr("*", "item.item_id", "covered / item_words AS coverage")
+    return scanned.select("key"), measured.where(F.col("coverage") >= overlap.min_coverage)
 
 
 def benchmark_overlap(
@@ -165,7 +220,9 @@ def benchmark_overlap(
     """For every row: ``doc_id``, whether it is ``contaminated``, and by how many ``n_items``.
 
     ``item_id``, ``coverage`` and ``tiles`` describe the best-covered item, the smallest id on ties;
-    for a clean document they are null, 0 and empty. Tiles count words from 0.
+    for a clean document they are null, 0 and empty. Tiles count words from 0. ``own_coverage`` is
+    the largest covered share of a held item's words outside its boilerplate, so it is 0 where only
+    a shared prompt was quoted.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared
     without case. Texts and items shorter than a tile, null included, match nothing. A repeated
@@ -175,7 +232,9 @@ def benchmark_overlap(
     """
     keys, held = _search(docs, benchmark, overlap)
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles"))
-    verdicts = held.groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
+    verdicts = held.groupBy("key").agg(
+        F.sum("n_items").alias("n_items"), best.alias("best"), F.max("own_coverage").alias("own")
+    )
     return lookup_join(keys, verdicts, ["key"]).selectExpr(
         "key.doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -183,6 +242,7 @@ def benchmark_overlap(
         "best.item_id",
         "coalesce(best.coverage, 0) AS coverage",
         "coalesce(best.tiles, array()) AS tiles",
+        "coalesce(own, 0) AS own_coverage",
     )
 
 

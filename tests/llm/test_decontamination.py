@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatcast.llm import queries
+from seatcast.llm import decontamination, queries
 from seatcast.llm.decontamination import Overlap, benchmark_overlap, drop_contaminated
 from seatcast.llm.recipe import read_table
 from seatcast.llm.tiling import greedy_tiles
@@ -68,7 +68,7 @@ def test_reordered_and_restyled_passages_are_caught_and_fragments_are_not(spark)
     assert rows[3].tiles == [(0, 5006, 6), (18, 0, 6)]
 
 
-@pytest.mark.parametrize("common_seed", [1, 1000])
+@pytest.mark.parametrize("common_seed", [1, 3, 1000])
 def test_the_filters_and_joins_lose_no_pair(spark, common_seed):
     template = "which of the following is"
     benchmark = [f"{template} {prose(seed, 3 + seed, vocabulary=13)}" for seed in range(12)]
@@ -85,6 +85,37 @@ def test_the_filters_and_joins_lose_no_pair(spark, common_seed):
             assert row.tiles == tilings[row.item_id]
 
 
+def test_a_thousand_items_that_share_a_prompt_are_tiled_as_one(spark, monkeypatch):
+    opening, closing = "read this passage with care and then answer", "reply with one letter only"
+
+    def question(number: int) -> str:
+        return " ".join(f"q{number}w{word}" for word in range(6 + number % 11))
+
+    benchmark = [f"{opening} {question(number)} {closing}" for number in range(1000)]
+    texts = [f"{prose(seed, 5)} {closing} {prose(-seed, 5)} {opening}" for seed in range(300)]
+    texts += [benchmark[0], f"{benchmark[21]} {benchmark[5]}", question(10), opening]
+    texts += [f"{closing} so {opening} q0w0", f"{closing} so {opening} so {question(11)}"]
+
+    tiling, tiled = decontamination._tiled, []
+
+    def recording(*arguments, **options):
+        tiled.append(tiling(*arguments, **options))
+        return tiled[-1]
+
+    monkeypatch.setattr(decontamination, "_tiled", recording)
+    rows = sorted(benchmark_overlap(numbered(spark, texts), items(spark, benchmark)).collect())
+    assert sum(pairs.count() for pairs in tiled) < len(texts) + 10
+    assert len({row[1:5] for row in rows[:300]}) == 1
+    assert [row.own_coverage for row in rows] == [0] * 300 + [1, 1, 1, 0, 1 / 6, 1]
+    for row in rows[299:]:
+        tilings = [tiled_plainly(item.split(), texts[row.doc_id].split(), 4) for item in benchmark]
+        shares = [sum(t[2] for t in ts) / len(item.split()) for ts, item in zip(tilings, benchmark)]
+        assert row.n_items == sum(share >= 0.5 for share in shares)
+        if row.contaminated:
+            assert (row.coverage, row.item_id) == (max(shares), shares.index(max(shares)))
+            assert row.tiles == tilings[row.item_id]
+
+
 def test_odd_rows_and_odd_items(spark, odd, empty):
     tail = " ".join(prose(9, 30_000).split()[-20:])
     rows = [(1, None), (2, ""), (3, "one"), (None, prose(5, 30)), (5, prose(8, 30))]
