@@ -30,6 +30,7 @@ _LETTER = r"[A-Za-zÀ-ÿ]"
 
 _SAMPLED_PER_CELL = 64
 _LONGEST_SAMPLED = 100
+_ASKED_AT_ONCE = 1 << 17
 
 _CELL = ["length", "cell"]
 
@@ -54,7 +55,7 @@ class Variants:
 
 
 def letter_runs(docs: DataFrame, min_length: int = Variants.min_length) -> DataFrame:
-    """``doc_id`` and ``word`` for each maximal run of Latin-1 letters, with A to Z in lower case."""
+    """``doc_id`` and ``word`` for each maximal run of Latin-1 letters, with A to Z lowered."""
     runs = F.regexp_extract_all(whole_text(), F.lit(f"{_LETTER}{{{min_length},}}"), 0)
     found = docs.select("doc_id", F.explode(runs).alias("word"))
     return found.withColumn("word", ascii_lower(F.col("word")))
@@ -102,7 +103,7 @@ def _plan(words: DataFrame, variants: Variants) -> dict[int, _Cells]:
 
 
 def _visits(rows: pa.RecordBatch, words: Spellings, plan: Mapping[int, _Cells]) -> Iterator:
-    """Batches of the rows, once for each cell that they visit; that of their ``home`` indexes them."""
+    """Batches of the rows, once for each cell that they visit, one of which is their ``home``."""
     home = np.zeros(len(rows), np.intp)
     for word, cell in plan.get(words.length, _ONE_CELL).within(words, gain=0, loss=0):
         home[word] = cell
@@ -145,7 +146,8 @@ def _search(rows: pa.Table) -> pa.Table:
     indexed, asking = (rows.filter(rows[role]) for role in ("is_indexed", "asks"))
     firsts, seconds = [asking[:0]], [indexed[:0]]
     if len(indexed) and len(asking):
-        own, visitors = Spellings(indexed["word"]), list(_by_length(asking))
+        queue = (asking.slice(at, _ASKED_AT_ONCE) for at in range(0, len(asking), _ASKED_AT_ONCE))
+        own, visitors = Spellings(indexed["word"]), [v for some in queue for v in _by_length(some)]
         everyone = [own, *(words for words, _ in visitors)]
         index = WordIndex(own, np.unique(np.concatenate([np.unique(w.letters) for w in everyone])))
         for words, visiting in visitors:

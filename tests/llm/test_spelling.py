@@ -61,7 +61,9 @@ def test_a_class_of_anagrams_is_spread_over_bounded_tasks(spark, monkeypatch):
     orders = (itertools.permutations(letters) for letters in ("abcdef", "abcdeg", "abcde"))
     counts = {"".join(word): 2 for own in orders for word in own}
     dealing, dealt = spelling._bounded_tasks, []
-    monkeypatch.setattr(spelling, "_bounded_tasks", lambda *a: dealt.append(dealing(*a)) or dealt[0])
+    monkeypatch.setattr(
+        spelling, "_bounded_tasks", lambda *given: dealt.append(dealing(*given)) or dealt[0]
+    )
     pairs = near_pairs(counted(spark, counts), Variants(cell_words=20)).collect()
     assert len(pairs) == len(set(pairs)) == 3 * 720
     sizes = dealt[0].groupBy("length", "cell", "task").count()
