@@ -27,12 +27,17 @@ _NAMES = {
 }
 
 # The conditions that Creative Commons licences combine, and the combinations and versions in use.
-_CONDITIONS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CONDITIONS = {
+    "by": "Attribution",
+    "nc": "NonCommercial",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+}
 _COMBINATIONS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 _VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
-def _creative_commons_names(code: str) -> list[str]:
+def _commons_names(code: str) -> list[str]:
     spelled = "-".join(_CONDITIONS[part] for part in code.split("-"))
     short = (f"CC {code}", f"creativecommons.org/licenses/{code}")
     return [f"Creative Commons {spelled}", *(f"{name} {v}" for name in short for v in _VERSIONS)]
@@ -85,6 +90,6 @@ _NOTICE_COVERAGE = 0.5
 
 TEMPLATES = (
     *(Template(label, name) for label, names in _NAMES.items() for name in names),
-    *(Template(f"cc-{own}", name) for own in _COMBINATIONS for name in _creative_commons_names(own)),
+    *(Template(f"cc-{own}", name) for own in _COMBINATIONS for name in _commons_names(own)),
     *(Template(label, notice, _NOTICE_COVERAGE) for label, notice in _NOTICES.items()),
 )

@@ -69,7 +69,7 @@ class SuffixAutomaton:
         return added
 
     def matching_statistics(self, text: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each token, the state and length of the longest run that ends there and is known."""
+        """After each token, the state and length of the longest known run that ends there."""
         state = length = 0
         for token in text:
             while state and token not in self._next[state]:

@@ -26,7 +26,7 @@ def words_in(text: str | None) -> list[str]:
 
 
 def mentions_in(words: list[str]) -> list[tuple[int, str]]:
-    places = ((at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words) - n + 1))
+    places = {(at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words))}
     return sorted((at, PHRASES[phrase]) for at, phrase in places if phrase in PHRASES)
 
 

@@ -1,10 +1,13 @@
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 
 from seatcast.llm import queries
 from seatcast.llm.sharding import interleave_into_shards, write_shards
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, python_operators
 
 SIZES = {"hot": 2000, "large": 700, "middle": 256, "small": 41, "one": 1, None: 6}
@@ -89,3 +92,24 @@ def test_odd_and_empty_tables_are_written_whole(spark, odd, empty, tmp_path):
     assert sorted(stored.collect(), key=str) == sorted(odd.collect(), key=str)
     write_shards(empty, folder, 3)
     assert not list(tmp_path.glob("shards/shard=*"))
+
+
+def test_the_query_equals_a_plain_sort_by_fractional_rank(spark, skewed, tmp_path):
+    odd = [(5000 + place, *row[1:]) for place, row in enumerate(odd_rows())]
+    docs = skewed.union(documents(spark, odd))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    by_source, placed = defaultdict(list), []
+    for row in docs.selectExpr("xxhash64(0, doc_id)", "xxhash64(0, source) phase", "*").collect():
+        by_source[row.source].append(row)
+    for rows in map(sorted, by_source.values()):
+        piled = (row for pile in range(8) for row in rows[pile::8])
+        phase = Fraction(rows[0].phase % 2**20, 2**20)
+        placed += [((rank + phase) / len(rows), row) for rank, row in enumerate(piled)]
+
+    expected, filled = [], Counter()
+    for position, (_, row) in enumerate(sorted(placed)):
+        shard, content = position * 8 // len(placed), (row.text or "").encode()
+        digest = row.doc_id, len(content) + 1, zlib.crc32(content)
+        expected.append((*digest, "rows", shard, filled[shard], None, row.source))
+        filled[shard] += 1
+    assert_same_rows(queries.stratified_shards(spark, str(tmp_path)), expected)
