@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from seatcast.llm import queries
+from seatcast.llm import queries, recipe
 from seatcast.llm.recipe import read_table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
@@ -12,7 +12,7 @@ def ids_of(frame) -> Counter:
     return Counter(row.doc_id for row in frame.select("doc_id").collect())
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path, monkeypatch):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     final = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     docs = read_table(spark, data_dir, "documents")
     stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
@@ -35,11 +35,35 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path,
     assert list(totals) == [stage.count() for stage in (docs, *stored)]
 
     (tmp_path / "sharding" / "_SUCCESS").unlink()
-    finished = [(name, None) for name, _ in corpus_pipeline.STAGES[:-1]]
     places = sorted(final.select("shard", "slot", "doc_id").collect())
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, corpus_pipeline.STAGES[-1]])
     resumed = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     assert sorted(resumed.select("shard", "slot", "doc_id").collect()) == places
+    assert [old.name.partition("-")[0] for old in tmp_path.glob("_superseded/*")] == ["sharding"]
+
+
+def test_a_rerun_redoes_the_stages_of_other_input_or_settings(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def copy(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs
+
+    def rerun() -> tuple[int, int]:
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count(), len(calls)
+
+    def supply(table: str, rows: int) -> None:
+        spark.range(rows).write.parquet(f"{tmp_path}/{table}.parquet", mode="append")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", copy), ("second", copy)])
+    for table in ("documents", "labels", "benchmark"):
+        supply(table, 3)
+    assert rerun() == rerun() == (3, 2)
+    supply("documents", 4)
+    assert rerun() == (7, 4)
+    supply("benchmark", 1)
+    assert rerun() == (7, 6)
+    monkeypatch.setattr(recipe, "MAX_EPOCHS", 3)
+    assert rerun() == (7, 8)
 
 
 @pytest.mark.parametrize("name, kept", [("odd", {1, 2, None, 7, 8, 9, -10}), ("empty", set())])
