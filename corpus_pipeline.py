@@ -4,16 +4,21 @@ A stage takes the session, the documents that the stage before it kept, and the
 the ``labels`` and ``benchmark`` tables. All but the last return the documents' own columns,
 unchanged, whatever they are called. Texts of any length are read whole, a null text counts as an
 empty one, and an empty table stays empty.
+
+No stage judges quality or removes personal data. For a corpus that needs either, apply
+``apply_quality_rules`` and ``redact_personal_data`` to the documents first.
 """
 
 import argparse
 import functools
+import hashlib
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import recipe
+from seatcast.llm import provenance, recipe
 from seatcast.llm.decontamination import drop_contaminated
 from seatcast.llm.sharding import interleave_into_shards
 from seatcast.llm.simhash import drop_near_duplicates
@@ -76,18 +81,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sharded corpus made from the ``documents`` table in ``sf_dir``.
 
-    Each stage is stored under its name in ``output_dir``, by default a new shared folder. A run
-    on the folder of an interrupted one carries on after the last stage that was finished.
+    Each stage is stored under its name in ``output_dir``, by default a new shared folder, with a
+    digest of all that it was made from: the input files, the operators with their settings, and
+    the stages up to it. A run on an earlier one's folder keeps the finished stages whose digest is
+    still the same, and redoes the rest.
     """
     folder = output_dir or work_folder(spark, "corpus")
     docs = recipe.read_table(spark, sf_dir, "documents")
-    resuming = True
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    origin, resuming = provenance.of_files(spark, inputs) + provenance.of_operators(), True
     for name, stage in STAGES:
         stored = f"{folder}/{name}"
-        resuming = resuming and files.exists(spark, f"{stored}/_SUCCESS")
+        origin = hashlib.sha256((origin + inspect.getsource(stage)).encode()).hexdigest()
+        files.recover(spark, stored)
+        marks = ("_SUCCESS", f"_origin-{origin}")
+        resuming = resuming and all(files.exists(spark, f"{stored}/{mark}") for mark in marks)
         if not resuming:
             with files.publishing(spark, stored) as staged:
                 stage(spark, docs, sf_dir).write.parquet(staged)
+                files.write_text(spark, f"{staged}/{marks[1]}", sf_dir)
         docs = spark.read.parquet(stored)
     return docs
 
