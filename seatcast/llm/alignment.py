@@ -7,7 +7,7 @@ cluster, and their fragments are composed in a tree of shuffles, as deep as each
 
 import itertools
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,19 +19,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.batches import list_column, slices, whole_text
-from seatcast.llm.byte_tokenizers import ByteTokenizer
+from seatcast.llm.byte_tokenizers import TokenizerPair
 from seatcast.llm.fragments import ALTERED, EMPTY, START, Fragment
 from seatcast.llm.tokenizer import word_starts
 from seatcast.session import materialize, ship_package
 
 # The larger a slice of texts, the fewer of its words are distinct.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 _LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 _ALIGNED = ", ".join(["doc_id long", "exact boolean", *(f"{name} array<int>" for name in _LISTS)])
 _PLACE = ["text_id", "doc_id", "number"]
 _PLACED = ", ".join(f"{name} long" for name in _PLACE)
 
+_Batches = Iterator[pa.RecordBatch]
+
+
+class Summary(NamedTuple):
+    """What to make ``of`` each batch of alignments, and the ``schema`` of that."""
+
+    of: Callable[[pa.RecordBatch], pa.RecordBatch]
+    schema: str
+
+
+WHOLE = Summary(lambda alignments: alignments, _ALIGNED)
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -72,7 +84,7 @@ def cut_into_chunks(spaced: bytes, chunk_bytes: int) -> list[Chunk]:
     ]
 
 
-def fragments_of(chunks: pa.RecordBatch, a: ByteTokenizer, b: ByteTokenizer) -> Iterator[Fragment]:
+def fragments_of(chunks: pa.RecordBatch, pair: TokenizerPair) -> Iterator[Fragment]:
     """The fragment of every row, which has the columns of a ``Chunk``."""
 
     def in_range(ids: np.ndarray, widths: np.ndarray, bounds: tuple[int, int]) -> tuple:
@@ -80,14 +92,13 @@ def fragments_of(chunks: pa.RecordBatch, a: ByteTokenizer, b: ByteTokenizer) ->
         inside = slice(*ends.searchsorted(bounds, "right"))
         return ids[inside], ends[inside]
 
-    by_a, by_b = a.encode(chunks["context"]), b.encode(chunks["context"])
     ranges = zip(chunks["start"].to_pylist(), chunks["end"].to_pylist())
-    for a_ids, b_ids, exact, bounds in zip(by_a.ids, by_b.ids, by_a.exact & by_b.exact, ranges):
-        sides = *in_range(a_ids, a.widths, bounds), *in_range(b_ids, b.widths, bounds)
+    for (a_ids, b_ids, exact), bounds in zip(pair.encode(chunks["context"]), ranges):
+        sides = *in_range(a_ids, pair.a.widths, bounds), *in_range(b_ids, pair.b.widths, bounds)
         yield Fragment.of(*sides) if exact else ALTERED
 
 
-def _sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _sliced(batches: _Batches, column: str) -> _Batches:
     return (batch[rows] for batch in batches for rows in slices(batch[column], _SLICE_BYTES))
 
 
@@ -99,12 +110,12 @@ def _aligned(doc_ids: pa.Array, texts: Iterable[Fragment]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["doc_id", "exact", *_LISTS])
 
 
-def _align_in_place(pair: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_in_place(pair: Broadcast, summary: Summary, batches: _Batches) -> _Batches:
     for chunks in _sliced(batches, "context"):
-        yield _aligned(chunks["doc_id"], fragments_of(chunks, *pair.value))
+        yield summary.of(_aligned(chunks["doc_id"], fragments_of(chunks, pair.value)))
 
 
-def _cut(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(chunking: Chunking, batches: _Batches) -> _Batches:
     for text in (text for batch in _sliced(batches, "context") for text in batch.to_pylist()):
         chunks = cut_into_chunks(text.pop("context"), chunking.chunk_bytes)
         shared = text | {"depth": chunking.depth(len(chunks))}
@@ -117,20 +128,20 @@ def _placed(places: pa.RecordBatch, fragments: Iterable[Fragment]) -> pa.RecordB
     return places.select(_PLACE).append_column("fragment", pa.array(map(pickle.dumps, fragments)))
 
 
-def _leaves(pair: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_placed(own, fragments_of(own, *pair.value)) for own in _sliced(batches, "context"))
+def _leaves(pair: Broadcast, batches: _Batches) -> _Batches:
+    return (_placed(own, fragments_of(own, pair.value)) for own in _sliced(batches, "context"))
 
 
 def _compose(runs: pa.Array) -> Iterator[Fragment]:
     return (sum(map(pickle.loads, run.as_py()), EMPTY) for run in runs)
 
 
-def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _branches(batches: _Batches) -> _Batches:
     return (_placed(batch, _compose(batch["run"])) for batch in batches)
 
 
-def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_aligned(batch["doc_id"], _compose(batch["run"])) for batch in batches)
+def _roots(summary: Summary, batches: _Batches) -> _Batches:
+    return (summary.of(_aligned(batch["doc_id"], _compose(batch["run"]))) for batch in batches)
 
 
 def _runs(fragments: DataFrame, fan_in: int) -> DataFrame:
@@ -140,8 +151,8 @@ def _runs(fragments: DataFrame, fan_in: int) -> DataFrame:
     return fragments.groupBy("text_id", "doc_id", parent).agg(in_order.alias("run"))
 
 
-def _align_across_tasks(texts: DataFrame, pair: Broadcast, chunking: Chunking) -> DataFrame:
-    """Texts join the reduction as late as they can, so that all reach its root together."""
+def _last_runs(texts: DataFrame, pair: Broadcast, chunking: Chunking) -> DataFrame:
+    """One run for each text. Texts join the reduction as late as they can, and all end together."""
     numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
     described = f"{_PLACED}, depth long, context binary, start long, end long"
     chunks = materialize(numbered.mapInArrow(partial(_cut, chunking), described))
@@ -154,11 +165,11 @@ def _align_across_tasks(texts: DataFrame, pair: Broadcast, chunking: Chunking) -
         if runs is not None:
             fragments = fragments.union(runs.mapInArrow(_branches, placed))
         runs = _runs(fragments, chunking.fan_in)
-    return runs.mapInArrow(_roots, _ALIGNED)
+    return runs
 
 
 def align_tokens(
-    docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer, chunking: Chunking = Chunking()
+    docs: DataFrame, pair: TokenizerPair, chunking: Chunking = Chunking(), summary: Summary = WHOLE
 ) -> DataFrame:
     """For every row: ``doc_id``, the ``a_ids`` and ``b_ids`` of a space and its text, and groups.
 
@@ -167,9 +178,12 @@ def align_tokens(
     that either tokenizer cannot spell back; only that is not ``exact``. Texts of any length are
     aligned whole. Rows with null or repeated ids are each aligned by their own text, other columns
     are ignored, and an empty table gives an empty result.
+
+    The lists are several times the size of the texts. Where only a ``summary`` of them is needed,
+    it is made on the spot and returned in their place.
     """
     ship_package(docs.sparkSession)
-    pair = docs.sparkSession.sparkContext.broadcast((a, b))
+    shared = docs.sparkSession.sparkContext.broadcast(pair)
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     is_short = F.octet_length("text") < chunking.chunk_bytes
@@ -178,5 +192,6 @@ def align_tokens(
         for condition in (is_short, ~is_short)
     )
     single_chunks = short.withColumns({"start": F.lit(0), "end": F.length("context")})
-    in_place = single_chunks.mapInArrow(partial(_align_in_place, pair), _ALIGNED)
-    return in_place.union(_align_across_tasks(long, pair, chunking))
+    in_place = single_chunks.mapInArrow(partial(_align_in_place, shared, summary), summary.schema)
+    last_runs = _last_runs(long, shared, chunking)
+    return in_place.union(last_runs.mapInArrow(partial(_roots, summary), summary.schema))

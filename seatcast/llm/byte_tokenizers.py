@@ -1,13 +1,12 @@
 """Published tokenizers whose tokens stand for bytes, so that two of them can be laid side by side.
 
-Both kinds encode *spaced* texts: UTF-8 bytes that begin with a space.
+They encode *spaced* texts, UTF-8 bytes that begin with a space, a word at a time.
 """
 
 import functools
 import itertools
 import json
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,7 @@ _SPACE_MARK = "▁"
 # The encoders need a hundred times the memory of the words that they are given.
 _BYTES_PER_CALL = 1 << 15
 
-
-class Encoded(NamedTuple):
-    """The ``ids`` of each of some texts, and whether they are ``exact``: spell that very text."""
-
-    ids: list[np.ndarray]
-    exact: np.ndarray
+_REMEMBERED_BYTES = 32 << 20
 
 
 class ByteTokenizer:
@@ -57,24 +51,17 @@ class ByteTokenizer:
     def widths(self) -> np.ndarray:
         return pc.binary_length(self.spellings).to_numpy()
 
-    def encode(self, spaced: pa.Array) -> Encoded:
-        """The tokens of spaced texts. Each distinct word among them is encoded only once."""
-        words, text_ends = split_words(spaced)
-        coded = words.dictionary_encode()
-        batches = (coded.dictionary[own] for own in slices(coded.dictionary, _BYTES_PER_CALL))
-        known = pa.concat_arrays(list(map(self._encode_words, batches)))
-        parts = pa.LargeListArray.from_arrays(known.offsets, self.spellings.take(known.values))
+    def encode_words(self, words: pa.Array) -> tuple[pa.LargeListArray, pa.Array]:
+        """The ids of each word, and whether they spell that very word."""
+        batches = (self._encode_words(words[own]) for own in slices(words, _BYTES_PER_CALL))
+        ids = pa.concat_arrays(list(batches))
+        parts = pa.LargeListArray.from_arrays(ids.offsets, self.spellings.take(ids.values))
         spelled = pc.binary_join(parts, pa.scalar(b"", pa.large_binary()))
-        altered = pc.not_equal(spelled, coded.dictionary.cast(pa.large_binary()))
-        exact = np.ones(len(spaced), bool)
-        exact[text_ends.searchsorted(np.flatnonzero(altered.take(coded.indices)), "right")] = False
-        tokens = known.take(coded.indices)
-        borders = tokens.offsets.to_numpy()[text_ends[:-1]]
-        return Encoded(np.split(tokens.values.to_numpy(), borders), exact)
+        return ids, pc.equal(spelled, words.cast(pa.large_binary()))
 
 
 class ByteLevelBpe(ByteTokenizer):
-    """A byte-level BPE in the JSON form of ``tokenizers``. Special tokens' strings are plain text."""
+    """A byte-level BPE from a ``tokenizers`` file. Special tokens' strings are plain text."""
 
     @functools.cached_property
     def _encoder(self) -> tokenizers.Tokenizer:
@@ -124,3 +111,37 @@ class SentencePieces(ByteTokenizer):
         encoded = self._encoder.encode([word[1:] for word in words.to_pylist()], num_threads=1)
         lone_space = [self._encoder.piece_to_id(_SPACE_MARK)]
         return pa.array([ids or lone_space for ids in encoded], pa.large_list(pa.int32()))
+
+
+class TokenizerPair:
+    """Encodes texts with two tokenizers, each distinct word only once.
+
+    A worker remembers the first words that it meets, up to a bounded size. Common words are met
+    early, so from then on only rare ones reach the encoders.
+    """
+
+    def __init__(self, a: ByteTokenizer, b: ByteTokenizer):
+        self.a, self.b, self._known = a, b, None
+
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        (a_ids, a_exact), (b_ids, b_exact) = self.a.encode_words(words), self.b.encode_words(words)
+        altered = pc.invert(pc.and_(a_exact, b_exact))
+        return pa.record_batch({"word": words, "a": a_ids, "b": b_ids, "altered": altered})
+
+    def encode(self, spaced: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """For each text, both tokenizers' ids and whether both spell it back."""
+        words, text_ends = split_words(spaced)
+        known = self._known or self._entries(words[:0])
+        coded = pa.concat_arrays([known["word"], words]).dictionary_encode()
+        entries = pa.concat_batches([known, self._entries(coded.dictionary[len(known) :])])
+        if entries.nbytes <= _REMEMBERED_BYTES:
+            self._known = entries
+
+        found = entries.drop_columns("word").take(coded.indices[len(known) :])
+        exact = np.ones(len(spaced), bool)
+        exact[text_ends.searchsorted(np.flatnonzero(found["altered"]), "right")] = False
+        by_text = (
+            np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[text_ends[:-1]])
+            for ids in (found["a"], found["b"])
+        )
+        return zip(*by_text, exact)

@@ -15,7 +15,7 @@ from seatcast.llm.scoring import score_documents
 from seatcast.llm.sharding import interleave_into_shards
 from seatcast.llm.simhash import near_duplicate_groups
 from seatcast.llm.token_counts import scan_documents
-from seatcast.llm.token_links import LinkCounts, groups_sha256
+from seatcast.llm.token_links import LINKS, LinkCounts
 from seatcast.llm.training_order import read_training_order, write_training_order
 from seatcast.session import work_folder
 
@@ -42,6 +42,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
@@ -133,7 +134,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, token_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, token_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The documents in a folder of flat files of the production vocabulary's ids, by file name.
 
     An empty or null text was written as a lone separator, and so has 0 tokens. Equal documents are
@@ -149,12 +152,9 @@ def token_alignment(
 ) -> DataFrame:
     """How each document's two tokenizations line up, and how usual its links are in the corpus."""
     docs = read_table(spark, data_dir, "documents")
-    aligned = align_tokens(docs, *recipe.aligned_tokenizers(tokenizer_dir))
-    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    sizes = (F.size(of).cast("long").alias(name) for name, of in counted.items())
-    links = LinkCounts(aligned, "doc_id", *sizes, groups_sha256().alias("groups_sha256"))
-    figures = ("n_links", "n_best", "count_sum")
-    return links.by_document().select("doc_id", *counted, *figures, "groups_sha256")
+    links = align_tokens(docs, recipe.aligned_tokenizers(tokenizer_dir), summary=LINKS)
+    figures = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return LinkCounts(links).by_document().selectExpr("doc_id", *figures, "digest AS groups_sha256")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

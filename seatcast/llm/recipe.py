@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm.byte_tokenizers import ByteLevelBpe, ByteTokenizer, SentencePieces
+from seatcast.llm.byte_tokenizers import ByteLevelBpe, SentencePieces, TokenizerPair
 from seatcast.llm.mixing import Level, mix_to_budget
 from seatcast.llm.tokenizer import Tokenizer
 from seatcast.llm.toxicity import ToxicityModel, fit_toxicity
@@ -66,10 +66,10 @@ def _vocabulary_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def aligned_tokenizers(folder: str | None = None) -> tuple[ByteTokenizer, ByteTokenizer]:
+def aligned_tokenizers(folder: str | None = None) -> TokenizerPair:
     """The two vocabularies to align, in ``folder`` or in the one that TOKENIZER_DIR names."""
     first, second = (_vocabulary_file(name, folder) for name in ALIGNED_VOCABULARIES)
-    return ByteLevelBpe(first), SentencePieces(second)
+    return TokenizerPair(ByteLevelBpe(first), SentencePieces(second))
 
 
 def tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:

@@ -13,13 +13,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.llm.alignment import Summary
 from seatcast.llm.batches import list_column, structs
 from seatcast.session import materialize
 
 _LISTS = ("a_ids", "a_sizes", "b_ids", "b_sizes")
+_SIZES = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
 _B_BITS = 32
 
 
@@ -30,9 +32,9 @@ def _rows(*columns: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 @functools.lru_cache(maxsize=1)
-def _numerals(ids: int) -> pa.Array:
+def _numerals(ids: int) -> np.ndarray:
     """Every id below ``ids`` in decimals, after each of the three marks that can precede it."""
-    return pa.array((f"{mark}{id_}" for mark in ",;|" for id_ in range(ids)), pa.binary())
+    return np.array([f"{mark}{id_}" for mark in ",;|" for id_ in range(ids)], "S")
 
 
 def spelled_groups(
@@ -48,32 +50,29 @@ def spelled_groups(
     ids, firsts = 1 << max(int(entries.max()).bit_length(), 16), np.cumsum(sizes) - sizes
     entries[firsts[0::2]] += ids
     entries[firsts[1::2]] += 2 * ids
-    parts = _numerals(ids).take(entries)
-    return parts.buffers()[2][1 : parts.total_values_length].to_pybytes()
+    return _numerals(ids).take(entries).tobytes().translate(None, b"\0")[1:]
 
 
-def groups_sha256() -> Column:
-    """The digest of an alignment's ``spelled_groups``, to compare runs by; empty without tokens."""
+def _links_of(alignments: pa.RecordBatch) -> pa.RecordBatch:
+    digests, distinct = [], []
+    for a_ids, a_sizes, b_ids, b_sizes in _rows(*(alignments[name] for name in _LISTS)):
+        spelled = spelled_groups(a_ids, a_sizes, b_ids, b_sizes)
+        digests.append(hashlib.sha256(spelled).hexdigest() if spelled else "")
+        a_last, b_last = a_ids[a_sizes.cumsum() - 1], b_ids[b_sizes.cumsum() - 1]
+        distinct.append(np.unique(a_last.astype(np.int64) << _B_BITS | b_last, return_counts=True))
+    sizes = {n: pc.list_value_length(alignments[of]).cast(pa.int64()) for n, of in _SIZES.items()}
+    pairs, times = zip(*distinct)
+    links = {"pairs": list_column(pairs), "times": list_column(times, np.int32)}
+    return pa.record_batch({"doc_id": alignments["doc_id"], **sizes, "digest": digests, **links})
 
-    def digests(*lists: pa.Array) -> pa.Array:
-        spelled = (spelled_groups(*row) for row in _rows(*lists))
-        return pa.array([hashlib.sha256(own).hexdigest() if own else "" for own in spelled])
 
-    return F.arrow_udf(digests, "string")(*_LISTS)
-
-
-def _links() -> Column:
-    """A struct of an alignment's distinct ``pairs`` of ids, and how many ``times`` each is linked."""
-
-    def distinct(*lists: pa.Array) -> pa.Array:
-        linked = (
-            a_ids[a_sizes.cumsum() - 1].astype(np.int64) << _B_BITS | b_ids[b_sizes.cumsum() - 1]
-            for a_ids, a_sizes, b_ids, b_sizes in _rows(*lists)
-        )
-        pairs, times = zip(*(np.unique(own, return_counts=True) for own in linked))
-        return structs(pairs=list_column(pairs), times=list_column(times, np.int32))
-
-    return F.arrow_udf(distinct, "struct<pairs: array<long>, times: array<int>>")(*_LISTS)
+# An alignment's sizes, a digest of its spelled groups to compare runs by, and its links: distinct
+# pairs of ids, with how many times each is linked.
+LINKS = Summary(
+    _links_of,
+    """doc_id long, n_a long, n_b long, n_groups long, digest string,
+    pairs array<long>, times array<int>""",
+)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,12 +83,12 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LinkCounts:
-    """The links of all ``alignments``, which are read once. Only the ``carried`` columns are kept."""
+    """The counts over a corpus's alignments, summarised as ``LINKS``. They are computed once."""
 
-    def __init__(self, alignments: DataFrame, *carried: Column | str):
-        linked = alignments.select(F.struct(*carried).alias("row"), _links().alias("links"))
-        self._documents = materialize(linked.select("row", "links.*"))
-        summed = self._documents.drop("row").mapInArrow(_add_up, "pair long, times_sum long")
+    def __init__(self, links: DataFrame):
+        self._documents = materialize(links)
+        listed = self._documents.select("pairs", "times")
+        summed = listed.mapInArrow(_add_up, "pair long, times_sum long")
         counts = summed.groupBy("pair").agg(F.sum("times_sum").alias("n_links"))
         ids = {"a_id": f"int(pair >> {_B_BITS})", "b_id": f"int(pair % {1 << _B_BITS})"}
         named = materialize(counts.withColumns({name: F.expr(own) for name, own in ids.items()}))
@@ -97,16 +96,17 @@ class LinkCounts:
         self._pairs = named.join(highest, "b_id").withColumn("is_best", F.expr("n_links = highest"))
 
     def pairs(self) -> DataFrame:
-        """Per ``a_id`` and ``b_id``: their ``n_links``, and whether no A id has more with that B id.
+        """Per ``a_id`` and ``b_id``: their ``n_links``, and whether that is the B id's most.
 
         The rows that are ``is_best`` map B's vocabulary to A's. Tied pairs are all best.
         """
         return self._pairs.select("a_id", "b_id", "n_links", "is_best")
 
     def by_document(self) -> DataFrame:
-        """Every row's carried columns, its ``n_links``, and how usual they are in the corpus.
+        """Every row's other columns, its ``n_links``, and how usual they are in the corpus.
 
-        ``n_best`` counts its links whose pair is best, and ``count_sum`` adds up their pairs' links.
+        ``n_best`` counts its links whose pair is best. ``count_sum`` adds up, over all its links,
+        how often the corpus has that pair.
         """
         known = self._pairs.select("pair", "n_links", "is_best").toArrow()
         figures = np.stack([np.ones(len(known), np.int64), known["is_best"], known["n_links"]])
@@ -122,5 +122,5 @@ class LinkCounts:
             n_links, n_best, count_sum = (np.diff(own[borders]) for own in running)
             return structs(n_links=n_links, n_best=n_best, count_sum=count_sum)
 
-        summed = self._documents.select("row", totals("pairs", "times").alias("totals"))
-        return summed.select("row.*", "totals.*")
+        summed = self._documents.withColumn("totals", totals("pairs", "times"))
+        return summed.select("*", "totals.*").drop("pairs", "times", "totals")

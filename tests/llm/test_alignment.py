@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from seatcast.llm import queries, recipe
 from seatcast.llm.alignment import Chunking, align_tokens, cut_into_chunks, fragments_of
 from seatcast.llm.fragments import EMPTY, START
-from seatcast.llm.token_links import LinkCounts
+from seatcast.llm.token_links import LINKS, LinkCounts
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, numbered, odd_rows, prose, published_ranks, with_clashes
 
@@ -77,7 +77,7 @@ TEXTS = st.lists(st.sampled_from(PIECES), min_size=1).map("".join) | st.text(min
 @given(TEXTS, st.integers(1, 16), st.randoms())
 def test_fragments_compose_to_the_whole_alignment_in_any_tree(pair, plain, text, size, draw):
     chunks = [chunk._asdict() for chunk in cut_into_chunks(f" {text}".encode(), size)]
-    fragments = [START, *fragments_of(pa.RecordBatch.from_pylist(chunks), *pair)]
+    fragments = [START, *fragments_of(pa.RecordBatch.from_pylist(chunks), pair)]
     fragments.insert(draw.randint(0, len(fragments)), EMPTY)
     while len(fragments) > 1:
         place = draw.randrange(len(fragments) - 1)
@@ -89,24 +89,26 @@ def test_fragments_compose_to_the_whole_alignment_in_any_tree(pair, plain, text,
 def test_chunks_are_byte_ranges_that_leave_groups_open(pair):
     chunks = cut_into_chunks(f" {prose(3, 400)}".encode(), 50)
     assert {chunk.end - chunk.start for chunk in chunks[:-1]} == {50}
-    fragments = fragments_of(pa.RecordBatch.from_pylist([c._asdict() for c in chunks]), *pair)
+    fragments = fragments_of(pa.RecordBatch.from_pylist([c._asdict() for c in chunks]), pair)
     assert sum(fragment.suffix.any() for fragment in fragments) >= 3
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(chunk_bytes=40, fan_in=6)])
 def test_odd_rows_are_aligned_alike_through_trees_of_any_depth(spark, pair, plain, chunking):
     rows = [*odd_rows(), (20, f"{prose(20)} ▁ {prose(21)}"), (21, "x" * 300 + " " * 300 + "y ")]
-    found = align_tokens(with_clashes(documents(spark, rows)), *pair, chunking).collect()
+    found = align_tokens(with_clashes(documents(spark, rows)), pair, chunking).collect()
     expected = [(row[0], row[0] != 20, plain.groups(row[1])) for row in rows]
     assert_same_rows([(*row[:2], as_groups(*row[2:])) for row in found], expected)
 
 
 def test_tied_pairs_are_all_best(spark):
-    rows = [([1, 2, 3], [7, 7], [1, 2], [1, 1]), ([1, 3, 4], [7, 7, 9, 7], [1] * 3, [1, 1, 2])]
-    columns = ", ".join(f"{name} array<int>" for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    links = LinkCounts(spark.createDataFrame(rows, columns), "a_ids")
+    ids = {"a_ids": [[1, 2, 3], [1, 3, 4]], "b_ids": [[7, 7], [7, 7, 9, 7]]}
+    sizes = {"a_sizes": [[1, 2], [1, 1, 1]], "b_sizes": [[1, 1], [1, 1, 2]]}
+    summarised = LINKS.of(pa.record_batch({"doc_id": [8, 9]} | ids | sizes))
+    links = LinkCounts(spark.createDataFrame(pa.table(summarised)))
     assert_same_rows(links.pairs(), [(1, 7, 2, True), (3, 7, 2, True), (4, 7, 1, False)])
-    assert_same_rows(links.by_document(), [([1, 2, 3], 2, 2, 4), ([1, 3, 4], 3, 2, 5)])
+    expected = [(8, 3, 2, 2, 2, 2, 4), (9, 3, 4, 3, 3, 2, 5)]
+    assert_same_rows(links.by_document().drop("digest"), expected)
 
 
 def test_the_query_equals_a_plain_count_over_the_corpus(spark, tiny_dir, tmp_path, plain):
