@@ -37,6 +37,17 @@ def matches_any(column: str, texts: Iterable[str]) -> Column:
     return flag(F.col(column).isin(*texts))
 
 
+def equals_any(column: str, values: Sequence) -> Column:
+    """Whether the column is one of the values, null included, so that Parquet can skip pages.
+
+    Of a long ``IN`` list, Parquet's page index would use only the smallest and the largest value.
+    """
+    if len(values) <= 1:
+        return F.col(column).eqNullSafe(values[0]) if values else F.lit(False)
+    half = len(values) // 2
+    return equals_any(column, values[:half]) | equals_any(column, values[half:])
+
+
 def happened_by(column: str, day: date) -> Column:
     """1 where the date is on or before ``day``."""
     return flag(F.col(column) <= F.lit(day))

@@ -14,6 +14,7 @@ from seatcast.sources import files
 
 _COMPACTED = "compacted"
 _DAY = "stored_day"
+_PAGE_ROWS = 1000
 
 
 class _Part(NamedTuple):
@@ -40,7 +41,8 @@ class StoredTable:
     counts from the moment its empty marker appears in ``applied/``, after its rows are complete.
     So a stop at any point leaves the table as it was, and a repeated load is recognised. There
     must be one writer. Without any column to merge, loads are simply appended. Rows are filed
-    under the date in column ``by_day``, if one is named, so that some days can be read alone.
+    under the date in column ``by_day``, if one is named, so that some days can be read alone. If
+    a day's files are also ``sorted_by`` a column, a filter on that reads only the pages it needs.
     """
 
     def __init__(
@@ -51,8 +53,9 @@ class StoredTable:
         merge: Mapping[str, str],
         compact_every: int | None = 16,
         by_day: str | None = None,
+        sorted_by: str | None = None,
     ):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self._sorted_by = spark, folder, sorted_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge, self._compact_every, self._by_day = dict(merge), compact_every, by_day
 
@@ -81,7 +84,10 @@ class StoredTable:
         part = _Part(f"{latest + 1:010d}", uuid.uuid4().hex[:12], load)
         path = f"{self.folder}/rows/{part.name}"
         if self._by_day:
-            rows.withColumn(_DAY, F.col(self._by_day)).write.partitionBy(_DAY).parquet(path)
+            filed = rows.withColumn(_DAY, F.col(self._by_day))
+            ordered = filed.sortWithinPartitions(_DAY, self._sorted_by or _DAY)
+            writer = ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+            writer.partitionBy(_DAY).parquet(path)
         else:
             rows.write.parquet(path)
         described = {"schema": self._schema.jsonValue(), "merge": self._merge}
@@ -95,8 +101,8 @@ class StoredTable:
 
     def edition(self, load: str) -> str | None:
         """The mark that a load's rows were stored with, if it is there and not compacted."""
-        own = (part.name for part in self._live_parts() if part.load == load)
-        return next((_described(self.spark, self.folder, name).get("edition") for name in own), None)
+        own = next((part.name for part in self._live_parts() if part.load == load), None)
+        return own and _described(self.spark, self.folder, own).get("edition")
 
     def apply(self, load: str, changes: DataFrame, edition: str | None = None) -> bool:
         """Merge ``changes``, one row per key, unless ``load`` is in already. True if merged."""

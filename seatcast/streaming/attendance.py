@@ -4,10 +4,13 @@ No mark is ever too late to count, so these streams set no watermark. Marks are
 before a shuffle, so a placeholder pupil with a large share of them overloads no task.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import SEASON, Season
+from seatcast.functions.columns import equals_any
 from seatcast.operators.joins import broadcast_if_small
 from seatcast.plans.attendance import active_marks, daily_head_counts, enrolled_pupils
 from seatcast.session import materialize
@@ -20,6 +23,9 @@ _HEAD_COUNTS = ("n_marks", "n_late", "n_active")
 # Compacting the marks copies them all, so it is done only to keep their folders few.
 _BATCHES_PER_COMPACTION = 128
 
+# Beyond this many pupils, their pages are a large part of a day's files anyway.
+_MAX_LOOKUPS = 512
+
 
 def announce_retained(
     marks: DataFrame,
@@ -51,18 +57,34 @@ def announce_retained(
     return merge_stream(both, announcements, table, interval)
 
 
+def _stored_marks(received: StoredTable, arrived: DataFrame, load: str) -> DataFrame:
+    """Earlier marks, among them all that share a pupil and a day with one that has ``arrived``.
+
+    Of the days with the fewest new marks, only the pages of those marks' pupils are read.
+    """
+    by_size = sorted((n, day) for day, n in arrived.groupBy("status_date").count().collect())
+    few = sum(total <= _MAX_LOOKUPS for total in accumulate(n for n, _ in by_size))
+    quiet, busy = ([day for _, day in part] for part in (by_size[:few], by_size[few:]))
+    stragglers = arrived.where(F.col("status_date").isin(quiet)).select("enrollee_id")
+    pupils = list({pupil for [pupil] in stragglers.collect()})
+    looked_up = received.read(quiet, without=load).where(equals_any("enrollee_id", pupils))
+    return received.read(busy, without=load).union(looked_up)
+
+
 def count_daily_attendance(
     marks: DataFrame, folder: str, season: Season = SEASON, interval: str | None = None
 ) -> LiveTable:
     """Keep each day's head count current.
 
     Telling a repeated mark from a late one takes all marks of the season, which is too much for a
-    state store. They are filed by day as Parquet instead. A batch looks up only its own pupils on
-    its own days, and adds what its new marks change, so it shuffles no more as history grows.
+    state store. They are filed by day and sorted by pupil as Parquet instead. A batch looks up only
+    its own pupils on its own days, and adds what its new marks change, so it shuffles no more as
+    history grows, and a few late marks do not cost whole days.
     """
     spark, dated = marks.sparkSession, marks.where("status_date IS NOT NULL")
+    filing = {"by_day": "status_date", "sorted_by": "enrollee_id"}
     received = StoredTable(
-        spark, f"{folder}/marks", marks.schema, {}, _BATCHES_PER_COMPACTION, by_day="status_date"
+        spark, f"{folder}/marks", marks.schema, {}, _BATCHES_PER_COMPACTION, **filing
     )
     schema = ", ".join(["status_date date", *(f"{name} bigint" for name in _HEAD_COUNTS)])
     table = StoredTable(spark, folder, schema, dict.fromkeys(_HEAD_COUNTS, "sum"))
@@ -70,9 +92,8 @@ def count_daily_attendance(
 
     def additions(batch: DataFrame, load: str) -> DataFrame:
         arrived = materialize(batch)
-        days = [day for [day] in arrived.select("status_date").distinct().collect()]
         touched = broadcast_if_small(arrived.select(pupil_day), F.lit(_KEY_BYTES))
-        stored = received.read(days, without=load).select("*", pupil_day)
+        stored = _stored_marks(received, arrived, load).select("*", pupil_day)
         earlier = stored.join(touched, "pupil_day", "left_semi").drop("pupil_day")
         received.apply(load, arrived)
         return daily_head_counts(arrived, earlier, season)

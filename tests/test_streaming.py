@@ -116,6 +116,31 @@ def test_a_batch_meets_only_its_own_pupils_earlier_marks(spark, tmp_path, monkey
     assert len(met) == 12 and sum(met) == 11
 
 
+def test_a_few_late_marks_do_not_cost_whole_days(spark, tmp_path, monkeypatch):
+    days, pupils = [date(2023, 8, 14) + timedelta(days=n) for n in range(30)], 20_000
+    looking_up, scanned = attendance._stored_marks, []
+
+    def measuring(*arguments):
+        stored = looking_up(*arguments)
+        stored.collect()
+        scans = stored._jdf.queryExecution().executedPlan().collectLeaves()
+        metrics = (scans.apply(n).metrics() for n in range(scans.size()))
+        scanned.append(sum(own.apply("numOutputRows").value() for own in metrics))
+        return stored
+
+    def delivery(n: int) -> list[dict]:
+        """A day's marks out of order, and a repeat and a late mark for each of the three before."""
+        marks = [(pupil * 7919 % pupils, days[n]) for pupil in range(pupils)]
+        marks += [(pupil, day) for day in days[:n][-3:] for pupil in (n * 601, pupils + n)]
+        return [{"enrollee_id": pupil, "status_date": day} for pupil, day in marks]
+
+    monkeypatch.setattr(attendance, "_stored_marks", measuring)
+    feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
+    counts = feed.run(*map(delivery, range(30))).select("status_date", "n_marks")
+    assert_same_rows(counts, [(day, pupils + min(29 - n, 3)) for n, day in enumerate(days)])
+    assert len(scanned) == 30 and 0 < max(scanned) < 3 * pupils / 15
+
+
 def test_event_flags_end_up_as_in_one_pass(spark, tmp_path, after_merging):
     feed = Feed(spark, tmp_path, "event_log", admissions.track_event_flags)
     rows = awkward_town().rows["event_log"]
