@@ -209,7 +209,8 @@ class Booster:
         running = list(self._running.values())
         n_models = sum(len(models.base) for models in running)
         work = (n_models * self._cells_of_a_group + len(running) * _STEP_COST) / self._shards.groups
-        # A small shard redoes its last few steps sooner than it is stored. The costs meet at a root.
+        # A small shard redoes a few steps sooner than it is stored. Redoing costs the square of
+        # their number, so the two balance at a root. A large shard is stored in every pass.
         store_every = int(math.sqrt(2 * _STORE_COST / work))
         self._shards.update(partial(Shard.measured, running=self._running), store_every)
         return self._shards.settle(

@@ -1,4 +1,4 @@
-"""Growing trees best leaf first from gradient histograms (Chen and Guestrin, 2016; Ke et al., 2017).
+"""Growing trees best leaf first from gradient histograms (Ke et al., 2017).
 
 A feature's histogram has the axes (statistic, node, bin). Its three statistics are the sums of the
 loss's gradient and curvature and the number of rows.
@@ -200,7 +200,7 @@ class Grove:
     The arrays have an entry per node, roots first. ``tree`` says whose it is. A root is its own
     ``parent`` and a leaf its own ``child``; a split's right child follows its left, and
     ``left_bins`` holds its test as bits. The last step split the nodes listed in ``latest``. The
-    ``frontier`` is to be measured next: the roots, or the smaller of some siblings, then the larger.
+    ``frontier`` is to be measured next: the roots, or some smaller siblings and then the larger.
     """
 
     depth: int

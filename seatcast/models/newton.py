@@ -160,7 +160,7 @@ def minimise(shards: Shards, penalty: np.ndarray, settings: NewtonSettings) -> S
     """The weights with the least summed loss plus half of each squared weight times its penalty.
 
     ``shards`` hold ``Patterns``. A step that would raise the objective is halved until it does not.
-    Where labels are separable there is no finite best, and the fit ends once nothing is left to save.
+    Separable labels have no finite best, so their fit ends once nothing is left to save.
     """
     [term_rows] = shards.total(partial(Patterns.term_rows, size=len(penalty)))
     head = np.sort(np.argsort(-term_rows, kind="stable")[: settings.head_terms])

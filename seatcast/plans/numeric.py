@@ -70,6 +70,6 @@ def numeric_model_table(cohort: DataFrame, geography: Geography, season: Season)
 
 
 def numeric_table_with_tracts(cohort: DataFrame, geography: Geography, season: Season) -> DataFrame:
-    """The numeric table with the ``tract`` of each home, as its borough, a hyphen and its number."""
+    """The numeric table with each home's ``tract``, as its borough, a hyphen and its number."""
     tract = F.concat_ws("-", *TRACT).alias("tract")
     return numeric_rows(geography.with_commutes(cohort), season).select(*NUMERIC_COLUMNS, tract)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from seatcast.config import Season
 from seatcast.models.tree_scoring import contribution_column
-from seatcast.operators.joins import listed_values, with_empty_groups
+from seatcast.operators.joins import listed_values, lookup_join, with_empty_groups
 from seatcast.operators.metrics import OVERALL
 from seatcast.plans.attendance import with_outcome
 from seatcast.plans.families import attributed_applications
 from seatcast.plans.forecast import TOP_PREDICTORS
 from seatcast.plans.geography import TRACT
 from seatcast.plans.offers import best_offers, is_eligible, is_first_choice, with_pupil_numbers
+from seatcast.session import materialize
 from seatcast.sources.catalog import Sources
 
 _COMMUTE_BAND_MINUTES = 10
@@ -172,7 +173,7 @@ def predictor_drift(
     if "commute_time" in predictors:
         band = F.expr(f"floor(greatest(commute_time, 0)) div {width} * {width}")
         rows = rows.withColumn("commute_time", band)
-    return (
+    levels = materialize(
         rows.withColumns({name: F.col(name).cast("string") for name in predictors})
         .unpivot("yield", list(predictors), "predictor", "level")
         .groupBy("predictor", "level")
@@ -181,15 +182,18 @@ def predictor_drift(
             F.expr("count_if(yield IS NULL) AS n_score"),
             F.expr("avg(yield) AS yield_rate"),
         )
-        .selectExpr(
-            "predictor",
-            "level",
-            "n_train",
-            "n_score",
-            "try_divide(n_train, sum(n_train) OVER (PARTITION BY predictor)) AS train_share",
-            "try_divide(n_score, sum(n_score) OVER (PARTITION BY predictor)) AS score_share",
-            "yield_rate",
-        )
+    )
+    totals = levels.groupBy("predictor").agg(
+        F.sum("n_train").alias("all_train"), F.sum("n_score").alias("all_score")
+    )
+    return lookup_join(levels, totals, ["predictor"]).selectExpr(
+        "predictor",
+        "level",
+        "n_train",
+        "n_score",
+        "try_divide(n_train, all_train) AS train_share",
+        "try_divide(n_score, all_score) AS score_share",
+        "yield_rate",
     )
 
 

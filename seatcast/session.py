@@ -27,7 +27,7 @@ _AT_START = {
 }
 
 # Over TCP, every Python task waits 40 ms for an acknowledgement, which is most of a short pass.
-# A cluster must opt in itself, because only it knows a folder whose path is short enough for sockets.
+# A cluster must opt in itself, because sockets need a folder with a short path.
 _WHEN_LOCAL = {"spark.python.unix.domain.socket.enabled": "true"}
 
 # Settings that give way to the cluster's own.

@@ -1,6 +1,6 @@
 """Anyone's CSV files as tables of text, read by many tasks even if fields hold line breaks.
 
-Spark gives a file with quoted line breaks to one task, since a task that starts in the middle cannot
+Spark gives a file with quoted line breaks to one task, as a task that starts in the middle cannot
 tell whether it is inside quotes. But that depends only on how many earlier lines have an odd number
 of quotes. So all splits are read as plain lines at once and stored in chunks with their counts of
 such lines, and a running total tells each chunk how it starts. Chunks are then cut into records

@@ -129,7 +129,8 @@ def test_sampling_is_seeded_and_independent_of_partitioning(train, sample):
 
 
 def test_variants_that_share_their_passes_equal_separate_fits(spark, train):
-    settings = replace(SMALL, n_rounds=3, bagging_fraction=0.7, bagging_freq=1, feature_fraction=0.7)
+    sampling = {"bagging_fraction": 0.7, "bagging_freq": 1, "feature_fraction": 0.7}
+    settings = replace(SMALL, n_rounds=3, **sampling)
     variants = [
         Variant(PREDICTORS),
         Variant(("flag", "kind")),
@@ -339,8 +340,9 @@ def test_proposals_reach_both_ends_and_vary_the_penalties_apart(search):
 @pytest.mark.parametrize("search", [QUICK_SEARCH, FULL_SEARCH])
 def test_proposals_also_lie_inside_every_range(search):
     tried = [own for stage, n in search.items() for own in proposals(stage, BoostingSettings(), n)]
-    insides = {"feature_fraction": (0.5, 0.9), "bagging_fraction": (0.5, 0.9), "bagging_freq": (2, 6)}
-    for name, (low, high) in (insides | dict.fromkeys(("lambda_l1", "lambda_l2"), (1, 9))).items():
+    insides = dict.fromkeys(("feature_fraction", "bagging_fraction"), (0.5, 0.9))
+    insides |= dict.fromkeys(("lambda_l1", "lambda_l2"), (1, 9)) | {"bagging_freq": (2, 6)}
+    for name, (low, high) in insides.items():
         assert any(low <= getattr(settings, name) <= high for settings in tried)
     assert {settings.min_leaf_rows for settings in tried} >= {5, 10, 25, 50, 100}
     assert len({own.num_leaves for own in tried if own.num_leaves.bit_count() > 1}) >= 4

@@ -93,7 +93,9 @@ def test_the_holdout_model_reaches_the_lowest_loss_and_generalises(numeric, rows
 
 
 def test_unseen_levels_add_nothing_to_a_logistic_model(spark):
-    seen = spark.range(60).selectExpr("id % 7 n", "if(id < 30, 'a', 'b') kind", "int(id % 20 < 9) y")
+    seen = spark.range(60).selectExpr(
+        "id % 7 AS n", "if(id < 30, 'a', 'b') AS kind", "int(id % 20 < 9) AS y"
+    )
     model = fit_logistic(seen, ["n"], ["kind"], "y")
     bias, slope = model.numbers.terms.values()
     [[of_a]] = model.levels.table.where("level = 'a'").select("weight").collect()
