@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.context_tree import byte_grams, gram_code_lengths
-from seatcast.llm.terms import HEAD_TERMS, Splitter, TermTable, count_terms, sum_by_document
+from seatcast.llm.terms import (
+    HEAD_TERMS,
+    Splitter,
+    TermTable,
+    bounded,
+    count_terms,
+    sum_by_document,
+)
 from seatcast.session import concurrently
 
 
@@ -18,7 +25,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     nothing, space = pa.array(["", " "], texts.type)
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts), nothing, space)
     words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
-    return words.flatten(), pc.list_parent_indices(words).to_numpy()
+    return bounded(words.flatten()), pc.list_parent_indices(words).to_numpy()
 
 
 WORDS = Splitter(_words, "string")

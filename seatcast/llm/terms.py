@@ -3,6 +3,7 @@
 A term is whatever a ``Splitter`` cuts texts into, such as words or runs of bytes.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -19,16 +20,30 @@ from seatcast.session import materialize, ship_package
 
 HEAD_TERMS = 1 << 19
 
-_LONGEST_HEAD_TERM = 64
+_DIGEST_BYTES = 64
 
 
 class Splitter(NamedTuple):
-    """``split`` gives the terms of some texts, and the ascending number of the text of each."""
+    """``split`` gives the terms of some texts, and the ascending number of the text of each.
+
+    Any term may be broadcast, so terms are numbers or ``bounded`` strings.
+    """
 
     split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
     term_type: str
 
 
+def bounded(strings: pa.Array) -> pa.Array:
+    """The strings, with their hexadecimal SHA-256 standing for those that are at least as long.
+
+    All others are shorter than a digest, so none of them can be taken for one.
+    """
+    long = pc.greater_equal(pc.binary_length(strings), _DIGEST_BYTES)
+    contents = strings.filter(long).cast(pa.large_binary()).to_pylist()
+    digests = pa.array([hashlib.sha256(content).hexdigest() for content in contents], strings.type)
+    return pc.replace_with_mask(strings, long, digests) if contents else strings
+
+
 def count_terms(docs: DataFrame, splitter: Splitter, training: Column) -> DataFrame:
     """Each distinct ``term``, with its ``count`` in all rows and how often ``trained`` on."""
     ship_package(docs.sparkSession)
@@ -56,8 +71,8 @@ class TermTable:
     """Numbers for each term of a corpus: all columns of ``table`` besides ``term`` and ``count``.
 
     The ``head`` commonest terms are broadcast and looked up where the text is read. All others go
-    through a join, which therefore has no hot key. The table may be of any size, and ``head``
-    changes only the work.
+    through a join, once for each text that has them, and that join therefore has no hot key. The
+    table may be of any size, and ``head`` changes only the work.
     """
 
     def __init__(self, table: DataFrame, splitter: Splitter, head: int = HEAD_TERMS):
@@ -65,37 +80,54 @@ class TermTable:
         self._table, self._splitter, self._head = table, splitter, head
 
     def _commonest(self) -> pa.Table:
-        """Whole classes of equally common terms, as many as fit in the head, but no long ones."""
-        short = self._table.where(f"octet_length(string(term)) <= {_LONGEST_HEAD_TERM}")
+        """Whole classes of equally common terms, as many as fit in the head."""
         octave = F.floor(F.log2("count"))
         lowest, held = None, 0
-        for level, terms in sorted(short.groupBy(octave).count().collect(), reverse=True):
+        for level, terms in sorted(self._table.groupBy(octave).count().collect(), reverse=True):
             held += terms
             if held > self._head:
                 break
             lowest = level
-        return short.where(octave >= F.lit(lowest)).select("term", *self.values).toArrow()
+        return self._table.where(octave >= F.lit(lowest)).select("term", *self.values).toArrow()
 
     def head_sums(self) -> Column:
-        """A struct of each value's sum over a text's head terms, and the ``rest`` of its terms."""
+        """A struct of each value's sum over a text's head terms, and the ``rest`` of its terms.
+
+        The rest is two lists: each distinct ``term``, and the ``times`` that it occurs in the text.
+        """
         commonest, split, names = self._commonest(), self._splitter.split, self.values
         head = self._table.sparkSession.sparkContext.broadcast(_Head(commonest))
 
         def add_up(texts: pa.Array) -> pa.Array:
             terms, owners = split(texts)
-            entries = head.value.find(terms)
+            coded = pc.dictionary_encode(terms)
+            entries = head.value.find(coded.dictionary)[coded.indices.to_numpy()]
             values = {name: head.value.columns[name][entries] for name in names}
             sums = {name: np.bincount(owners, values[name], len(texts)) for name in names}
             rest = np.flatnonzero(entries < 0)
-            return structs(**sums, rest=lists(terms.take(rest), owners[rest], len(texts)))
+            return structs(**sums, rest=_tallies(coded.take(rest), owners[rest], len(texts)))
 
         fields = "".join(f"{name}: double, " for name in names)
-        return over_texts(add_up, f"struct<{fields}rest: array<{self._splitter.term_type}>>")
+        tallies = f"struct<term: array<{self._splitter.term_type}>, times: array<int>>"
+        return over_texts(add_up, f"struct<{fields}rest: {tallies}>")
 
     def rest_sums(self, rest: DataFrame) -> DataFrame:
-        """Each value's sum per ``row_id``, over rows of ``row_id`` and ``term``."""
+        """Each value's sum per ``row_id``, over rows of ``row_id``, ``term`` and ``times``."""
         valued = lookup_join(rest, self._table.drop("count"), ["term"], "inner")
-        return valued.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in self.values))
+        sums = (F.sum(F.col(name) * F.col("times")).alias(name) for name in self.values)
+        return valued.groupBy("row_id").agg(*sums)
+
+
+def _tallies(terms: pa.DictionaryArray, owners: np.ndarray, n_texts: int) -> pa.StructArray:
+    """For each text, its distinct terms and how often it has them."""
+    width = max(len(terms.dictionary), 1)
+    cells = owners.astype(np.int64) * width + terms.indices.to_numpy()
+    distinct, times = np.unique(cells, return_counts=True)
+    texts, codes = np.divmod(distinct, width)
+    return structs(
+        term=lists(terms.dictionary.take(codes), texts, n_texts),
+        times=lists(times.astype(np.int32), texts, n_texts),
+    )
 
 
 class _Head:
@@ -110,9 +142,7 @@ class _Head:
     def find(self, terms: pa.Array) -> np.ndarray:
         if self._index is None:
             self._index = pd.Index(self._terms.to_numpy())
-        coded = pc.dictionary_encode(terms)
-        entries = self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
-        return entries[coded.indices.to_numpy()]
+        return self._index.get_indexer(terms.to_numpy(zero_copy_only=False))
 
 
 def sum_by_document(docs: DataFrame, carried: list[Column], *tables: TermTable) -> DataFrame:
@@ -123,7 +153,8 @@ def sum_by_document(docs: DataFrame, carried: list[Column], *tables: TermTable)
     summed, totals = partial, []
     for number, table in enumerate(tables):
         head = F.col(f"head_{number}")
-        rest = partial.select("row_id", F.explode(head["rest"]).alias("term"))
+        tallies = partial.select("row_id", f"head_{number}.rest.*")
+        rest = tallies.select("row_id", F.inline(F.arrays_zip("term", "times")))
         summed = summed.join(table.rest_sums(rest), "row_id", "left")
         totals += [(head[name] + F.coalesce(name, F.lit(0))).alias(name) for name in table.values]
     return summed.select("carried.*", *totals)
