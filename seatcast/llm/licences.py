@@ -13,13 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.llm.batches import over_texts, structs
 from seatcast.llm.licence_texts import TEMPLATES, Template
 from seatcast.llm.rows import packed, unpacked
 from seatcast.llm.suffix_automaton import Match, SuffixAutomaton
+from seatcast.sources import files
+
+# The automaton is broadcast. This is room for about a hundred whole licences.
+MAX_TEMPLATE_BYTES = 2 << 20
 
 # A span's score is its covered words over the template's and these, so a bare name gives a half.
 _WORDS_OF_DOUBT = 2
@@ -90,8 +94,10 @@ def _chains(matches: Sequence[Match], max_gap: int) -> Iterator[_Chain]:
         while recent and recent[0].last.text_end < match.text_end - longest - max_gap:
             recent.popleft()
         best = _Chain(match.length, match.text_end - match.length, match)
-        for covered, start, last in recent:
+        for covered, start, last in reversed(recent):
             advance = match.text_end - last.text_end
+            if advance > match.length + max_gap:
+                break
             added = min(match.length, advance, match.end - last.end)
             if added > 0 and advance - added <= max_gap:
                 best = max(best, _Chain(covered + added, start, match))
@@ -99,10 +105,28 @@ def _chains(matches: Sequence[Match], max_gap: int) -> Iterator[_Chain]:
         yield best
 
 
+def _require_room(n_bytes: int) -> None:
+    if n_bytes > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes: scan for them in parts")
+
+
+def read_templates(spark: SparkSession, folder: str, min_coverage: float = 0.5) -> list[Template]:
+    """The whole licence in each UTF-8 ``<label>.txt`` of a folder, labelled in lower case."""
+    templates, n_bytes = [], 0
+    for name in files.list_names(spark, folder):
+        if name.endswith(".txt"):
+            content = files.read_start(spark, f"{folder}/{name}", MAX_TEMPLATE_BYTES + 1)
+            _require_room(n_bytes := n_bytes + len(content))
+            label = name.removesuffix(".txt").lower()
+            templates.append(Template(label, content.decode("utf-8-sig"), min_coverage))
+    return templates
+
+
 class LicenceScanner:
     """The templates' automaton. Its size depends only on them."""
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES, chaining: Chaining = Chaining()):
+        _require_room(sum(len(template.text.encode()) for template in templates))
         words, counts = _words(pa.array([template.text for template in templates], pa.string()))
         if not templates or counts.min() < 2:
             raise ValueError("a scan needs templates, each of at least two words")

@@ -1,5 +1,6 @@
 """The authors and projects in these notices are made up."""
 
+import random
 import re
 import string
 
@@ -8,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatcast.llm import queries
+from seatcast.llm import licences, queries
 from seatcast.llm.licence_texts import TEMPLATES, Template
-from seatcast.llm.licences import Chaining, LicenceScanner, scan_licences
+from seatcast.llm.licences import Chaining, LicenceScanner, read_templates, scan_licences
 from seatcast.llm.recipe import read_table
 from seatcast.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import numbered, odd_rows, prose
@@ -97,6 +98,45 @@ def test_chains_keep_the_order_and_the_gap_and_count_no_word_twice():
     assert chains("abcdefghabcdefghijkl") == [(0, 8, 8), (8, 20, 12)]
 
 
+@settings(max_examples=300, deadline=None)
+@given(TOKENS, st.lists(st.integers(0, 3), max_size=40), st.integers(0, 4))
+def test_chains_cover_as_much_as_when_every_earlier_match_is_tried(template, text, max_gap):
+    matches, best = list(SuffixAutomaton([template], [2]).maximal_matches(text)), []
+    for match in matches:
+        options = [match.length]
+        for last, covered in zip(matches, best):
+            advance = match.text_end - last.text_end
+            added = min(match.length, advance, match.end - last.end)
+            options += [covered + added] * (added > 0 and advance - added <= max_gap)
+        best.append(max(options))
+    assert not matches or [chain.covered for chain in licences._chains(matches, max_gap)] == best
+
+
+def test_whole_licences_from_a_folder_are_told_from_their_other_versions(spark, tmp_path):
+    first = random.Random(0).choices([f"term{n}" for n in range(12)], k=5_000)
+    second = [*first[:2_000], *["amended"] * 30, *first[2_100:]]
+    for name, words in {"Own-1.txt": first, "Own-2.txt": second, "index.html": first}.items():
+        (tmp_path / name).write_text(" ".join(words), "utf-8-sig")
+    templates = read_templates(spark, str(tmp_path))
+    assert [template.label for template in templates] == ["own-1", "own-2"]
+
+    signed = [*second[:500], "jo", "example", *second[500:4_500]]
+    docs = numbered(spark, [" ".join(words) for words in (first, second, signed, first[:900])])
+    rows = scan_licences(docs, [*TEMPLATES, *templates]).orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == [["own-1"], ["own-2"], ["own-2"], []]
+    assert [span.covered for span in rows[2].spans if not span.outdone] == [4_500]
+
+
+def test_templates_too_large_to_broadcast_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(licences, "MAX_TEMPLATE_BYTES", 100)
+    for name in "ab":
+        (tmp_path / f"{name}.txt").write_text("some terms " * 6)
+    with pytest.raises(ValueError, match="exceed 100 bytes"):
+        read_templates(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="exceed 100 bytes"):
+        LicenceScanner()
+
+
 def test_odd_rows_keep_their_columns_and_a_long_text_is_read_to_its_end(spark, odd, empty):
     scanned = scan_licences(odd)
     own = [name for name in odd.columns if name != "score"]
