@@ -110,6 +110,7 @@ class _Run:
             self._recipe(),
             BoostingSettings(n_rounds=options.trees),
             QUICK_SEARCH if options.quick else FULL_SEARCH,
+            output_dir=options.output,
         )
         tuning.save_recipe(f"{options.output}/recipe.json")
         self._emit(tuning.rows, "tuning_trials")

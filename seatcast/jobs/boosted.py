@@ -12,6 +12,7 @@ from seatcast.jobs.reporting import JobResult, build_report
 from seatcast.models.boosting import fit_boosted_trees
 from seatcast.models.cross_validation import CrossValidation
 from seatcast.models.growth import BoostingSettings
+from seatcast.models.journal import Journal
 from seatcast.models.tree_scoring import margin, staged_margins
 from seatcast.models.trees import Node, Split, TreeEnsemble, numbered_nodes
 from seatcast.models.tuning import FULL_SEARCH, best_trial, tune
@@ -214,17 +215,22 @@ def tune_settings(
     search: Mapping[str, int] = FULL_SEARCH,
     folds: int = 10,
     repeats: int = 10,
+    output_dir: str | None = None,
 ) -> Tuning:
-    """Search, from ``start``, for the best settings for the recipe's predictors."""
+    """Search, from ``start``, for the best settings for the recipe's predictors.
+
+    With an ``output_dir``, finished trials are kept there, and a rerun fits only the others.
+    """
+    spark = cohort.sparkSession
+    journal = Journal(spark, f"{output_dir}/_trials") if output_dir else None
     with _validation(cohort, replace(recipe, settings=start), folds, repeats) as validation:
-        trials = tune(validation, start, search)
+        trials = tune(validation, start, search, journal=journal)
     best = best_trial(trials)
     rows = [
         {"trial": number, "stage": trial.stage, **asdict(trial.settings)}
         | {"cv_error": trial.cv_error, "is_best": trial is best}
         for number, trial in enumerate(trials, 1)
     ]
-    spark = cohort.sparkSession
     report = build_report(spark, best_trial=[row for row in rows if row["is_best"]])
     tuned = replace(recipe, settings=best.settings)
     return Tuning(spark.createDataFrame(rows, _TRIAL_SCHEMA), report, tuned)
