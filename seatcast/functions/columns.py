@@ -37,15 +37,18 @@ def matches_any(column: str, texts: Iterable[str]) -> Column:
     return flag(F.col(column).isin(*texts))
 
 
-def equals_any(column: str, values: Sequence) -> Column:
-    """Whether the column is one of the values, null included, so that Parquet can skip pages.
+def equals_any(column: str, values: Sequence[int | None]) -> Column:
+    """Whether the column is one of the integers, null included, so that Parquet can skip pages.
 
     Of a long ``IN`` list, Parquet's page index would use only the smallest and the largest value.
     """
-    if len(values) <= 1:
-        return F.col(column).eqNullSafe(values[0]) if values else F.lit(False)
-    half = len(values) // 2
-    return equals_any(column, values[:half]) | equals_any(column, values[half:])
+
+    def any_of(tests: Sequence[str]) -> str:
+        half = len(tests) // 2
+        return f"({any_of(tests[:half])} OR {any_of(tests[half:])})" if half else tests[0]
+
+    tests = [f"`{column}` <=> {'NULL' if own is None else f'{own:d}L'}" for own in values]
+    return F.expr(any_of(tests or ["false"]))
 
 
 def happened_by(column: str, day: date) -> Column:

@@ -10,6 +10,9 @@ from seatcast.sources.catalog import Sources
 
 ATTENDANCE_TABLES = frozenset({"daily_status", "enrollee_info"})
 
+ROLL_SCHEMA = "status_date date, block bigint, pupils bigint"
+ROLL_BLOCK_BITS = 6
+
 
 def is_active_day(season: Season) -> Column:
     """Present, tardy or excused on a day in session, since school began."""
@@ -50,25 +53,41 @@ def with_outcome(frame: DataFrame, sources: Sources, season: Season) -> DataFram
     return lookup_join(frame, retained, ["enrollee_id"]).fillna({"yield": 0})
 
 
-def daily_head_counts(marks: DataFrame, earlier: DataFrame, season: Season) -> DataFrame:
-    """Per day, what ``marks`` add to the counts of the ``earlier`` ones.
+def added_marks(marks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per day, the distinct ``marks`` that are not among the ``earlier`` ones.
 
-    Counted are distinct marks, those loaded two or more days late, and active pupils.
+    ``n_late`` counts those of them that were loaded two or more days late.
     """
-    active = is_active_day(season) & F.col("enrollee_id").isNotNull()
     return (
         marks.withColumn("is_new", F.lit(True))
         .unionByName(earlier.withColumn("is_new", F.lit(False)))
         .groupBy(*marks.columns)
         .agg(F.every("is_new").alias("is_new"))
-        .groupBy("status_date", "enrollee_id")
+        .groupBy("status_date")
         .agg(
             F.count_if("is_new").alias("n_marks"),
             F.expr("count_if(is_new AND datediff(loaded_at, status_date) >= 2) AS n_late"),
-            flag(F.every(F.when(active, F.col("is_new")))).alias("n_active"),
         )
+    )
+
+
+def daily_rolls(marks: DataFrame, season: Season) -> DataFrame:
+    """Each day's active ``pupils`` as bits, in a row per ``block`` of 64 neighbouring ids."""
+    block = F.shiftright("enrollee_id", ROLL_BLOCK_BITS).alias("block")
+    bit = F.expr(f"shiftleft(1L, int(enrollee_id & {2**ROLL_BLOCK_BITS - 1}))")
+    by_block = active_marks(marks, season).groupBy("status_date", block)
+    return by_block.agg(F.bit_or(bit).alias("pupils"))
+
+
+def added_pupils(rolls: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per day, as ``n_active``, the pupils of some ``daily_rolls`` whom ``earlier`` ones lack."""
+    known = earlier.selectExpr("status_date", "block", "0L AS pupils", "pupils AS known")
+    return (
+        known.unionByName(rolls.withColumn("known", F.lit(0)))
+        .groupBy("status_date", "block")
+        .agg(F.expr("bit_count(bit_or(pupils) & ~bit_or(known)) AS n_active"))
         .groupBy("status_date")
-        .agg(*(F.sum(name).alias(name) for name in ("n_marks", "n_late", "n_active")))
+        .agg(F.sum("n_active").alias("n_active"))
     )
 
 

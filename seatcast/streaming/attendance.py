@@ -4,16 +4,26 @@ No mark is ever too late to count, so these streams set no watermark. Marks are
 before a shuffle, so a placeholder pupil with a large share of them overloads no task.
 """
 
-from itertools import accumulate
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatcast.config import SEASON, Season
 from seatcast.functions.columns import equals_any
-from seatcast.operators.joins import broadcast_if_small
-from seatcast.plans.attendance import active_marks, daily_head_counts, enrolled_pupils
-from seatcast.session import materialize
+from seatcast.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
+from seatcast.plans.attendance import (
+    ROLL_BLOCK_BITS,
+    ROLL_SCHEMA,
+    active_marks,
+    added_marks,
+    added_pupils,
+    daily_rolls,
+    enrolled_pupils,
+)
+from seatcast.session import concurrently, materialize
 from seatcast.sources.stored_table import StoredTable
 from seatcast.streaming.feeds import LiveTable, merge_stream
 
@@ -26,6 +36,11 @@ _BATCHES_PER_COMPACTION = 128
 # Beyond this many pupils, their pages are a large part of a day's files anyway.
 _MAX_LOOKUPS = 512
 
+# Spark skips Parquet files by a number, but not by a time without a zone.
+_LOAD_SECOND = """timestampdiff(
+    SECOND, TIMESTAMP_NTZ '1970-01-01', coalesce(loaded_at, cast(status_date AS timestamp_ntz)))"""
+_DAY_SECONDS = 24 * 60 * 60
+
 
 def announce_retained(
     marks: DataFrame,
@@ -57,18 +72,59 @@ def announce_retained(
     return merge_stream(both, announcements, table, interval)
 
 
-def _stored_marks(received: StoredTable, arrived: DataFrame, load: str) -> DataFrame:
-    """Earlier marks, among them all that share a pupil and a day with one that has ``arrived``.
+@dataclass(frozen=True)
+class _Reach:
+    """The part of the history that a batch of ``n_marks`` can have anything in common with.
 
-    Of the days with the fewest new marks, only the pages of those marks' pupils are read.
+    A *lot* is the marks of one school day that were loaded on one day. A few small lots are
+    ``stragglers``, whose ``pupils`` are looked up one by one. The others make up the ``bulk``.
     """
-    by_size = sorted((n, day) for day, n in arrived.groupBy("status_date").count().collect())
-    few = sum(total <= _MAX_LOOKUPS for total in accumulate(n for n, _ in by_size))
-    quiet, busy = ([day for _, day in part] for part in (by_size[:few], by_size[few:]))
-    stragglers = arrived.where(F.col("status_date").isin(quiet)).select("enrollee_id")
-    pupils = list({pupil for [pupil] in stragglers.collect()})
-    looked_up = received.read(quiet, without=load).where(equals_any("enrollee_id", pupils))
-    return received.read(busy, without=load).union(looked_up)
+
+    n_marks: int
+    bulk: list[Row]
+    stragglers: list[Row]
+    pupils: list[int | None]
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> "_Reach":
+        """The oldest lots become stragglers first, as they would widen the bulk's times most."""
+        lot = F.expr(f"concat(status_date, ' ', load_second div {_DAY_SECONDS})")
+        figures = ("count(*) AS n", "min(load_second) AS first", "max(load_second) AS last")
+        lots = batch.groupBy("status_date", lot.alias("lot")).agg(*map(F.expr, figures)).collect()
+        bulk, stragglers, room = [], [], _MAX_LOOKUPS
+        for own in sorted(lots, key=lambda own: (own.first // _DAY_SECONDS, own.n)):
+            if own.n <= room:
+                stragglers.append(own)
+                room -= own.n
+            else:
+                bulk.append(own)
+        few = batch.where(lot.isin([own.lot for own in stragglers])).select("enrollee_id")
+        pupils = list({pupil for [pupil] in few.collect()})
+        return cls(sum(own.n for own in lots), bulk, stragglers, pupils)
+
+
+def _days(lots: Sequence[Row]) -> set[date]:
+    return {lot.status_date for lot in lots}
+
+
+def _stored_marks(received: StoredTable, reach: _Reach, load: str) -> DataFrame:
+    """Earlier marks, among them all that the batch repeats. Some may be there twice."""
+
+    def loaded_with(lots: Sequence[Row]) -> DataFrame:
+        times = [time for lot in lots for time in (lot.first, lot.last)]
+        meanwhile = F.col("load_second").between(min(times, default=0), max(times, default=0))
+        return received.read(_days(lots), without=load).where(meanwhile)
+
+    looked_up = loaded_with(reach.stragglers).where(equals_any("enrollee_id", reach.pupils))
+    return loaded_with(reach.bulk).union(looked_up)
+
+
+def _stored_rolls(rolls: StoredTable, reach: _Reach, load: str) -> DataFrame:
+    """Earlier blocks of the rolls, among them all that hold a pupil of the batch on their day."""
+    busy, quiet = _days(reach.bulk), _days(reach.stragglers) - _days(reach.bulk)
+    blocks = list({pupil >> ROLL_BLOCK_BITS for pupil in reach.pupils if pupil is not None})
+    looked_up = rolls.read(quiet, without=load).where(equals_any("block", blocks))
+    return rolls.read(busy, without=load).union(looked_up)
 
 
 def count_daily_attendance(
@@ -76,26 +132,41 @@ def count_daily_attendance(
 ) -> LiveTable:
     """Keep each day's head count current.
 
-    Telling a repeated mark from a late one takes all marks of the season, which is too much for a
-    state store. They are filed by day and sorted by pupil as Parquet instead. A batch looks up only
-    its own pupils on its own days, and adds what its new marks change, so it shuffles no more as
-    history grows, and a few late marks do not cost whole days.
+    Telling what is new takes the whole season, which is too much for a state store. Two Parquet
+    tables, filed by day and sorted by pupil, answer instead. The marks tell whether one is a
+    repeat: a repeat has the load time of its original, so files of other times are skipped. The
+    rolls tell whether a pupil has been counted, at one bit each. So however many marks are late,
+    their days' earlier marks are not read again.
     """
-    spark, dated = marks.sparkSession, marks.where("status_date IS NOT NULL")
-    filing = {"by_day": "status_date", "sorted_by": "enrollee_id"}
-    received = StoredTable(
-        spark, f"{folder}/marks", marks.schema, {}, _BATCHES_PER_COMPACTION, **filing
-    )
+    spark = marks.sparkSession
+    dated = marks.where("status_date IS NOT NULL").withColumn("load_second", F.expr(_LOAD_SECOND))
+    filing = ({}, _BATCHES_PER_COMPACTION, "status_date")
+    received = StoredTable(spark, f"{folder}/marks", dated.schema, *filing, sorted_by="enrollee_id")
+    rolls = StoredTable(spark, f"{folder}/rolls", ROLL_SCHEMA, *filing, sorted_by="block")
     schema = ", ".join(["status_date date", *(f"{name} bigint" for name in _HEAD_COUNTS)])
     table = StoredTable(spark, folder, schema, dict.fromkeys(_HEAD_COUNTS, "sum"))
-    pupil_day = F.xxhash64("status_date", "enrollee_id").alias("pupil_day")
+    for history in (received, rolls):
+        if {*table.applied()} - {*history.applied()}:
+            raise ValueError(f"{history.folder} lacks counted batches: start in a new folder")
 
     def additions(batch: DataFrame, load: str) -> DataFrame:
-        arrived = materialize(batch)
-        touched = broadcast_if_small(arrived.select(pupil_day), F.lit(_KEY_BYTES))
-        stored = _stored_marks(received, arrived, load).select("*", pupil_day)
-        earlier = stored.join(touched, "pupil_day", "left_semi").drop("pupil_day")
-        received.apply(load, arrived)
-        return daily_head_counts(arrived, earlier, season)
+        reach, own_rolls = concurrently(
+            spark, lambda: _Reach.of(batch), lambda: materialize(daily_rolls(batch, season))
+        )
+        earlier, digest = _stored_marks(received, reach, load), F.xxhash64(*batch.columns)
+        if reach.n_marks * _KEY_BYTES <= MAX_BROADCAST_BYTES:
+            arrived = F.broadcast(batch.select(digest.alias("digest")))
+            earlier = earlier.withColumn("digest", digest).join(arrived, "digest", "left_semi")
+        counts = added_marks(batch, earlier.drop("digest")).unionByName(
+            added_pupils(own_rolls, _stored_rolls(rolls, reach, load)), allowMissingColumns=True
+        )
+        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _HEAD_COUNTS)
+        added, *_ = concurrently(
+            spark,
+            lambda: materialize(counts.groupBy("status_date").agg(*totals)),
+            lambda: received.apply(load, batch),
+            lambda: rolls.apply(load, own_rolls),
+        )
+        return added
 
     return merge_stream(dated, additions, table, interval)

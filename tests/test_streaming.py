@@ -1,6 +1,8 @@
 """Streams and incremental loads: late rows, repeats, stops and restarts."""
 
+import random
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from seatcast.config import SEASON
 from seatcast.jobs.attendance_counts import counts_table, merge_new_loads
 from seatcast.models.saved import STUMPS
-from seatcast.plans.attendance import daily_head_counts
+from seatcast.plans.attendance import added_marks
 from seatcast.plans.cohorts import scoring_table
 from seatcast.plans.engagement import parent_event_flags
 from seatcast.plans.forecast import score_offers
@@ -98,9 +100,9 @@ def test_late_marks_update_their_day_and_copies_count_once(spark, tmp_path, afte
 def test_a_batch_meets_only_its_own_pupils_earlier_marks(spark, tmp_path, monkeypatch):
     days, met = [date(2023, 8, 14) + timedelta(days=n) for n in range(12)], []
 
-    def counting(marks, earlier, season):
+    def counting(marks, earlier):
         met.append(earlier.count())
-        return daily_head_counts(marks, earlier, season)
+        return added_marks(marks, earlier)
 
     def delivery(n: int) -> list[dict]:
         """A day's 50 marks, a late one for the first day, and a repeat from the day before."""
@@ -108,7 +110,7 @@ def test_a_batch_meets_only_its_own_pupils_earlier_marks(spark, tmp_path, monkey
         marks += [(0, days[n - 1])] if n else []
         return [{"enrollee_id": pupil, "status_date": day} for pupil, day in marks]
 
-    monkeypatch.setattr(attendance, "daily_head_counts", counting)
+    monkeypatch.setattr(attendance, "added_marks", counting)
     monkeypatch.setattr(attendance, "_BATCHES_PER_COMPACTION", 5)
     feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
     counts = feed.run(*map(delivery, range(12))).select("status_date", "n_marks", "n_active")
@@ -116,29 +118,96 @@ def test_a_batch_meets_only_its_own_pupils_earlier_marks(spark, tmp_path, monkey
     assert len(met) == 12 and sum(met) == 11
 
 
-def test_a_few_late_marks_do_not_cost_whole_days(spark, tmp_path, monkeypatch):
-    days, pupils = [date(2023, 8, 14) + timedelta(days=n) for n in range(30)], 20_000
-    looking_up, scanned = attendance._stored_marks, []
+@pytest.fixture
+def scanned(monkeypatch) -> dict[str, list[int]]:
+    """How many stored ``marks`` and blocks of the ``rolls`` each batch reads from its files."""
+    counts = {"marks": [], "rolls": []}
 
-    def measuring(*arguments):
+    def measuring(looking_up, counted: list[int], *arguments):
         stored = looking_up(*arguments)
         stored.collect()
         scans = stored._jdf.queryExecution().executedPlan().collectLeaves()
         metrics = (scans.apply(n).metrics() for n in range(scans.size()))
-        scanned.append(sum(own.apply("numOutputRows").value() for own in metrics))
+        counted.append(sum(own.apply("numOutputRows").value() for own in metrics))
         return stored
 
+    for kind, counted in counts.items():
+        measured = partial(measuring, getattr(attendance, f"_stored_{kind}"), counted)
+        monkeypatch.setattr(attendance, f"_stored_{kind}", measured)
+    return counts
+
+
+def test_a_few_late_marks_do_not_cost_whole_days(spark, tmp_path, scanned):
+    days, pupils = [date(2023, 8, 14) + timedelta(days=n) for n in range(30)], 20_000
+
     def delivery(n: int) -> list[dict]:
         """A day's marks out of order, and a repeat and a late mark for each of the three before."""
         marks = [(pupil * 7919 % pupils, days[n]) for pupil in range(pupils)]
         marks += [(pupil, day) for day in days[:n][-3:] for pupil in (n * 601, pupils + n)]
         return [{"enrollee_id": pupil, "status_date": day} for pupil, day in marks]
 
-    monkeypatch.setattr(attendance, "_stored_marks", measuring)
     feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
     counts = feed.run(*map(delivery, range(30))).select("status_date", "n_marks")
     assert_same_rows(counts, [(day, pupils + min(29 - n, 3)) for n, day in enumerate(days)])
-    assert len(scanned) == 30 and 0 < max(scanned) < 3 * pupils / 15
+    assert len(scanned["marks"]) == 30 and 0 < max(scanned["marks"]) < 3 * pupils / 15
+
+
+def test_thousands_of_late_marks_read_only_their_days_rolls(spark, tmp_path, scanned):
+    days, pupils = [date(2023, 8, 14) + timedelta(days=n) for n in range(4)], 20_000
+
+    def mark(pupil: int, day: int, night: int) -> dict:
+        loaded_at = datetime(2023, 8, 15 + night, 3)
+        return {"enrollee_id": pupil, "status_date": days[day], "loaded_at": loaded_at}
+
+    def delivery(n: int) -> list[dict]:
+        """A day's marks, and for each earlier day 800 corrections and 200 pupils that it lacked."""
+        late = [*range(n, pupils, 25), *range(pupils + 200 * n, pupils + 200 * n + 200)]
+        on_time = [mark(pupil, n, n) for pupil in range(pupils)]
+        repeat = [mark(7, 0, 0)] if n == 3 else []
+        return on_time + [mark(pupil, day, n) for day in range(n) for pupil in late] + repeat
+
+    feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
+    expected = [
+        (day, pupils + 1000 * later, 1000 * later, pupils + 200 * later)
+        for later, day in enumerate(reversed(days))
+    ]
+    assert_same_rows(feed.run(*map(delivery, range(4))), expected)
+    assert scanned["marks"][:3] == [0, 0, 0] and 0 < scanned["marks"][3] <= pupils / 20
+    assert 0 < max(scanned["rolls"]) < 3 * pupils / 30
+
+
+@pytest.mark.parametrize(("lookups", "broadcast_bytes"), [(0, 0), (25, 1 << 20)])
+def test_head_counts_equal_a_plain_count_in_any_order_of_arrival(
+    spark, tmp_path, monkeypatch, lookups, broadcast_bytes
+):
+    draw = random.Random(lookups)
+    values = {
+        "enrollee_id": [None, -(2**63), -65, -1, 0, 31, 32, 63, 64, 2**63 - 1],
+        "status_date": [date(2023, 8, 13), date(2023, 8, 14), date(2023, 8, 15)],
+        "attendance_status": ["P", "A", None],
+        "loaded_at": [None, datetime(1969, 12, 31, 12), datetime(2023, 8, 16, 2, 0, 0, 5)],
+    }
+    marks = [tuple(map(draw.choice, values.values())) for _ in range(240)]
+    monkeypatch.setattr(attendance, "_MAX_LOOKUPS", lookups)
+    monkeypatch.setattr(attendance, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(attendance, "_BATCHES_PER_COMPACTION", 2)
+    feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
+    counts = feed.run(*([dict(zip(values, own)) for own in marks[n::4]] for n in range(4)))
+
+    def plainly(day: date) -> tuple:
+        own = {mark for mark in marks if mark[1] == day}
+        late = sum(bool(loaded) and (loaded.date() - day).days >= 2 for *_, loaded in own)
+        active = {pupil for pupil, _, status, _ in own if status == "P"} - {None}
+        return day, len(own), late, len(active) if day >= SEASON.school_start else 0
+
+    assert_same_rows(counts, map(plainly, values["status_date"]))
+
+
+def test_head_counts_are_not_continued_without_their_history(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
+    StoredTable(spark, str(feed.output), "id bigint", {}).apply("batch-0", spark.range(1))
+    with pytest.raises(ValueError, match="lacks counted batches"):
+        feed.run([{"enrollee_id": 1}])
 
 
 def test_event_flags_end_up_as_in_one_pass(spark, tmp_path, after_merging):
