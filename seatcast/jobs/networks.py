@@ -12,7 +12,7 @@ from seatcast.jobs.recipes import WIDE_PREDICTORS
 from seatcast.jobs.reporting import JobResult, build_report
 from seatcast.models.network import NetworkSettings, TrainedNetwork, fit_networks
 from seatcast.operators import metrics
-from seatcast.operators.encoding import Dictionary, dense
+from seatcast.operators.encoding import Dictionary
 from seatcast.operators.joins import number_copies
 from seatcast.operators.sampling import TEST, holdout_split, rows_of, stratified_folds
 from seatcast.plans.numeric import with_numbered_grades
@@ -29,7 +29,7 @@ class WideModel:
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         encoded = self.dictionary.with_one_hot(rows, self.numbers, name)
-        return encoded.withColumn(name, self.trained.last.probability(dense(name)))
+        return encoded.withColumn(name, self.trained.last.sparse_probability(name))
 
 
 def fit_wide(

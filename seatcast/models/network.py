@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seatcast.operators.encoding import Dictionary
 from seatcast.operators.metrics import LABEL
-from seatcast.operators.shards import Shards, Sums, as_matrix, shard_count
+from seatcast.operators.shards import Shards, Sums, as_entries, as_matrix, shard_count
 from seatcast.session import ship_package
 
 _ROWS_WORTH_A_TASK = 300
@@ -116,6 +116,28 @@ class Network:
 
         return forward(features)
 
+    def sparse_probability(self, vector: str) -> Column:
+        """The same for a column of ``Dictionary.with_one_hot``, which is never made dense.
+
+        The first layer adds up the weights of a row's entries, so other levels cost nothing.
+        """
+        spark, sizes = SparkSession.active(), self.sizes
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast(self.weights[None].astype(float))
+
+        @F.arrow_udf("double")
+        def forward(indices: pa.Array, values: pa.Array) -> pa.Array:
+            [[matrix], [bias]], *deeper = _layers(shared.value, sizes)
+            sums = bias.repeat(len(indices), axis=0)
+            for places, amounts in zip(*as_entries(indices, values)):
+                sums += matrix[places] * amounts[:, None]
+            if deeper:
+                rest = shared.value[:, matrix.size + bias.size :]
+                sums = _margins(rest, sizes[1:], np.maximum(sums, 0))
+            return pa.array(np.exp(-np.logaddexp(0, -sums.ravel())))
+
+        return forward(F.col(vector)["indices"], F.col(vector)["values"])
+
 
 @dataclass(frozen=True)
 class Epoch:

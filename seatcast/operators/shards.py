@@ -42,6 +42,17 @@ def as_matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), width)
 
 
+def as_entries(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sparse vectors as two (entry, row) matrices. Unused entries have index 0 and value 0."""
+    lengths = indices.value_lengths().to_numpy()
+    filled = np.arange(lengths.max(initial=0)) < lengths[:, None]
+    places, amounts = (np.zeros(filled.T.shape, kind) for kind in (np.int32, float))
+    places.T[filled], amounts.T[filled] = (
+        own.flatten().to_numpy(zero_copy_only=False) for own in (indices, values)
+    )
+    return places, amounts
+
+
 def as_arrays(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -11,9 +11,9 @@ from seatcast.jobs import networks
 from seatcast.jobs.comparison import compare_families
 from seatcast.jobs.recipes import SIX_FLAGS
 from seatcast.models import network
-from seatcast.models.network import NetworkSettings, fit_networks
+from seatcast.models.network import Network, NetworkSettings, fit_networks
 from seatcast.operators import metrics
-from seatcast.operators.encoding import Dictionary
+from seatcast.operators.encoding import Dictionary, dense
 from seatcast.operators.sampling import holdout_split
 
 
@@ -56,6 +56,21 @@ def test_a_network_learns_exclusive_or_however_the_rows_lie(spark, rows, adam, r
     np.testing.assert_array_equal(again.last.weights, trained.last.weights)
 
 
+@pytest.mark.parametrize(("numbers", "hidden"), [(["number"], (7, 5)), ([], ())])
+def test_sparse_vectors_score_as_their_dense_form_does(spark, numbers, hidden):
+    rows = spark.range(900).selectExpr(
+        "id / 900 AS number", "string(id % 400) AS many", "string(nullif(id % 3, 0)) AS few"
+    )
+    dictionary = Dictionary.learn(rows.where("number < 0.3"), ["many", "few"])
+    sizes = (len(numbers) + sum(dictionary.sizes.values()), *hidden, 1)
+    weights = np.random.default_rng(0).normal(size=network._initial_weights(sizes, 1, 0).size)
+    model, encoded = Network(sizes, weights), dictionary.with_one_hot(rows, numbers, "vector")
+    both = encoded.select(model.sparse_probability("vector"), model.probability(dense("vector")))
+    found, expected = np.transpose(both.collect())
+    np.testing.assert_allclose(found, expected, rtol=1e-10)
+    assert len(set(found)) > 300
+
+
 def test_the_wide_network_forecasts_every_numbered_grade(numeric, open_offers):
     result = networks.wide_forecast(numeric, open_offers)
     rows = result.rows.toPandas()
