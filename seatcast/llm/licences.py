@@ -48,7 +48,8 @@ class Span(NamedTuple):
     """Words from ``start`` to before ``end`` that hold ``covered`` words of a numbered template.
 
     It is ``outdone`` if it lies mostly within spans that cover more, as a name does in its notice,
-    or a notice in that of a licence with nearly the same wording.
+    or a notice in that of a licence with nearly the same wording. To quote it or cut it out, take
+    the text's code points from ``char_start`` to before ``char_end``.
     """
 
     start: int
@@ -59,12 +60,14 @@ class Span(NamedTuple):
     coverage: float
     score: float
     outdone: bool
+    char_start: int
+    char_end: int
 
 
 _SPANS = """array<struct<start long, end long, template long, label string, covered long,
-    coverage double, score double, outdone boolean>>"""
-_SPAN_TYPES = ("int64", "int64", "int64", "string", "int64", "double", "double", "bool")
-_ARROW_SPANS = pa.list_(pa.struct(zip(Span._fields, map(pa.type_for_alias, _SPAN_TYPES))))
+    coverage double, score double, outdone boolean, char_start long, char_end long>>"""
+_ARROW_TYPES = {int: pa.int64(), str: pa.string(), float: pa.float64(), bool: pa.bool_()}
+_ARROW_SPANS = pa.list_(pa.struct({n: _ARROW_TYPES[t] for n, t in Span.__annotations__.items()}))
 
 
 class _Chain(NamedTuple):
@@ -84,6 +87,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), counts
 
 
+def _word_borders(text: str) -> np.ndarray:
+    """By (word, side), the code points at which the text's words start and end."""
+    data = np.frombuffer(text.encode().translate(_IN_WORDS), np.uint8)
+    in_word = data[data & 0xC0 != 0x80] != ord(" ")
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+
+
 def _chains(matches: Sequence[Match], max_gap: int) -> Iterator[_Chain]:
     """For each of one template's matches, the chain that ends in it and covers the most words.
 
@@ -149,7 +159,7 @@ class LicenceScanner:
         edges = np.flatnonzero(np.diff(follows))
         return zip(edges[0::2].tolist(), (edges[1::2] + 1).tolist())
 
-    def _spans(self, matches: Sequence[Match]) -> list[Span]:
+    def _spans(self, matches: Sequence[Match], text: str) -> list[Span]:
         """Each template's best chains that do not overlap, in the order of the text."""
         by_template = defaultdict(list)
         for match in matches:
@@ -160,7 +170,7 @@ class LicenceScanner:
             for covered, start, last in _chains(own, self._max_gap)
             if covered >= self._templates[number].min_coverage * self._sizes[number]
         ]
-        n_words, spans = matches[-1].text_end, []
+        n_words, borders, spans = matches[-1].text_end, _word_borders(text), []
         explained, taken = bytearray(n_words), defaultdict(lambda: bytearray(n_words))
         for negated, size, start, end, number in sorted(chains):
             if 1 not in taken[number][start:end]:
@@ -168,7 +178,8 @@ class LicenceScanner:
                 explained[start:end] = taken[number][start:end] = b"\x01" * (end - start)
                 covered, label = -negated, self._templates[number].label
                 shares = covered / size, covered / (size + _WORDS_OF_DOUBT)
-                spans.append(Span(start, end, number, label, covered, *shares, outdone))
+                place = int(borders[start, 0]), int(borders[end - 1, 1])
+                spans.append(Span(start, end, number, label, covered, *shares, outdone, *place))
         return sorted(spans)
 
     def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list[Span]]]:
@@ -181,7 +192,8 @@ class LicenceScanner:
                 text = firsts.searchsorted(start, "right") - 1
                 text_end = match.text_end + start - int(firsts[text])
                 matches[text].append(match._replace(text_end=text_end))
-        return counts, [self._spans(own) if own else [] for own in matches]
+        spans = [self._spans(own, texts[n].as_py()) if own else [] for n, own in enumerate(matches)]
+        return counts, spans
 
 
 def scan_licences(

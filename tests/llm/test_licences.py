@@ -69,6 +69,23 @@ def test_every_mention_of_a_name_has_a_span_and_none_reaches_across_texts(texts)
         assert [(span.start, span.label) for span in named] == mentions_in(words_in(text))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.text(), PHRASED.map("".join)).map(" ".join), min_size=1, max_size=4))
+def test_a_spans_characters_hold_exactly_its_words(texts):
+    for text, spans in zip(texts, SCANNER.scan(pa.array(texts))[1]):
+        words = list(re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text))
+        expected = [(words[span.start].start(), words[span.end - 1].end()) for span in spans]
+        assert [(span.char_start, span.char_end) for span in spans] == expected
+
+
+def test_a_notice_can_be_quoted_from_its_text(spark):
+    notice = NOTICES["isc"].replace("any purpose", "any purpose of Zoë's").removesuffix(".")
+    docs = numbered(spark, [f"😀 新 /* {notice}. */ x"])
+    spans = scan_licences(docs).selectExpr("text", "inline(spans)")
+    quoted = spans.selectExpr("substr(text, char_start + 1, char_end - char_start)")
+    assert quoted.collect() == [(notice,)]
+
+
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.label)
 def test_each_template_is_told_from_all_others(template):
     [span] = spans_in(f"{prose(1, 30)} x\n/* {template.text.upper()} */ x {prose(2, 30)}")
