@@ -21,7 +21,9 @@ def whole_text(column: str = "text") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating looks up every character, so a text of only ASCII takes the quicker way.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:

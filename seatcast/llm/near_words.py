@@ -13,6 +13,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from seatcast.llm.hashing import scrambled
 from seatcast.llm.kd_tree import KdTree
@@ -25,7 +26,9 @@ class Spellings:
     """Words of one length, as a (word, position) matrix of letters."""
 
     def __init__(self, words: pa.Array | pa.ChunkedArray):
-        joined = "".join(words.to_pylist()).encode("latin-1")
+        whole = words.combine_chunks() if isinstance(words, pa.ChunkedArray) else words
+        listed = pa.LargeListArray.from_arrays([0, len(words)], whole)
+        joined = pc.binary_join(listed, pa.scalar("", words.type))[0].as_py().encode("latin-1")
         self.letters = np.frombuffer(joined, np.uint8).reshape(len(words), -1)
         self.length = self.letters.shape[1]
 
@@ -65,7 +68,7 @@ class _Occurrences:
 
     def __init__(self, keys: np.ndarray):
         numbers, distinct = pd.factorize(keys)
-        self._keys, self._places = pd.Index(distinct), np.argsort(numbers, kind="stable")
+        self._keys, self._places = pd.Index(distinct), np.argsort(numbers)
         self._borders = np.append(0, np.bincount(numbers).cumsum())
 
     def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
