@@ -1,21 +1,22 @@
 """Anyone's CSV files as tables of text, read by many tasks even if fields hold line breaks.
 
 Spark gives a file with quoted line breaks to one task, as a task that starts in the middle cannot
-tell whether it is inside quotes. But that depends only on how many earlier lines have an odd number
-of quotes. So all splits are read as plain lines at once and stored in chunks with their counts of
-such lines, and a running total tells each chunk how it starts. Chunks are then cut into records
-where they lie. Only the pieces of records that cross a chunk's border are shuffled.
+tell whether it is inside quotes. But that depends only on how many earlier lines are *turns*, which
+start outside quotes and end inside, or the other way round. So all splits are read as plain lines
+at once and stored in chunks, with their turns counted for both ways in which the split may start.
+Running totals then tell which way holds. Chunks are cut into records where they lie, and only the
+pieces of records that cross a chunk's border are shuffled.
 """
 
 import csv
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.operators.joins import broadcast_if_small
@@ -31,12 +32,19 @@ MAX_FIELD_BYTES = 1 << 27
 _SNIFFED_BYTES = 1 << 16
 _COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
-_CHUNK = "file string, split long, first_line long, odd_before long, odd_lines long, text binary"
+_CHUNK = """file string, split long, first_line long, turns_before array<long>, turns array<long>,
+    text binary"""
 _SPLIT = ["file", "split"]
 
 # A field is quoted as a whole, with inner quotes doubled, or else does not start with a quote.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n][^,\n]*+)?+'
 
+# Lines that end inside quotes, if they start outside and if they start inside. Only a field's first
+# character can open quotes, so the one in 5" nail is plain text.
+_QUOTED, _BARE = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
+_LEFT_OPEN = f'(?:(?:"{_QUOTED}")?{_BARE},)*"{_QUOTED}'
+_ENDS_INSIDE = (f"^{_LEFT_OPEN}$", f'^{_QUOTED}(?:"{_BARE},{_LEFT_OPEN})?$')
+
 
 class CsvError(SchemaError):
     """A file is not the CSV that it was taken for."""
@@ -51,63 +59,100 @@ def _line_end(spark: SparkSession, path: str) -> str:
     return "\r" if b"\r" in unquoted and b"\n" not in unquoted else "\n"
 
 
+def _count_turns(if_outside: np.ndarray, if_inside: np.ndarray, inside: int) -> int:
+    """The turns in a run of lines, given for both ways of starting whether each ends inside.
+
+    A line keeps the state, flips it, or settles it whatever it was. So the state is the parity of
+    the flips from the last settling line on.
+    """
+    flips = np.cumsum(if_outside)
+    settled = np.maximum.accumulate(np.where(if_outside == if_inside, flips - if_outside, -inside))
+    return int(np.count_nonzero(np.diff((flips - settled) % 2, prepend=inside)))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], end: bytes, size: int) -> Iterator[pa.RecordBatch]:
-    """Runs of a split's lines as one text each, with the ``odd_lines`` in it and before it."""
-    lines_read, odd_read = Counter(), Counter()
+    """Runs of a split's lines as one text each, with the ``turns`` in it and before it.
+
+    Each count is a pair: for a split that starts outside quotes, and for one that starts inside.
+    """
+    lines_read, turns_read = Counter(), defaultdict(lambda: [0, 0])
     for batch in batches:
         lines, names = batch["line"], batch["file"].dictionary_encode().indices
-        odd = pc.count_substring(lines, '"').to_numpy() & 1
+        ends_inside = np.array([pc.match_substring_regex(lines, own) for own in _ENDS_INSIDE])
         filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1, dtype=np.int64) // size
         cuts = np.flatnonzero(np.diff(filled) | np.diff(names) | np.diff(batch["split"])) + 1
         for first, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
             split = batch["file"][first].as_py(), batch["split"][first].as_py()
-            text, odd_lines = end.join([*lines[first:stop].to_pylist(), b""]), odd[first:stop].sum()
-            row = (*split, lines_read[split], odd_read[split], odd_lines, text)
+            text, before = end.join([*lines[first:stop].to_pylist(), b""]), turns_read[split]
+            states = ((inside + before[inside]) % 2 for inside in (0, 1))
+            turns = [_count_turns(*ends_inside[:, first:stop], state) for state in states]
+            row = (*split, lines_read[split], before, turns, text)
             yield pa.record_batch([[value] for value in row], _CHUNK.split()[::2])
             lines_read[split] += stop - first
-            odd_read[split] += odd_lines
+            turns_read[split] = np.add(before, turns).tolist()
+
+
+def _starts(chunks: DataFrame) -> DataFrame:
+    """Per split: whether it starts ``inside`` quotes, its ``turns``, and its file's ``earlier``.
+
+    Whole splits keep, flip or settle the state just as lines do.
+    """
+    totals = chunks.groupBy(*_SPLIT).agg(
+        F.expr("array(sum(turns[0]), sum(turns[1])) AS turns"),
+        F.sum(F.length("text")).alias("n_bytes"),
+    )
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+
+    def so_far(aggregate: str) -> Column:
+        return F.coalesce(F.expr(aggregate).over(before), F.lit(0))
+
+    return (
+        totals.withColumn("flips", so_far("sum(turns[0])"))
+        .withColumn("settled", so_far("max(if((turns[0] + turns[1]) % 2 = 1, flips, 0))"))
+        .withColumn("inside", F.expr("int((flips - settled) % 2)"))
+        .withColumn("turns", F.expr("turns[inside]"))
+        .withColumn("earlier", so_far("sum(turns)"))
+    )
 
 
 def _placed_chunks(spark: SparkSession, path: str, end: str, size: int) -> DataFrame:
-    """The stored chunks, with ``odd_before`` counted from the start of their file."""
+    """The stored chunks, with ``turns_before`` counted from the start of their file."""
     ship_package(spark)
     lines = spark.read.text(path, lineSep=end).selectExpr(
         "input_file_name() AS file", "input_file_block_start() AS split", "binary(value) AS line"
     )
     chunks = materialize(lines.mapInArrow(lambda own: _chunks(own, end.encode(), size), _CHUNK))
-    totals = chunks.groupBy(*_SPLIT).agg(
-        F.sum("odd_lines").alias("odd"), F.sum(F.length("text")).alias("n_bytes")
-    )
-    reached = F.sum("odd").over(Window.partitionBy("file").orderBy("split"))
-    splits = materialize(totals.withColumn("earlier", reached - F.col("odd")))
+    splits = materialize(_starts(chunks))
 
-    unclosed = splits.groupBy("file").agg(F.expr("sum(odd) % 2 = 1 AS broken"))
-    within_quotes = splits.where("odd = 0 AND earlier % 2 = 1").groupBy("file", "earlier")
+    unclosed = splits.groupBy("file").agg(F.expr("sum(turns) % 2 = 1 AS broken"))
+    within_quotes = splits.where("turns = 0 AND earlier % 2 = 1").groupBy("file", "earlier")
     endless = within_quotes.agg((F.sum("n_bytes") > MAX_FIELD_BYTES).alias("broken"))
     if first := unclosed.union(endless.drop("earlier")).where("broken").first():
         raise CsvError(f"{first.file} has a quote that is not closed")
 
-    offsets = broadcast_if_small(splits.select(*_SPLIT, "earlier"), F.octet_length("file") + 48)
-    return chunks.join(offsets, _SPLIT).withColumn("odd_before", F.expr("odd_before + earlier"))
+    starts = splits.select(*_SPLIT, "inside", "earlier")
+    placed = chunks.join(broadcast_if_small(starts, F.octet_length("file") + 48), _SPLIT)
+    counts = {"turns_before": "turns_before[inside] + earlier", "turns": "turns[inside]"}
+    return placed.withColumns({name: F.expr(count) for name, count in counts.items()})
 
 
 def _pieces(chunks: DataFrame, end: str) -> DataFrame:
     """The chunks cut after every line end outside quotes.
 
-    A record with line breaks runs from one odd line to the next. So all its pieces at the borders
-    of chunks have the same count of odd lines before that border, which is their ``open_record``.
+    A record with line breaks runs from one turn to the next. So all its pieces at the borders of
+    chunks have the same count of turns before that border, which is their ``open_record``.
     """
-    inside, odd_after = F.expr("odd_before % 2 = 1"), F.expr("odd_before + odd_lines")
+    inside, reached = F.expr("turns_before % 2 = 1"), F.expr("turns_before + turns")
     text = F.concat(F.when(inside, '"').otherwise(""), F.col("text").cast("string"))
-    up_to_end = rf'(?!\z)(?:[^"{end}]++|"[^"]*+"?+)*+{end}?+'
+    up_to_end = rf'(?!\z)(?:[^"{end}]++|(?<![^,{end}])"(?:[^"]++|"")*+"?+|")*+{end}?+'
     cut = chunks.withColumn("text", F.regexp_extract_all(text, F.lit(up_to_end), 0))
     counted = cut.withColumn("last", F.size("text") - 1).select("*", F.posexplode("text"))
-    continued, unfinished = inside & F.expr("pos = 0"), (odd_after % 2 == 1) & F.expr("pos = last")
+    continued, unfinished = inside & F.expr("pos = 0"), (reached % 2 == 1) & F.expr("pos = last")
     return counted.select(
         "file",
         F.struct("split", "first_line").alias("place"),
         F.expr("split = 0 AND first_line = 0 AND pos = 0 AS is_header"),
-        F.when(continued, F.col("odd_before")).when(unfinished, odd_after).alias("open_record"),
+        F.when(continued, F.col("turns_before")).when(unfinished, reached).alias("open_record"),
         F.when(continued, F.expr("substr(col, 2)")).otherwise(F.col("col")).alias("record"),
     )
 
@@ -115,7 +160,7 @@ def _pieces(chunks: DataFrame, end: str) -> DataFrame:
 def _records(chunks: DataFrame, end: str) -> DataFrame:
     """Every ``record`` without its line end, with its ``file`` and whether it ``is_header``."""
     whole = _pieces(chunks, end).where("open_record IS NULL").select("file", "is_header", "record")
-    at_borders = _pieces(chunks.where("odd_before % 2 = 1 OR odd_lines % 2 = 1"), end)
+    at_borders = _pieces(chunks.where("turns_before % 2 = 1 OR turns % 2 = 1"), end)
     crossing = at_borders.where("open_record IS NOT NULL").groupBy("file", "open_record")
     in_order = F.array_sort(F.collect_list(F.struct("place", "record")))["record"]
     joined = crossing.agg(F.bool_or("is_header"), F.array_join(in_order, "")).drop("open_record")
@@ -143,9 +188,10 @@ def read_texts(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -
     """The records of a UTF-8 CSV file, or a folder of them, as text columns named by the header.
 
     Nothing is trimmed, and lines may end in any usual way. Empty fields, and those that a short
-    record lacks, are null. Blank lines are skipped, unless there is only one column. An unclosed
-    quote stops the job at once, and a record with more fields than the header, or with text after
-    a closing quote, when it is read. Each error names the file.
+    record lacks, are null. Blank lines are skipped, unless there is only one column. A quote within
+    an unquoted field is text. An unclosed quote stops the job at once, and a record with more
+    fields than the header, or with text after a closing quote, when it is read. Each error names
+    the file.
     """
     end = _line_end(spark, path)
     records = _records(_placed_chunks(spark, path, end, chunk_bytes), end)

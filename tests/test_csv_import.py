@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import math
 import random
 
@@ -48,6 +49,20 @@ def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, small_
     assert len({row.task for row in found}) > 10
 
 
+def test_quotes_within_unquoted_fields_are_text(spark, file_of, small_splits):
+    draw = random.Random(1)
+
+    def field() -> str:
+        if draw.random() < 0.5:
+            return "5" + "".join(draw.choices('"" é', k=draw.randrange(4)))
+        return '"' + "".join(draw.choices(['""', "\n", "\n", ",", "x"], k=draw.randrange(6))) + '"'
+
+    content = "a,b,c\n" + "".join(f"{field()},{field()},{field()}\n" for _ in range(4000))
+    _, *expected = csv.reader(io.StringIO(content), strict=True)
+    texts = read_texts(spark, file_of(content), chunk_bytes=150)
+    assert_same_rows(texts, [[own or None for own in row] for row in expected])
+
+
 def test_short_records_blank_lines_and_odd_names(spark, file_of):
     texts = read_texts(spark, file_of(',id,ID\n1\n\n,id,ID\n \n5" x 7",\\,""\n,,'))
     assert texts.columns == ["_c0", "id", "ID_c2"]
@@ -71,7 +86,7 @@ def test_a_folder_is_one_table_if_its_headers_agree(spark, tmp_path, file_of):
     [
         ('a,b\n1,"open\n2,x\n', "has a quote that is not closed"),
         ("a,b\n1,2\n1,2,\n", "has a record with more than 2 fields"),
-        ('a,b\n5" nail,1\n7" nail\n', "has a record .* or a misplaced quote"),
+        ('a,b\n"5" nail,1\n"7" nail\n', "has a record .* or a misplaced quote"),
         ("", "does not start with a header"),
     ],
 )
