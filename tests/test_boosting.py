@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seatcast.jobs import boosted
 from seatcast.jobs.recipes import ALL_PREDICTORS, EXACT_STUMPS, PRODUCTION, BoostingRecipe
+from seatcast.models import cross_validation
 from seatcast.models.boosting import Variant, fit_boosted_trees, fit_variants
 from seatcast.models.cells import Cells
 from seatcast.models.cross_validation import CrossValidation
@@ -18,6 +19,7 @@ from seatcast.models.growth import BoostingSettings
 from seatcast.models.tree_scoring import with_contributions
 from seatcast.models.trees import Leaf, Split, TreeEnsemble, splits_in
 from seatcast.models.tuning import FULL_SEARCH, QUICK_SEARCH, proposals
+from seatcast.operators.shards import Shards
 from seatcast.queries import boosting as queries
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -239,6 +241,19 @@ def test_fold_errors_with_bagging_depend_on_neither_layout_nor_sharding(train, s
     assert sum(row.n_rows for row in errors) == 14 * len(sample)
 
 
+def test_sharded_stumps_store_nothing_and_copy_the_cells_only_a_few_times(train, monkeypatch):
+    stumps = replace(SMALL, num_leaves=2, feature_fraction=0.5, learning_rate=0.5)
+    with CrossValidation(train, "id", PREDICTORS, 5, 4) as whole:
+        [expected] = whole.curves([stumps])
+    monkeypatch.setattr(cross_validation, "_CELLS_TIMES_FOLDS", 400)
+    monkeypatch.setattr(Shards, "update", lambda *_: pytest.fail("the shards were rewritten"))
+    with CrossValidation(train, "id", PREDICTORS, 5, 4, cells_per_shard=200) as sharded:
+        assert sharded._shards.count > 1 and sharded._shards.groups == 2
+        [found] = sharded.curves([stumps])
+    np.testing.assert_array_equal(found.wrong, expected.wrong)
+    np.testing.assert_allclose(found.loss, expected.loss, rtol=1e-12)
+
+
 def test_a_stalled_trial_ends_at_the_same_tree_however_it_is_sharded(train):
     hasty = [replace(SMALL, n_rounds=40, learning_rate=1.0, num_leaves=n) for n in (3, 6)]
     found = []
