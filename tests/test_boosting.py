@@ -1,6 +1,7 @@
 """Fitting, cross-validating and tuning boosted trees."""
 
 import math
+import pickle
 from collections import Counter
 from dataclasses import replace
 
@@ -254,6 +255,21 @@ def test_sharded_stumps_store_nothing_and_copy_the_cells_only_a_few_times(train,
     np.testing.assert_allclose(found.loss, expected.loss, rtol=1e-12)
 
 
+def test_large_histograms_stay_on_the_executors(spark, monkeypatch):
+    returned, collect = [], Shards._collect
+
+    def measuring(shards, results):
+        collected = collect(shards, results)
+        returned.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(Shards, "_collect", measuring)
+    rows = spark.range(20_000).selectExpr("id AS x", "int(id BETWEEN 7000 AND 15999) AS yield")
+    model = fit_boosted_trees(rows, ["x"], BoostingSettings(1, num_leaves=3, max_bins=None))
+    assert sorted(split.threshold for split in model.splits()) == [6999, 15_999]
+    assert sum(returned) < 100_000
+
+
 def test_a_stalled_trial_ends_at_the_same_tree_however_it_is_sharded(train):
     hasty = [replace(SMALL, n_rounds=40, learning_rate=1.0, num_leaves=n) for n in (3, 6)]
     found = []
