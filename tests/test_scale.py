@@ -153,6 +153,20 @@ def test_many_shards_are_summed_in_a_tree_even_if_some_are_empty(spark):
         assert by_parity == {0: (9900, True), 1: (10_000, True)}
 
 
+def test_shards_that_share_tasks_give_the_very_same_sums(spark):
+    cores, totals = spark.sparkContext.defaultParallelism, []
+
+    def pack(number, rows):
+        return (number + 1) / rows["id"].to_numpy()
+
+    for per_task in (1, 3):
+        with Shards(spark.range(1, 200_000), ["id"], 3 * cores, pack, per_task=per_task) as shards:
+            assert shards._blocks.getNumPartitions() == 3 * cores // per_task
+            shards.update(lambda block: block / 7)
+            totals.append(shards.total(lambda block: [block.sum(), len(block), 1]))
+    assert totals[0] == totals[1] and totals[1][1:] == [199_999, 3 * cores]
+
+
 @pytest.mark.parametrize("updates", [1, 8])
 def test_shards_come_back_from_their_checkpoint_when_the_cache_is_lost(spark, updates):
     with id_shards(spark, 9000, count=4) as shards:
