@@ -27,6 +27,9 @@ _ROWS_WORTH_A_TASK = 300
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 _SCORING_TILE = 512
 
+# Input vectors are built for as many steps at once as this many numbers allow.
+_INPUTS_AT_ONCE = 1 << 17
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -87,7 +90,8 @@ def _backpropagate(
         np.matmul(values[depth].mT, error, out=gradients[depth][0])
         np.add.reduce(error, axis=1, keepdims=True, out=gradients[depth][1])
         if depth:
-            error = error @ layers[depth][0].mT
+            matrix = layers[depth][0].mT
+            error = error * matrix if error.shape[2] == 1 else error @ matrix
             error *= values[depth] > 0
 
 
@@ -176,7 +180,8 @@ class _Examples:
     """A shard of rows. ``trains[n, i]`` says whether network n learns from row i.
 
     A row is kept as its ``numbers`` and the places of its ``indicators`` among the inputs. The
-    place after the last input stands for none.
+    place after the last input stands for none. Of rows with equal inputs and label, one is among
+    the ``distinct`` ones, and ``copies`` counts them by (network, training or held out, that row).
     """
 
     number: int
@@ -185,6 +190,8 @@ class _Examples:
     indicators: np.ndarray
     labels: np.ndarray
     trains: np.ndarray
+    distinct: np.ndarray
+    copies: np.ndarray
 
     @classmethod
     def pack(
@@ -194,7 +201,11 @@ class _Examples:
         places = np.where(codes < levels, codes + np.cumsum([numbers, *levels])[:-1], width)
         values = as_matrix(table["numbers"], numbers).astype(np.float32)
         trains = table["part"].to_numpy() != np.array(held_out)[:, None]
-        return cls(number, width, values, places, table["label"].to_numpy().astype("f4"), trains)
+        labels = table["label"].to_numpy().astype(np.float32)
+        whole = np.column_stack([values, places, labels])
+        _, distinct, kind = np.unique(whole, axis=0, return_index=True, return_inverse=True)
+        copies = np.int32([[np.bincount(kind.ravel(), side) for side in (t, ~t)] for t in trains])
+        return cls(number, width, values, places, labels, trains, distinct, copies)
 
     def inputs(self, rows: np.ndarray) -> np.ndarray:
         """The input vectors of the numbered ``rows``."""
@@ -221,12 +232,12 @@ class _Examples:
 
     def assess(self, weights: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """Rows, summed loss and right answers, by (network, training or held out, figure)."""
-        every_row = np.arange(len(self.labels))
-        tiles = np.split(every_row, every_row[_SCORING_TILE::_SCORING_TILE])
+        tiles = np.split(self.distinct, range(_SCORING_TILE, len(self.distinct), _SCORING_TILE))
         margins = np.hstack([_margins(weights, sizes, self.inputs(t)) for t in tiles], dtype=float)
-        loss = np.logaddexp(0, margins) - margins * self.labels
-        figures = np.stack([np.ones_like(loss), loss, (margins > 0) == self.labels], axis=2)
-        return np.stack([self.trains, ~self.trains], axis=1).astype(float) @ figures
+        labels = self.labels[self.distinct]
+        loss = np.logaddexp(0, margins) - margins * labels
+        figures = np.stack([np.ones_like(loss), loss, (margins > 0) == labels], axis=2)
+        return self.copies.astype(float) @ figures
 
 
 @dataclass(frozen=True)
@@ -258,12 +269,15 @@ class _Pass:
         layers, gradients = _layers(weights, self.sizes), _layers(gradient, self.sizes)
         random = np.random.default_rng([settings.seed, epoch, shard.number])
         rows, shares = shard.batches(settings.batch_size, random)
-        batches = zip(rows, shard.labels[rows, None], shares[..., None])
-        for step, (batch, labels, share) in enumerate(batches, epoch * len(rows) + 1):
-            _backpropagate(layers, gradients, shard.inputs(batch), labels, share)
-            direction = _adam_direction(*state[1:], gradient, step) if settings.adam else gradient
-            direction *= settings.learning_rate
-            weights -= direction
+        at_once = max(_INPUTS_AT_ONCE // (len(weights) * settings.batch_size * (shard.width + 1)), 1)
+        for first in range(0, len(rows), at_once):
+            own, own_shares = rows[first : first + at_once], shares[first : first + at_once]
+            batches = zip(shard.inputs(own), shard.labels[own, None], own_shares[..., None])
+            for step, batch in enumerate(batches, epoch * len(rows) + first + 1):
+                _backpropagate(layers, gradients, *batch)
+                move = _adam_direction(*state[1:], gradient, step) if settings.adam else gradient
+                move *= settings.learning_rate
+                weights -= move
 
 
 def _adam_direction(

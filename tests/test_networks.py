@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,31 @@ def test_a_network_learns_exclusive_or_however_the_rows_lie(spark, rows, adam, r
     np.testing.assert_array_equal(again.last.weights, trained.last.weights)
 
 
+def shard_of_flags(number: int, rows: int) -> network._Examples:
+    """Rows of two flags and a label, for two networks that each hold out one part in three."""
+    draw = np.random.default_rng(number)
+    columns = {
+        "numbers": draw.integers(0, 2, (rows, 2)).tolist(),
+        "codes": pa.array([[]] * rows, pa.list_(pa.int32())),
+        "label": draw.integers(0, 2, rows),
+        "part": draw.integers(0, 3, rows),
+    }
+    return network._Examples.pack(2, [], [0, 1], number, pa.table(columns))
+
+
+def test_equal_rows_are_assessed_once_and_all_counted(monkeypatch):
+    shard, sizes, scored, plain = shard_of_flags(0, 3000), (2, 4, 1), [], network._margins
+    weights = network._initial_weights(sizes, 2, 0)
+    margins = plain(weights, sizes, shard.numbers).astype(float)
+    losses = np.logaddexp(0, margins) - margins * shard.labels
+    monkeypatch.setattr(network, "_margins", lambda *own: scored.extend(own[2]) or plain(*own))
+    found = shard.assess(weights, sizes)
+    for side, rows in enumerate((shard.trains, ~shard.trains)):
+        expected = [(rows * own).sum(axis=1) for own in (1, losses, (margins > 0) == shard.labels)]
+        np.testing.assert_allclose(found[:, side].T, expected, rtol=1e-12)
+    assert len(scored) == 8
+
+
 @pytest.mark.parametrize(("numbers", "hidden"), [(["number"], (7, 5)), ([], ())])
 def test_sparse_vectors_score_as_their_dense_form_does(spark, numbers, hidden):
     rows = spark.range(900).selectExpr(
