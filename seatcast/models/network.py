@@ -3,7 +3,8 @@
 Every shard takes mini-batch steps over its own rows from shared weights, and the results are
 averaged by rows (McMahan et al., 2017). Averaging over k shards makes only a k-th of the progress
 of one long run, so the shared weights also move with momentum (Chen and Huo, 2016). Several
-networks, such as those of a cross-validation, are stacked and trained in the same passes.
+networks, such as those of a cross-validation, are stacked and trained in the same passes. So are the
+copies of a small network in the shards of one task, whose steps would be mostly overhead otherwise.
 """
 
 import math
@@ -24,6 +25,9 @@ from seatcast.session import ship_package
 
 _ROWS_WORTH_A_TASK = 300
 
+# The shards of one task have at most this many weights and rows together.
+_STACKED_WEIGHTS, _STACKED_ROWS = 16_000, 1_500_000
+
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 _SCORING_TILE = 512
 
@@ -253,41 +257,64 @@ class _Pass:
     epochs: range
     finished: np.ndarray
 
-    def run(self, shard: _Examples) -> Sums:
-        state = self.state.copy()
-        moves = np.zeros((len(self.epochs), *state.shape[1:]), dtype=np.float32)
+    def run(self, shards: Sequence[_Examples]) -> list[Sums]:
+        """Each shard's sums, which are the same whatever other shards it is stacked with."""
+        longest_first = sorted(shards, key=lambda shard: -shard.trains.sum(axis=1).max())
+        state = np.tile(self.state, (1, len(shards), 1))
+        reached = np.zeros((len(self.epochs), *state.shape[1:]), dtype=np.float32)
         for place, epoch in enumerate(self.epochs):
-            self._train_epoch(state, epoch, shard)
-            moves[place] = state[0] - self.state[0]
-        rows = shard.trains.sum(axis=1, keepdims=True).astype(np.float32)
-        figures = np.array([shard.assess(weights, self.sizes) for weights in self.finished])
-        return [rows, moves * rows, state[1:] * rows, figures]
-
-    def _train_epoch(self, state: np.ndarray, epoch: int, shard: _Examples) -> None:
-        settings, weights = self.settings, state[0]
-        gradient = np.zeros_like(weights)
+            self._train_epoch(state, epoch, longest_first)
+            reached[place] = state[0]
+        sums, apart = {}, (np.split(each, len(shards), axis=1) for each in (reached, state[1:]))
+        for shard, weights, moments in zip(longest_first, *apart):
+            rows = shard.trains.sum(axis=1, keepdims=True).astype(np.float32)
+            figures = np.array([shard.assess(own, self.sizes) for own in self.finished])
+            sums[shard.number] = [rows, (weights - self.state[0]) * rows, moments * rows, figures]
+        return [sums[shard.number] for shard in shards]
+
+    def _train_epoch(self, state: np.ndarray, epoch: int, shards: Sequence[_Examples]) -> None:
+        """The shards come longest first, so those with steps left are always the first few."""
+        settings, networks, dealt = self.settings, self.state.shape[1], []
+        for shard in shards:
+            random = np.random.default_rng([settings.seed, epoch, shard.number])
+            dealt.append((shard, *shard.batches(settings.batch_size, random)))
+        lengths = np.array([len(rows) for _, rows, _ in dealt])
+        per_step = state.shape[1] * settings.batch_size * (self.sizes[0] + 1)
+        cuts = {*range(0, lengths[0], max(_INPUTS_AT_ONCE // per_step, 1)), *lengths.tolist()}
+        gradient = np.zeros_like(state[0])
+        for first, stop in pairwise(sorted(cuts)):
+            own = [
+                (shard.inputs(rows[first:stop]), shard.labels[rows[first:stop]], shares[first:stop])
+                for shard, rows, shares in dealt
+                if len(rows) >= stop
+            ]
+            inputs, labels, shares = (np.concatenate(each, axis=1) for each in zip(*own))
+            taken = np.arange(first, stop)[:, None] + 1 + epoch * lengths[: len(own)]
+            warmth = np.float32([1 - decay**taken for decay in _ADAM_DECAYS]).repeat(networks, 2)
+            steps = zip(inputs, *(each[..., None] for each in (labels, shares, *warmth)))
+            self._take_steps(state[:, : inputs.shape[1]], gradient[: inputs.shape[1]], steps)
+
+    def _take_steps(self, state: np.ndarray, gradient: np.ndarray, steps: Iterator) -> None:
+        settings, (weights, *moments) = self.settings, state
         layers, gradients = _layers(weights, self.sizes), _layers(gradient, self.sizes)
-        random = np.random.default_rng([settings.seed, epoch, shard.number])
-        rows, shares = shard.batches(settings.batch_size, random)
-        at_once = max(_INPUTS_AT_ONCE // (len(weights) * settings.batch_size * (shard.width + 1)), 1)
-        for first in range(0, len(rows), at_once):
-            own, own_shares = rows[first : first + at_once], shares[first : first + at_once]
-            batches = zip(shard.inputs(own), shard.labels[own, None], own_shares[..., None])
-            for step, batch in enumerate(batches, epoch * len(rows) + first + 1):
-                _backpropagate(layers, gradients, *batch)
-                move = _adam_direction(*state[1:], gradient, step) if settings.adam else gradient
-                move *= settings.learning_rate
-                weights -= move
+        for inputs, labels, shares, *warmth in steps:
+            _backpropagate(layers, gradients, inputs, labels, shares)
+            move = _adam_direction(*moments, gradient, warmth) if settings.adam else gradient
+            move *= settings.learning_rate
+            weights -= move
 
 
 def _adam_direction(
-    mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, step: int
+    mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, warmth: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """Update both running moments in place, and give the step (Kingma and Ba, 2015)."""
+    """Update both running moments in place, and give the step (Kingma and Ba, 2015).
+
+    A moment's ``warmth`` is, by network, the share of it that is no longer its starting zero.
+    """
     fast, slow = _ADAM_DECAYS
     mean += (1 - fast) * (gradient - mean)
     square += (1 - slow) * (gradient * gradient - square)
-    return mean / (1 - fast**step) / (np.sqrt(square / (1 - slow**step)) + _ADAM_EPSILON)
+    return mean / warmth[0] / (np.sqrt(square / warmth[1]) + _ADAM_EPSILON)
 
 
 def _train(
@@ -299,7 +326,7 @@ def _train(
     combined, finished = start, start[None][:0]
     for first in range(0, settings.epochs + stride, stride):
         epochs = range(first, min(first + stride, settings.epochs))
-        trained, moves, moments, figures = shards.total(
+        trained, moves, moments, figures = shards.total_together(
             _Pass(settings, sizes, state, epochs, finished).run
         )
         yield from zip(finished, figures)
@@ -341,7 +368,9 @@ def fit_networks(
         F.col(part).alias("part"),
     )
     pack = partial(_Examples.pack, len(numbers), levels, held_out)
-    with Shards(named, key, shard_count(rows, _ROWS_WORTH_A_TASK), pack) as shards:
+    count = shard_count(rows, _ROWS_WORTH_A_TASK)
+    stacked = max(min(_STACKED_WEIGHTS // start.size, _STACKED_ROWS * count // rows), 1)
+    with Shards(named, key, count, pack, per_task=stacked) as shards:
         for weights, figures in _train(shards, start, sizes, settings):
             for result, own, sums in zip(results, weights, figures):
                 result.record(Network(sizes, own), sums)

@@ -82,6 +82,19 @@ def test_equal_rows_are_assessed_once_and_all_counted(monkeypatch):
     assert len(scored) == 8
 
 
+@pytest.mark.parametrize("adam", [True, False])
+def test_stacked_shards_share_their_steps_and_learn_just_as_they_would_alone(monkeypatch, adam):
+    shards = [shard_of_flags(number, rows) for number, rows in enumerate((90, 1, 300, 140))]
+    settings, sizes = NetworkSettings((4, 4), 3, 10, 0.01, adam), (2, 4, 4, 1)
+    start, steps, plain = network._initial_weights(sizes, 2, 0), [], network._backpropagate
+    state = np.stack([start, *[0 * start] * (2 if adam else 0)])
+    run = network._Pass(settings, sizes, state, range(1, 3), start[None]).run
+    alone = [sums for shard in shards for sums in run([shard])]
+    monkeypatch.setattr(network, "_backpropagate", lambda *own: steps.append(1) or plain(*own))
+    np.testing.assert_equal(run(shards), alone)
+    assert len(steps) == 2 * math.ceil(shards[2].trains.sum(axis=1).max() / 10)
+
+
 @pytest.mark.parametrize(("numbers", "hidden"), [(["number"], (7, 5)), ([], ())])
 def test_sparse_vectors_score_as_their_dense_form_does(spark, numbers, hidden):
     rows = spark.range(900).selectExpr(
