@@ -8,6 +8,7 @@ The product is a polynomial, so Gauss's quadrature integrates it exactly from a
 
 One walk through a tree carries those values down and the leaves' worth back up, and settles every
 branch on the way (Yu et al., 2022). A row costs the tree's nodes times half its tested predictors.
+Rows that answer all of a tree's tests alike get the same values, so a small tree walks one of them.
 """
 
 from typing import NamedTuple
@@ -19,6 +20,9 @@ from seatcast.models.node_arrays import NodeArrays
 # A walk holds two numbers per row, value of t and level of the tree.
 _ROWS_PER_WALK = 4096
 
+# The answers to this many tests have no more combinations than one walk has rows.
+_FEW_SPLITS = 12
+
 
 class _Tested(NamedTuple):
     """One predictor's tests on a path: the ``share`` of training rows and the rows that pass."""
@@ -78,11 +82,32 @@ class _Walk:
         return below
 
 
+def _splits(nodes: NodeArrays, node: int) -> list[int]:
+    left = nodes.child[node]
+    return [node, *_splits(nodes, left), *_splits(nodes, left + 1)] if left else []
+
+
+def _kinds(nodes: NodeArrays, splits: list[int], values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A row for each way in which the ``splits`` are answered, and every row's place among them."""
+    answers = np.zeros(values.shape[1], np.int16)
+    for split in splits:
+        tested = values[nodes.input[split]]
+        answers = 2 * answers + nodes.goes_left(np.full(len(tested), split), tested)
+    return np.unique(answers, return_index=True, return_inverse=True)[1:]
+
+
 def contributions(nodes: NodeArrays, values: np.ndarray) -> np.ndarray:
     """By (predictor, row), the Shapley values of the encoded ``values``, summed over the trees."""
     totals = np.zeros((len(nodes.predictors), values.shape[1]))
-    for first in range(0, values.shape[1], _ROWS_PER_WALK):
-        rows = slice(first, first + _ROWS_PER_WALK)
-        for tree in range(nodes.n_trees):
-            _Walk(nodes, tree, values[:, rows], totals[:, rows]).run()
+    for tree in range(nodes.n_trees):
+        if len(splits := _splits(nodes, tree)) <= _FEW_SPLITS:
+            examples, kind = _kinds(nodes, splits, values)
+            by_kind = np.zeros((len(totals), len(examples)))
+            _Walk(nodes, tree, values[:, examples], by_kind).run()
+            for predictor in np.unique(nodes.predictor[splits]):
+                totals[predictor] += by_kind[predictor].take(kind)
+        else:
+            for first in range(0, values.shape[1], _ROWS_PER_WALK):
+                rows = slice(first, first + _ROWS_PER_WALK)
+                _Walk(nodes, tree, values[:, rows], totals[:, rows]).run()
     return totals

@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from seatcast.models import shapley
 from seatcast.models.node_arrays import NodeArrays
 from seatcast.models.shapley import contributions
 from seatcast.models.tree_scoring import margin, staged_margins, with_contributions
@@ -86,6 +87,18 @@ def test_a_deep_tree_of_256_leaves_is_explained_exactly_in_little_memory():
     assert found[:, -1] == pytest.approx(brute_force.shapley_values(model, row), abs=1e-12)
 
 
+def test_rows_that_answer_a_small_trees_tests_alike_are_walked_once(monkeypatch):
+    model = TreeEnsemble(TWELVE, 0.1, (lopsided_tree(random.Random(1), 8), Leaf(0.5, 9)))
+    nodes, walked, walk = NodeArrays(model), [], shapley._Walk
+    values = np.random.default_rng(1).random((len(nodes.inputs), 10_000))
+    monkeypatch.setattr(shapley, "_Walk", lambda *own: walked.extend(own[2].T) or walk(*own))
+    found = contributions(nodes, values)
+    assert len(walked) <= 2**7 + 1
+    expected = np.zeros_like(found)
+    walk(nodes, 0, values, expected).run()
+    np.testing.assert_array_equal(found, expected)
+
+
 def test_scoring_makes_only_the_tests_on_a_rows_path(monkeypatch):
     def halves(low: int, high: int) -> Node:
         if high - low == 1:
