@@ -1,7 +1,7 @@
 """Attendance as it arrives.
 
-No mark is ever too late to count, so these streams set no watermark. Marks are always combined
-before a shuffle, so a placeholder pupil with a large share of them overloads no task.
+No mark is ever too late to count, so these streams set no watermark. Marks are combined before a
+shuffle, or else dealt to tasks by all their columns, so a placeholder pupil is no hot key.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatcast.config import SEASON, Season
 from seatcast.functions.columns import equals_any
-from seatcast.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
+from seatcast.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, task_count
 from seatcast.plans.attendance import (
     ROLL_BLOCK_BITS,
     ROLL_SCHEMA,
@@ -157,6 +157,10 @@ def count_daily_attendance(
         if reach.n_marks * _KEY_BYTES <= MAX_BROADCAST_BYTES:
             arrived = F.broadcast(batch.select(digest.alias("digest")))
             earlier = earlier.withColumn("digest", digest).join(arrived, "digest", "left_semi")
+        else:
+            # Nearly all marks differ, so combining or sorting whole input splits would only spill.
+            tasks = task_count(spark, reach.n_marks + earlier.count())
+            batch, earlier = [each.repartition(tasks, *each.columns) for each in (batch, earlier)]
         counts = added_marks(batch, earlier.drop("digest")).unionByName(
             added_pupils(own_rolls, _stored_rolls(rolls, reach, load)), allowMissingColumns=True
         )

@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from seatcast.config import SEASON
 from seatcast.jobs.attendance_counts import counts_table, merge_new_loads
 from seatcast.models.saved import STUMPS
+from seatcast.operators import joins
 from seatcast.plans.attendance import added_marks
 from seatcast.plans.cohorts import scoring_table
 from seatcast.plans.engagement import parent_event_flags
@@ -203,6 +205,24 @@ def test_head_counts_equal_a_plain_count_in_any_order_of_arrival(
     assert_same_rows(counts, map(plainly, values["status_date"]))
 
 
+def test_a_large_batch_is_compared_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    largest = []
+
+    def measuring(marks, earlier):
+        for side in (marks, earlier):
+            sizes = side.groupBy(F.spark_partition_id()).count().collect()
+            largest.append(max((rows for _, rows in sizes), default=0))
+        return added_marks(marks, earlier)
+
+    monkeypatch.setattr(attendance, "added_marks", measuring)
+    monkeypatch.setattr(attendance, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
+    counts = feed.run(*([{"enrollee_id": first + n} for n in range(3000)] for first in (0, 1000)))
+    assert_same_rows(counts, [(date(2023, 8, 14), 4000, 0, 4000)])
+    assert len(largest) == 4 and max(largest) < 300
+
+
 def test_head_counts_are_not_continued_without_their_history(spark, tmp_path):
     feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
     StoredTable(spark, str(feed.output), "id bigint", {}).apply("batch-0", spark.range(1))
