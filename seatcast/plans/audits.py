@@ -1,12 +1,13 @@
 """Data-quality audits: where rows are lost, repeated or given default values."""
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.config import Season
-from seatcast.operators.joins import lookup_join
+from seatcast.operators.joins import ROWS_PER_TASK, lookup_join, task_count
 from seatcast.plans.cohorts import as_it_stood, season_history, trainable_offers
 from seatcast.plans.engagement import EVENT_ROWS, engagement_patterns
 from seatcast.plans.geography import (
@@ -17,35 +18,46 @@ from seatcast.plans.geography import (
     site_commute_times,
 )
 from seatcast.plans.offers import eligible_applications, is_accepted, labelled_offers
-from seatcast.session import materialize
+from seatcast.session import concurrently, materialize
 from seatcast.sources.catalog import Sources
 from seatcast.sources.schemas import TABLES
 
 FUNNEL_STAGES = ("all", "accepted", "eligible", "linked", "offered", "in_cohort", "attended")
 
 
+def _rows_by_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, its ``n`` rows and how many ``variants`` there are among them.
+
+    Nearly all rows and keys differ, so combining them before a shuffle would hold whole input
+    splits in memory. A large table is dealt to tasks of bounded size first. A key's variants are
+    spread over lots, so that a hot key reaches its own task as one row per lot.
+    """
+    totals, rows = (F.expr("sum(count) AS n"), F.expr("count(*) AS variants")), table.count()
+    if rows <= ROWS_PER_TASK:
+        return table.groupBy(*table.columns).count().groupBy(*key).agg(*totals)
+    tasks = task_count(table.sparkSession, rows)
+    lots = table.withColumn("_lot", F.pmod(F.xxhash64(*table.columns), tasks))
+    distinct = lots.repartition(tasks, *key, "_lot").groupBy(*lots.columns).count()
+    by_lot = distinct.groupBy(*key, "_lot").agg(*totals).repartition(tasks, *key)
+    return by_lot.groupBy(*key).agg(F.expr("sum(n) AS n"), F.expr("sum(variants) AS variants"))
+
+
 def _key_findings(name: str, table: DataFrame) -> DataFrame:
     key = TABLES[name].key
     incomplete = " OR ".join(f"{column} IS NULL" for column in key)
-    return (
-        table.groupBy(*table.columns)
-        .count()
-        .groupBy(*key)
-        .agg(F.expr("sum(count) AS n"), F.expr("count(*) AS variants"))
-        .selectExpr(
-            f"'{name}' AS table_name",
-            "coalesce(sum(n), 0) AS n_rows",
-            f"coalesce(sum(if({incomplete}, n, 0)), 0) AS null_keys",
-            f"coalesce(sum(if({incomplete}, 0, n - 1)), 0) AS repeated_keys",
-            "coalesce(sum(n - variants), 0) AS repeated_rows",
-        )
+    return _rows_by_key(table, key).selectExpr(
+        f"'{name}' AS table_name",
+        "coalesce(sum(n), 0) AS n_rows",
+        f"coalesce(sum(if({incomplete}, n, 0)), 0) AS null_keys",
+        f"coalesce(sum(if({incomplete}, 0, n - 1)), 0) AS repeated_keys",
+        "coalesce(sum(n - variants), 0) AS repeated_rows",
     )
 
 
 def source_findings(sources: Sources) -> DataFrame:
     """Per source: its rows, rows with a missing key, and surplus rows per key and per content."""
-    findings = (_key_findings(name, table) for name, table in sources.tables.items())
-    return reduce(DataFrame.unionByName, findings)
+    audits = (partial(_key_findings, name, table) for name, table in sources.tables.items())
+    return reduce(DataFrame.unionByName, concurrently(sources.spark, *audits))
 
 
 def cohort_funnel(sources: Sources, season: Season) -> DataFrame:

@@ -12,7 +12,7 @@ from seatcast.jobs.recipes import PRODUCTION
 from seatcast.models.saved import STUMPS
 from seatcast.operators import joins
 from seatcast.operators.shards import MAX_ROWS_PER_SHARD, Shards, shard_count
-from seatcast.plans import attendance, cohorts, engagement, offers
+from seatcast.plans import attendance, audits, cohorts, engagement, offers
 from seatcast.plans.forecast import score_offers
 from tests.building import Town
 from tests.comparing import assert_same_rows
@@ -133,6 +133,19 @@ def test_the_fifth_day_is_limited_before_the_shuffle(sources):
     assert plan.count("FileScan") == 2
 
 
+def test_a_large_source_is_audited_in_tasks_of_bounded_size(spark, monkeypatch):
+    odd = "array(0D, -0D, double('NaN'), NULL, double(id))[id % 5] AS value"
+    table = spark.range(0, 9000, 1, 1).selectExpr("if(id % 3 = 0, NULL, id % 4000) AS key", odd)
+    expected = audits._rows_by_key(table, ["key"]).collect()
+    for module in (audits, joins):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 300)
+    dealt = audits._rows_by_key(table, ["key"])
+    assert "Aggregate" not in plan_of(dealt).rpartition("Exchange")[2]
+    assert plan_of(dealt).count("Exchange") == 2 and largest_share(dealt) < 0.05
+    assert_same_rows(dealt, expected)
+    assert (None, 3000, 600 + 3) in expected
+
+
 def test_shards_are_several_and_bounded():
     for rows in (1, 10**3, 10**6, 10**9, 10**12):
         assert shard_count(rows) >= max(2, rows / MAX_ROWS_PER_SHARD)
