@@ -4,7 +4,7 @@ Every shard takes mini-batch steps over its own rows from shared weights, and th
 averaged by rows (McMahan et al., 2017). Averaging over k shards makes only a k-th of the progress
 of one long run, so the shared weights also move with momentum (Chen and Huo, 2016). Several
 networks, such as those of a cross-validation, are stacked and trained in the same passes. So are the
-copies of a small network in the shards of one task, whose steps would be mostly overhead otherwise.
+copies of a network in the shards of one task, which then share the overhead of every step.
 """
 
 import math
@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ from seatcast.session import ship_package
 _ROWS_WORTH_A_TASK = 300
 
 # The shards of one task have at most this many weights and rows together.
-_STACKED_WEIGHTS, _STACKED_ROWS = 16_000, 1_500_000
+_STACKED_WEIGHTS, _STACKED_ROWS = 200_000, 1_500_000
+
+# From this many weights on, scoring a row after every epoch costs more than counting equal rows.
+_WEIGHTS_WORTH_A_TALLY = 16_000
 
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
 _SCORING_TILE = 512
@@ -53,13 +57,12 @@ class NetworkSettings:
     seed: int = 0
 
 
-def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(matrix, bias) views into a (network, parameter) array, stacked by network."""
+def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Views into a (network, parameter) array, by (network, input, unit). The biases come last."""
     layers, start = [], 0
     for inputs, outputs in pairwise(sizes):
         end = start + (inputs + 1) * outputs
-        both = weights[:, start:end].reshape(len(weights), inputs + 1, outputs)
-        layers.append((both[:, :-1], both[:, -1:]))
+        layers.append(weights[:, start:end].reshape(len(weights), inputs + 1, outputs))
         start = end
     return layers
 
@@ -68,7 +71,8 @@ def _initial_weights(sizes: Sequence[int], networks: int, seed: int) -> np.ndarr
     """Uniform weights scaled to each layer's size, and zero biases (Glorot and Bengio, 2010)."""
     random = np.random.default_rng(seed)
     weights = np.zeros((networks, sum((a + 1) * b for a, b in pairwise(sizes))), dtype=np.float32)
-    for matrix, _ in _layers(weights, sizes):
+    for layer in _layers(weights, sizes):
+        matrix = layer[:, :-1]
         limit = math.sqrt(6 / sum(matrix.shape[1:]))
         matrix[...] = random.uniform(-limit, limit, matrix.shape)
     return weights
@@ -77,26 +81,58 @@ def _initial_weights(sizes: Sequence[int], networks: int, seed: int) -> np.ndarr
 def _activations(layers: list, inputs: np.ndarray) -> list[np.ndarray]:
     """The inputs, each hidden layer's output, and last the log-odds."""
     values = [inputs]
-    for depth, (matrix, bias) in enumerate(layers, 1):
-        output = values[-1] @ matrix
-        output += bias
+    for depth, layer in enumerate(layers, 1):
+        output = values[-1] @ layer[:, :-1]
+        output += layer[:, -1:]
         values.append(np.maximum(output, 0, out=output) if depth < len(layers) else output)
     return values
 
 
+class _Feed(NamedTuple):
+    """What a layer takes in, in arrays that every step reuses.
+
+    They lie by (network, unit, row), in which order the products of a small batch are quickest.
+    ``with_ones`` is ``values`` and a last unit of ones, so biases need no sums of their own.
+    """
+
+    with_ones: np.ndarray
+    values: np.ndarray
+    errors: np.ndarray
+    zeros: np.ndarray
+
+    @classmethod
+    def of(cls, layer: np.ndarray, rows: int) -> "_Feed":
+        with_ones = np.ones((*layer.shape[:2], rows), layer.dtype)
+        values = with_ones[:, :-1]
+        return cls(with_ones, values, np.empty_like(values), np.zeros_like(values))
+
+
 def _backpropagate(
-    layers: list, gradients: list, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray
+    layers: list,
+    gradients: list,
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    shares: np.ndarray,
+    feeds: Sequence[_Feed] = (),
 ) -> None:
     """Fill ``gradients`` for the cross-entropy of a batch whose rows count by ``shares``."""
-    *values, margins = _activations(layers, inputs)
+    feeds = feeds or [_Feed.of(layer, inputs.shape[1]) for layer in layers]
+    feeds[0].values[...] = inputs.mT
+    for layer, (feed, output) in zip(layers, pairwise(feeds)):
+        np.matmul(layer.mT, feed.with_ones, out=output.values)
+        np.maximum(output.values, output.zeros, out=output.values)
+
+    top, margins = _activations(layers[-1:], feeds[-1].values.mT.copy())
     error = (0.5 * np.tanh(0.5 * margins) + (0.5 - labels)) * shares
-    for depth in reversed(range(len(layers))):
-        np.matmul(values[depth].mT, error, out=gradients[depth][0])
-        np.add.reduce(error, axis=1, keepdims=True, out=gradients[depth][1])
-        if depth:
-            matrix = layers[depth][0].mT
-            error = error * matrix if error.shape[2] == 1 else error @ matrix
-            error *= values[depth] > 0
+    np.matmul(top.mT, error, out=gradients[-1][:, :-1])
+    np.add.reduce(error, axis=1, keepdims=True, out=gradients[-1][:, -1:])
+
+    error = error.mT
+    for depth in range(len(layers) - 1, 0, -1):
+        feed, product = feeds[depth], np.multiply if error.shape[1] == 1 else np.matmul
+        error = product(layers[depth][:, :-1], error, out=feed.errors)
+        error *= feed.values > feed.zeros
+        np.matmul(feeds[depth - 1].with_ones, error.mT, out=gradients[depth - 1])
 
 
 def _margins(weights: np.ndarray, sizes: Sequence[int], inputs: np.ndarray) -> np.ndarray:
@@ -135,12 +171,12 @@ class Network:
 
         @F.arrow_udf("double")
         def forward(indices: pa.Array, values: pa.Array) -> pa.Array:
-            [[matrix], [bias]], *deeper = _layers(shared.value, sizes)
-            sums = bias.repeat(len(indices), axis=0)
+            [first], *deeper = _layers(shared.value, sizes)
+            sums = first[-1:].repeat(len(indices), axis=0)
             for places, amounts in zip(*as_entries(indices, values)):
-                sums += matrix[places] * amounts[:, None]
+                sums += first[places] * amounts[:, None]
             if deeper:
-                rest = shared.value[:, matrix.size + bias.size :]
+                rest = shared.value[:, first.size :]
                 sums = _margins(rest, sizes[1:], np.maximum(sums, 0))
             return pa.array(np.exp(-np.logaddexp(0, -sums.ravel())))
 
@@ -186,6 +222,7 @@ class _Examples:
     A row is kept as its ``numbers`` and the places of its ``indicators`` among the inputs. The
     place after the last input stands for none. Of rows with equal inputs and label, one is among
     the ``distinct`` ones, and ``copies`` counts them by (network, training or held out, that row).
+    If rows come ``_with_tallies``, only the tallies are counted, and no network learns from those.
     """
 
     number: int
@@ -206,10 +243,15 @@ class _Examples:
         values = as_matrix(table["numbers"], numbers).astype(np.float32)
         trains = table["part"].to_numpy() != np.array(held_out)[:, None]
         labels = table["label"].to_numpy().astype(np.float32)
-        whole = np.column_stack([values, places, labels])
-        _, distinct, kind = np.unique(whole, axis=0, return_index=True, return_inverse=True)
-        copies = np.int32([[np.bincount(kind.ravel(), side) for side in (t, ~t)] for t in trains])
-        return cls(number, width, values, places, labels, trains, distinct, copies)
+        counts = np.stack([trains, ~trains], axis=1)
+        if "tally" in table.column_names:
+            tally = table["tally"].to_numpy()
+            trains, counts = trains & (tally == 0), counts * tally
+        counted = np.flatnonzero(counts[0].any(axis=0))
+        whole = np.column_stack([values, places, labels])[counted]
+        _, first, kind = np.unique(whole, axis=0, return_index=True, return_inverse=True)
+        copies = np.int64([[np.bincount(kind.ravel(), n[counted]) for n in own] for own in counts])
+        return cls(number, width, values, places, labels, trains, counted[first], copies)
 
     def inputs(self, rows: np.ndarray) -> np.ndarray:
         """The input vectors of the numbered ``rows``."""
@@ -236,6 +278,8 @@ class _Examples:
 
     def assess(self, weights: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """Rows, summed loss and right answers, by (network, training or held out, figure)."""
+        if len(self.distinct) == 0:
+            return np.zeros((len(weights), 2, 3))
         tiles = np.split(self.distinct, range(_SCORING_TILE, len(self.distinct), _SCORING_TILE))
         margins = np.hstack([_margins(weights, sizes, self.inputs(t)) for t in tiles], dtype=float)
         labels = self.labels[self.distinct]
@@ -297,8 +341,9 @@ class _Pass:
     def _take_steps(self, state: np.ndarray, gradient: np.ndarray, steps: Iterator) -> None:
         settings, (weights, *moments) = self.settings, state
         layers, gradients = _layers(weights, self.sizes), _layers(gradient, self.sizes)
+        feeds = [_Feed.of(layer, settings.batch_size) for layer in layers]
         for inputs, labels, shares, *warmth in steps:
-            _backpropagate(layers, gradients, inputs, labels, shares)
+            _backpropagate(layers, gradients, inputs, labels, shares, feeds)
             move = _adam_direction(*moments, gradient, warmth) if settings.adam else gradient
             move *= settings.learning_rate
             weights -= move
@@ -336,6 +381,17 @@ def _train(
             combined, state = finished[-1], np.stack([ahead, *moments / np.maximum(trained, 1)])
 
 
+def _with_tallies(examples: DataFrame) -> DataFrame:
+    """The examples with a ``tally`` of 0, and each distinct one again with its number of copies.
+
+    A tally has a ``pattern`` in place of a key. Nulls do not alter a hash, so dealing by both keeps
+    every example in its shard, while equal inputs are assessed in one shard instead of in all.
+    """
+    tallies = examples.groupBy("numbers", "codes", "label", "part").agg(F.count("*").alias("tally"))
+    placed = tallies.withColumn("pattern", F.xxhash64("numbers", "codes"))
+    return examples.withColumn("tally", F.lit(0)).unionByName(placed, allowMissingColumns=True)
+
+
 def fit_networks(
     examples: DataFrame,
     key: Sequence[str],
@@ -349,7 +405,7 @@ def fit_networks(
     """One fresh network per value in ``held_out``, trained where column ``part`` has another.
 
     The inputs are the ``numbers`` and an indicator per level of the ``dictionary``. Levels travel
-    as codes and become indicators batch by batch. ``examples`` is read twice, so materialize it
+    as codes and become indicators batch by batch. ``examples`` is read again, so materialize it
     first. Its rows are dealt to the shards by ``key``, which should be close to unique.
     """
     dictionary = dictionary or Dictionary.learn(examples, ())
@@ -367,6 +423,8 @@ def fit_networks(
         F.col(label).alias("label"),
         F.col(part).alias("part"),
     )
+    if start.size >= _WEIGHTS_WORTH_A_TALLY:
+        named, key = _with_tallies(named), [*key, "pattern"]
     pack = partial(_Examples.pack, len(numbers), levels, held_out)
     count = shard_count(rows, _ROWS_WORTH_A_TASK)
     stacked = max(min(_STACKED_WEIGHTS // start.size, _STACKED_ROWS * count // rows), 1)

@@ -1,6 +1,8 @@
 """The neural networks, and the comparison of all model families."""
 
 import math
+import tracemalloc
+from dataclasses import astuple, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from seatcast.config import SEASON
 from seatcast.jobs import networks
 from seatcast.jobs.comparison import compare_families
-from seatcast.jobs.recipes import SIX_FLAGS
+from seatcast.jobs.recipes import SIX_FLAGS, WIDE_NETWORK
 from seatcast.models import network
 from seatcast.models.network import Network, NetworkSettings, fit_networks
 from seatcast.operators import metrics
@@ -82,6 +84,45 @@ def test_equal_rows_are_assessed_once_and_all_counted(monkeypatch):
     assert len(scored) == 8
 
 
+@pytest.mark.parametrize(("rows", "distinct"), [(3, 3), (6000, 42)])
+def test_a_wide_network_assesses_equal_rows_once_in_all_shards(spark, monkeypatch, rows, distinct):
+    examples = spark.range(rows).selectExpr(
+        "id", "id % 7 AS number", "string(id % 3) AS level", "id % 2 AS yield", "id % 5 AS part"
+    )
+    levels, settings = Dictionary.learn(examples, ["level"]), replace(WIDE_NETWORK, epochs=5)
+    assessed, plain = [], network._train
+
+    def counting(shards, *others):
+        assessed.extend(shards.total(lambda shard: [len(shard.distinct)]))
+        return plain(shards, *others)
+
+    monkeypatch.setattr(network, "_train", counting)
+    [found] = fit_networks(examples, ["id"], ["number"], "part", [0], settings, levels)
+    assert assessed == [distinct]
+
+    monkeypatch.setattr(network, "_WEIGHTS_WORTH_A_TALLY", math.inf)
+    [by_shard] = fit_networks(examples, ["id"], ["number"], "part", [0], settings, levels)
+    np.testing.assert_array_equal(found.last.weights, by_shard.last.weights)
+    curves = (list(map(astuple, own.history)) for own in (found, by_shard))
+    np.testing.assert_allclose(*curves, rtol=1e-12)
+
+
+def test_a_step_reuses_its_arrays_and_keeps_nothing_of_the_last_batch():
+    draw, sizes = np.random.default_rng(0), (3, *[128] * 8, 1)
+    weights = network._initial_weights(sizes, 1, 0)
+    layers, (fresh, reused) = network._layers(weights, sizes), np.stack([weights, weights])
+    earlier, batch = ([draw.random((1, 32, n), np.float32) for n in (3, 1, 1)] for _ in range(2))
+    feeds = [network._Feed.of(layer, 32) for layer in layers]
+    network._backpropagate(layers, network._layers(fresh, sizes), *batch)
+    network._backpropagate(layers, network._layers(reused, sizes), *earlier, feeds)
+    tracemalloc.start()
+    network._backpropagate(layers, network._layers(reused, sizes), *batch, feeds)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(reused, fresh)
+    assert peak < 5 * feeds[1].values.nbytes
+
+
 @pytest.mark.parametrize("adam", [True, False])
 def test_stacked_shards_share_their_steps_and_learn_just_as_they_would_alone(monkeypatch, adam):
     shards = [shard_of_flags(number, rows) for number, rows in enumerate((90, 1, 300, 140))]
