@@ -77,8 +77,13 @@ def predictor_ablation(
     asked = [Variant(predictors) for *_, predictors in variants]
     models = fit_variants(rows_of(rows, TRAIN), asked, recipe.settings)
 
-    margins = F.posexplode(F.array(*map(margin, models))).alias("variant", "margin")
-    scored = rows_of(rows, TEST).select("yield", margins).withColumn("p", sigmoid(F.col("margin")))
+    # Unpivoted, each model gets its own generated method. One for all is too long to be compiled.
+    margins = [margin(model).alias(str(number)) for number, model in enumerate(models)]
+    scored = (
+        rows_of(rows, TEST)
+        .unpivot("yield", margins, "variant", "margin")
+        .withColumns({"variant": F.col("variant").cast("int"), "p": sigmoid(F.col("margin"))})
+    )
     listed = spark.createDataFrame(
         [(number, change, name, len(used)) for number, (change, name, used) in enumerate(variants)],
         "variant int, change string, predictor string, n_predictors int",

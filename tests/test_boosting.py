@@ -146,6 +146,21 @@ def test_variants_that_share_their_passes_equal_separate_fits(spark, train):
         assert_same_rows(boosted.node_table(spark, model), boosted.node_table(spark, alone))
 
 
+def test_a_shard_measures_one_variant_and_bounded_cells(train, monkeypatch):
+    held, release = [], Shards.release
+
+    def inspecting(shards):
+        sizes = shards._blocks.values().map(lambda own: [len(c.rows) for c in own.cells.values()])
+        held.extend(sizes.collect())
+        release(shards)
+
+    monkeypatch.setattr(Shards, "release", inspecting)
+    monkeypatch.setattr("seatcast.models.boosting.MAX_ROWS_PER_SHARD", 100, raising=False)
+    variants = [Variant(PREDICTORS), *[Variant(("flag",))] * 7]
+    fit_variants(train, variants, replace(SMALL, n_rounds=1, num_leaves=2))
+    assert {len(sizes) for sizes in held} == {1} and max(map(sum, held)) < 130
+
+
 def test_held_out_labels_never_reach_the_model(train):
     recipe = BoostingRecipe(PREDICTORS, replace(SMALL, bagging_fraction=0.8, bagging_freq=1))
     fit = boosted.fit_with_holdout(train, recipe)

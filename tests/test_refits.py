@@ -1,6 +1,7 @@
 """The backtest, the predictor ablation and the likely range of seats."""
 
 import random
+import re
 from dataclasses import replace
 from functools import reduce
 
@@ -63,6 +64,16 @@ def test_each_ablation_has_the_figures_of_its_own_fit(enriched):
         assert found[key].auc_change == found[key].auc - found["none", "all"].auc
 
 
+@pytest.mark.parametrize(("leaves", "rounds"), [(2, 100), (3, 2)])
+def test_ablations_are_scored_in_methods_that_the_jvm_compiles(enriched, capsys, leaves, rounds):
+    settings = replace(PRODUCTION.settings, num_leaves=leaves, n_rounds=rounds)
+    rows = refits.predictor_ablation(enriched, replace(PRODUCTION, settings=settings))
+    assert [row.auc > 0.5 for row in rows.collect()] == [True] * 13
+    rows.explain("codegen")
+    # HotSpot only ever interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_the_likely_range_is_within_a_seat_of_the_exact_one(spark):
     draw = random.Random(0)
     shapes = [(0.1, 3), (3, 0.1), (0.1, 0.1), (2, 2), (1, 200), (200, 1)]
