@@ -197,6 +197,20 @@ def test_fewer_rows_than_folds_leave_some_folds_empty(numeric, rows):
     assert all((fold.accuracy is None) == (fold.n_rows == 0) for fold in folds)
 
 
+def test_a_wide_fit_that_holds_nothing_out_shares_tasks_between_shards(spark, monkeypatch):
+    cores, tasks, plain = spark.sparkContext.defaultParallelism, [], network._train
+
+    def counting(shards, *others):
+        tasks.append(shards._blocks.getNumPartitions())
+        return plain(shards, *others)
+
+    monkeypatch.setattr(network, "_train", counting)
+    monkeypatch.setattr(network, "shard_count", lambda *_: 4 * cores)
+    rows = spark.range(2000).selectExpr("id", "id % 7 AS x", "id % 2 AS yield", "'train' AS split")
+    [epoch] = networks.fit_wide(rows, replace(WIDE_NETWORK, epochs=1), ["x"]).trained.history
+    assert tasks == [cores] and epoch.loss > 0 and epoch.held_out_loss is None
+
+
 def test_every_family_beats_a_constant_on_the_same_rows(cohort, geography, numeric):
     found = {row.family: row for row in compare_families(cohort, geography, SEASON).collect()}
     held_out = holdout_split(numeric, "id").where("split = 'test'").count()
