@@ -15,11 +15,17 @@ from seatcast.operators import metrics
 from seatcast.operators.joins import listed_values, lookup_join, with_empty_groups
 from seatcast.operators.sampling import TEST, TRAIN, holdout_split, rows_of
 from seatcast.plans.geography import Geography
-from seatcast.plans.numeric import numeric_rows
-from seatcast.session import concurrently, materialize
+from seatcast.plans.numeric import NUMERIC_COLUMNS, numeric_rows
+from seatcast.session import concurrently, materialize_by_column
 
 FAMILIES = ("boosted", "logistic", "linear", "wide_network", "constant")
 
+_USED_COLUMNS = {*NUMERIC_COLUMNS, *recipes.PRODUCTION.predictors, "grade", "accepted_school"}
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return materialize_by_column(rows.select([own for own in rows.columns if own in _USED_COLUMNS]))
+
 
 def compare_families(
     cohort: DataFrame,
@@ -30,17 +36,19 @@ def compare_families(
     """ROC area, accuracy and log loss per family, on held-out rows of the numeric table.
 
     Each family learns from its usual input without the held-out applicants. The fits are
-    independent, so they run at the same time.
+    independent, so they run at the same time, on numeric rows that are prepared once for all.
     """
-    routed = materialize(geography.with_commutes(cohort))
-    numeric = holdout_split(numeric_rows(routed, season), "id", holdout.fraction, holdout.seed)
+    routed = _stored(geography.with_commutes(cohort))
+    prepared = _stored(numeric_rows(routed, season))
+    numeric = holdout_split(prepared, "id", holdout.fraction, holdout.seed)
     train, test = rows_of(numeric, TRAIN), rows_of(numeric, TEST)
 
     def boosted() -> Column:
         recipe = recipes.PRODUCTION
-        remaining = lookup_join(routed, test.select("id").distinct(), ["id"], "left_anti")
-        enriched = geography.with_tree_inputs(remaining)
-        rows = materialize(enriched.select(*recipe.predictors, "yield"))
+        # Judged by their compressed files, even a million ids would seem few enough to broadcast.
+        held_out = test.select("id").distinct().hint("merge")
+        enriched = geography.with_tree_inputs(lookup_join(routed, held_out, ["id"], "left_anti"))
+        rows = materialize_by_column(enriched.select(*recipe.predictors, "yield"))
         return sigmoid(margin(fit_boosted_trees(rows, recipe.predictors, recipe.settings)))
 
     by_trees, logistic, linear, network, rate = concurrently(

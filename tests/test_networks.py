@@ -18,6 +18,9 @@ from seatcast.models.network import Network, NetworkSettings, fit_networks
 from seatcast.operators import metrics
 from seatcast.operators.encoding import Dictionary, dense
 from seatcast.operators.sampling import holdout_split
+from seatcast.plans.cohorts import training_with_geography
+from seatcast.plans.numeric import numeric_rows
+from tests.building import Town
 
 
 def test_gradients_match_finite_differences():
@@ -220,3 +223,23 @@ def test_every_family_beats_a_constant_on_the_same_rows(cohort, geography, numer
     floors = {"boosted": 0.67, "logistic": 0.67, "linear": 0.58, "wide_network": 0.58}
     assert found.keys() == floors.keys()
     assert all(found[family].auc >= floor for family, floor in floors.items())
+
+
+def test_the_families_share_one_preparation_of_the_numeric_rows(spark, tmp_path, monkeypatch):
+    town, prepared = Town(), spark.sparkContext.accumulator(0)
+    for n in range(40):
+        town.family(n, days=n % 2 * 5)
+    town.family(40, application={"grade": "PK"})
+
+    @F.udf("string")
+    def counted(applicant: str) -> str:
+        prepared.add(1)
+        return applicant
+
+    def counting(*own):
+        return numeric_rows(*own).withColumn("id", counted("id"))
+
+    monkeypatch.setattr("seatcast.jobs.comparison.numeric_rows", counting)
+    inputs = training_with_geography(town.sources(spark, tmp_path), SEASON)
+    assert [row.n_rows for row in compare_families(*inputs, SEASON).collect()] == [10] * 5
+    assert prepared.value == 40
