@@ -18,14 +18,19 @@ _SPARK_TYPES = {
 }
 
 
-def _sort_key(value):
+def _sort_key(value, digits: int = 7):
     if isinstance(value, (list, tuple)):
-        return 1, [_sort_key(item) for item in value]
+        return 1, [_sort_key(item, digits) for item in value]
     if isinstance(value, float):
-        return (2, 0) if math.isnan(value) else (1, round(value, 7))
+        return (2, 0) if math.isnan(value) else (1, round(value, digits))
     return (0, 0) if value is None else (1, value)
 
 
+def _row_order(row: tuple) -> tuple:
+    """By rounded numbers first. Finer digits break ties, so the order of arrival plays no part."""
+    return _sort_key(row), _sort_key(row, 15)
+
+
 def _close(left, right) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_close, left, right))
@@ -37,7 +42,7 @@ def _close(left, right) -> bool:
 
 def assert_same_rows(actual: Rows, expected: Rows):
     found, wanted = (
-        sorted(map(tuple, side.collect() if isinstance(side, DataFrame) else side), key=_sort_key)
+        sorted(map(tuple, side.collect() if isinstance(side, DataFrame) else side), key=_row_order)
         for side in (actual, expected)
     )
     for row, other in zip(found, wanted):
