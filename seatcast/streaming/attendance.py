@@ -5,6 +5,7 @@ shuffle, or else dealt to tasks by all their columns, so a placeholder pupil is
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +16,7 @@ from seatcast.config import SEASON, Season
 from seatcast.functions.columns import equals_any
 from seatcast.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, task_count
 from seatcast.plans.attendance import (
+    LATE_DAYS,
     ROLL_BLOCK_BITS,
     ROLL_SCHEMA,
     active_marks,
@@ -23,7 +25,7 @@ from seatcast.plans.attendance import (
     daily_rolls,
     enrolled_pupils,
 )
-from seatcast.session import concurrently, materialize
+from seatcast.session import concurrently, kept_on_disk, materialize
 from seatcast.sources.stored_table import StoredTable
 from seatcast.streaming.feeds import LiveTable, merge_stream
 
@@ -87,7 +89,10 @@ class _Reach:
 
     @classmethod
     def of(cls, batch: DataFrame) -> "_Reach":
-        """The oldest lots become stragglers first, as they would widen the bulk's times most."""
+        """The oldest lots become stragglers first, as they would widen the bulk's times most.
+
+        Those within the bulk's days and times join it, since their history is read with it anyway.
+        """
         lot = F.expr(f"concat(status_date, ' ', load_second div {_DAY_SECONDS})")
         figures = ("count(*) AS n", "min(load_second) AS first", "max(load_second) AS last")
         lots = batch.groupBy("status_date", lot.alias("lot")).agg(*map(F.expr, figures)).collect()
@@ -98,6 +103,10 @@ class _Reach:
                 room -= own.n
             else:
                 bulk.append(own)
+        days, (first, last) = _days(bulk), _times(bulk)
+        same_days = (own for own in stragglers if own.status_date in days)
+        covered = [own for own in same_days if first <= own.first and own.last <= last]
+        bulk, stragglers = bulk + covered, [own for own in stragglers if own not in covered]
         few = batch.where(lot.isin([own.lot for own in stragglers])).select("enrollee_id")
         pupils = list({pupil for [pupil] in few.collect()})
         return cls(sum(own.n for own in lots), bulk, stragglers, pupils)
@@ -107,12 +116,28 @@ def _days(lots: Sequence[Row]) -> set[date]:
     return {lot.status_date for lot in lots}
 
 
+def _times(lots: Sequence[Row]) -> tuple[int, int]:
+    times = [time for lot in lots for time in (lot.first, lot.last)]
+    return min(times, default=0), max(times, default=0)
+
+
+def _most_stored_marks(head_counts: StoredTable, reach: _Reach) -> int:
+    """A bound on the distinct earlier marks in the bulk's days and times, without reading them.
+
+    Of a day that was overdue when those times begin, only the late marks can lie within them.
+    """
+    first_day = _times(reach.bulk)[0] // _DAY_SECONDS
+    overdue = F.unix_date("status_date") <= first_day - LATE_DAYS
+    in_reach = F.when(overdue, F.col("n_late")).otherwise(F.col("n_marks"))
+    days = head_counts.read().where(F.col("status_date").isin(_days(reach.bulk)))
+    return sum(marks for [marks] in days.select(in_reach).collect())
+
+
 def _stored_marks(received: StoredTable, reach: _Reach, load: str) -> DataFrame:
     """Earlier marks, among them all that the batch repeats. Some may be there twice."""
 
     def loaded_with(lots: Sequence[Row]) -> DataFrame:
-        times = [time for lot in lots for time in (lot.first, lot.last)]
-        meanwhile = F.col("load_second").between(min(times, default=0), max(times, default=0))
+        meanwhile = F.col("load_second").between(*_times(lots))
         return received.read(_days(lots), without=load).where(meanwhile)
 
     looked_up = loaded_with(reach.stragglers).where(equals_any("enrollee_id", reach.pupils))
@@ -138,7 +163,7 @@ def count_daily_attendance(
     rolls tell whether a pupil has been counted, at one bit each. So however many marks are late,
     their days' earlier marks are not read again.
     """
-    spark = marks.sparkSession
+    spark, compared = marks.sparkSession, marks.columns
     dated = marks.where("status_date IS NOT NULL").withColumn("load_second", F.expr(_LOAD_SECOND))
     filing = ({}, _BATCHES_PER_COMPACTION, "status_date")
     received = StoredTable(spark, f"{folder}/marks", dated.schema, *filing, sorted_by="enrollee_id")
@@ -150,27 +175,30 @@ def count_daily_attendance(
             raise ValueError(f"{history.folder} lacks counted batches: start in a new folder")
 
     def additions(batch: DataFrame, load: str) -> DataFrame:
-        reach, own_rolls = concurrently(
-            spark, lambda: _Reach.of(batch), lambda: materialize(daily_rolls(batch, season))
-        )
-        earlier, digest = _stored_marks(received, reach, load), F.xxhash64(*batch.columns)
-        if reach.n_marks * _KEY_BYTES <= MAX_BROADCAST_BYTES:
-            arrived = F.broadcast(batch.select(digest.alias("digest")))
-            earlier = earlier.withColumn("digest", digest).join(arrived, "digest", "left_semi")
-        else:
-            # Nearly all marks differ, so combining or sorting whole input splits would only spill.
-            tasks = task_count(spark, reach.n_marks + earlier.count())
-            batch, earlier = [each.repartition(tasks, *each.columns) for each in (batch, earlier)]
-        counts = added_marks(batch, earlier.drop("digest")).unionByName(
-            added_pupils(own_rolls, _stored_rolls(rolls, reach, load)), allowMissingColumns=True
-        )
-        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _HEAD_COUNTS)
-        added, *_ = concurrently(
-            spark,
-            lambda: materialize(counts.groupBy("status_date").agg(*totals)),
-            lambda: received.apply(load, batch),
-            lambda: rolls.apply(load, own_rolls),
-        )
-        return added
+        with ExitStack() as kept:
+            # Spark would read all columns of the batch's files again for each of the jobs below.
+            batch = kept.enter_context(kept_on_disk(batch))
+            reach = _Reach.of(batch)
+            own_rolls = materialize(daily_rolls(batch, season))
+            earlier, digest = _stored_marks(received, reach, load), F.xxhash64(*batch.columns)
+            if reach.n_marks * _KEY_BYTES <= MAX_BROADCAST_BYTES:
+                arrived = F.broadcast(batch.select(digest.alias("digest")))
+                earlier = earlier.withColumn("digest", digest).join(arrived, "digest", "left_semi")
+            else:
+                # Nearly all marks differ, so combining or sorting whole input splits only spills.
+                # The head counts leave out stored copies, which get as much room again.
+                tasks = task_count(spark, reach.n_marks + 2 * _most_stored_marks(table, reach))
+                earlier = earlier.repartition(tasks, *compared)
+                batch = kept.enter_context(kept_on_disk(batch.repartition(tasks, *compared)))
+            earlier_rolls = _stored_rolls(rolls, reach, load)
+            # Stored before it is compared, so that the comparison finds the batch already dealt.
+            concurrently(
+                spark, lambda: received.apply(load, batch), lambda: rolls.apply(load, own_rolls)
+            )
+            counts = added_marks(batch.select(compared), earlier.select(compared)).unionByName(
+                added_pupils(own_rolls, earlier_rolls), allowMissingColumns=True
+            )
+            totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _HEAD_COUNTS)
+            return materialize(counts.groupBy("status_date").agg(*totals))
 
     return merge_stream(dated, additions, table, interval)

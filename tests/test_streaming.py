@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from seatcast.config import SEASON
@@ -223,6 +224,65 @@ def test_a_large_batch_is_compared_in_tasks_of_bounded_size(spark, tmp_path, mon
     assert len(largest) == 4 and max(largest) < 300
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_batch_and_its_history_are_read_once(spark, tmp_path, monkeypatch, broadcast_bytes):
+    history, streams = spark.sparkContext.accumulator(0), []
+    counted = F.udf(lambda: history.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+    stored = attendance._stored_marks
+
+    def job(stream, folder):
+        streams.append(attendance.count_daily_attendance(stream, folder))
+        return streams[-1]
+
+    def delivery(first: int) -> list[dict]:
+        """Two nights' marks, and between them a nameless one that comes twice."""
+        nights = [datetime(2023, 8, 15), datetime(2023, 8, 17)] * 10
+        marks = [{"enrollee_id": n, "loaded_at": night} for n, night in enumerate(nights, first)]
+        return marks + [{"attendance_status": None, "loaded_at": datetime(2023, 8, 16)}] * 2
+
+    monkeypatch.setattr(attendance, "_stored_marks", lambda *own: stored(*own).where(counted()))
+    monkeypatch.setattr(attendance, "_MAX_LOOKUPS", 5)
+    monkeypatch.setattr(attendance, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    counts = Feed(spark, tmp_path, "daily_status", job).run(delivery(0), [], delivery(10))
+    assert_same_rows(counts, [(date(2023, 8, 14), 31, 16, 30)])
+    assert sum(batch.numInputRows for batch in streams[0].query.recentProgress) == 44
+    assert history.value == 22
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_large_batch_is_dealt_once_for_storing_and_comparing(spark, tmp_path, monkeypatch):
+    shuffles = []
+
+    def exchanges(node) -> int:
+        below = (node.children().apply(n) for n in range(node.children().size()))
+        return (node.nodeName() == "Exchange") + sum(map(exchanges, below))
+
+    def planning(marks, earlier):
+        counts = added_marks(marks, earlier)
+        shuffles.append(exchanges(counts._jdf.queryExecution().executedPlan().initialPlan()))
+        return counts
+
+    monkeypatch.setattr(attendance, "added_marks", planning)
+    monkeypatch.setattr(attendance, "MAX_BROADCAST_BYTES", 0)
+    feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
+    counts = feed.run([{"enrollee_id": 1}], [{"enrollee_id": 1}, {"enrollee_id": 2}])
+    assert_same_rows(counts, [(date(2023, 8, 14), 2, 0, 2)])
+    # One shuffle for the earlier marks, and one for the days' totals.
+    assert shuffles == [2, 2]
+
+
+@pytest.mark.parametrize(("load_day", "most"), [(1, 300), (2, 203), (3, 7)])
+def test_only_late_marks_of_overdue_days_add_tasks(spark, tmp_path, load_day, most):
+    rows = [(date(1970, 1, 1), 100, 3), (date(1970, 1, 2), 200, 4), (date(1970, 1, 3), 400, 5)]
+    counts = spark.createDataFrame(rows, "status_date date, n_marks bigint, n_late bigint")
+    stored = StoredTable(spark, str(tmp_path), counts.schema, {})
+    stored.apply("batch-0", counts)
+    time = load_day * 24 * 60 * 60
+    bulk = [Row(status_date=day, first=time, last=time) for day, *_ in rows[:2]]
+    assert attendance._most_stored_marks(stored, attendance._Reach(2, bulk, [], [])) == most
+
+
 def test_head_counts_are_not_continued_without_their_history(spark, tmp_path):
     feed = Feed(spark, tmp_path, "daily_status", attendance.count_daily_attendance)
     StoredTable(spark, str(feed.output), "id bigint", {}).apply("batch-0", spark.range(1))
