Shuffle the rows of source_validation once, and only ids where they suffice

Symptom: source_validation shuffled 3.57 times its input.
Evidence: Every table was shuffled whole to find repeated rows and again to find repeated keys; attendance marks took 102 + 49 MB, and offers 50 + 10 MB although no offer id repeats.
Fix: Find both kinds of repeat in one shuffle by key, keep the second shuffle for hot keys, and compare whole rows of tables with their own record ids only if an id repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 645 s, shuffle 4.24 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 151 MB; at 6 GB of input CPU 5009 -> 2664 s, shuffle 28.03 -> 11.36 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 11.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 1070 -> 674 s, shuffle 4.01 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 151 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.config import Season
@@ -24,15 +24,24 @@ from seatcast.sources.schemas import TABLES
 
 FUNNEL_STAGES = ("all", "accepted", "eligible", "linked", "offered", "in_cohort", "attended")
 
+# Sources that issue their own record ids, so that a repeated key is the exception.
+_RECORD_TABLES = frozenset({"applicants", "applications", "offers", "sites"})
 
-def _rows_by_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
+_KEY_BUCKETS = 4096
+
+# A key is hot if it holds more than this share of one task's rows.
+_HOT_SHARE = 0.1
+
+
+def _rows_by_key(table: DataFrame, key: Sequence[str], rows: int | None = None) -> DataFrame:
     """Per key, its ``n`` rows and how many ``variants`` there are among them.
 
     Nearly all rows and keys differ, so combining them before a shuffle would hold whole input
     splits in memory. A large table is dealt to tasks of bounded size first. A key's variants are
     spread over lots, so that a hot key reaches its own task as one row per lot.
     """
-    totals, rows = (F.expr("sum(count) AS n"), F.expr("count(*) AS variants")), table.count()
+    totals = (F.expr("sum(count) AS n"), F.expr("count(*) AS variants"))
+    rows = table.count() if rows is None else rows
     if rows <= ROWS_PER_TASK:
         return table.groupBy(*table.columns).count().groupBy(*key).agg(*totals)
     tasks = task_count(table.sparkSession, rows)
@@ -42,21 +51,62 @@ def _rows_by_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return by_lot.groupBy(*key).agg(F.expr("sum(n) AS n"), F.expr("sum(variants) AS variants"))
 
 
+def _first_rows(table: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """Each row as ``n`` = 1, counted among the ``keys`` and ``variants`` if it is their first.
+
+    Equal rows have equal keys, so one shuffle by key finds both. No key may be hot.
+    """
+    in_order = Window.partitionBy(*key).orderBy(*table.columns)
+    place, first_equal = F.row_number().over(in_order), F.rank().over(in_order)
+    return table.repartition(task_count(table.sparkSession, rows), *key).select(
+        *key,
+        F.lit(1).alias("n"),
+        (place == 1).cast("int").alias("keys"),
+        (place == first_equal).cast("int").alias("variants"),
+    )
+
+
+def _row_counts(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Counts that add up, per key, to its ``n`` rows, its ``variants`` and one of the ``keys``.
+
+    Only hot keys need the second shuffle of ``_rows_by_key``. They are found by counting the rows
+    in a fixed number of buckets of keys: ordinary keys fill these evenly, so a hot one sticks out.
+    """
+    bucket = F.pmod(F.xxhash64(*key), _KEY_BUCKETS)
+    sizes = dict(table.groupBy(bucket).count().collect())
+    rows, least = sum(sizes.values()), min(sizes.get(number, 0) for number in range(_KEY_BUCKETS))
+    most = least + _HOT_SHARE * rows / task_count(table.sparkSession, rows)
+    hot = {number: size for number, size in sizes.items() if size > most}
+    is_hot, hot_rows = bucket.isin(*hot), sum(hot.values())
+    crowded = _rows_by_key(table.where(is_hot), key, hot_rows).withColumn("keys", F.lit(1))
+    others = _first_rows(table.where(~is_hot), key, rows - hot_rows)
+    return others.unionByName(crowded)
+
+
 def _key_findings(name: str, table: DataFrame) -> DataFrame:
     key = TABLES[name].key
     incomplete = " OR ".join(f"{column} IS NULL" for column in key)
-    return _rows_by_key(table, key).selectExpr(
+    return _row_counts(table, key).selectExpr(
         f"'{name}' AS table_name",
         "coalesce(sum(n), 0) AS n_rows",
         f"coalesce(sum(if({incomplete}, n, 0)), 0) AS null_keys",
-        f"coalesce(sum(if({incomplete}, 0, n - 1)), 0) AS repeated_keys",
+        f"coalesce(sum(if({incomplete}, 0, n - keys)), 0) AS repeated_keys",
         "coalesce(sum(n - variants), 0) AS repeated_rows",
     )
 
 
+def _table_findings(name: str, table: DataFrame) -> DataFrame:
+    """Where no key is there twice, null included, no row is, and the keys alone tell all."""
+    if name in _RECORD_TABLES:
+        of_keys = _key_findings(name, table.select(*TABLES[name].key)).toArrow()
+        if of_keys["repeated_rows"].to_pylist() == [0]:
+            return table.sparkSession.createDataFrame(of_keys)
+    return _key_findings(name, table)
+
+
 def source_findings(sources: Sources) -> DataFrame:
     """Per source: its rows, rows with a missing key, and surplus rows per key and per content."""
-    audits = (partial(_key_findings, name, table) for name, table in sources.tables.items())
+    audits = (partial(_table_findings, name, table) for name, table in sources.tables.items())
     return reduce(DataFrame.unionByName, concurrently(sources.spark, *audits))
 
 
