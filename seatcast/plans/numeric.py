@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from seatcast.config import Season
 from seatcast.functions.columns import flag, log_powers, ordinal_grade
@@ -46,6 +47,17 @@ def unreadable_grades(cohort: DataFrame) -> DataFrame:
     return cohort.where(unreadable).groupBy("grade").agg(F.count("*").alias("n_rows"))
 
 
+def _complete(rows: DataFrame) -> DataFrame:
+    """The rows without a null or NaN in any of the ``NUMERIC_COLUMNS``.
+
+    Columns whose type rules both out are not tested. A test would make Spark compute them, with
+    the joins behind them, even for a reader that has no use for them.
+    """
+    fields = rows.select(*NUMERIC_COLUMNS).schema
+    tested = (own for own in fields if own.nullable or isinstance(own.dataType, FractionalType))
+    return rows.dropna(subset=[own.name for own in tested])
+
+
 def numeric_rows(routed: DataFrame, season: Season) -> DataFrame:
     """The rows of a cohort with commutes that have all ``NUMERIC_COLUMNS`` without any filling."""
     grade = F.col("scholar_grade")
@@ -61,7 +73,7 @@ def numeric_rows(routed: DataFrame, season: Season) -> DataFrame:
                 **dict(zip(logs, log_powers("commute_time", len(logs)))),
             }
         )
-        .dropna(subset=list(NUMERIC_COLUMNS))
+        .transform(_complete)
     )
 
 
